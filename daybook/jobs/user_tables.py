@@ -1,0 +1,85 @@
+"""Tables about users, kept up to date from newly curated days alone."""
+
+import json
+from collections.abc import Collection
+from datetime import date
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.frames import small_frame
+from daybook.operators.audience import user_days, user_totals
+from daybook.schemas import DATE, DOUBLE, LONG, schema
+from daybook.sources.days import DaySource, DayStore, as_days
+from daybook.sources.files import Files
+from daybook.sources.layout import balanced_by_day
+
+USER_DAY = schema(
+    dt=DATE,
+    user_id=LONG,
+    total_events=LONG,
+    view_events=LONG,
+    click_events=LONG,
+    purchase_events=LONG,
+    first_ts=DOUBLE,
+    last_ts=DOUBLE,
+)
+
+_COUNTS = ("active_days", "total_events", "purchase_events")
+USER_SUMMARY = schema(user_id=LONG, first_day=DATE, last_day=DATE, **dict.fromkeys(_COUNTS, LONG))
+
+
+def write_user_days(curated: DaySource, days: Collection[date], table: DayStore) -> None:
+    """Replace the days of a ``USER_DAY`` table by each user's activity on them."""
+    table.overwrite(balanced_by_day(user_days(curated.read(days))), days)
+
+
+class UserSummary:
+    """A lifetime summary per user at ``path``. One writer at a time.
+
+    Each load writes a new generation of the table and then a manifest that names it together
+    with all the days it covers. The two change as one, so no stop can make a day count twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._files = Files(spark, path)
+
+    def loaded_days(self) -> set[date]:
+        """The days that the table covers."""
+        return as_days(self._manifest().get("days", ()))
+
+    def read(self) -> DataFrame:
+        """The current table, one row per user."""
+        generation = self._manifest().get("generation")
+        if not generation:
+            return small_frame(self._spark, [], USER_SUMMARY)
+        return self._spark.read.schema(USER_SUMMARY).parquet(f"{self._path}/{generation}")
+
+    def upsert(self, curated: DaySource, days: Collection[date]) -> set[date]:
+        """Add those of ``days`` that exist and are not loaded yet, in any order; return them."""
+        loaded = self.loaded_days()
+        fresh = curated.days().intersection(days) - loaded
+        if not fresh:
+            return fresh
+        increment = user_totals(curated.read(fresh)).select(*USER_SUMMARY.names)
+        merged = self.read().unionByName(increment).groupBy("user_id").agg(
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            *(F.sum(name).alias(name) for name in _COUNTS),
+        )
+        covered = sorted(day.isoformat() for day in loaded | fresh)
+        generation = f"users-{len(covered):07d}-{uuid4().hex}"
+        merged.write.parquet(f"{self._path}/{generation}")
+        self._files.publish_text(
+            f"{self._path}/_manifests/{len(covered):07d}.json",
+            json.dumps({"generation": generation, "days": covered}),
+        )
+        return fresh
+
+    def _manifest(self) -> dict:
+        folder = f"{self._path}/_manifests"
+        latest = max((n for n in self._files.names(folder) if n.endswith(".json")), default=None)
+        return json.loads(self._files.read_text(f"{folder}/{latest}")) if latest else {}
