@@ -17,8 +17,7 @@ def top_level_values(text: Column) -> Column:
     Null for malformed text. Unlike ``parse_json``, ``from_json`` accepts a bare NaN, as the
     raw reader does.
     """
-    is_array = text.rlike(rf"\A{_JSON_SPACE}\[")
-    as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    as_array = F.when(_opens_array(text), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     return F.from_json(as_array, "array<variant>")
 
 
@@ -37,4 +36,8 @@ def json_type(sql_type: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one complete JSON object. Never null."""
     kinds = F.transform(top_level_values(text), lambda value: json_type(F.schema_of_variant(value)))
-    return kinds.eqNullSafe(F.array(F.lit("object")))
+    return kinds.eqNullSafe(F.array(F.lit("object"))) & ~_opens_array(text)
+
+
+def _opens_array(text: Column) -> Column:
+    return text.rlike(rf"\A{_JSON_SPACE}\[")

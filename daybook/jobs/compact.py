@@ -8,24 +8,18 @@ from daybook.sources.day_table import DayTable
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def files_needed(
-    table: DayTable, days: Collection[date], target_bytes: int = TARGET_FILE_BYTES
-) -> dict[date, int]:
-    """For each of ``days`` that exists, the number of files that comes nearest the target size."""
-    sizes = table.sizes(table.days().intersection(days))
-    return {day: max(1, round(size / target_bytes)) for day, size in sizes.items()}
-
-
 def compact_days(
     table: DayTable, days: Collection[date], target_bytes: int = TARGET_FILE_BYTES
 ) -> set[date]:
-    """Rewrite the days that have more files than they need, and return them.
+    """Rewrite the days that have more files than their size calls for, and return them.
 
     Rows and markers stay as they are, and a stop at any point loses nothing.
     """
     table.recover()
-    needed = files_needed(table, days, target_bytes)
+    sizes = table.sizes(table.days().intersection(days))
+    needed = {day: max(1, round(size / target_bytes)) for day, size in sizes.items()}
     present = table.file_counts(needed)
     fragmented = {day: files for day, files in needed.items() if present[day] > files}
-    table.rewrite(table.read(fragmented), fragmented)
+    if fragmented:
+        table.rewrite(table.read(fragmented), lambda saved: fragmented)
     return set(fragmented)

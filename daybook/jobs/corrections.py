@@ -3,39 +3,41 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.frames import cached, rows_per_day
-from daybook.jobs.compact import files_needed
-from daybook.operators.changes import improvements, misfiled_events, upsert
-from daybook.operators.dedup import curate, stamp_ingested, unseen
-from daybook.schemas import EVENT, EVENT_KEY, LONG, STRING, schema
+from daybook.operators.changes import UNCHANGED, merge_events, misfiled_events
+from daybook.operators.dedup import stamp_ingested
+from daybook.operators.lookup import unseen
+from daybook.operators.validation import valid_events
+from daybook.schemas import EVENT_KEY
 from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import DayTable
 from daybook.sources.layout import files_for, in_files
 
-CHANGE = schema(EVENT, outcome=STRING, replaced_user_id=LONG)
 
-
-def merge_late(curated: DayTable, late: DataFrame, change_log: AppendLog | None = None) -> set[date]:
+def merge_late(
+    curated: DayTable, late: DataFrame, change_log: AppendLog | None = None
+) -> set[date]:
     """Upsert raw records with the result that ingest would have given had they come on time.
 
-    Only days that change are rewritten, and their other rows keep ``ingested_at``; merging the
-    same records again writes nothing. The inserted and updated rows go to ``change_log`` if one
+    Only days that change are replaced, and their other rows keep ``ingested_at``; merging the
+    same records again replaces nothing. The inserted and updated rows go to ``change_log`` if one
     is given. Returns the days with a valid late record, whose metrics are due for a restatement.
     """
+    is_change = F.col("outcome") != UNCHANGED
+
+    def changed_days(merged: DataFrame) -> dict[date, int]:
+        if change_log:
+            change_log.append(merged.where(is_change))
+        days = merged.groupBy("dt").agg(F.count("*"), F.bool_or(is_change).alias("changed"))
+        return files_for(dict(days.where("changed").drop("changed").collect()))
+
     curated.recover()
-    with cached(curate(late)) as incoming:
-        affected = set(rows_per_day(incoming))
-        with cached(improvements(curated.read(affected), incoming)) as changes:
-            changed = rows_per_day(changes)
-            if not changed:
-                return affected
-            if change_log:
-                change_log.append(changes)
-            files = files_for(changed)
-            for day, needed in files_needed(curated, changed).items():
-                files[day] = max(files[day], needed)
-            curated.rewrite(upsert(curated.read(changed), stamp_ingested(changes), EVENT_KEY), files)
+    incoming = valid_events(late)
+    affected = set(rows_per_day(incoming))
+    if affected:
+        curated.rewrite(merge_events(curated.read(affected), incoming), changed_days)
     return affected
 
 
@@ -48,7 +50,8 @@ def append_unseen(table: DayTable, rows: DataFrame, key: list[str]) -> set[date]
     with cached(rows):
         days = rows_per_day(rows)
         if days:
-            table.append(in_files(unseen(rows, table.read(days), key), files_for(days)))
+            fresh = unseen(rows, table.read(days), key, sum(days.values()))
+            table.append(in_files(fresh, files_for(days)))
     return set(days)
 
 

@@ -9,9 +9,9 @@ from daybook.frames import cached
 from daybook.functions.rules import EVENT_TYPES, tidied_type
 from daybook.functions.times import on_days
 from daybook.jobs.audit import Days, JobAudit, Records, Run
-from daybook.operators.dedup import ingest_figures, stamp_ingested, tally_copies
+from daybook.operators.dedup import ingest_figures, stamp_ingested, tally_copies, with_event_date
 from daybook.operators.validation import PASSED, QualityGate
-from daybook.schemas import EVENT, HELD, INGEST, SUCCESS
+from daybook.schemas import HELD, INGEST, SUCCESS
 from daybook.sources.lake import Lake
 from daybook.sources.layout import files_for, in_files
 
@@ -72,11 +72,12 @@ def _publish(lake: Lake, tally: DataFrame, gate: QualityGate | None, audit: JobA
         if figures[day].get("verdict", PASSED) != PASSED:
             audit.close(day, HELD, **figures[day])
 
-    kept = tally.dropna(subset="event_id").where(on_days(audit.open)).select(*EVENT.names)
+    kept = tally.dropna(subset="event_id").where(on_days(audit.open)).drop("copies")
     files = files_for({day: figures[day]["dedup"] for day in audit.open})
     # A lone day is evenly spread already, so the usual daily run gets by with one shuffle.
     kept = kept.coalesce(*files.values()) if len(files) == 1 else in_files(kept, files)
-    unforced = audit.open - audit.forced
-    for day in sorted(lake.curated.overwrite(stamp_ingested(kept), audit.open, unforced)):
+    events = stamp_ingested(with_event_date(kept))
+    written = lake.curated.overwrite(events, audit.open, unless_complete=audit.open - audit.forced)
+    for day in sorted(written):
         audit.close(day, SUCCESS, **figures[day])
     audit.skip(audit.open, ALREADY_CURATED)

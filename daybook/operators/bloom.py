@@ -38,9 +38,10 @@ def probe_filter(key_filter: DataFrame, keys: DataFrame) -> DataFrame:
 def _locate(keys: DataFrame, sizes: DataFrame) -> DataFrame:
     # sizes has one row per day, so the calendar bounds the broadcast.
     sized = keys.select(*EVENT_KEY).join(F.broadcast(sizes), "dt", "left")
-    return sized.withColumns(
-        {"block": F.pmod(F.xxhash64("event_id"), "blocks"), "bits": F.xxhash64(*EVENT_KEY)}
-    )
+    # On a day without a filter the whole hash stands in, or all its keys would meet in one task.
+    hashed = F.xxhash64("event_id")
+    block = F.coalesce(F.pmod(hashed, "blocks"), hashed)
+    return sized.withColumns({"block": block, "bits": F.xxhash64(*EVENT_KEY)})
 
 
 def _bit(word_number: int) -> Column:

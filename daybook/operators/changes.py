@@ -8,42 +8,43 @@ from pyspark.sql import functions as F
 
 from daybook.functions.rules import is_rejected, is_valid, tidied_type
 from daybook.functions.times import on_days
-from daybook.operators.dedup import copy_rank, keep_earliest
+from daybook.operators.dedup import (
+    COPY_ORDER,
+    ID_AND_DAY,
+    copy_rank,
+    keep_earliest,
+    with_event_date,
+)
+from daybook.operators.lookup import narrowed
 from daybook.operators.validation import valid_events
-from daybook.schemas import EVENT, EVENT_KEY
+from daybook.schemas import EVENT_KEY, MERGED_EVENT
+from daybook.sources.scratch import materialize
 
-INSERTED = "inserted"
-UPDATED = "updated"
+UNCHANGED = "unchanged"
 
 
-def improvements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming events that are new, or strictly earlier than every stored copy.
+def merge_events(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per event, the earliest among its stored copies and its valid ``incoming`` ones.
 
-    ``incoming`` holds each event once. ``outcome`` says which of the two applies, and
-    ``replaced_user_id`` whose copy is displaced. Stored rows are narrowed to the incoming keys
-    first, which needs no shuffle of them when Spark finds ``incoming`` small enough to broadcast.
+    ``outcome`` is 'inserted' for a new event and 'updated' where a strictly earlier copy came;
+    both get a new ``ingested_at``. ``stored_user_id`` is the user that the event had before.
     """
-    rivals = (
-        stored.join(incoming.select(*EVENT_KEY), EVENT_KEY, "left_semi")
-        .groupBy(*EVENT_KEY)
-        .agg(F.min(copy_rank()).alias("rival"))
+    copies = stored.select(*EVENT_KEY, copy_rank().alias("old"), "ingested_at").unionByName(
+        incoming.select(*EVENT_KEY, copy_rank().alias("new")), allowMissingColumns=True
     )
-    is_new = F.isnull("rival")
-    return (
-        incoming.join(rivals, EVENT_KEY, "left")
-        .where(is_new | (copy_rank() < F.col("rival")))
-        .select(
-            *EVENT.names,
-            F.when(is_new, INSERTED).otherwise(UPDATED).alias("outcome"),
-            F.col("rival.user_id").alias("replaced_user_id"),
-        )
+    best = copies.groupBy(*ID_AND_DAY).agg(
+        F.min("old").alias("old"), F.min("new").alias("new"), F.max("ingested_at").alias("stored_at")
     )
-
-
-def upsert(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """``stored`` with ``changes`` in place of the rows that share their key."""
-    untouched = stored.join(changes.select(*key), key, "left_anti")
-    return untouched.unionByName(changes.select(*stored.columns))
+    kept = F.least("old", "new")
+    stays = kept == F.col("old")
+    merged = best.select(
+        *EVENT_KEY,
+        *(kept[field].alias(field) for field in COPY_ORDER),
+        F.when(stays, F.col("stored_at")).otherwise(F.current_timestamp()).alias("ingested_at"),
+        F.when(stays, UNCHANGED).when(~stays, "updated").otherwise("inserted").alias("outcome"),
+        F.col("old.user_id").alias("stored_user_id"),
+    )
+    return with_event_date(merged).select(*MERGED_EVENT.names)
 
 
 def diff_events(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def diff_events(old: DataFrame, new: DataFrame) -> DataFrame:
         for side in ("old", "new")
     ]
     return (
-        before.join(after, ["event_id", "dt"], "full")
+        before.join(after, ID_AND_DAY, "full")
         .where(~F.equal_null("old", "new"))
         .select(*EVENT_KEY, kind.alias("change_kind"), *sides)
     )
@@ -71,9 +72,9 @@ def misfiled_events(raw: DataFrame) -> DataFrame:
         {"found_in": F.col("dt"), "dt": F.when(F.year(own_day).between(1, 9999), own_day)}
     )
     strays = valid_events(refiled).where(F.col("dt") != F.col("found_in"))
-    filed = valid_events(raw).select("event_id", "dt").distinct()
-    recovered = keep_earliest(strays, "found_in").join(filed, ["event_id", "dt"], "left_anti")
-    return recovered.select(*EVENT.names, "found_in")
+    strays = materialize(keep_earliest(strays, "found_in"), "strays")
+    filed = narrowed(valid_events(raw).select(*EVENT_KEY), strays, EVENT_KEY, strays.count())
+    return strays.join(filed.distinct(), EVENT_KEY, "left_anti")
 
 
 def count_recovered(curated: DataFrame, raw: DataFrame, allowed_types: Sequence[str]) -> DataFrame:

@@ -17,8 +17,8 @@ from daybook.schemas import EVENT, EVENT_KEY
 # Of an event's copies the lowest in this order survives; NaN is the highest time.
 COPY_ORDER = ("event_ts", "user_id", "event_type")
 
-# The id comes first so that sorting by these keys is decided by the leading one.
-_SORTED_KEY = ("event_id", "dt")
+# Grouping sorts by these keys, and with the id in front the first one nearly always decides.
+ID_AND_DAY = ["event_id", "dt"]
 
 
 def copy_rank(*tie_breakers: str) -> Column:
@@ -26,10 +26,15 @@ def copy_rank(*tie_breakers: str) -> Column:
     return F.struct(*COPY_ORDER, *tie_breakers)
 
 
+def with_event_date(rows: DataFrame) -> DataFrame:
+    """Add ``event_date``. In a valid record it is ``dt`` as text, so no shuffle needs to carry it."""
+    return rows.withColumn("event_date", day_text())
+
+
 def keep_earliest(valid: DataFrame, *tie_breakers: str) -> DataFrame:
     """The earliest copy of each valid event, with the columns that break remaining ties."""
-    earliest = valid.groupBy(*_SORTED_KEY).agg(F.min(copy_rank(*tie_breakers)).alias("kept"))
-    return _unpack(earliest).select(*EVENT.names, *tie_breakers)
+    earliest = valid.groupBy(*ID_AND_DAY).agg(F.min(copy_rank(*tie_breakers)).alias("kept"))
+    return with_event_date(earliest.select(*EVENT_KEY, "kept.*")).select(*EVENT.names, *tie_breakers)
 
 
 def curate(raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
@@ -38,7 +43,7 @@ def curate(raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES) -> DataFr
 
 
 def tally_copies(raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
-    """The rows of :func:`curate` with their number of ``copies``, and a tally of the rest.
+    """The events that :func:`curate` keeps with their number of ``copies``, and a tally of the rest.
 
     A day's rejected records collapse into one row with a null ``event_id``, so that one pass
     over the raw data yields both the curated events and the audit figures.
@@ -49,8 +54,11 @@ def tally_copies(raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES) ->
         F.when(valid, F.col("event_id")).alias("event_id"),
         F.when(valid, copy_rank()).alias("copy"),
     )
-    grouped = copies.groupBy(*_SORTED_KEY)
-    return _unpack(grouped.agg(F.min("copy").alias("kept"), F.count("*").alias("copies")))
+    return (
+        copies.groupBy(*ID_AND_DAY)
+        .agg(F.min("copy").alias("kept"), F.count("*").alias("copies"))
+        .select(*EVENT_KEY, "kept.*", "copies")
+    )
 
 
 def ingest_figures(tally: DataFrame) -> DataFrame:
@@ -70,16 +78,6 @@ def stamp_ingested(events: DataFrame) -> DataFrame:
     return events.withColumn("ingested_at", F.current_timestamp())
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key is not stored yet. Both sides hold a key once.
-
-    An anti join can broadcast only its right side, which is the large one here. Narrowing that
-    to the keys in question first lets Spark scan it without a shuffle whenever ``rows`` is small.
-    """
-    known = stored.select(*key).join(rows.select(*key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
-
-
 def describe_duplicates(raw: DataFrame) -> DataFrame:
     """Per event with several valid copies: how they differ, and whether that affects metrics.
 
@@ -105,16 +103,9 @@ def describe_duplicates(raw: DataFrame) -> DataFrame:
 
 def keep_first_day(curated: DataFrame) -> DataFrame:
     """Drop events that a user sent again on a later day, and say how often and until when."""
-    first = F.min(F.struct("dt", "event_type", "event_ts")).alias("first")
-    return (
-        curated.groupBy("event_id", "user_id")
-        .agg(first, F.count("*").alias("copies"), F.max("dt").alias("last_dt"))
-        .select("*", "first.*")
-        .withColumn("event_date", day_text())
-        .select(*EVENT.names, "copies", "last_dt")
+    per_event = curated.groupBy("event_id", "user_id").agg(
+        F.min(F.struct("dt", "event_type", "event_ts")).alias("first"),
+        F.count("*").alias("copies"),
+        F.max("dt").alias("last_dt"),
     )
-
-
-def _unpack(grouped: DataFrame) -> DataFrame:
-    # A valid record's event_date is its dt as text, so it need not travel through the shuffle.
-    return grouped.select("*", "kept.*", day_text().alias("event_date")).drop("kept")
+    return with_event_date(per_event.select("*", "first.*")).select(*EVENT.names, "copies", "last_dt")

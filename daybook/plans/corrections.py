@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.frames import cached, rows_per_day
 from daybook.functions.rules import EVENT_TYPES
 from daybook.jobs.aggregate import aggregate_days
-from daybook.jobs.corrections import CHANGE, merge_late, refile_events
+from daybook.jobs.corrections import merge_late, refile_events
 from daybook.jobs.ingest import IngestPolicy, ingest_days
 from daybook.operators import changes
 from daybook.operators.dedup import curate, keep_first_day
+from daybook.operators.validation import valid_events
 from daybook.plans import sql, staging
-from daybook.schemas import CURATED_EVENT, DATE, EVENT, EVENT_KEY, schema
+from daybook.schemas import CURATED_EVENT, DATE, EVENT, EVENT_KEY, LONG, STRING, schema
 from daybook.sources.append_log import AppendLog
 from daybook.sources.dataset import load
 from daybook.sources.days import DayView
@@ -36,12 +37,11 @@ def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the late records into the curated table, and return it with each row's outcome."""
     curated = staging.new_table(spark, "curated", CURATED_EVENT)
     staging.store_curated(spark, data_dir, curated)
-    change_log = AppendLog(spark, scratch_folder(spark, "changes"), CHANGE)
+    outcomes = schema(dt=DATE, event_id=LONG, outcome=STRING)
+    change_log = AppendLog(spark, scratch_folder(spark, "changes"), outcomes)
     merge_late(curated, load(spark, data_dir, "late_events"), change_log)
-
-    outcomes = change_log.read().select(*EVENT_KEY, "outcome")
     merged = curated.read().select(*EVENT.names)
-    return merged.join(outcomes, EVENT_KEY, "left").fillna({"outcome": "unchanged"})
+    return merged.join(change_log.read(), EVENT_KEY, "left").fillna({"outcome": changes.UNCHANGED})
 
 
 RESTATE_METRICS_FOR_LATE_EVENTS_SQL = f"""
@@ -58,14 +58,14 @@ def restate_metrics_for_late_events(spark: SparkSession, data_dir: str) -> DataF
     lake = staging.metrics_lake(spark, data_dir)
     aggregate_days(lake, lake.curated.days())
 
-    with cached(curate(load(spark, data_dir, "late_events"))) as incoming:
-        days = rows_per_day(incoming)
-        stored = lake.curated.read(days).select(*EVENT.names)
-        gains = materialize(changes.improvements(stored, incoming), "changes")
+    incoming = valid_events(load(spark, data_dir, "late_events"))
+    days = rows_per_day(incoming)
     before = lake.daily_metrics.read(days).select("dt", "total_events", "dau")
     before = materialize(before.toDF("dt", "total_events_before", "dau_before"), "old-metrics")
-    merged = DayView(changes.upsert(stored, gains, EVENT_KEY), "curated_with_late_events", days)
-    aggregate_days(replace(lake, curated=merged), days, force=True)
+    merged = changes.merge_events(lake.curated.read(days), incoming)
+    with cached(merged.select("dt", "user_id", "event_type")) as events:
+        corrected = replace(lake, curated=DayView(events, "curated_with_late_events", days))
+        aggregate_days(corrected, days, force=True)
 
     return (
         lake.daily_metrics.read(days)

@@ -36,6 +36,7 @@ RECORD = schema(event_id=LONG, user_id=LONG, event_type=STRING, event_ts=DOUBLE,
 EVENT = schema(schema(dt=DATE), RECORD)
 LANDED_EVENT = schema(EVENT, landed_at=TIMESTAMP)
 CURATED_EVENT = schema(EVENT, ingested_at=TIMESTAMP)
+MERGED_EVENT = schema(CURATED_EVENT, outcome=STRING, stored_user_id=LONG)
 
 # An event id identifies an event within its day only.
 EVENT_KEY = ["dt", "event_id"]

@@ -17,10 +17,11 @@ class AppendLog:
         self.path = path
         self.schema = schema
 
-    def append(self, rows: DataFrame, name: str | None = None) -> None:
-        """Add rows. Appending again under the same ``name`` replaces them, which suits replays."""
+    def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+        """Add rows and return them as written. A repeat under the same ``name`` replaces them."""
         folder = f"{self.path}/{name or uuid4().hex}"
         rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """All rows appended so far."""

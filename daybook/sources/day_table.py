@@ -3,7 +3,7 @@
 import json
 import logging
 import secrets
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -87,21 +87,21 @@ class DayTable:
         self.declare(days, complete=days)
         return days
 
-    def rewrite(self, rows: DataFrame, files_per_day: Mapping[date, int]) -> None:
-        """Replace the named days by rows computed from this table, keeping their markers.
+    def rewrite(self, rows: DataFrame, choose: Callable[[DataFrame], Mapping[date, int]]) -> None:
+        """Replace days by rows computed from this very table, keeping their markers.
 
         Spark replaces a folder by deleting it and moving the new one in, so a stop in between
-        would lose the only copy of a day. The new rows are therefore saved first, and
-        :meth:`recover` can publish them again.
+        would lose the only copy of a day. The rows are therefore saved first, for :meth:`recover`
+        to publish again. ``choose`` gets the saved rows and returns the days to replace, each
+        with its number of files. Call :meth:`recover` before reading what ``rows`` is made of.
         """
-        if not files_per_day:
-            return
-        intent = {
-            "files": {day.isoformat(): files for day, files in files_per_day.items()},
-            "complete": [day.isoformat() for day in self.complete_days(files_per_day)],
-        }
         with self._files.work_folder(self._rewrites, "rewrite") as folder:
-            rows.select(*self.schema.names).write.parquet(f"{folder}/rows")
+            rows.write.parquet(f"{folder}/rows")
+            files_per_day = choose(self.spark.read.schema(rows.schema).parquet(f"{folder}/rows"))
+            intent = {
+                "files": {day.isoformat(): files for day, files in files_per_day.items()},
+                "complete": [day.isoformat() for day in self.complete_days(files_per_day)],
+            }
             self._files.publish_text(f"{folder}/pending.json", json.dumps(intent))
             self._publish(folder)
 

@@ -52,7 +52,7 @@ class Files:
         self._fs.create(self._path(path)).close()
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file a new name that is not yet taken."""
+        """Give a file or folder a new name that is not yet taken."""
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.frames import cached, rows_per_day
+from daybook.frames import rows_per_day
 from daybook.jobs.aggregate import aggregate_days
-from daybook.jobs.corrections import CHANGE, append_unseen, merge_late
-from daybook.operators.changes import improvements
-from daybook.operators.dedup import keep_earliest, stamp_ingested, tally_copies
+from daybook.jobs.corrections import append_unseen, merge_late
+from daybook.operators.changes import UNCHANGED, merge_events
+from daybook.operators.dedup import keep_earliest, stamp_ingested
+from daybook.operators.lookup import narrowed
 from daybook.operators.metrics import as_daily_metrics, for_days
 from daybook.operators.validation import valid_events
-from daybook.schemas import DAILY_METRICS, EVENT_KEY
+from daybook.schemas import DAILY_METRICS, EVENT, EVENT_KEY, MERGED_EVENT
 from daybook.sources.day_table import DayTable
 from daybook.sources.lake import Lake
 from daybook.sources.layout import files_for, in_files, one_file_per_day
@@ -54,19 +55,23 @@ class DailyMetricsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(f"{folder}/checkpoint")
         self.table = DayTable(spark, f"{folder}/daily_metrics", DAILY_METRICS)
-        self._changes = DayTable(spark, f"{folder}/changes", CHANGE)
+        self._changes = DayTable(spark, f"{folder}/changes", MERGED_EVENT)
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return records.select(*EVENT.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(tally_copies(batch)) as tally:
-            days = rows_per_day(tally)
-            changes = improvements(self._changes.read(days), tally.dropna(subset="event_id"))
-            self._changes.append(in_files(changes, files_for(days)))
+        days = rows_per_day(batch)
+        incoming = valid_events(batch)
+        rivals = narrowed(self._changes.read(days), incoming, EVENT_KEY, sum(days.values()))
+        changes = merge_events(rivals, incoming).where(F.col("outcome") != UNCHANGED)
+        self._changes.append(in_files(changes, files_for(days)))
         totals = for_days(_balance(self._changes.read(days)), days)
         self.table.overwrite(one_file_per_day(as_daily_metrics(totals)), days)
 
 
 def _balance(changes: DataFrame) -> DataFrame:
-    entries = changes.selectExpr("dt", "stack(2, user_id, 1, replaced_user_id, -1) AS (user_id, n)")
+    entries = changes.selectExpr("dt", "stack(2, user_id, 1, stored_user_id, -1) AS (user_id, n)")
     per_user = entries.dropna().groupBy("dt", "user_id").agg(F.sum("n").alias("events"))
     return per_user.groupBy("dt").agg(
         F.sum("events").alias("total_events"), F.count_if(F.col("events") > 0).alias("dau")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from daybook.frames import cached, rows_per_day
 from daybook.functions.rules import is_rejected
 from daybook.functions.times import HOUR, has_usable_time, utc_day, utc_hour
-from daybook.operators.changes import upsert
 from daybook.operators.validation import valid_events
 from daybook.schemas import DATE, DOUBLE, LANDED_EVENT, LONG, STRING, TIMESTAMP, schema
 from daybook.sources.append_log import AppendLog
@@ -43,8 +42,8 @@ class QualityStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as hours:
             days = rows_per_day(hours)
-            current = upsert(self.table.read(days), hours, ["landed_hour"])
-            self.table.overwrite(one_file_per_day(current), days)
+            others = self.table.read(days).join(hours, "landed_hour", "left_anti")
+            self.table.overwrite(one_file_per_day(hours.unionByName(others)), days)
 
 
 class TypeCountsStream(StreamJob):
@@ -63,29 +62,32 @@ class TypeCountsStream(StreamJob):
         self._open_seconds = (1 + grace_hours) * HOUR
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        time = F.col("event_ts")
-        is_late = F.col("landed_at") > utc_hour(F.floor(time) + self._open_seconds)
+        closing = utc_hour(F.floor("event_ts") + self._open_seconds)
         counted = valid_events(records).where(has_usable_time())
-        return counted.withColumns({"hour_start": utc_hour(time), "is_late": is_late})
+        return counted.withColumn("is_late", F.col("landed_at") > closing)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
-        self.late_rows.append(batch.where("is_late"), f"batch-{batch_id}")
-        rows = batch.withColumns({"filed_on": F.col("dt"), "dt": utc_day(F.col("event_ts"))})
-        on_time = rows.where(~F.col("is_late")).select(*_COUNTED_KEY.names)
-        fresh, _ = first_sightings(self._counted, on_time, batch_id)
-
-        def count_as(counted: DataFrame, events: int, late_rows: int) -> DataFrame:
-            amounts = {"events": F.lit(events), "late_rows": F.lit(late_rows)}
-            return counted.select(*_HOUR_AND_TYPE.names).withColumns(amounts)
-
-        days = rows_per_day(rows)
-        counts = (
-            self.table.read(days)
-            .unionByName(count_as(fresh, events=1, late_rows=0))
-            .unionByName(count_as(rows.where("is_late"), events=0, late_rows=1))
-            .groupBy(*_HOUR_AND_TYPE.names)
-            .agg(F.sum("events").alias("events"), F.sum("late_rows").alias("late_rows"))
+        late = self.late_rows.append(batch.where("is_late"), f"batch-{batch_id}")
+        fresh, _ = first_sightings(self._counted, _keys(batch.where(~F.col("is_late"))), batch_id)
+        one, zero = F.lit(1), F.lit(0)
+        gains = _sum_counts(
+            fresh.withColumns({"events": one, "late_rows": zero}),
+            _keys(late).withColumns({"events": zero, "late_rows": one}),
         )
-        self.table.overwrite(one_file_per_day(counts), days, batch_id=batch_id)
+        with cached(gains):
+            days = rows_per_day(gains)
+            counts = _sum_counts(self.table.read(days), gains)
+            self.table.overwrite(one_file_per_day(counts), days, batch_id=batch_id)
+
+
+def _keys(records: DataFrame) -> DataFrame:
+    time = F.col("event_ts")
+    moved = {"filed_on": F.col("dt"), "dt": utc_day(time), "hour_start": utc_hour(time)}
+    return records.withColumns(moved).select(*_COUNTED_KEY.names)
+
+
+def _sum_counts(some: DataFrame, more: DataFrame) -> DataFrame:
+    grouped = some.unionByName(more).groupBy(*_HOUR_AND_TYPE.names)
+    return grouped.agg(F.sum("events").alias("events"), F.sum("late_rows").alias("late_rows"))

@@ -1,11 +1,14 @@
-"""Replaying an archived table through a streaming job, as the deliveries it came in."""
+"""Replaying an archived table through a streaming job, as the deliveries it came in.
+
+The job stops after each delivery and resumes from its checkpoint when the next has landed.
+"""
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.sources.files import Files
 from daybook.sources.json_folders import JsonDayFolders
 from daybook.sources.scratch import scratch_folder
 from daybook.streaming.job import StreamJob
@@ -13,27 +16,34 @@ from daybook.streaming.job import StreamJob
 DELIVERIES = 3
 
 
-def deliveries(rows: DataFrame, position: Column, count: int = DELIVERIES) -> Iterator[DataFrame]:
-    """All rows, in up to ``count`` parts of similar size in order of a non-null number."""
-    shares = [part / count for part in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
-    for after, up_to in pairwise([None, *sorted(set(cuts or ())), None]):
-        part = rows if after is None else rows.where(position > after)
-        yield part if up_to is None else part.where(position <= up_to)
-
-
-def replay_records(job: StreamJob, records: DataFrame, count: int = DELIVERIES) -> None:
-    """Land records in ``landed_at`` order. The job stops after each delivery and resumes."""
+def replay_records(job: StreamJob, records: DataFrame, deliveries: int = DELIVERIES) -> None:
+    """Land all records as Parquet files, in order of ``landed_at``."""
     spark = records.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    for delivery in deliveries(records, F.unix_micros("landed_at"), count):
-        delivery.write.mode("append").parquet(inbox)
-        job.catch_up(spark.readStream.schema(records.schema).parquet(inbox))
+    outbox, inbox = scratch_folder(spark, "outbox"), scratch_folder(spark, "inbox")
+    landed = F.unix_micros("landed_at")
+    later_than = ((landed > cut).cast("int") for cut in _cuts(records, landed, deliveries))
+    numbered = records.withColumn("delivery", sum(later_than, F.lit(0)))
+    numbered.write.partitionBy("delivery").mode("append").parquet(outbox)
 
+    files = Files(spark, inbox)
+    for number in range(deliveries):
+        if files.exists(f"{outbox}/delivery={number}"):
+            files.rename(f"{outbox}/delivery={number}", f"{inbox}/{number}")
+            job.catch_up(spark.readStream.schema(records.schema).parquet(f"{inbox}/*"))
 
-def replay_lines(job: StreamJob, lines: DataFrame, count: int = DELIVERIES) -> None:
-    """Land lines as JSON files in ``line_id`` order. The job stops after each and resumes."""
+
+def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> None:
+    """Land all lines as JSON-lines files in day folders, in order of ``line_id``."""
     inbox = JsonDayFolders(lines.sparkSession, scratch_folder(lines.sparkSession, "inbox"))
-    for delivery in deliveries(lines, F.col("line_id"), count):
-        inbox.land(delivery)
+    line_id = F.col("line_id")
+    for after, up_to in pairwise([None, *_cuts(lines, line_id, deliveries), None]):
+        rest = lines if after is None else lines.where(line_id > after)
+        inbox.land(rest if up_to is None else rest.where(line_id <= up_to))
         job.catch_up(inbox.read_stream())
+
+
+def _cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
+    """Ascending values of ``position`` that split the rows into parts of similar size."""
+    shares = [part / parts for part in range(1, parts + 1)]
+    ends = rows.agg(F.percentile_approx(position, shares, accuracy=100)).first()[0] or []
+    return sorted(set(ends))[:-1]

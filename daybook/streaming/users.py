@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.frames import cached, rows_per_day
 from daybook.functions.times import has_usable_time, period_number, utc_day
-from daybook.operators.dedup import unseen
+from daybook.operators.lookup import unseen
 from daybook.operators.validation import valid_events
 from daybook.schemas import DATE, LONG, TIMESTAMP, schema
 from daybook.sources.append_log import AppendLog
@@ -86,4 +86,5 @@ class NewUsersStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         known = self._old_users.unionByName(self.table.read().select("user_id"))
         users = batch.groupBy("user_id").agg(F.min("landed_at").alias("first_landed_at"))
-        self.table.append(unseen(users, known, ["user_id"]))
+        with cached(users):
+            self.table.append(unseen(users, known, ["user_id"], users.count()).hint("rebalance"))
