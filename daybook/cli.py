@@ -1,4 +1,4 @@
-"""The command line: ``python -m daybook <command> --root <lake> --dt <day>``."""
+"""The command line: ``python -m daybook <command> --root <lake> ...``."""
 
 import argparse
 import logging
@@ -7,30 +7,32 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
-from daybook.jobs.aggregate import aggregate_days, refresh_stale_days
+from daybook import commands
+from daybook.functions.rules import EVENT_TYPES
 from daybook.jobs.audit import MissingInputError
-from daybook.jobs.compact import compact_days
-from daybook.jobs.ingest import DEFAULT_POLICY, IngestPolicy, ingest_days
-from daybook.jobs.run import run_days
-from daybook.operators.metrics import rank_types
-from daybook.operators.validation import QualityGate
-from daybook.schemas import HELD
+from daybook.plans import catalog
 from daybook.sources.lake import Lake
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Lets adaptive execution fit the number of tasks to the data in cached plans too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+    "spark.ui.enabled": False,
+    "spark.ui.showConsoleProgress": False,
+}
+
 log = logging.getLogger(__name__)
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    """Read the command line; ``days`` holds all days asked for."""
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--root", required=True, help="folder or URI of the lake")
-    lake.add_argument("--shuffle-partitions", type=int, help="default: the session's setting")
-    lake.add_argument("--log-file", help="also append the log to this local file")
-
-    layout = argparse.ArgumentParser(add_help=False)
-    layout.add_argument("--versioned", action="store_true", help="the lake has versioned tables")
+    """Read the command line; ``action`` is the command and ``days`` holds all days asked for."""
+    common, days, job, policy, source, stream, query = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    )
+    common.add_argument("--root", required=True, help="folder or URI of the lake")
+    common.add_argument("--shuffle-partitions", type=int, help="default: the session's setting")
+    common.add_argument("--log-file", help="also append the log to this local file")
 
-    days = argparse.ArgumentParser(add_help=False)
     days.add_argument(
         "--dt",
         dest="ranges",
@@ -41,11 +43,10 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         help="days as YYYY-MM-DD, or ranges as FIRST..LAST",
     )
 
-    force = argparse.ArgumentParser(add_help=False)
-    force.add_argument("--force", action="store_true", help="redo days that are complete")
+    job.add_argument("--force", action="store_true", help="redo days that are complete")
+    job.add_argument("--versioned", action="store_true", help="start a lake of versioned tables")
 
-    policy = argparse.ArgumentParser(add_help=False)
-    policy.add_argument("--types", nargs="+", default=DEFAULT_POLICY.allowed_types, metavar="TYPE")
+    policy.add_argument("--types", nargs="+", default=EVENT_TYPES, help="the allowed event types")
     policy.add_argument("--tidy-types", action="store_true", help="trim and lower types first")
     policy.add_argument(
         "--gate",
@@ -55,44 +56,51 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         help="hold back days with higher shares than these",
     )
 
-    parser = argparse.ArgumentParser(prog="daybook", description="Daily jobs of an event lake.")
+    source.add_argument("--input", required=True, help="folder or URI to read from")
+
+    stream.add_argument("name", choices=commands.STREAMS)
+    stream.add_argument("--input", help="JSON-lines day folders; default: the lake's raw layer")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+
+    query.add_argument("name", choices=catalog(), metavar="NAME", help="a query of daybook.plans")
+    query.add_argument("--output", help="write the result to this new Parquet folder")
+
+    parser = argparse.ArgumentParser(prog="daybook", description="The jobs of an event lake.")
     parser.set_defaults(ranges=[], versioned=False)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, options, purpose in (
-        ("run", [layout, days, force, policy], "ingest days, then aggregate them"),
-        ("ingest", [layout, days, force, policy], "validate and deduplicate raw days"),
-        ("aggregate", [layout, days, force], "build the metrics of curated days"),
-        ("refresh", [layout], "aggregate the days whose metrics are stale"),
-        ("compact", [days], "merge the small files of curated days"),
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    for action, options in (
+        (commands.run, [days, job, policy]),
+        (commands.ingest, [days, job, policy]),
+        (commands.aggregate, [days, job]),
+        (commands.refresh, []),
+        (commands.check, [days]),
+        (commands.quarantine, [days]),
+        (commands.merge, [source]),
+        (commands.refile, [days]),
+        (commands.erase, [source]),
+        (commands.compact, [days]),
+        (commands.import_audit, [source]),
+        (commands.stream, [stream]),
+        (commands.query, [query]),
     ):
-        commands.add_parser(name, parents=[lake, *options], help=purpose)
+        name, purpose = action.__name__.replace("_", "-"), action.__doc__
+        subparser = subparsers.add_parser(
+            name, parents=[common, *options], help=purpose, description=purpose
+        )
+        subparser.set_defaults(action=action)
     parsed = parser.parse_args(arguments)
     parsed.days = {day for day_range in parsed.ranges for day in day_range}
     return parsed
 
 
 def execute(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Carry out a parsed command. The exit code is 1 if a day had no input or was held back."""
-    lake = Lake.at(spark, options.root, versioned=options.versioned)
+    """Carry out a parsed command. The exit code is 1 if something needs an operator's attention."""
     try:
-        match options.command:
-            case "run":
-                records = run_days(lake, options.days, options.force, policy=_policy(options))
-            case "ingest":
-                records = ingest_days(lake, options.days, options.force, policy=_policy(options))
-            case "aggregate":
-                records = aggregate_days(lake, options.days, options.force)
-            case "refresh":
-                records = refresh_stale_days(lake)
-            case "compact":
-                log.info("compacted %d days", len(compact_days(lake.curated, options.days)))
-                return 0
-    except MissingInputError as error:
+        options.action(Lake.at(spark, options.root, versioned=options.versioned), options)
+    except (MissingInputError, commands.CommandError) as error:
         log.error("%s", error)
         return 1
-    if records and options.command != "ingest":
-        _show_metrics(lake, set(records))
-    return int(any(record["status"] == HELD for record in records.values()))
+    return 0
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -104,8 +112,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", handlers=handlers)
     logging.getLogger("daybook").setLevel(logging.INFO)
 
-    builder = SparkSession.builder.appName(f"daybook {options.command}")
-    builder = builder.config("spark.sql.session.timeZone", "UTC").config("spark.ui.enabled", False)
+    builder = SparkSession.builder.appName(f"daybook {options.command}").config(map=_SETTINGS)
     if options.shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", options.shuffle_partitions)
     return execute(builder.getOrCreate(), options)
@@ -117,14 +124,3 @@ def _day_range(text: str) -> list[date]:
     if end < start:
         raise argparse.ArgumentTypeError(f"{text} ends before it starts")
     return [start + timedelta(offset) for offset in range((end - start).days + 1)]
-
-
-def _policy(options: argparse.Namespace) -> IngestPolicy:
-    gate = QualityGate(*options.gate) if options.gate else None
-    return IngestPolicy(options.types, options.tidy_types, gate)
-
-
-def _show_metrics(lake: Lake, days: set[date]) -> None:
-    lake.daily_metrics.read(days).orderBy("dt").drop("dt").show(truncate=False)
-    ranked = rank_types(lake.events_by_type.read(days))
-    ranked.orderBy("dt", "type_rank", "event_type").drop("dt").show(truncate=False)

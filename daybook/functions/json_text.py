@@ -4,6 +4,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _JSON_SPACE = r"[ \t\r\n]*"
+_WHOLE_NUMBER = r"-?(?:0|[1-9]\d{0,17})"
+_PLAIN_STRING = r'"[\w -]{0,64}"'
+
+# The fields of a record as senders normally write it: in this order, with these types and forms.
+USUAL_FIELDS = (
+    ("event_id", "number", _WHOLE_NUMBER),
+    ("user_id", "number", _WHOLE_NUMBER),
+    ("event_type", "string", _PLAIN_STRING),
+    ("event_ts", "number", _WHOLE_NUMBER + r"(?:\.\d{1,18})?"),
+    ("event_date", "string", _PLAIN_STRING),
+)
+
+
+def is_usual_record(text: Column) -> Column:
+    """Whether the text is an object of just the ``USUAL_FIELDS``.
+
+    Nearly every line is, and matching it takes a fraction of the time that parsing would.
+    """
+    members = ", ?".join(f'"{name}": ?{form}' for name, _, form in USUAL_FIELDS)
+    return text.rlike(rf"\A\{{{members}\}}\z")
 
 
 def is_blank(text: Column) -> Column:

@@ -41,6 +41,11 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def day_start() -> Column:
+    """The epoch second at which ``dt`` starts."""
+    return F.unix_date("dt").cast("long") * DAY
+
+
 def day_text() -> Column:
     """``dt`` written as YYYY-MM-DD."""
     return F.col("dt").cast("string")
@@ -56,8 +61,8 @@ def on_days(days: Collection[date]) -> Column:
 def number_of_day(numbers: Mapping[date, int]) -> Column:
     """The number that ``numbers`` assigns to ``dt``; null for a day it doesn't name."""
     if not numbers:
-        return F.lit(None).cast("int")
-    entries = ", ".join(f"{_literal(day)}, {number:d}" for day, number in numbers.items())
+        return F.lit(None).cast("long")
+    entries = ", ".join(f"{_literal(day)}, {number:d}L" for day, number in numbers.items())
     return F.expr(f"try_element_at(map({entries}), dt)")
 
 

@@ -2,14 +2,21 @@
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.frames import cached, run_together
 from daybook.jobs.audit import Days, JobAudit, Records, Run
 from daybook.operators.ledger import stale_days
-from daybook.operators.metrics import as_daily_metrics, daily_totals, events_by_type, for_days
+from daybook.operators.metrics import (
+    as_daily_metrics,
+    as_figures,
+    daily_totals,
+    events_by_type,
+    for_days,
+)
 from daybook.schemas import AGGREGATE, SUCCESS
+from daybook.sources.days import as_days
 from daybook.sources.lake import Lake
 from daybook.sources.layout import one_file_per_day
 
@@ -21,16 +28,16 @@ def aggregate_days(
 ) -> Records:
     """Replace the days' rows in ``daily_metrics`` and ``events_by_type``.
 
-    A day is skipped if both outputs are complete, unless ``force`` is true or names it. A day
-    without events gets a row of zeros. Returns each day's audit record, or raises
-    ``MissingInputError`` after the other days are done if some have no curated folder.
+    A day is skipped if both outputs are complete and no older than its curated events, unless
+    ``force`` is true or names it. A day without events gets a row of zeros. Returns each day's
+    audit record, or raises ``MissingInputError`` after the other days are done if some have no
+    curated folder.
     """
     with JobAudit(
         lake.ledger, AGGREGATE, days, force, source=lake.curated, target=lake.daily_metrics, run=run
     ) as audit:
         audit.fail_days_without_input()
-        with_totals = lake.daily_metrics.complete_days(audit.open - audit.forced)
-        audit.skip(lake.events_by_type.complete_days(with_totals), ALREADY_AGGREGATED)
+        audit.skip(_up_to_date(lake, audit.open - audit.forced), ALREADY_AGGREGATED)
         if audit.open:
             for row in sorted(_write_metrics(lake, audit.open)):
                 audit.close(row.dt, SUCCESS, total_events=row.total_events, dau=row.dau)
@@ -39,7 +46,8 @@ def aggregate_days(
 
 def refresh_stale_days(lake: Lake) -> Records:
     """Aggregate exactly the days that the ledger shows as ingested since their last aggregation."""
-    stale = dict(stale_days(lake.ledger.read()).select("dt", F.unix_micros("ingested_at")).collect())
+    ingests = stale_days(lake.ledger.read()).select("dt", F.unix_micros("ingested_at"))
+    stale = dict(ingests.collect())
     if not stale:
         return {}
     after_last_ingest = timedelta(microseconds=max(stale.values()) + 1)
@@ -47,6 +55,30 @@ def refresh_stale_days(lake: Lake) -> Records:
     return aggregate_days(lake, stale, force=True, run=run)
 
 
+def check_days(lake: Lake, days: Days) -> DataFrame:
+    """The figures of these days whose ``published`` value is not the ``actual`` one.
+
+    The actual figures are computed anew from the curated table. A side without a figure has null.
+    """
+    days = as_days(days)
+    events = lake.curated.read(days)
+    totals = for_days(daily_totals(events), lake.curated.days() & days)
+    stored = (lake.daily_metrics.read(days), lake.events_by_type.read(days))
+    return (
+        as_figures(*stored, "published")
+        .join(as_figures(totals, events_by_type(events), "actual"), ["dt", "figure"], "full")
+        .where(~F.equal_null("published", "actual"))
+    )
+
+
+def _up_to_date(lake: Lake, days: set[date]) -> set[date]:
+    """The tables are asked and not the ledger, because a run that is killed leaves no record."""
+    totals_at = lake.daily_metrics.completed_at(days)
+    types_at = lake.events_by_type.completed_at(totals_at)
+    events_at = lake.curated.completed_at(types_at)
+    return {day for day in types_at if min(totals_at[day], types_at[day]) >= events_at.get(day, 0)}
+
+
 def _write_metrics(lake: Lake, days: set[date]) -> list[Row]:
     """Write both tables and return the daily totals. The two scans read one column each."""
     events = lake.curated.read(days)

@@ -1,19 +1,25 @@
-"""Correcting curated days with events that came late or were filed under the wrong day."""
+"""Correcting curated days: adding late and misfiled events, and erasing users.
 
+Each job returns the days whose metrics are due for a restatement, and is safe to repeat.
+"""
+
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.frames import cached, rows_per_day
-from daybook.operators.changes import UNCHANGED, merge_events, misfiled_events
+from daybook.functions.times import on_days
+from daybook.operators.changes import UPDATED, apply_changes, find_changes, misfiled_events
 from daybook.operators.dedup import stamp_ingested
-from daybook.operators.lookup import unseen
+from daybook.operators.lookup import matching, unseen, without
 from daybook.operators.validation import valid_events
 from daybook.schemas import EVENT_KEY
 from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import DayTable
-from daybook.sources.layout import files_for, in_files
+from daybook.sources.layout import files_for, sized_by_day
+from daybook.sources.scratch import set_aside
 
 
 def merge_late(
@@ -21,24 +27,20 @@ def merge_late(
 ) -> set[date]:
     """Upsert raw records with the result that ingest would have given had they come on time.
 
-    Only days that change are replaced, and their other rows keep ``ingested_at``; merging the
-    same records again replaces nothing. The inserted and updated rows go to ``change_log`` if one
-    is given. Returns the days with a valid late record, whose metrics are due for a restatement.
+    A day is rewritten only if one of its events is replaced, and its other rows then keep
+    ``ingested_at``. A day that merely gains events gets new files. The inserted and updated rows
+    also go to ``change_log`` if one is given. Returns the days with a valid late record.
     """
-    is_change = F.col("outcome") != UNCHANGED
-
-    def changed_days(merged: DataFrame) -> dict[date, int]:
-        if change_log:
-            change_log.append(merged.where(is_change))
-        days = merged.groupBy("dt").agg(F.count("*"), F.bool_or(is_change).alias("changed"))
-        return files_for(dict(days.where("changed").drop("changed").collect()))
-
     curated.recover()
     incoming = valid_events(late)
-    affected = set(rows_per_day(incoming))
-    if affected:
-        curated.rewrite(merge_events(curated.read(affected), incoming), changed_days)
-    return affected
+    arrivals = rows_per_day(incoming)
+    if arrivals:
+        found = find_changes(curated.read(arrivals), incoming, sum(arrivals.values()))
+        with set_aside(found, "changes") as changes:
+            if change_log:
+                change_log.append(changes)
+            _write_changes(curated, changes)
+    return set(arrivals)
 
 
 def append_unseen(table: DayTable, rows: DataFrame, key: list[str]) -> set[date]:
@@ -47,11 +49,12 @@ def append_unseen(table: DayTable, rows: DataFrame, key: list[str]) -> set[date]
     ``rows`` holds a key once, and the key includes ``dt``, so only those days are looked at. The
     table is its own record of what is done: a repeat appends just what a stop left out.
     """
+    table.recover()
     with cached(rows):
         days = rows_per_day(rows)
         if days:
             fresh = unseen(rows, table.read(days), key, sum(days.values()))
-            table.append(in_files(fresh, files_for(days)))
+            table.append(sized_by_day(fresh, days))
     return set(days)
 
 
@@ -62,3 +65,36 @@ def refile_events(table: DayTable, raw: DataFrame) -> set[date]:
     gets the day they came from.
     """
     return append_unseen(table, stamp_ingested(misfiled_events(raw)), EVENT_KEY)
+
+
+def erase_users(curated: DayTable, users: DataFrame) -> dict[date, int]:
+    """Remove every event of the ``user_id`` values in ``users``; return how many per day.
+
+    Only days that hold such an event are rewritten. The raw layer is not touched, so a forced
+    ingest of a day brings its events back.
+    """
+    curated.recover()
+    with set_aside(users.select("user_id").distinct(), "users") as erased:
+        count = erased.count()
+        removed = rows_per_day(matching(curated.read(), erased, ["user_id"], count))
+        if removed:
+            stored = curated.read(removed)
+            left = {day: rows - removed[day] for day, rows in rows_per_day(stored).items()}
+            others = without(stored, erased, ["user_id"], count)
+            curated.rewrite(others, files_for(curated.spark, left))
+    return removed
+
+
+def _write_changes(curated: DayTable, changes: DataFrame) -> None:
+    is_update = F.col("outcome") == UPDATED
+    per_day = changes.groupBy("dt").agg(F.count_if(~is_update), F.count_if(is_update)).collect()
+    inserts = {day: inserted for day, inserted, _ in per_day}
+    updates = {day: updated for day, _, updated in per_day if updated}
+
+    if gaining := {day: rows for day, rows in inserts.items() if day not in updates}:
+        curated.append(sized_by_day(changes.where(on_days(gaining)), gaining))
+    if updates:
+        stored = curated.read(updates)
+        rows = Counter(rows_per_day(stored)) + Counter({day: inserts[day] for day in updates})
+        merged = apply_changes(stored, changes.where(on_days(updates)), sum(updates.values()))
+        curated.rewrite(merged, files_for(curated.spark, rows))

@@ -73,7 +73,7 @@ def _publish(lake: Lake, tally: DataFrame, gate: QualityGate | None, audit: JobA
             audit.close(day, HELD, **figures[day])
 
     kept = tally.dropna(subset="event_id").where(on_days(audit.open)).drop("copies")
-    files = files_for({day: figures[day]["dedup"] for day in audit.open})
+    files = files_for(lake.spark, {day: figures[day]["dedup"] for day in audit.open})
     # A lone day is evenly spread already, so the usual daily run gets by with one shuffle.
     kept = kept.coalesce(*files.values()) if len(files) == 1 else in_files(kept, files)
     events = stamp_ingested(with_event_date(kept))

@@ -1,14 +1,11 @@
 """The whole daily job: ingest, then aggregation."""
 
-from collections.abc import Collection
 from datetime import date
 
-from daybook.functions.times import on_days
 from daybook.jobs.aggregate import aggregate_days
 from daybook.jobs.audit import Days, JobAudit, Records, Run
 from daybook.jobs.ingest import DEFAULT_POLICY, IngestPolicy, ingest_days
-from daybook.operators.ledger import stale_days
-from daybook.schemas import HELD, SKIPPED, SUCCESS, WHOLE_RUN
+from daybook.schemas import HELD, SUCCESS, WHOLE_RUN
 from daybook.sources.lake import Lake
 
 
@@ -23,7 +20,7 @@ def run_days(
     """Bring days from raw input to metrics, doing only the steps that are forced or unfinished.
 
     Metrics never lag behind the curated table: a day that is ingested is also aggregated, in the
-    next run if this one stops in between. The returned record of such a day says ``forced``.
+    next run if this one stops in between. The returned record of an ingested day says ``forced``.
     Days without raw input change nothing, and raise ``MissingInputError`` after the others are
     done.
     """
@@ -36,7 +33,6 @@ def run_days(
             audit.close(day, HELD, ingest_status=HELD)
 
         audit.forced |= _with_status(ingested, SUCCESS)
-        audit.forced |= _left_stale(lake, _with_status(ingested, SKIPPED))
         aggregated = aggregate_days(lake, audit.open, audit.forced, run=audit.run)
         for day in sorted(audit.open):
             audit.close(
@@ -50,12 +46,3 @@ def run_days(
 
 def _with_status(records: Records, status: str) -> set[date]:
     return {day for day, record in records.items() if record["status"] == status}
-
-
-def _left_stale(lake: Lake, days: Collection[date]) -> set[date]:
-    """Those of ``days`` whose metrics look complete, but predate their last ingest."""
-    suspects = lake.daily_metrics.complete_days(days)
-    if not suspects:
-        return set()
-    stale = stale_days(lake.ledger.read().where(on_days(suspects)))
-    return {row.dt for row in stale.select("dt").collect()}

@@ -3,7 +3,6 @@
 import json
 from collections.abc import Collection
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +37,8 @@ def write_user_days(curated: DaySource, days: Collection[date], table: DayStore)
 class UserSummary:
     """A lifetime summary per user at ``path``. One writer at a time.
 
-    Each load writes a new generation of the table and then a manifest that names it together
-    with all the days it covers. The two change as one, so no stop can make a day count twice.
+    Loads take turns on two folders. Each writes the one not in use, and then a manifest that
+    names it together with all the days it covers, so no stop can make a day count twice.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -53,10 +52,10 @@ class UserSummary:
 
     def read(self) -> DataFrame:
         """The current table, one row per user."""
-        generation = self._manifest().get("generation")
-        if not generation:
+        folder = self._manifest().get("folder")
+        if not folder:
             return small_frame(self._spark, [], USER_SUMMARY)
-        return self._spark.read.schema(USER_SUMMARY).parquet(f"{self._path}/{generation}")
+        return self._spark.read.schema(USER_SUMMARY).parquet(f"{self._path}/{folder}")
 
     def upsert(self, curated: DaySource, days: Collection[date]) -> set[date]:
         """Add those of ``days`` that exist and are not loaded yet, in any order; return them."""
@@ -65,17 +64,18 @@ class UserSummary:
         if not fresh:
             return fresh
         increment = user_totals(curated.read(fresh)).select(*USER_SUMMARY.names)
-        merged = self.read().unionByName(increment).groupBy("user_id").agg(
+        per_user = self.read().unionByName(increment).groupBy("user_id")
+        merged = per_user.agg(
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
             *(F.sum(name).alias(name) for name in _COUNTS),
         )
         covered = sorted(day.isoformat() for day in loaded | fresh)
-        generation = f"users-{len(covered):07d}-{uuid4().hex}"
-        merged.write.parquet(f"{self._path}/{generation}")
+        folder = "even" if self._manifest().get("folder") == "odd" else "odd"
+        merged.write.mode("overwrite").parquet(f"{self._path}/{folder}")
         self._files.publish_text(
             f"{self._path}/_manifests/{len(covered):07d}.json",
-            json.dumps({"generation": generation, "days": covered}),
+            json.dumps({"folder": folder, "days": covered}),
         )
         return fresh
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.frames import last_day
 from daybook.functions.rules import is_type
-from daybook.functions.times import has_usable_time
+from daybook.functions.times import DAY, has_usable_time, period_number
 from daybook.operators.behavior import EVENT_ORDER
 from daybook.operators.sessions import SESSION_GAP
 from daybook.operators.timeline import with_previous
@@ -46,7 +46,8 @@ class NextTypeModel:
         }
         total = sum(weights.values())
         chances = [(weight / total).alias(f"p_{name}") for name, weight in weights.items()]
-        wanted = _with_context(events).where(F.col("dt") > after)
+        is_wanted = F.col("dt") > after
+        wanted = _with_context(_leading_up_to(events, is_wanted)).where(is_wanted)
         known = _with_chances(wanted, self.contexts).join(self.users, "user_id", "left")
         return known.select("dt", "event_id", "event_type", *chances)
 
@@ -83,6 +84,14 @@ def backtest(events: DataFrame, test_days: int = 7) -> DataFrame:
     return train(events.where(F.col("dt") <= cutoff)).predict(events, after=cutoff)
 
 
+def _leading_up_to(events: DataFrame, is_wanted: Column) -> DataFrame:
+    """The events of those days of event time on which a wanted event or its context can lie."""
+    time = F.col("event_ts")
+    spanned = F.array(period_number(time, DAY), period_number(time - SESSION_GAP, DAY))
+    days = events.where(is_wanted & has_usable_time()).select(F.explode(spanned)).distinct()
+    return events.where(period_number(time, DAY).isin([day for (day,) in days.collect()]))
+
+
 def _with_context(events: DataFrame) -> DataFrame:
     steps = events.where(has_usable_time()).select("user_id", "event_type", *EVENT_ORDER)
     steps = with_previous(steps, "before", F.struct("event_ts", "event_type"), EVENT_ORDER)

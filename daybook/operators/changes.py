@@ -9,42 +9,48 @@ from pyspark.sql import functions as F
 from daybook.functions.rules import is_rejected, is_valid, tidied_type
 from daybook.functions.times import on_days
 from daybook.operators.dedup import (
-    COPY_ORDER,
     ID_AND_DAY,
     copy_rank,
     keep_earliest,
+    stamp_ingested,
     with_event_date,
 )
-from daybook.operators.lookup import narrowed
+from daybook.operators.lookup import narrowed, without
 from daybook.operators.validation import valid_events
-from daybook.schemas import EVENT_KEY, MERGED_EVENT
+from daybook.schemas import CHANGED_EVENT, EVENT_KEY
 from daybook.sources.scratch import materialize
 
+# What a merge does to an event.
+INSERTED = "inserted"
+UPDATED = "updated"
 UNCHANGED = "unchanged"
 
 
-def merge_events(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per event, the earliest among its stored copies and its valid ``incoming`` ones.
+def find_changes(stored: DataFrame, incoming: DataFrame, incoming_rows: int) -> DataFrame:
+    """The events that at most ``incoming_rows`` valid records add to ``stored`` or improve.
 
-    ``outcome`` is 'inserted' for a new event and 'updated' where a strictly earlier copy came;
-    both get a new ``ingested_at``. ``stored_user_id`` is the user that the event had before.
+    ``outcome`` is 'inserted' for a new event and 'updated' where a strictly earlier copy came.
+    ``stored_user_id`` is the user that the event had before.
     """
-    copies = stored.select(*EVENT_KEY, copy_rank().alias("old"), "ingested_at").unionByName(
+    rivals = narrowed(stored, incoming, EVENT_KEY, incoming_rows)
+    copies = rivals.select(*EVENT_KEY, copy_rank().alias("old")).unionByName(
         incoming.select(*EVENT_KEY, copy_rank().alias("new")), allowMissingColumns=True
     )
-    best = copies.groupBy(*ID_AND_DAY).agg(
-        F.min("old").alias("old"), F.min("new").alias("new"), F.max("ingested_at").alias("stored_at")
-    )
-    kept = F.least("old", "new")
-    stays = kept == F.col("old")
-    merged = best.select(
+    best = copies.groupBy(*ID_AND_DAY).agg(F.min("old").alias("old"), F.min("new").alias("new"))
+    changes = best.where(F.isnull("old") | (F.col("new") < F.col("old"))).select(
         *EVENT_KEY,
-        *(kept[field].alias(field) for field in COPY_ORDER),
-        F.when(stays, F.col("stored_at")).otherwise(F.current_timestamp()).alias("ingested_at"),
-        F.when(stays, UNCHANGED).when(~stays, "updated").otherwise("inserted").alias("outcome"),
+        "new.*",
+        F.when(F.isnull("old"), INSERTED).otherwise(UPDATED).alias("outcome"),
         F.col("old.user_id").alias("stored_user_id"),
     )
-    return with_event_date(merged).select(*MERGED_EVENT.names)
+    return stamp_ingested(with_event_date(changes)).select(*CHANGED_EVENT.names)
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, updates: int) -> DataFrame:
+    """``stored`` after the ``changes``, of which at most ``updates`` replace a row."""
+    replaced = changes.where(F.col("outcome") == UPDATED)
+    kept = without(stored, replaced, EVENT_KEY, updates)
+    return kept.unionByName(changes.select(*stored.columns))
 
 
 def diff_events(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -68,26 +74,18 @@ def misfiled_events(raw: DataFrame) -> DataFrame:
     """Events that exist only in other days' folders, under their own day and with ``found_in``."""
     # A cast also accepts loose forms such as 2026-2-6; validation then fails on the exact text.
     own_day = F.col("event_date").try_cast("date")
-    refiled = raw.withColumns(
-        {"found_in": F.col("dt"), "dt": F.when(F.year(own_day).between(1, 9999), own_day)}
-    )
-    strays = valid_events(refiled).where(F.col("dt") != F.col("found_in"))
-    strays = materialize(keep_earliest(strays, "found_in"), "strays")
-    filed = narrowed(valid_events(raw).select(*EVENT_KEY), strays, EVENT_KEY, strays.count())
-    return strays.join(filed.distinct(), EVENT_KEY, "left_anti")
+    elsewhere = raw.where((own_day != F.col("dt")) & F.year(own_day).between(1, 9999))
+    strays = valid_events(elsewhere.withColumns({"found_in": F.col("dt"), "dt": own_day}))
+    return _lost_by_ingest(keep_earliest(strays, "found_in"), raw)
 
 
 def count_recovered(curated: DataFrame, raw: DataFrame, allowed_types: Sequence[str]) -> DataFrame:
     """Per day and type: events curated with tidied ``allowed_types``, and those only it admits."""
-    tidied = raw.withColumns({"was_rejected": is_rejected(), "event_type": tidied_type()})
-    gained = (
-        valid_events(tidied, allowed_types)
-        .groupBy(*EVENT_KEY)
-        .agg(F.bool_and("was_rejected").alias("is_gained"))
-        .where("is_gained")
-    )
+    tidied = raw.where(is_rejected()).withColumn("event_type", tidied_type())
+    admitted = valid_events(tidied, allowed_types).select(*EVENT_KEY).distinct()
+    gained = materialize(_lost_by_ingest(admitted, raw), "gained-events")
     return (
-        curated.join(gained, EVENT_KEY, "left")
+        curated.join(gained.withColumn("is_gained", F.lit(True)), EVENT_KEY, "left")
         .groupBy("dt", "event_type")
         .agg(F.count("*").alias("events"), F.count("is_gained").alias("recovered"))
     )
@@ -99,18 +97,28 @@ def reconcile(raw: DataFrame, curated: DataFrame, raw_days: Collection[date]) ->
     Days outside ``raw_days`` can't be compared. They are counted without shuffling their ids and
     get nulls for everything but ``stored_rows``.
     """
-    comparable = on_days(raw_days)
-    event_id = F.col("event_id")
-    called_for = raw.select("dt", F.when(is_valid(), event_id).alias("id"), F.lit(0).alias("stored"))
-    stored = curated.select("dt", F.when(comparable, event_id).alias("id"), F.lit(1).alias("stored"))
-    per_id = called_for.unionByName(stored).groupBy("dt", "id").agg(
-        F.bool_or(F.isnotnull("id") & (F.col("stored") == 0)).alias("expected"),
-        F.sum("stored").alias("stored"),
+    comparable, event_id = on_days(raw_days), F.col("event_id")
+    called_for = raw.select("dt", F.when(is_valid(), event_id).alias("id"), F.lit(0).alias("rows"))
+    stored = curated.select("dt", F.when(comparable, event_id).alias("id"), F.lit(1).alias("rows"))
+    per_id = (
+        called_for.unionByName(stored)
+        .groupBy("dt", "id")
+        .agg(
+            F.bool_or(F.isnotnull("id") & (F.col("rows") == 0)).alias("expected"),
+            F.sum("rows").alias("rows"),
+        )
     )
-    expected, is_stored = F.col("expected"), F.col("stored") > 0
+    expected, is_stored = F.col("expected"), F.col("rows") > 0
     return per_id.groupBy("dt").agg(
         F.when(comparable, F.count_if(expected)).alias("expected_rows"),
-        F.sum("stored").alias("stored_rows"),
+        F.sum("rows").alias("stored_rows"),
         F.when(comparable, F.count_if(expected & ~is_stored)).alias("missing_ids"),
         F.when(comparable, F.count_if(~expected & is_stored)).alias("surplus_ids"),
     )
+
+
+def _lost_by_ingest(events: DataFrame, raw: DataFrame) -> DataFrame:
+    """Those of the few ``events`` of which ``raw`` holds no valid copy."""
+    events = materialize(events, "candidates")
+    valid = narrowed(valid_events(raw).select(*EVENT_KEY), events, EVENT_KEY, events.count())
+    return events.join(valid.distinct(), EVENT_KEY, "left_anti")

@@ -44,7 +44,9 @@ def _with_lowest_parent(edges: DataFrame, of: str) -> DataFrame:
     """
     salt = F.pmod(F.hash("node", "parent"), F.lit(_SALTS))
     asking = edges.withColumns({"end": F.col(of), "salt": salt})
-    facts = asking.selectExpr("stack(2, node, parent, NULL, end, NULL, salt) AS (end, parent, salt)")
+    facts = asking.selectExpr(
+        "stack(2, node, parent, NULL, end, NULL, salt) AS (end, parent, salt)"
+    )
     answers = (
         facts.groupBy("end")
         .agg(F.min("parent").alias("lowest"), F.collect_set("salt").alias("salts"))

@@ -27,14 +27,15 @@ def copy_rank(*tie_breakers: str) -> Column:
 
 
 def with_event_date(rows: DataFrame) -> DataFrame:
-    """Add ``event_date``. In a valid record it is ``dt`` as text, so no shuffle needs to carry it."""
+    """Add ``event_date``. In a valid record it is ``dt`` as text, so no shuffle carries it."""
     return rows.withColumn("event_date", day_text())
 
 
 def keep_earliest(valid: DataFrame, *tie_breakers: str) -> DataFrame:
     """The earliest copy of each valid event, with the columns that break remaining ties."""
     earliest = valid.groupBy(*ID_AND_DAY).agg(F.min(copy_rank(*tie_breakers)).alias("kept"))
-    return with_event_date(earliest.select(*EVENT_KEY, "kept.*")).select(*EVENT.names, *tie_breakers)
+    events = with_event_date(earliest.select(*EVENT_KEY, "kept.*"))
+    return events.select(*EVENT.names, *tie_breakers)
 
 
 def curate(raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
@@ -43,7 +44,7 @@ def curate(raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES) -> DataFr
 
 
 def tally_copies(raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
-    """The events that :func:`curate` keeps with their number of ``copies``, and a tally of the rest.
+    """The events that :func:`curate` keeps with their number of ``copies``, and the rest counted.
 
     A day's rejected records collapse into one row with a null ``event_id``, so that one pass
     over the raw data yields both the curated events and the audit figures.
@@ -101,6 +102,29 @@ def describe_duplicates(raw: DataFrame) -> DataFrame:
     return per_event.where(F.col("copies") > 1).withColumn("conflicting", conflicting)
 
 
+def bound_active_users(raw: DataFrame) -> DataFrame:
+    """Per day: ``dau``, and the bounds within which it lies whichever copies were kept instead.
+
+    An event is disputed if its copies name different users. ``certain_users`` have an event that
+    is not, while ``possible_users`` are all who sent any valid copy.
+    """
+    valid = valid_events(raw)
+    per_event = valid.groupBy(*ID_AND_DAY).agg(
+        F.min(copy_rank())["user_id"].alias("user_id"),
+        (F.min("user_id") < F.max("user_id")).alias("disputed"),
+    )
+    per_user = per_event.groupBy("dt", "user_id").agg(
+        F.count_if("disputed").alias("disputed_events"), F.bool_and("disputed").alias("in_doubt")
+    )
+    kept = per_user.groupBy("dt").agg(
+        F.sum("disputed_events").alias("disputed_events"),
+        F.count_if(~F.col("in_doubt")).alias("certain_users"),
+        F.count("*").alias("dau"),
+    )
+    senders = valid.groupBy("dt").agg(F.count_distinct("user_id").alias("possible_users"))
+    return kept.join(senders, "dt")
+
+
 def keep_first_day(curated: DataFrame) -> DataFrame:
     """Drop events that a user sent again on a later day, and say how often and until when."""
     per_event = curated.groupBy("event_id", "user_id").agg(
@@ -108,4 +132,5 @@ def keep_first_day(curated: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
         F.max("dt").alias("last_dt"),
     )
-    return with_event_date(per_event.select("*", "first.*")).select(*EVENT.names, "copies", "last_dt")
+    events = with_event_date(per_event.select("*", "first.*"))
+    return events.select(*EVENT.names, "copies", "last_dt")

@@ -1,4 +1,8 @@
-"""Looking up a batch of keys in a much larger table."""
+"""Looking up a batch of keys in a much larger table.
+
+Each function is told an upper bound of the batch's rows. A small batch is broadcast, so that the
+table is filtered in its scan; only a large one makes the table go through a shuffle.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,17 +11,30 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def narrowed(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
-    """At least those stored rows whose key is in a batch of at most ``batch_rows`` rows.
+def matching(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
+    """The stored rows whose key is in the batch."""
+    return stored.join(_keys(batch, key, batch_rows), key, "left_semi")
+
+
+def without(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
+    """The stored rows whose key is not in the batch."""
+    return stored.join(_keys(batch, key, batch_rows), key, "left_anti")
+
 
-    A small batch is broadcast, so that all other rows are dropped in the scan and never reach
-    a shuffle. For a large one ``stored`` is returned whole.
-    """
-    if batch_rows > MAX_BROADCAST_KEYS:
-        return stored
-    return stored.join(F.broadcast(batch.select(*key)), key, "left_semi")
+def narrowed(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
+    """:func:`matching` where that needs no shuffle, and all stored rows otherwise."""
+    return matching(stored, batch, key, batch_rows) if _is_small(batch_rows) else stored
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
     """The rows of ``batch`` whose key is not stored yet. Both sides hold a key once."""
     return batch.join(narrowed(stored.select(*key), batch, key, batch_rows), key, "left_anti")
+
+
+def _keys(batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
+    keys = batch.select(*key)
+    return F.broadcast(keys) if _is_small(batch_rows) else keys
+
+
+def _is_small(batch_rows: int) -> bool:
+    return batch_rows <= MAX_BROADCAST_KEYS

@@ -50,6 +50,12 @@ def events_by_type(events: DataFrame) -> DataFrame:
     return counts.withColumn("event_date", day_text()).select(*EVENTS_BY_TYPE.names)
 
 
+def as_figures(totals: DataFrame, type_counts: DataFrame, name: str) -> DataFrame:
+    """Both metrics tables as one row per day and ``figure``, with its value under ``name``."""
+    per_type = type_counts.select("dt", F.concat("event_type", F.lit("_events")), "events")
+    return by_metric(totals).union(per_type).toDF("dt", "figure", name)
+
+
 def rank_types(type_counts: DataFrame) -> DataFrame:
     """Rank each day's types by volume, largest first; tied types share a rank."""
     by_volume = Window.partitionBy("dt").orderBy(F.desc("events"))
@@ -104,8 +110,8 @@ def flag_unusual_days(gapless: DataFrame, factor: float = 2) -> DataFrame:
 
     A value more than ``factor`` times above that baseline is a spike, as far below it a drop.
     """
-    last_three_weeks = Window.partitionBy("metric", F.weekday("dt")).orderBy("dt").rowsBetween(-3, -1)
-    history = F.sort_array(F.collect_list("metric_value").over(last_three_weeks))
+    same_weekday = Window.partitionBy("metric", F.weekday("dt")).orderBy("dt")
+    history = F.sort_array(F.collect_list("metric_value").over(same_weekday.rowsBetween(-3, -1)))
     value, baseline = F.col("metric_value"), F.col("baseline")
     alert = F.when(factor * value < baseline, "drop").when(value > factor * baseline, "spike")
     return (

@@ -5,10 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.json_text import is_blank, json_type, top_level_values
+from daybook.functions.json_text import (
+    USUAL_FIELDS,
+    is_blank,
+    is_usual_record,
+    json_type,
+    top_level_values,
+)
 from daybook.functions.rules import EVENT_TYPES, tidied_type
-from daybook.functions.times import DAY
-from daybook.schemas import RECORD
+from daybook.functions.times import DAY, HOUR, day_start
+from daybook.operators.validation import valid_events
+from daybook.schemas import EVENT_KEY, RECORD
 
 # Epoch seconds this large lie beyond the year 5000; as milliseconds they start in 1973.
 MILLISECONDS_FROM = 1e11
@@ -28,7 +35,8 @@ def problem_lines(lines: DataFrame) -> DataFrame:
         lambda so_far, record: F.greatest(so_far, _severity(record)),
     )
     problem = F.get(F.lit(_PROBLEMS), F.coalesce(worst, F.lit(_MALFORMED)))
-    return lines.where(~is_blank(text)).withColumn("problem", problem).dropna(subset="problem")
+    suspects = lines.where(~is_usual_record(text) & ~is_blank(text))
+    return suspects.withColumn("problem", problem).dropna(subset="problem")
 
 
 def _severity(record: Column) -> Column:
@@ -44,13 +52,21 @@ def _severity(record: Column) -> Column:
 
 def field_usage(lines: DataFrame) -> DataFrame:
     """Per top-level key and JSON type in the lines' records: how often, since and until when."""
-    values = lines.select("dt", F.explode_outer(top_level_values(F.col("line_text"))).alias("record"))
-    fields = values.select("dt", F.explode_outer(F.col("record").try_cast("map<string, variant>")))
-    typed = fields.where(F.isnotnull("key")).select(
-        "dt", F.col("key").alias("field_name"), F.schema_of_variant("value").alias("sql_type")
+    text, is_usual = F.col("line_text"), F.col("is_usual")
+    members = F.col("record").try_cast("map<string, variant>")
+    parsed = (
+        lines.withColumn("is_usual", is_usual_record(text))
+        .withColumn("record", F.explode_outer(F.when(~is_usual, top_level_values(text))))
+        .select("dt", "is_usual", F.explode_outer(members))
+        .where(is_usual | F.isnotnull("key"))
+        .withColumn("sql_type", F.schema_of_variant("value"))
     )
+    # A usual record is not parsed. It passes through as one row, which stands for all its fields.
+    usual = F.create_map(*(F.lit(word) for name, kind, _ in USUAL_FIELDS for word in (name, kind)))
+    fields = F.when(is_usual, usual).otherwise(F.create_map("key", json_type(F.col("sql_type"))))
     return (
-        typed.groupBy("field_name", json_type(F.col("sql_type")).alias("json_type"))
+        parsed.select("dt", F.explode(fields).alias("field_name", "json_type"))
+        .groupBy("field_name", "json_type")
         .agg(F.count("*").alias("records"), *_first_and_last_day())
         .withColumn("in_schema", F.col("field_name").isin(RECORD.names))
     )
@@ -92,7 +108,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = tuple(RECORD.names
 def check_clocks(events: DataFrame) -> DataFrame:
     """Events and users per day and verdict on how ``event_ts`` relates to that day."""
     time = F.col("event_ts")
-    midnight = F.unix_date("dt").cast("long") * DAY
+    midnight = day_start()
     verdict = (
         F.when(F.isnan(time) | (F.abs(time) == float("inf")), "not_finite")
         .when(time <= 0, "not_positive")
@@ -106,5 +122,27 @@ def check_clocks(events: DataFrame) -> DataFrame:
     )
 
 
+def completeness_by_wait(
+    landed: DataFrame, waits: Sequence[int] = (0, 1, 3, 6, 24, 72)
+) -> DataFrame:
+    """Per day and number of hours waited after its end: the share of its events landed by then.
+
+    An event has landed with its first valid copy, so retries don't make a day look late.
+    """
+    events = valid_events(landed).groupBy(*EVENT_KEY).agg(F.min("landed_at").alias("landed_at"))
+
+    def after(hours: int) -> Column:
+        deadline = F.timestamp_seconds(day_start() + DAY + hours * HOUR)
+        in_time = F.count_if(F.col("landed_at") <= deadline)
+        return F.struct(F.lit(hours).alias("hours_waited"), in_time.alias("landed_events"))
+
+    return (
+        events.groupBy("dt")
+        .agg(F.array(*map(after, waits)).alias("waits"), F.count("*").alias("final_events"))
+        .select("dt", F.inline("waits"), "final_events")
+        .withColumn("completeness", F.col("landed_events") / F.col("final_events"))
+    )
+
+
 def _first_and_last_day() -> list[Column]:
     return [F.min("dt").alias("first_day"), F.max("dt").alias("last_day")]

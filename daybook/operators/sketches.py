@@ -69,9 +69,9 @@ def estimate_weekly_overlap(events: DataFrame) -> DataFrame:
         .join(weeks.toDF("week_b", "users_b"), "week_b")
     )
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b")), either)
     return pairs.select(
-        "week_a", "week_b", either.alias("approx_either"), F.least(both, either).alias("approx_both")
+        "week_a", "week_b", either.alias("approx_either"), both.alias("approx_both")
     )
 
 

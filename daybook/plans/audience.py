@@ -34,8 +34,8 @@ counts AS (
         (SELECT count(*) FROM firsts WHERE dt <= day.dt) AS users_to_date
     FROM {sql.CALENDAR} AS day
 )
-SELECT dt, dau, new_users, retained AS retained_users, dau - new_users - retained AS returning_users,
-       lost_users, users_to_date
+SELECT dt, dau, new_users, retained AS retained_users,
+       dau - new_users - retained AS returning_users, lost_users, users_to_date
 FROM counts
 """
 

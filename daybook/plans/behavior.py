@@ -86,7 +86,8 @@ WITH paths AS (
 )
 SELECT from_type, to_type, count(*) AS transitions,
        count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS probability
-FROM (SELECT unnest(['start'] || types) AS from_type, unnest(types || ['end']) AS to_type FROM paths)
+FROM (SELECT unnest(['start'] || types) AS from_type, unnest(types || ['end']) AS to_type
+      FROM paths)
 GROUP BY from_type, to_type
 """
 
@@ -103,7 +104,8 @@ WITH counted AS (
                           RANGE BETWEEN 59 PRECEDING AND CURRENT ROW) AS recent
     FROM {sql.TIMED_EVENTS}
 )
-SELECT user_id, max(recent) AS peak_events, first(second ORDER BY recent DESC, second) AS peak_second
+SELECT user_id, max(recent) AS peak_events,
+       first(second ORDER BY recent DESC, second) AS peak_second
 FROM counted GROUP BY user_id HAVING peak_events >= 30
 """
 

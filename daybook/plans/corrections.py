@@ -1,19 +1,22 @@
-"""Late, misfiled and replayed data."""
+"""Late, misfiled, replayed and unwanted data."""
 
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.frames import cached, rows_per_day
+from daybook.frames import rows_per_day
 from daybook.functions.rules import EVENT_TYPES
+from daybook.functions.times import number_of_day
 from daybook.jobs.aggregate import aggregate_days
-from daybook.jobs.corrections import merge_late, refile_events
+from daybook.jobs.corrections import erase_users, merge_late, refile_events
 from daybook.jobs.ingest import IngestPolicy, ingest_days
 from daybook.operators import changes
+from daybook.operators.behavior import find_bursts
 from daybook.operators.dedup import curate, keep_first_day
 from daybook.operators.validation import valid_events
 from daybook.plans import sql, staging
+from daybook.plans.behavior import BURST_USERS_SQL
 from daybook.schemas import CURATED_EVENT, DATE, EVENT, EVENT_KEY, LONG, STRING, schema
 from daybook.sources.append_log import AppendLog
 from daybook.sources.dataset import load
@@ -62,10 +65,10 @@ def restate_metrics_for_late_events(spark: SparkSession, data_dir: str) -> DataF
     days = rows_per_day(incoming)
     before = lake.daily_metrics.read(days).select("dt", "total_events", "dau")
     before = materialize(before.toDF("dt", "total_events_before", "dau_before"), "old-metrics")
-    merged = changes.merge_events(lake.curated.read(days), incoming)
-    with cached(merged.select("dt", "user_id", "event_type")) as events:
-        corrected = replace(lake, curated=DayView(events, "curated_with_late_events", days))
-        aggregate_days(corrected, days, force=True)
+    stored, late_rows = lake.curated.read(days), sum(days.values())
+    found = materialize(changes.find_changes(stored, incoming, late_rows), "changes")
+    merged = DayView(changes.apply_changes(stored, found, late_rows), "curated_with_late", days)
+    aggregate_days(replace(lake, curated=merged), days, force=True)
 
     return (
         lake.daily_metrics.read(days)
@@ -143,6 +146,26 @@ def reingest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.diff_events(old=stored.read(days), new=curate(raw.read(days)))
 
 
+ERASE_SCRIPT_USERS_SQL = f"""
+SELECT dt::VARCHAR AS event_date, count(script) AS erased_events,
+       count(*) FILTER (WHERE script IS NULL) AS total_events,
+       count(DISTINCT user_id) FILTER (WHERE script IS NULL) AS dau
+FROM curated_store LEFT JOIN (SELECT user_id AS script FROM ({BURST_USERS_SQL})) ON script = user_id
+GROUP BY dt HAVING erased_events > 0
+"""
+
+
+def erase_script_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who send bursts from the curated table, and restate the days they were on."""
+    lake = staging.new_lake(spark, data_dir)
+    staging.store_curated(spark, data_dir, lake.curated)
+    erased = erase_users(lake.curated, find_bursts(lake.curated.read()))
+    aggregate_days(lake, erased, force=True)
+    return lake.daily_metrics.read().select(
+        "event_date", number_of_day(erased).alias("erased_events"), "total_events", "dau"
+    )
+
+
 DEDUP_ACROSS_DAYS_SQL = f"""
 SELECT {sql.EVENT_COLUMNS}, count(*) OVER event AS copies, max(dt) OVER event AS last_dt
 FROM curated_store WINDOW event AS (PARTITION BY event_id, user_id) QUALIFY dt = min(dt) OVER event

@@ -94,7 +94,7 @@ SELECT dt::VARCHAR AS event_date, total_events, dau FROM {sql.totals("curated_st
 
 
 def refresh_stale_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregate the days ingested after their metrics were built, working on a copy of the ledger."""
+    """Aggregate the days ingested after their metrics were built, on a copy of the ledger."""
     history = load(spark, data_dir, "run_ledger")
     # A successful ingest leaves a curated day even where it kept no rows.
     ingested = history.where((F.col("job") == INGEST) & (F.col("status") == SUCCESS))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.jobs.aggregate import aggregate_days
+from daybook.jobs.aggregate import aggregate_days, check_days
+from daybook.jobs.ingest import ingest_days
 from daybook.operators import metrics
 from daybook.operators.dedup import curate
 from daybook.operators.outliers import trim_busy_users
 from daybook.plans import sql, staging
+from daybook.plans.ingest import INGEST_FORCE_OVERWRITE_SQL
 from daybook.schemas import SUCCESS
 from daybook.sources.dataset import load
 from daybook.sources.lake import Lake
@@ -88,6 +90,31 @@ def aggregate_skip_complete_days(spark: SparkSession, data_dir: str) -> DataFram
     return outcomes.join(metrics.for_days(type_rows, written), "dt", "left")
 
 
+def _figures_sql(events: str, days: str) -> str:
+    return f"""(
+        UNPIVOT {sql.totals(events, days)} ON total_events, dau INTO NAME figure VALUE value
+        UNION ALL SELECT dt, event_type || '_events', count(*) FROM {events} GROUP BY ALL
+    )"""
+
+
+CHECK_PUBLISHED_METRICS_SQL = f"""
+WITH stored_days AS (SELECT DISTINCT dt FROM curated_store),
+all_days AS (FROM stored_days UNION FROM {sql.RAW_DAYS}),
+backfilled AS ({INGEST_FORCE_OVERWRITE_SQL})
+SELECT dt, figure, earlier.value AS published, later.value AS actual
+FROM {_figures_sql("curated_store", "stored_days")} earlier
+FULL JOIN {_figures_sql("backfilled", "all_days")} later USING (dt, figure)
+WHERE earlier.value IS DISTINCT FROM later.value
+"""
+
+
+def check_published_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published figures that are wrong or missing once the raw days have been backfilled."""
+    lake = _aggregated_lake(spark, data_dir)
+    ingest_days(lake, lake.raw.days(), force=True)
+    return check_days(lake, lake.curated.days())
+
+
 DAILY_METRICS_ALL_DAYS_SQL = f"""
 SELECT dt::VARCHAR AS event_date, total_events, dau FROM {sql.totals("curated_store", sql.CALENDAR)}
 """

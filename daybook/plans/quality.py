@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.jobs.quarantine import PROBLEM_LINE, REJECTED_RECORD, quarantine_lines, split_records
 from daybook.operators import profiling
 from daybook.operators.changes import reconcile
-from daybook.operators.dedup import describe_duplicates
+from daybook.operators.dedup import bound_active_users, describe_duplicates
 from daybook.operators.validation import count_rule_failures
 from daybook.plans import sql, staging
 from daybook.schemas import EVENT
@@ -126,7 +126,8 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUPLICATE_CONFLICTS_SQL = f"""
-SELECT dt, event_id, count(*) AS copies, count(DISTINCT (user_id, event_type, event_ts)) AS variants,
+SELECT dt, event_id, count(*) AS copies,
+       count(DISTINCT (user_id, event_type, event_ts)) AS variants,
        count(DISTINCT user_id) AS users, count(DISTINCT event_type) AS event_types,
        users > 1 OR event_types > 1 AS conflicting
 FROM {sql.VALID_RAW} GROUP BY dt, event_id HAVING copies > 1
@@ -138,6 +139,38 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_duplicates(load(spark, data_dir, "raw_events"))
 
 
+DAU_BOUNDS_BY_SURVIVOR_SQL = f"""
+SELECT dt, count(DISTINCT event_id) FILTER (WHERE users > 1) AS disputed_events,
+       count(DISTINCT user_id) FILTER (WHERE users = 1) AS certain_users,
+       count(DISTINCT user_id) FILTER (WHERE place = 1) AS dau,
+       count(DISTINCT user_id) AS possible_users
+FROM (SELECT *, count(DISTINCT user_id) OVER copies AS users,
+             row_number() OVER (copies ORDER BY event_ts, user_id) AS place
+      FROM {sql.VALID_RAW} WINDOW copies AS (PARTITION BY dt, event_id))
+GROUP BY dt
+"""
+
+
+def dau_bounds_by_survivor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far daily active users could be off in a system that keeps any copy of an event."""
+    return bound_active_users(load(spark, data_dir, "raw_events"))
+
+
+DAY_COMPLETENESS_SQL = f"""
+SELECT dt, hours_waited,
+       count(DISTINCT event_id)
+           FILTER (WHERE epoch(landed_at) <= epoch(dt + 1) + 3600 * hours_waited) AS landed_events,
+       count(DISTINCT event_id) AS final_events, landed_events / final_events AS completeness
+FROM (SELECT *, unnest([0, 1, 3, 6, 24, 72]) AS hours_waited FROM {sql.VALID_RAW})
+GROUP BY dt, hours_waited
+"""
+
+
+def day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's events that a run would get, by how long it waits after midnight."""
+    return profiling.completeness_by_wait(load(spark, data_dir, "raw_events"))
+
+
 EVENT_CLOCK_CHECK_SQL = """
 SELECT dt,
        CASE WHEN NOT isfinite(event_ts) THEN 'not_finite'

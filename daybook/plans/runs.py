@@ -38,13 +38,13 @@ def run_days_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = staging.json_lake(spark, data_dir)
     run_days(lake, lake.raw.days())
 
-    columns = {name: f"{name}_events" for name in ("view", "click", "purchase")}
-    counts = [F.sum(F.when(is_type(name), F.col("events"))).alias(columns[name]) for name in columns]
+    columns = {f"{name}_events": is_type(name) for name in ("view", "click", "purchase")}
+    counts = [F.sum(F.when(rows, F.col("events"))).alias(name) for name, rows in columns.items()]
     runs = lake.ledger.read().where(F.col("job") == WHOLE_RUN).select("dt", "status")
     return (
         runs.join(lake.daily_metrics.read(), "dt")
         .join(lake.events_by_type.read().groupBy("dt").agg(*counts), "dt", "left")
-        .select("event_date", "status", "total_events", "dau", *columns.values())
+        .select("event_date", "status", "total_events", "dau", *columns)
         .fillna(0)
     )
 

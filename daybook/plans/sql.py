@@ -23,7 +23,8 @@ LINE_ITEMS = """(
     FROM (SELECT *, TRY_CAST(line_text AS JSON) AS doc FROM raw_lines
           WHERE trim(line_text, ' ' || chr(9)) <> '')
 )"""
-HOLDS_ONLY_OBJECTS = "coalesce(len([x FOR x IN items IF json_type(x) = 'OBJECT']) = len(items), false)"
+_OBJECTS = "[x FOR x IN items IF json_type(x) = 'OBJECT']"
+HOLDS_ONLY_OBJECTS = f"coalesce(len({_OBJECTS}) = len(items), false)"
 
 PARSED_LINES = f"""(
     SELECT dt,

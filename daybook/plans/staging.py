@@ -13,7 +13,7 @@ from daybook.sources.dataset import load, table_path
 from daybook.sources.day_table import DayTable
 from daybook.sources.days import DayStore, DayView
 from daybook.sources.lake import Lake
-from daybook.sources.layout import files_for, in_files
+from daybook.sources.layout import sized_by_day
 from daybook.sources.scratch import scratch_folder
 
 LAYERS = ("curated", "daily_metrics", "events_by_type")
@@ -51,7 +51,7 @@ def restored_lake(spark: SparkSession, data_dir: str) -> Lake:
     """The lake as earlier runs left it: ``curated_store``, complete as ``day_folders`` says."""
     lake = new_lake(spark, data_dir)
     events = load(spark, data_dir, "curated_store")
-    lake.curated.append(in_files(events, files_for(rows_per_day(events))))
+    lake.curated.append(sized_by_day(events, rows_per_day(events)))
     restore_folders(lake, folder_listing(spark, data_dir))
     return lake
 
@@ -64,20 +64,21 @@ def day_view(spark: SparkSession, data_dir: str, table: str) -> DayView:
 def store_curated(spark: SparkSession, data_dir: str, table: DayStore) -> set[date]:
     """Write ``curated_store`` into ``table`` as complete days, and return those days."""
     events = load(spark, data_dir, "curated_store")
-    files = files_for(rows_per_day(events))
-    return table.overwrite(in_files(events, files), files)
+    days = rows_per_day(events)
+    return table.overwrite(sized_by_day(events, days), days)
 
 
 def folder_listing(spark: SparkSession, data_dir: str) -> FolderListing:
     """Per layer, the days that have a folder and whether it holds a marker."""
     listing: FolderListing = {layer: {} for layer in LAYERS}
-    for folder in load(spark, data_dir, "day_folders").where(F.col("layer").isin(*LAYERS)).collect():
+    folders = load(spark, data_dir, "day_folders").where(F.col("layer").isin(*LAYERS))
+    for folder in folders.collect():
         listing[folder.layer][folder.dt] = folder.has_marker
     return listing
 
 
 def restore_folders(lake: Lake, listing: FolderListing) -> None:
-    """Give the lake's tables the listed folders and markers."""
+    """Give the lake's tables the listed folders and markers, in the order in which runs would."""
     for layer, folders in listing.items():
         complete = {day for day, has_marker in folders.items() if has_marker}
         getattr(lake, layer).declare(folders, complete)

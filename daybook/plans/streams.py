@@ -19,7 +19,7 @@ _COUNTED_RECORDS = f"(FROM {sql.VALID_RAW} WHERE {sql.HAS_USABLE_TIME})"
 def stream_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest raw JSON-lines files as they land, and return the curated table."""
     curated = staging.new_table(spark, "curated", CURATED_EVENT)
-    job = IngestStream(curated, scratch_folder(spark, "checkpoint"))
+    job = IngestStream(curated, scratch_folder(spark, "stream"))
     replay_lines(job, load(spark, data_dir, "raw_lines"))
     return curated.read().select(*EVENT.names)
 
@@ -46,7 +46,7 @@ def stream_merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late deliveries into the curated table as they arrive; return the counts per type."""
     lake = staging.new_lake(spark, data_dir)
     aggregate_days(lake, staging.store_curated(spark, data_dir, lake.curated))
-    job = LateMergeStream(lake, scratch_folder(spark, "checkpoint"))
+    job = LateMergeStream(lake, scratch_folder(spark, "stream"))
     replay_records(job, load(spark, data_dir, "late_events"))
     return lake.events_by_type.read().drop("dt")
 
@@ -98,10 +98,10 @@ def stream_sliding_active_users(spark: SparkSession, data_dir: str) -> DataFrame
 
 STREAM_USER_SESSIONS_SQL = f"""
 WITH marked AS (
-    SELECT *, coalesce(second - lag(second) OVER (PARTITION BY user_id ORDER BY second) > 1800, true)
-                  AS opens
+    SELECT *, coalesce(second - lag(second) OVER timeline > 1800, true) AS opens
     FROM (SELECT DISTINCT dt, event_id, user_id, floor(event_ts)::BIGINT AS second
           FROM {_COUNTED_RECORDS})
+    WINDOW timeline AS (PARTITION BY user_id ORDER BY second)
 )
 SELECT user_id, min(second) AS start_second, max(second) AS end_second, count(*) AS events
 FROM (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY second) AS session

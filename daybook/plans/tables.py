@@ -38,7 +38,8 @@ def compact_curated_days(spark: SparkSession, data_dir: str, pieces: int = 3) ->
     """Store the curated days with each file in ``pieces``, compact them, and measure the result."""
     curated = staging.new_table(spark, "curated", CURATED_EVENT)
     events = load(spark, data_dir, "curated_store")
-    small_files = {day: pieces * files for day, files in files_for(rows_per_day(events)).items()}
+    usual_files = files_for(spark, rows_per_day(events))
+    small_files = {day: pieces * files for day, files in usual_files.items()}
     days = curated.overwrite(in_files(events, small_files), small_files)
 
     files_before = curated.file_counts(days)
@@ -49,8 +50,8 @@ def compact_curated_days(spark: SparkSession, data_dir: str, pieces: int = 3) ->
         F.count_distinct("user_id").alias("dau"),
         F.min("event_id").alias("min_event_id"),
         F.max("event_id").alias("max_event_id"),
-        number_of_day(files_before).cast("long").alias("files_before"),
-        number_of_day(curated.file_counts(days)).cast("long").alias("files_after"),
+        number_of_day(files_before).alias("files_before"),
+        number_of_day(curated.file_counts(days)).alias("files_after"),
     )
 
 

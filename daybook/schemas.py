@@ -33,10 +33,11 @@ def schema(*bases: StructType, **columns: DataType) -> StructType:
 # The five fields of a raw record; event_ts is in epoch seconds by the sender's clock.
 RECORD = schema(event_id=LONG, user_id=LONG, event_type=STRING, event_ts=DOUBLE, event_date=STRING)
 
+RAW_LINE = schema(line_id=LONG, dt=DATE, line_text=STRING)
 EVENT = schema(schema(dt=DATE), RECORD)
 LANDED_EVENT = schema(EVENT, landed_at=TIMESTAMP)
 CURATED_EVENT = schema(EVENT, ingested_at=TIMESTAMP)
-MERGED_EVENT = schema(CURATED_EVENT, outcome=STRING, stored_user_id=LONG)
+CHANGED_EVENT = schema(CURATED_EVENT, outcome=STRING, stored_user_id=LONG)
 
 # An event id identifies an event within its day only.
 EVENT_KEY = ["dt", "event_id"]

@@ -1,12 +1,30 @@
-"""A dataset: an export of an event store as one ``<table>.parquet`` per table in one folder."""
+"""The tables that ready-made queries read, from a lake or from an export of one.
+
+An export keeps each table as ``<table>.parquet`` in one folder. Where that is absent, the folder
+is taken for the root of a lake and the table is read from the lake's own files.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.schemas import BOOLEAN, CURATED_EVENT, DATE, LANDED_EVENT, LEDGER, LONG, STRING, schema
+from daybook.schemas import (
+    BOOLEAN,
+    CURATED_EVENT,
+    DATE,
+    LANDED_EVENT,
+    LEDGER,
+    LONG,
+    RAW_LINE,
+    STRING,
+    schema,
+)
+from daybook.sources.files import Files
+from daybook.sources.lake import Lake
 
 TABLES = {
     "raw_events": LANDED_EVENT,
-    "raw_lines": schema(line_id=LONG, dt=DATE, line_text=STRING),
+    "raw_lines": RAW_LINE,
     "curated_store": CURATED_EVENT,
     "late_events": LANDED_EVENT,
     "day_folders": schema(dt=DATE, layer=STRING, has_marker=BOOLEAN),
@@ -15,12 +33,22 @@ TABLES = {
     "audit_files": schema(dt=DATE, job=STRING, body=STRING),
 }
 
+_IN_LAKE: dict[str, Callable[[Lake], DataFrame]] = {
+    "raw_events": lambda lake: lake.raw.read_landed(),
+    "raw_lines": lambda lake: lake.raw.read_lines(),
+    "curated_store": lambda lake: lake.curated.read(),
+    "run_ledger": lambda lake: lake.ledger.read(),
+}
+
 
 def table_path(data_dir: str, table: str) -> str:
-    """Where a dataset keeps a table, as a file or a folder of files."""
+    """Where an export keeps a table, as a file or a folder of files."""
     return f"{data_dir}/{table}.parquet"
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of a dataset under its fixed schema."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    """One table under its fixed schema."""
+    path = table_path(data_dir, table)
+    if table in _IN_LAKE and not Files(spark, path).exists(path) and Lake.exists(spark, data_dir):
+        return _IN_LAKE[table](Lake.at(spark, data_dir))
+    return spark.read.schema(TABLES[table]).parquet(path)

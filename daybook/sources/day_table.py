@@ -3,7 +3,7 @@
 import json
 import logging
 import secrets
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -45,9 +45,13 @@ class DayTable:
 
     def complete_days(self, days: Collection[date]) -> set[date]:
         """Those of ``days`` whose folder holds a marker."""
-        present = self.days().intersection(days)
-        marked = for_each(lambda day: self._files.exists(self._marker(day)), present)
-        return {day for day in present if marked[day]}
+        return set(self.completed_at(days))
+
+    def completed_at(self, days: Collection[date]) -> dict[date, int]:
+        """The time of the marker of each of ``days`` that has one, by the file system's clock."""
+        present = self.days().intersection(days) if days else ()
+        times = for_each(lambda day: self._files.modified_at(self._marker(day)), present)
+        return {day: time for day, time in times.items() if time is not None}
 
     def file_counts(self, days: Collection[date]) -> dict[date, int]:
         """The number of data files of each day."""
@@ -87,17 +91,15 @@ class DayTable:
         self.declare(days, complete=days)
         return days
 
-    def rewrite(self, rows: DataFrame, choose: Callable[[DataFrame], Mapping[date, int]]) -> None:
+    def rewrite(self, rows: DataFrame, files_per_day: Mapping[date, int]) -> None:
         """Replace days by rows computed from this very table, keeping their markers.
 
         Spark replaces a folder by deleting it and moving the new one in, so a stop in between
         would lose the only copy of a day. The rows are therefore saved first, for :meth:`recover`
-        to publish again. ``choose`` gets the saved rows and returns the days to replace, each
-        with its number of files. Call :meth:`recover` before reading what ``rows`` is made of.
+        to publish again. Call :meth:`recover` before reading what ``rows`` is made of.
         """
         with self._files.work_folder(self._rewrites, "rewrite") as folder:
             rows.write.parquet(f"{folder}/rows")
-            files_per_day = choose(self.spark.read.schema(rows.schema).parquet(f"{folder}/rows"))
             intent = {
                 "files": {day.isoformat(): files for day, files in files_per_day.items()},
                 "complete": [day.isoformat() for day in self.complete_days(files_per_day)],
@@ -115,10 +117,10 @@ class DayTable:
 
     def _publish(self, folder: str) -> None:
         intent = json.loads(self._files.read_text(f"{folder}/pending.json"))
-        files_per_day = {date.fromisoformat(day): files for day, files in intent["files"].items()}
+        files = {date.fromisoformat(day): count for day, count in intent["files"].items()}
         saved = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
-        self._replace(in_files(saved, files_per_day), files_per_day)
-        self.declare(files_per_day, complete=as_days(intent["complete"]))
+        self._replace(in_files(saved, files), files)
+        self.declare(files, complete=as_days(intent["complete"]))
         self._files.rename(f"{folder}/pending.json", f"{folder}/published.json")
 
     def _replace(self, rows: DataFrame, days: Collection[date]) -> None:

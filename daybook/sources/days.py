@@ -33,6 +33,9 @@ class DayStore(DaySource, Protocol):
     def complete_days(self, days: Collection[date]) -> set[date]:
         """Those of ``days`` whose last write finished."""
 
+    def completed_at(self, days: Collection[date]) -> dict[date, int]:
+        """The complete ones of ``days``, with the epoch millisecond at which they became so."""
+
     def overwrite(
         self, rows: DataFrame, days: Collection[date], unless_complete: Collection[date] = ()
     ) -> set[date]:
@@ -65,6 +68,10 @@ class DayView:
         """The view's name with the day."""
         return day_folder(self._name, day)
 
+    def completed_at(self, days: Collection[date]) -> dict[date, int]:
+        """Nothing, since a view doesn't know when its days were written."""
+        return {}
+
 
 def as_days(days: Iterable[date | str]) -> set[date]:
     """Distinct dates from dates or YYYY-MM-DD text."""

@@ -29,6 +29,12 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def modified_at(self, path: str) -> int | None:
+        """When a file was written, in epoch milliseconds; None if there is no such file."""
+        if not self.exists(path):
+            return None
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
     def names(self, folder: str) -> Iterator[str]:
         """Names of a folder's entries; none if there is no such folder."""
         if self.exists(folder):

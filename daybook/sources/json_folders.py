@@ -5,14 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.frames import small_frame
-from daybook.schemas import DATE, EVENT, RECORD, STRING, schema
+from daybook.schemas import DATE, EVENT, LANDED_EVENT, RAW_LINE, RECORD, STRING, schema
 from daybook.sources.days import day_folder, list_days
 from daybook.sources.files import Files, for_each
 from daybook.sources.layout import balanced_by_day
 
 _RECORD_IN_FOLDER = schema(RECORD, dt=DATE)
+_TEXT_IN_FOLDER = schema(value=STRING, dt=DATE)
 
 
 class JsonDayFolders:
@@ -38,22 +40,41 @@ class JsonDayFolders:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The records of the given days, or of all days, without validation."""
-        present = list_days(self._files, self.path)
-        wanted = sorted(present if days is None else present.intersection(days))
-        if not wanted:
-            return small_frame(self.spark, [], EVENT)
-        reader = self.spark.read.schema(_RECORD_IN_FOLDER).option("basePath", self.path)
-        return reader.json([self.day_path(day) for day in wanted]).select(*EVENT.names)
+        return self.read_landed(days).select(*EVENT.names)
+
+    def read_landed(self, days: Collection[date] | None = None) -> DataFrame:
+        """The records with ``landed_at``, the time at which their file was written."""
+        records = self._scan("json", _RECORD_IN_FOLDER, days)
+        return small_frame(self.spark, [], LANDED_EVENT) if records is None else _landed(records)
+
+    def read_lines(self, days: Collection[date] | None = None) -> DataFrame:
+        """The unparsed lines. ``line_id`` is a fingerprint of a line's text and its file."""
+        lines = self._scan("text", _TEXT_IN_FOLDER, days)
+        if lines is None:
+            return small_frame(self.spark, [], RAW_LINE)
+        line_id = F.xxhash64("_metadata.file_path", "value")
+        return lines.select(line_id, "dt", "value").toDF(*RAW_LINE.names)
 
     def read_stream(self, **options: str | int) -> DataFrame:
-        """The records of all files as they land, under options such as ``maxBytesPerTrigger``."""
-        return self.spark.readStream.schema(_RECORD_IN_FOLDER).options(**options).json(self.path)
+        """:meth:`read_landed` as files land, under options such as ``maxBytesPerTrigger``."""
+        reader = self.spark.readStream.schema(_RECORD_IN_FOLDER).options(**options)
+        return _landed(reader.json(self.path))
 
     def land(self, lines: DataFrame) -> None:
         """Deliver ``line_text`` unchanged as new files in the folder of its ``dt``."""
         by_day = balanced_by_day(lines.select("dt", "line_text"))
         by_day.write.partitionBy("dt").mode("append").text(self.path)
 
+    def _scan(
+        self, file_format: str, columns: StructType, days: Collection[date] | None
+    ) -> DataFrame | None:
+        present = list_days(self._files, self.path)
+        wanted = sorted(present if days is None else present.intersection(days))
+        if not wanted:
+            return None
+        folders = [self.day_path(day) for day in wanted]
+        return self.spark.read.load(folders, file_format, columns, basePath=self.path)
+
     def _has_file(self, day: date) -> bool:
         names = self._files.names(self.day_path(day))
         return any(not name.startswith(("_", ".")) for name in names)
@@ -64,9 +85,14 @@ def read_audit_files(spark: SparkSession, path: str) -> DataFrame:
 
     Spark passes over files of zero bytes.
     """
-    reader = spark.read.schema(schema(value=STRING, dt=DATE))
-    return reader.text(path, wholetext=True, pathGlobFilter="*.json").select(
+    files = spark.read.schema(_TEXT_IN_FOLDER).text(path, wholetext=True, pathGlobFilter="*.json")
+    return files.select(
         "dt",
         F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("job"),
         F.col("value").alias("body"),
     )
+
+
+def _landed(records: DataFrame) -> DataFrame:
+    landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+    return records.select(*EVENT.names, landed_at)

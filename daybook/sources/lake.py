@@ -9,6 +9,7 @@ from daybook.schemas import CURATED_EVENT, DAILY_METRICS, EVENTS_BY_TYPE, LEDGER
 from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import DayTable
 from daybook.sources.days import DaySource, DayStore
+from daybook.sources.files import Files
 from daybook.sources.json_folders import JsonDayFolders
 from daybook.sources.versioned_table import VersionedDayTable
 
@@ -18,6 +19,7 @@ class Lake:
     """Raw input, curated events, both metrics tables and the ledger of runs."""
 
     spark: SparkSession
+    root: str
     raw: DaySource
     curated: DayStore
     daily_metrics: DayStore
@@ -35,14 +37,22 @@ class Lake:
     ) -> Self:
         """The lake below ``root``, fed from ``root/raw`` unless another source is given.
 
-        Choose ``versioned`` where runs may overlap on a day, or people read while jobs write.
+        Start a lake ``versioned`` where runs may overlap on a day, or people read while jobs
+        write. From its first write on it is recognized as such.
         """
+        versioned = versioned or VersionedDayTable.exists(spark, f"{root}/curated")
         table = VersionedDayTable if versioned else DayTable
         return cls(
             spark=spark,
+            root=root,
             raw=raw or JsonDayFolders(spark, f"{root}/raw"),
             curated=table(spark, f"{root}/curated", CURATED_EVENT),
             daily_metrics=table(spark, f"{root}/metrics/daily_metrics", DAILY_METRICS),
             events_by_type=table(spark, f"{root}/metrics/events_by_type", EVENTS_BY_TYPE),
             ledger=AppendLog(spark, f"{root}/ledger", LEDGER),
         )
+
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether ``root`` holds a raw or a curated layer."""
+        return not {"raw", "curated"}.isdisjoint(Files(spark, root).names(root))

@@ -9,13 +9,14 @@ from collections.abc import Mapping
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.times import number_of_day
 
-# About 128 MB of Parquet for rows as narrow as events.
-ROWS_PER_FILE = 8_000_000
+# About 8 MB and 128 MB of Parquet for rows as narrow as events.
+MIN_FILE_ROWS = 500_000
+MAX_FILE_ROWS = 8_000_000
 
 
 def balanced_by_day(rows: DataFrame) -> DataFrame:
@@ -28,17 +29,29 @@ def one_file_per_day(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "dt")
 
 
-def files_for(row_counts: Mapping[date, int]) -> dict[date, int]:
-    """How many files each day needs for its rows."""
-    return {day: max(1, math.ceil(count / ROWS_PER_FILE)) for day, count in row_counts.items()}
+def sized_by_day(rows: DataFrame, row_counts: Mapping[date, int]) -> DataFrame:
+    """For distinct rows whose number per day is roughly known."""
+    return in_files(rows, files_for(rows.sparkSession, row_counts))
+
+
+def files_for(spark: SparkSession, row_counts: Mapping[date, int]) -> dict[date, int]:
+    """How many files each day needs, so that no core has to write more than its share."""
+    share = sum(row_counts.values()) / spark.sparkContext.defaultParallelism
+    file_rows = min(max(share, MIN_FILE_ROWS), MAX_FILE_ROWS)
+    return {day: max(1, math.ceil(count / file_rows)) for day, count in row_counts.items()}
 
 
 def in_files(rows: DataFrame, files_per_day: Mapping[date, int]) -> DataFrame:
-    """Spread each day's distinct rows evenly over the given number of files."""
-    first_file = dict(zip(files_per_day, accumulate(files_per_day.values(), initial=0)))
-    file_of_day = F.pmod(F.hash(*rows.columns), number_of_day(files_per_day))
-    files = sum(files_per_day.values())
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    # Small days share tasks, but two files of one day never do.
-    tasks = max(1, min(files, files - len(files_per_day) + parallelism))
-    return rows.repartitionById(tasks, number_of_day(first_file) + file_of_day)
+    """Spread each day's distinct rows evenly over the given number of files.
+
+    A day of several files gets a task for each. Days of one file take turns on one task per core.
+    """
+    large = {day: files for day, files in files_per_day.items() if files > 1}
+    small = sorted(files_per_day.keys() - large.keys())
+    own_tasks = sum(large.values())
+    shared_tasks = min(len(small), rows.sparkSession.sparkContext.defaultParallelism)
+    first_task = dict(zip(large, accumulate(large.values(), initial=0), strict=False))
+    first_task |= {day: own_tasks + turn % shared_tasks for turn, day in enumerate(small)}
+    file_of_day = F.zeroifnull(F.pmod(F.hash(*rows.columns), number_of_day(large)))
+    tasks = max(1, own_tasks + shared_tasks)
+    return rows.repartitionById(tasks, (number_of_day(first_task) + file_of_day).cast("int"))

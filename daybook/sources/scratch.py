@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +35,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, and shows Spark the true size, by which it chooses between a broadcast
     and a shuffle join.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def set_aside(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for one block, which may then change the tables behind ``rows``."""
+    root = shared_root(rows.sparkSession)
+    with Files(rows.sparkSession, root).work_folder(root, f"daybook-{purpose}") as folder:
+        yield _stored(rows, f"{folder}/rows")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Day tables that several runs may write, and anyone may read, at the same time."""
 
 import json
+import time
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
@@ -17,6 +18,8 @@ from daybook.sources.files import Files
 
 NO_BATCH = -1
 
+_MANIFESTS = "_manifests"
+
 
 class _Version(NamedTuple):
     """One write of one day. Of two concurrent writes the greater wins, so a forced one."""
@@ -25,6 +28,7 @@ class _Version(NamedTuple):
     sequence: int
     folder: str
     has_rows: bool
+    completed_at: int
 
 
 @dataclass
@@ -49,7 +53,12 @@ class VersionedDayTable:
         self.path = path
         self.schema = schema
         self._files = Files(spark, path)
-        self._manifests = f"{path}/_manifests"
+        self._manifests = f"{path}/{_MANIFESTS}"
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a versioned table has been written at ``path``."""
+        return Files(spark, path).exists(f"{path}/{_MANIFESTS}")
 
     def day_path(self, day: date) -> str:
         """A pattern that matches all versions of a day."""
@@ -63,6 +72,11 @@ class VersionedDayTable:
         """Those of ``days`` that have been committed; an unfinished write is invisible."""
         return self.days().intersection(days)
 
+    def completed_at(self, days: Collection[date]) -> dict[date, int]:
+        """The time of the commit of each of ``days`` that has one, by its writer's clock."""
+        versions = self._snapshot().versions
+        return {day: versions[day].completed_at for day in versions.keys() & days}
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream has committed this micro-batch, so that a replay must skip it."""
         return batch_id <= self._snapshot().last_batch
@@ -96,9 +110,10 @@ class VersionedDayTable:
 
         snapshot = self._snapshot()
         written = set(days) - (snapshot.versions.keys() & unless_complete)
+        now = time.time_ns() // 1_000_000
         for day in written:
-            forced = day not in unless_complete
-            snapshot.versions[day] = _Version(forced, snapshot.manifests, folder, day in with_rows)
+            forced, has_rows = day not in unless_complete, day in with_rows
+            snapshot.versions[day] = _Version(forced, snapshot.manifests, folder, has_rows, now)
         snapshot.last_batch = max(snapshot.last_batch, batch_id)
         self._commit(snapshot)
         return written

@@ -6,23 +6,22 @@ from pyspark.sql import functions as F
 from daybook.frames import rows_per_day
 from daybook.jobs.aggregate import aggregate_days
 from daybook.jobs.corrections import append_unseen, merge_late
-from daybook.operators.changes import UNCHANGED, merge_events
+from daybook.operators.changes import find_changes
 from daybook.operators.dedup import keep_earliest, stamp_ingested
-from daybook.operators.lookup import narrowed
 from daybook.operators.metrics import as_daily_metrics, for_days
 from daybook.operators.validation import valid_events
-from daybook.schemas import DAILY_METRICS, EVENT, EVENT_KEY, MERGED_EVENT
+from daybook.schemas import CHANGED_EVENT, DAILY_METRICS, EVENT, EVENT_KEY
 from daybook.sources.day_table import DayTable
 from daybook.sources.lake import Lake
-from daybook.sources.layout import files_for, in_files, one_file_per_day
+from daybook.sources.layout import one_file_per_day, sized_by_day
 from daybook.streaming.job import StreamJob
 
 
 class IngestStream(StreamJob):
     """Appends each valid event to the curated table once, from the first batch that has it."""
 
-    def __init__(self, curated: DayTable, checkpoint: str) -> None:
-        super().__init__(checkpoint)
+    def __init__(self, curated: DayTable, folder: str) -> None:
+        super().__init__(folder)
         self.table = curated
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -35,13 +34,14 @@ class IngestStream(StreamJob):
 class LateMergeStream(StreamJob):
     """Upserts late deliveries into a lake's curated table and restates those days' metrics."""
 
-    def __init__(self, lake: Lake, checkpoint: str) -> None:
-        super().__init__(checkpoint)
+    def __init__(self, lake: Lake, folder: str) -> None:
+        super().__init__(folder)
+        self.table = lake.curated
         self._lake = lake
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A replay finds nothing left to merge, but still restates the days in case that was cut off.
-        aggregate_days(self._lake, merge_late(self._lake.curated, batch), force=True)
+        # A replay finds nothing left to merge, but restates the days in case that was cut off.
+        aggregate_days(self._lake, merge_late(self.table, batch), force=True)
 
 
 class DailyMetricsStream(StreamJob):
@@ -53,19 +53,17 @@ class DailyMetricsStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(f"{folder}/checkpoint")
+        super().__init__(folder)
         self.table = DayTable(spark, f"{folder}/daily_metrics", DAILY_METRICS)
-        self._changes = DayTable(spark, f"{folder}/changes", MERGED_EVENT)
+        self._changes = DayTable(spark, f"{folder}/changes", CHANGED_EVENT)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select(*EVENT.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = rows_per_day(batch)
-        incoming = valid_events(batch)
-        rivals = narrowed(self._changes.read(days), incoming, EVENT_KEY, sum(days.values()))
-        changes = merge_events(rivals, incoming).where(F.col("outcome") != UNCHANGED)
-        self._changes.append(in_files(changes, files_for(days)))
+        changes = find_changes(self._changes.read(days), valid_events(batch), sum(days.values()))
+        self._changes.append(sized_by_day(changes, days))
         totals = for_days(_balance(self._changes.read(days)), days)
         self.table.overwrite(one_file_per_day(as_daily_metrics(totals)), days)
 

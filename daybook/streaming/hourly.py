@@ -27,7 +27,7 @@ class QualityStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(f"{folder}/checkpoint")
+        super().__init__(folder)
         self.table = VersionedDayTable(spark, f"{folder}/hourly_quality", _QUALITY)
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ class TypeCountsStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_hours: int = 2) -> None:
-        super().__init__(f"{folder}/checkpoint")
+        super().__init__(folder)
         self.table = VersionedDayTable(spark, f"{folder}/hourly_counts", _TYPE_COUNTS)
         self.late_rows = AppendLog(spark, f"{folder}/late_rows", LANDED_EVENT)
         self._counted = DayTable(spark, f"{folder}/counted", schema(_COUNTED_KEY, batch_id=LONG))

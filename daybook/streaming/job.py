@@ -17,11 +17,12 @@ class StreamJob(ABC):
     Events count however late they are, so no watermark could ever expire state per event or per
     user. Such state is kept in tables by day instead: executors hold none of it, and a batch
     reads only the days it touches. After a stop Spark replays the last batch, so :meth:`apply`
-    must be safe to repeat from any point. A checkpoint and its tables belong together.
+    must be safe to repeat from any point. The checkpoint and the job's own tables lie in one
+    ``folder``, because neither is of use without the other.
     """
 
-    def __init__(self, checkpoint: str) -> None:
-        self._checkpoint = checkpoint
+    def __init__(self, folder: str) -> None:
+        self._checkpoint = f"{folder}/checkpoint"
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself."""
@@ -45,9 +46,7 @@ class StreamJob(ABC):
         self.writer(records).trigger(availableNow=True).start().awaitTermination()
 
 
-def first_sightings(
-    seen: DayTable, keys: DataFrame, batch_id: int
-) -> tuple[DataFrame, set[date]]:
+def first_sightings(seen: DayTable, keys: DataFrame, batch_id: int) -> tuple[DataFrame, set[date]]:
     """Note ``keys`` in ``seen``; return those that no earlier batch had, and the days touched.
 
     The answer is read back by its ``batch_id``, so a replay gets the same one.

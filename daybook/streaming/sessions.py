@@ -30,7 +30,7 @@ class SessionStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(f"{folder}/checkpoint")
+        super().__init__(folder)
         self.table = VersionedDayTable(spark, f"{folder}/sessions", _SESSION)
         self._seen = DayTable(spark, f"{folder}/seen", _SEEN)
 

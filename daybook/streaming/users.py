@@ -10,7 +10,7 @@ from daybook.operators.validation import valid_events
 from daybook.schemas import DATE, LONG, TIMESTAMP, schema
 from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import DayTable
-from daybook.sources.layout import files_for, in_files, one_file_per_day
+from daybook.sources.layout import one_file_per_day, sized_by_day
 from daybook.sources.scratch import materialize
 from daybook.streaming.job import StreamJob
 
@@ -33,7 +33,7 @@ class ActiveUsersStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(f"{folder}/checkpoint")
+        super().__init__(folder)
         self.table = DayTable(spark, f"{folder}/active_users", _ACTIVE_USERS)
         self._presence = DayTable(spark, f"{folder}/presence", _PRESENCE)
 
@@ -53,7 +53,7 @@ class ActiveUsersStream(StreamJob):
         )
         with cached(presence):
             days = rows_per_day(presence)
-            self._presence.append(in_files(presence, files_for(days)))
+            self._presence.append(sized_by_day(presence, days))
         self.table.overwrite(one_file_per_day(_users_per_window(self._presence.read(days))), days)
 
 
@@ -76,7 +76,7 @@ class NewUsersStream(StreamJob):
     """
 
     def __init__(self, history: DataFrame, folder: str) -> None:
-        super().__init__(f"{folder}/checkpoint")
+        super().__init__(folder)
         self.table = AppendLog(history.sparkSession, f"{folder}/new_users", _NEW_USER)
         self._old_users = materialize(history.select("user_id").distinct(), "old-users")
 

@@ -151,7 +151,12 @@ def _ledger_record(rng: random.Random, record_id: int, on: int) -> dict:
 
 def _audit_files() -> list[dict]:
     contents = [
-        {"status": "success", "raw": 9, "dup_rate": 0, "written_at_utc": "2026-02-03T02:00:00+00:00"},
+        {
+            "status": "success",
+            "raw": 9,
+            "dup_rate": 0,
+            "written_at_utc": "2026-02-03T02:00:00+00:00",
+        },
         {"status": "failed", "error": 'a\n"b" –', "written_at_utc": "2026-02-03T02:00:00.5-05:30"},
         {"daily_metrics": {"total_events": 5, "dau": 2}, "dau": 7, "written_at_utc": "yesterday"},
         {"ingest": {"status": "skipped", "raw": 4}, "aggregate": {"status": "success"}},

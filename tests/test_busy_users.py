@@ -18,7 +18,9 @@ def split_timelines(spark, monkeypatch):
 
 
 @pytest.mark.usefixtures("split_timelines")
-@pytest.mark.parametrize("name", ["ordered_funnel", "purchase_attribution", "event_type_transitions"])
+@pytest.mark.parametrize(
+    "name", ["ordered_funnel", "purchase_attribution", "event_type_transitions"]
+)
 def test_split_timelines_give_the_same_answer(spark, datasets, name):
     result = getattr(behavior, name)(spark, datasets["awkward"])
     assert any("timeline-pieces" in file for file in result.inputFiles())
@@ -29,7 +31,8 @@ def test_split_timelines_give_the_same_answer(spark, datasets, name):
 def test_split_timelines_give_the_same_predictions(request, spark, datasets):
     whole = predictions.predict_next_event_type(spark, datasets["awkward"]).toArrow()
     request.getfixturevalue("split_timelines")
-    assert_same_table(predictions.predict_next_event_type(spark, datasets["awkward"]).toArrow(), whole)
+    split = predictions.predict_next_event_type(spark, datasets["awkward"]).toArrow()
+    assert_same_table(split, whole)
 
 
 @pytest.mark.usefixtures("split_timelines")
@@ -41,4 +44,5 @@ def test_a_value_is_carried_across_pieces_that_have_none(frame):
     click_id = F.when(events.event_type == "click", events.event_id)
     found = timeline.with_previous(events, "click_id", click_id, ["event_ts", "event_id"])
     expected = [(number, 3 if number > 3 else None) for number in range(400)]
-    assert values(found, "event_id", "click_id") == [*expected, (500, None), (501, None), (502, 501)]
+    expected += [(500, None), (501, None), (502, 501)]
+    assert values(found, "event_id", "click_id") == expected

@@ -1,7 +1,10 @@
 """The command line."""
 
+import json
+
 import pytest
 
+from daybook import commands
 from daybook.cli import execute, parse_arguments
 from tests.support import day, deliver, event, values
 
@@ -25,7 +28,7 @@ def test_other_days_are_refused(text):
 def test_a_run_shows_its_metrics_with_the_largest_type_first(command, tmp_path, capsys):
     deliver(tmp_path, 0, [event(1, kind="click"), event(2), event(3, 2)])
     assert command("run --dt 2026-02-02") == 0
-    shown = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines() if "2026" in line]
+    shown = [row for row in capsys.readouterr().out.replace(" ", "").split() if "2026" in row]
     assert shown == ["|2026-02-02|3|2|", "|2026-02-02|view|2|1|", "|2026-02-02|click|1|2|"]
 
 
@@ -34,7 +37,9 @@ def test_steps_can_be_run_one_by_one(command, lake, tmp_path):
     assert command("ingest --dt 2026-02-02") == command("aggregate --dt 2026-02-02") == 0
     assert values(lake.daily_metrics.read(), "total_events") == [1]
     assert command("ingest --dt 2026-02-02 --force --types view share --tidy-types") == 0
+    assert command("check --dt 2026-02-02") == 1
     assert command("refresh") == command("compact --dt 2026-02-02") == 0
+    assert command("check --dt 2026-02-02") == 0
     assert values(lake.daily_metrics.read(), "total_events") == [2]
 
 
@@ -42,3 +47,65 @@ def test_missing_and_held_days_give_a_failing_exit_code(command, tmp_path):
     assert command("run --dt 2026-02-02") == 1
     deliver(tmp_path, 0, [event(1), event(None)])
     assert command("run --dt 2026-02-02 --gate 0.2 0.2") == 1
+
+
+def test_corrections_keep_the_metrics_in_step(command, lake, tmp_path):
+    def totals():
+        return values(lake.daily_metrics.read([day(0)]), "total_events", "dau")
+
+    deliver(tmp_path, 0, [event(1, 1)])
+    deliver(tmp_path, 1, [event(2, 2)])
+    deliver(tmp_path / "late", 0, [event(3, 2)])
+    lake.spark.range(2, 3).toDF("user_id").write.parquet(str(tmp_path / "leavers"))
+    command("run --dt 2026-02-02..2026-02-03")
+    assert (command("refile --dt 2026-02-03"), totals()) == (0, [(2, 2)])
+    assert (command(f"merge --input {tmp_path}/late/raw"), totals()) == (0, [(3, 2)])
+    assert (command(f"erase --input {tmp_path}/leavers"), totals()) == (0, [(1, 1)])
+
+
+def test_a_versioned_lake_refuses_changes_in_place(command, tmp_path):
+    deliver(tmp_path, 0, [event(1)])
+    assert command("ingest --dt 2026-02-02 --versioned") == 0
+    assert command("compact --dt 2026-02-02") == 1
+
+
+def test_quarantine_and_audit_import_write_below_the_root(command, spark, tmp_path):
+    # The broken line is made up for the test.
+    deliver(tmp_path, 0, [event(1), event(2, kind="share"), "{broken"])
+    audit_file = tmp_path / "audit" / f"dt={day(0)}" / "ingest.json"
+    audit_file.parent.mkdir(parents=True)
+    audit_file.write_text(json.dumps({"status": "success"}))
+    assert command("quarantine --dt 2026-02-02..2026-02-03") == 0
+    assert command(f"import-audit --input {tmp_path}/audit") == 0
+
+    def written(folder, column):
+        return values(spark.read.parquet(f"{tmp_path}/{folder}"), column)
+
+    assert written("quarantine/accepted", "event_id") == [1]
+    assert written("quarantine/rejected", "event_id") == [None, 2]
+    assert written("quarantine/lines", "line_text") == ["{broken"]
+    assert written("audit_history/*", "status") == ["success"]
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "expected"),
+    [
+        ("rolling_active_users", "dau", [2]),
+        ("day_completeness", "final_events", [2] * 6),
+        ("json_schema_drift", "records", [1, 2, 3, 3, 3, 3]),
+        ("ledger_latest", "status", ["success"] * 3),
+    ],
+)
+def test_queries_read_every_layer_of_a_lake(command, spark, tmp_path, name, column, expected):
+    deliver(tmp_path, 0, [event(1, 1), event(2, 2), event(None)])
+    command("run --dt 2026-02-02")
+    assert command(f"query {name} --output {tmp_path}/result") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/result"), column) == expected
+
+
+@pytest.mark.parametrize("name", commands.STREAMS)
+def test_every_stream_runs_on_the_raw_layer(command, lake, tmp_path, name):
+    deliver(tmp_path, 0, [event(1), event(None)])
+    assert command(f"stream {name}") == 0
+    job = commands.STREAMS[name](lake, f"{tmp_path}/streams/{name}")
+    assert not job.table.read().isEmpty()

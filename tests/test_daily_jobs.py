@@ -15,7 +15,7 @@ from daybook import (
     ingest_days,
     run_days,
 )
-from daybook.jobs.aggregate import refresh_stale_days
+from daybook.jobs.aggregate import check_days, refresh_stale_days
 from daybook.operators.ledger import latest_records
 from daybook.schemas import LEDGER
 from tests.support import NAN, data_files, day, deliver, event, instant, midnight, values
@@ -32,7 +32,7 @@ def steps(record):
 
 
 def test_ingest_keeps_the_earliest_valid_copy_per_day(lake, tmp_path):
-    ties = [event(1, 7, at=2), event(1, 9, "click", at=1), event(1, 8, at=1), event(1, 8, "click", at=1)]
+    ties = [event(1, 7, at=2), event(1, 9, "click"), event(1, 8), event(1, 8, "click")]
     invalid_first = [event(2, None, at=0), event(2, 3, at=9)]
     nan_last = [event(3, 4, event_ts=NAN), event(3, 5, at=9)]
     deliver(tmp_path, 0, ties + invalid_first + nan_last)
@@ -51,8 +51,8 @@ def test_ingest_records_figures_time_and_paths(lake, tmp_path):
     started = datetime.now(UTC)
     ingest_days(lake, TODAY)
     (record,) = lake.ledger.read().toArrow().to_pylist()
-    figures = [record[name] for name in ("status", "raw", "valid", "dedup", "dup_removed", "dup_rate")]
-    assert figures == ["success", 5, 4, 3, 1, 0.25]
+    figures = [record[name] for name in ("raw", "valid", "dedup", "dup_removed", "dup_rate")]
+    assert (record["status"], figures) == ("success", [5, 4, 3, 1, 0.25])
     assert record["input_path"] == f"{tmp_path}/raw/dt={day(0)}"
     assert record["output_path"] == f"{tmp_path}/curated/dt={day(0)}"
     assert record["elapsed_seconds"] > 0
@@ -149,6 +149,23 @@ def test_metrics_left_behind_by_a_stopped_backfill_are_rebuilt_unforced(lake, tm
     assert values(lake.daily_metrics.read(), "total_events") == [2]
 
 
+@pytest.mark.parametrize("versioned", [False, True])
+def test_stale_metrics_are_noticed_without_any_record_of_the_ingest(spark, tmp_path, versioned):
+    lake = Lake.at(spark, str(tmp_path), versioned=versioned)
+    deliver(tmp_path, 0, [event(1)])
+    run_days(lake, TODAY)
+    deliver(tmp_path, 0, [event(1), event(2)])
+    ingest_days(replace(lake, ledger=Mock(spark=spark)), TODAY, force=True)
+    assert values(check_days(lake, TODAY).drop("dt")) == [
+        ("total_events", 1, 2),
+        ("view_events", 1, 2),
+    ]
+
+    reopened = Lake.at(spark, str(tmp_path))
+    assert aggregate_days(reopened, TODAY)[day(0)]["status"] == "success"
+    assert check_days(lake, TODAY).isEmpty()
+
+
 def test_refresh_settles_a_stale_day_even_if_its_record_is_from_the_future(lake, frame):
     lake.curated.append(frame([event(1), event(2, on=1)]))
     history = [(1, 0, "ingest", 30000), (2, 1, "ingest", 0), (3, 1, "aggregate", 0)]

@@ -72,7 +72,8 @@ def test_distinct_counts_of_a_crowd(crowd):
     assert daily == pytest.approx([100_000] * 6, rel=0.03)
     rolling = sketches.estimate_rolling_users(sketches.sketch_daily_users(crowd))
     assert values(rolling)[-1][1:] == pytest.approx((100_000, 200_000, 200_000), rel=0.03)
-    overlap = [count for row in values(sketches.estimate_weekly_overlap(crowd)) for count in row[2:]]
+    pairs = values(sketches.estimate_weekly_overlap(crowd))
+    overlap = [count for row in pairs for count in row[2:]]
     assert overlap == pytest.approx([150_000, 50_000, 200_000, 0, 150_000, 50_000], abs=5000)
 
 

@@ -36,7 +36,8 @@ def test_forecast_equals_least_squares(spark, datasets, dataset):
     def design(days):
         return np.array([[(d - day(0)).days, *np.eye(7)[d.weekday()]] for d in days])
 
-    totals = curated(datasets[dataset]).groupby("dt").user_id.agg(total_events="size", dau="nunique")
+    users_by_day = curated(datasets[dataset]).groupby("dt").user_id
+    totals = users_by_day.agg(total_events="size", dau="nunique")
     found = values(predictions.forecast_daily_metrics(spark, datasets[dataset]))
     assert [row[0] for row in found[::2]] == [totals.index[-1] + timedelta(n) for n in range(1, 15)]
     for forecast_day, metric, forecast in found:
@@ -94,14 +95,16 @@ def test_propensity_holds_up_on_the_last_week(spark, datasets, outcome):
     facts = found[outcome]
     assert list(facts) == list(found.index.isin(positives.user_id))
     assert found.score.between(0, 1).all()
-    assert area_under_roc(found.score, facts) >= max(0.7, area_under_roc(rule_of_thumb, facts) - 0.02)
+    least_area = max(0.7, area_under_roc(rule_of_thumb, facts) - 0.02)
+    assert area_under_roc(found.score, facts) >= least_area
     assert ((found.score - facts) ** 2).mean() <= 0.9 * facts.var(ddof=0)
 
 
 def test_the_last_week_has_no_influence_on_propensity(spark, datasets, tmp_path):
     events = load(spark, datasets["sample"], "curated_store")
     in_last_week = F.col("dt") > last_day(events) - timedelta(7)
-    changed = events.withColumn("event_type", F.when(in_last_week, "purchase").otherwise(events.event_type))
+    only_purchases = F.when(in_last_week, "purchase").otherwise(events.event_type)
+    changed = events.withColumn("event_type", only_purchases)
 
     def scores(rows, name):
         tested = propensity.backtest(rows, propensity.PURCHASE, str(tmp_path / name))
@@ -140,8 +143,8 @@ def test_next_type_sees_neither_the_event_itself_nor_later_ones(frame):
     # Filed before the cutoff, but by its clock it follows the events to be predicted.
     history.append(event(99, at=9 * 86400 + 30))
 
-    def second_prediction(second_kind, third_kind):
-        latest = [event(n, kind=k, on=9, at=10 * n) for n, k in enumerate(["view", second_kind, third_kind])]
+    def second_prediction(*later_kinds):
+        latest = [event(n, kind=k, on=9, at=10 * n) for n, k in enumerate(["view", *later_kinds])]
         predicted = next_type.backtest(frame(history + latest)).where("event_id = 1")
         return values(predicted, "p_view", "p_click", "p_purchase")[0]
 
@@ -150,6 +153,15 @@ def test_next_type_sees_neither_the_event_itself_nor_later_ones(frame):
     assert second_prediction("view", "view") == pytest.approx(chances)
 
 
+def test_next_type_sees_an_event_just_before_midnight(frame):
+    kinds = ["view", "click", "purchase"]
+    history = [event(n, kind=kinds[n % 3], at=10 * n) for n in range(30)]
+    latest = [event(1, kind="click", on=8, at=86395), event(2, on=9, at=5)]
+    predicted = next_type.train(frame(history)).predict(frame(latest), after=day(8))
+    (chances,) = values(predicted, "p_view", "p_click", "p_purchase")
+    assert max(chances) == chances[2]
+
+
 def test_segments_are_tight_and_settled(spark, datasets):
     found = predictions.user_segments(spark, datasets["larger"]).toPandas().set_index("user_id")
     users = curated(datasets["larger"]).groupby("user_id")

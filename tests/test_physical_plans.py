@@ -15,6 +15,7 @@ SHUFFLE_BUDGET = {
     "ingest_quality": 2,
     "rule_failure_counts": 1,
     "json_schema_drift": 1,
+    "day_completeness": 2,
     "raw_column_profile": 2,
     "dedup_across_days": 1,
     "hourly_traffic": 2,
@@ -62,7 +63,9 @@ def test_active_users_read_two_columns(plan_of):
     assert columns == "struct<dt:date,user_id:bigint>"
 
 
-@pytest.mark.parametrize("name", ["curated_events", "ingest_quality", "user_sessions", "burst_users"])
+@pytest.mark.parametrize(
+    "name", ["curated_events", "ingest_quality", "user_sessions", "burst_users"]
+)
 def test_hot_keys_shrink_before_the_first_shuffle(plan_of, name):
     found = steps(plan_of(name))
     assert found[found.index("Exchange") - 1].endswith("Aggregate")

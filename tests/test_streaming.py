@@ -31,10 +31,11 @@ def test_a_batch_stopped_halfway_and_at_its_end_counts_once(spark, datasets, mon
     stop = Mock(side_effect=RuntimeError("stopped"))
 
     def stopped_run(job, records, *patches):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             for target, attribute, replacement in patches:
                 patch.setattr(target, attribute, replacement)
-            catch_up(job, records)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                catch_up(job, records)
 
     def catch_up_with_stops(job, records):
         deliveries.append(records)
@@ -96,5 +97,6 @@ def test_a_clock_running_ahead_makes_nobody_else_late(spark, tmp_path, frame):
     late = event(3, at=5, landed_at=instant(midnight(0) + 3 * 3600 + 1))
     for batch_id, records in enumerate([[ahead], [ahead, just_in_time, late, late]]):
         job.apply(job.prepare(frame(records, LANDED_EVENT)), batch_id)
-    assert values(job.table.read(), "dt", "events", "late_rows") == [(day(0), 1, 2), (day(10), 1, 0)]
+    counts = values(job.table.read(), "dt", "events", "late_rows")
+    assert counts == [(day(0), 1, 2), (day(10), 1, 0)]
     assert values(job.late_rows.read(), "event_id") == [3, 3]

@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.jobs.compact import compact_days
 from daybook.schemas import CURATED_EVENT
 from daybook.sources.day_table import DayTable
-from daybook.sources.layout import in_files
+from daybook.sources.layout import MAX_FILE_ROWS, MIN_FILE_ROWS, files_for, in_files
 from daybook.sources.versioned_table import VersionedDayTable
 from tests.support import data_files, day, event, values
 
@@ -46,9 +47,10 @@ def test_overwrite_replaces_clears_and_spares_the_right_days(table, frame):
 
 
 def test_a_failed_write_changes_nothing(table, frame):
-    broken = frame([event(10), event(11, on=5)]).withColumn("user_id", F.raise_error("disk full"))
+    error = F.raise_error("disk full").cast("long")
+    broken = frame([event(10), event(11, on=5)]).withColumn("user_id", error)
     with pytest.raises(Exception, match="disk full"):
-        table.overwrite(broken.withColumn("user_id", F.col("user_id").cast("long")), [day(0), day(5)])
+        table.overwrite(broken, [day(0), day(5)])
     assert values(table.read(), "event_id") == [0, 1, 2]
     assert table.complete_days([day(0), day(5)]) == {day(0)}
 
@@ -85,6 +87,17 @@ def test_a_large_day_is_spread_over_its_files(plain, frame):
     assert plain.file_counts(DAYS) == files
 
 
+def test_no_core_writes_more_than_its_share_and_no_file_is_too_large_or_needlessly_small():
+    ten_cores = Mock(sparkContext=Mock(defaultParallelism=10))
+
+    def files(*rows):
+        return list(files_for(ten_cores, dict(zip(DAYS, rows, strict=True))).values())
+
+    assert files(MIN_FILE_ROWS, 1, 0) == [1, 1, 1]
+    assert files(16 * MIN_FILE_ROWS, 2 * MIN_FILE_ROWS, 2 * MIN_FILE_ROWS) == [8, 1, 1]
+    assert files(100 * MAX_FILE_ROWS, MAX_FILE_ROWS + 1, 0) == [100, 2, 1]
+
+
 def test_compaction_keeps_rows_and_markers_and_skips_compact_days(plain, frame):
     plain.append(frame(event(100 + number, on=on) for on in (0, 5) for number in range(20)))
     rows, compact_already = values(plain.read()), data_files(plain.day_path(day(1)))
@@ -131,8 +144,8 @@ def test_a_versioned_read_survives_later_writes(versioned, frame):
     ]
 
 
-def test_simultaneous_commits_both_count_and_the_forced_one_wins(versioned, spark, frame, monkeypatch):
-    backfill = VersionedDayTable(spark, versioned.path, CURATED_EVENT)
+def test_simultaneous_commits_both_count_and_the_forced_one_wins(versioned, frame, monkeypatch):
+    backfill = VersionedDayTable(versioned.spark, versioned.path, CURATED_EVENT)
     commit = versioned._commit
 
     def commit_after_the_backfill(snapshot):

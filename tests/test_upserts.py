@@ -2,18 +2,30 @@
 
 import pytest
 
-from daybook.jobs.corrections import merge_late, refile_events
+from daybook.jobs.corrections import erase_users, merge_late, refile_events
 from daybook.jobs.quarantine import REJECTED_RECORD, split_records
 from daybook.jobs.user_tables import UserSummary
-from daybook.operators.lookup import MAX_BROADCAST_KEYS, unseen
-from daybook.schemas import EVENT, EVENT_KEY
+from daybook.operators import lookup
+from daybook.schemas import EVENT, EVENT_KEY, LONG, schema
 from daybook.sources.day_table import DayTable
 from daybook.sources.files import Files
 from tests.support import NAN, data_files, day, event, instant, midnight, values
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_lookup(request, spark, monkeypatch):
+    """Runs a test once as for small batches, and once as for batches too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 0)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.usefixtures("either_lookup")
 def test_merge_replaces_only_what_changes_and_only_once(lake, frame):
-    stored = [event(1, at=5), event(2, at=5), event(3, event_ts=NAN), event(1, on=1), event(1, on=2)]
+    stored = [event(1, at=5), event(2, at=5), event(3, event_ts=NAN)]
+    stored += [event(1, on=1), event(1, on=2)]
     lake.curated.overwrite(frame(stored), [day(0), day(1), day(2)])
     untouched = lake.curated.read([day(1), day(2)]).inputFiles()
     late = frame(
@@ -40,6 +52,28 @@ def test_merge_replaces_only_what_changes_and_only_once(lake, frame):
     assert data_files(lake.curated.path) == files
 
 
+def test_a_day_that_only_gains_events_is_not_rewritten(lake, frame):
+    lake.curated.overwrite(frame([event(1)]), [day(0)])
+    files = data_files(lake.curated.path)
+    merge_late(lake.curated, frame([event(1, at=5), event(2), event(2)]))
+    assert values(lake.curated.read(), "event_id") == [1, 2]
+    assert files < data_files(lake.curated.path)
+
+
+@pytest.mark.usefixtures("either_lookup")
+def test_erasing_rewrites_just_the_days_of_those_users(lake, frame):
+    stored = [event(1, 7), event(2, 7), event(3, 8), event(1, -1, on=1), event(1, 8, on=2)]
+    lake.curated.overwrite(frame(stored), [day(0), day(1), day(2)])
+    untouched = lake.curated.read([day(2)]).inputFiles()
+    users = frame([{"user_id": user} for user in (7, 7, -1, 9, None)], schema(user_id=LONG))
+    assert erase_users(lake.curated, users) == {day(0): 2, day(1): 1}
+    assert values(lake.curated.read(), "dt", "event_id") == [(day(0), 3), (day(2), 1)]
+    assert lake.curated.read([day(2)]).inputFiles() == untouched
+    assert lake.curated.complete_days([day(0), day(1)]) == {day(0), day(1)}
+    assert erase_users(lake.curated, users) == {}
+
+
+@pytest.mark.usefixtures("either_lookup")
 def test_refiling_adds_to_the_curated_day_once(lake, frame):
     lake.curated.overwrite(frame([event(1)]), [day(0)])
     raw = frame([event(1), event(1, 7, dt=day(1)), event(2, 7, dt=day(1)), event(2, 6, dt=day(2))])
@@ -48,10 +82,10 @@ def test_refiling_adds_to_the_curated_day_once(lake, frame):
         assert values(lake.curated.read(), "dt", "user_id") == [(day(0), 1), (day(0), 6)]
 
 
-@pytest.mark.parametrize("batch_rows", [3, MAX_BROADCAST_KEYS + 1])
+@pytest.mark.parametrize("batch_rows", [3, lookup.MAX_BROADCAST_KEYS + 1])
 def test_small_and_large_batches_find_the_same_unseen_keys(frame, batch_rows):
     batch, stored = frame([event(1), event(2), event(1, on=1)]), frame([event(1), event(3)])
-    found = unseen(batch, stored, EVENT_KEY, batch_rows)
+    found = lookup.unseen(batch, stored, EVENT_KEY, batch_rows)
     assert values(found, *EVENT_KEY) == [(day(0), 2), (day(1), 1)]
 
 
@@ -66,10 +100,11 @@ def test_accepted_and_quarantined_records_together_are_the_input(spark, tmp_path
     assert values(accepted.read(), "event_id") == [1] * 4
 
 
-def test_user_summary_takes_days_in_any_order_and_each_once(spark, lake, tmp_path, frame, monkeypatch):
-    events = [event(1), event(2, kind="purchase"), event(1, on=1), event(1, 2, on=2), event(2, on=2)]
+def test_user_summary_takes_days_in_any_order_and_each_once(lake, tmp_path, frame, monkeypatch):
+    events = [event(1), event(2, kind="purchase"), event(1, on=1)]
+    events += [event(1, 2, on=2), event(2, on=2)]
     lake.curated.overwrite(frame(events), [day(0), day(1), day(2)])
-    summary = UserSummary(spark, str(tmp_path / "users"))
+    summary = UserSummary(lake.spark, str(tmp_path / "users"))
     assert summary.upsert(lake.curated, [day(2), day(9)]) == {day(2)}
 
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
