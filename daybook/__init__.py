@@ -2,17 +2,20 @@
 
 from daybook.jobs.aggregate import aggregate_days
 from daybook.jobs.audit import MissingInputError
+from daybook.jobs.derive import DerivedTables, derive_days
 from daybook.jobs.ingest import IngestPolicy, ingest_days
 from daybook.jobs.run import run_days
 from daybook.operators.validation import QualityGate
 from daybook.sources.lake import Lake
 
 __all__ = [
+    "DerivedTables",
     "IngestPolicy",
     "Lake",
     "MissingInputError",
     "QualityGate",
     "aggregate_days",
+    "derive_days",
     "ingest_days",
     "run_days",
 ]

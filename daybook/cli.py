@@ -26,13 +26,12 @@ log = logging.getLogger(__name__)
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """Read the command line; ``action`` is the command and ``days`` holds all days asked for."""
-    common, days, job, policy, source, stream, query = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
-    )
+    common = _option_group()
     common.add_argument("--root", required=True, help="folder or URI of the lake")
     common.add_argument("--shuffle-partitions", type=int, help="default: the session's setting")
     common.add_argument("--log-file", help="also append the log to this local file")
 
+    days = _option_group()
     days.add_argument(
         "--dt",
         dest="ranges",
@@ -43,9 +42,11 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         help="days as YYYY-MM-DD, or ranges as FIRST..LAST",
     )
 
+    job = _option_group()
     job.add_argument("--force", action="store_true", help="redo days that are complete")
     job.add_argument("--versioned", action="store_true", help="start a lake of versioned tables")
 
+    policy = _option_group()
     policy.add_argument("--types", nargs="+", default=EVENT_TYPES, help="the allowed event types")
     policy.add_argument("--tidy-types", action="store_true", help="trim and lower types first")
     policy.add_argument(
@@ -56,12 +57,20 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         help="hold back days with higher shares than these",
     )
 
+    score = _option_group()
+    score.add_argument("outcome", choices=commands.OUTCOMES)
+    score.add_argument("--retrain", action="store_true", help="don't use an older saved model")
+
+    source = _option_group()
     source.add_argument("--input", required=True, help="folder or URI to read from")
 
+    stream = _option_group()
     stream.add_argument("name", choices=commands.STREAMS)
     stream.add_argument("--input", help="JSON-lines day folders; default: the lake's raw layer")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+    stream.add_argument("--batch-bytes", type=int, help="cut a backlog into batches of this size")
 
+    query = _option_group()
     query.add_argument("name", choices=catalog(), metavar="NAME", help="a query of daybook.plans")
     query.add_argument("--output", help="write the result to this new Parquet folder")
 
@@ -73,7 +82,10 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         (commands.ingest, [days, job, policy]),
         (commands.aggregate, [days, job]),
         (commands.refresh, []),
+        (commands.status, [days]),
         (commands.check, [days]),
+        (commands.derive, [days, job]),
+        (commands.score, [score, days]),
         (commands.quarantine, [days]),
         (commands.merge, [source]),
         (commands.refile, [days]),
@@ -118,6 +130,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return execute(builder.getOrCreate(), options)
 
 
+def _option_group() -> argparse.ArgumentParser:
+    return argparse.ArgumentParser(add_help=False)
+
+
 def _day_range(text: str) -> list[date]:
     first, _, last = text.partition("..")
     start, end = date.fromisoformat(first), date.fromisoformat(last or first)

@@ -4,15 +4,21 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable
 
-from daybook.frames import cached
+from pyspark.sql import functions as F
+
+from daybook.frames import cached, day_frame
 from daybook.jobs.aggregate import aggregate_days, check_days, refresh_stale_days
 from daybook.jobs.audit import Records
 from daybook.jobs.audit_import import import_audit_files
 from daybook.jobs.compact import compact_days
 from daybook.jobs.corrections import erase_users, merge_late, refile_events
+from daybook.jobs.derive import derive_days
 from daybook.jobs.ingest import IngestPolicy, ingest_days
 from daybook.jobs.quarantine import PROBLEM_LINE, REJECTED_RECORD, quarantine_lines, split_records
 from daybook.jobs.run import run_days
+from daybook.jobs.score import score_days
+from daybook.models.propensity import PURCHASE, RETURN
+from daybook.operators.ledger import pending_steps, steps_without_input
 from daybook.operators.metrics import rank_types
 from daybook.operators.validation import QualityGate
 from daybook.plans import catalog
@@ -23,6 +29,7 @@ from daybook.sources.lake import Lake
 from daybook.streaming.curated import DailyMetricsStream, IngestStream, LateMergeStream
 from daybook.streaming.hourly import QualityStream, TypeCountsStream
 from daybook.streaming.job import StreamJob
+from daybook.streaming.open_days import OpenDaysStream
 from daybook.streaming.sessions import SessionStream
 from daybook.streaming.users import ActiveUsersStream, NewUsersStream
 
@@ -31,6 +38,7 @@ log = logging.getLogger(__name__)
 # Each stream, built from the lake and a folder of its own.
 STREAMS: dict[str, Callable[[Lake, str], StreamJob]] = {
     "ingest": lambda lake, folder: IngestStream(_plain(lake).curated, folder),
+    "open-days": lambda lake, folder: OpenDaysStream(lake.spark, folder),
     "merge": lambda lake, folder: LateMergeStream(_plain(lake), folder),
     "daily-metrics": lambda lake, folder: DailyMetricsStream(lake.spark, folder),
     "quality": lambda lake, folder: QualityStream(lake.spark, folder),
@@ -40,6 +48,8 @@ STREAMS: dict[str, Callable[[Lake, str], StreamJob]] = {
     "new-users": lambda lake, folder: NewUsersStream(lake.curated.read(), folder),
 }
 
+OUTCOMES = {"return": RETURN, "purchase": PURCHASE}
+
 
 class CommandError(Exception):
     """A command ended with something that an operator should look at."""
@@ -67,6 +77,19 @@ def refresh(lake: Lake, options: Namespace) -> None:
     _show_metrics(lake, refresh_stale_days(lake))
 
 
+def status(lake: Lake, options: Namespace) -> None:
+    """List the steps of days that the ledger doesn't show as done, and whether they could run."""
+    asked, raw, curated = (
+        day_frame(lake.spark, days) for days in (options.days, lake.raw.days(), lake.curated.days())
+    )
+    blocked = steps_without_input(asked, raw, curated)
+    steps = pending_steps(lake.ledger.read(), asked).join(blocked, ["dt", "job"], "left")
+    with cached(steps.withColumn("has_input", F.isnull("requests")).drop("requests")) as pending:
+        if count := pending.count():
+            pending.orderBy("dt", F.desc("job")).show(count, truncate=False)
+            raise CommandError(f"{count} steps are not done")
+
+
 def check(lake: Lake, options: Namespace) -> None:
     """Compare the published metrics of days with their curated events."""
     with cached(check_days(lake, options.days)) as mismatches:
@@ -75,16 +98,21 @@ def check(lake: Lake, options: Namespace) -> None:
             raise CommandError(f"{count} published figures differ from the curated table")
 
 
+def derive(lake: Lake, options: Namespace) -> None:
+    """Update the user tables, sketches and key filter below derived/ from curated days."""
+    derive_days(lake, options.days, options.force)
+
+
+def score(lake: Lake, options: Namespace) -> None:
+    """Write users' chances for the week after derived days below scores/."""
+    score_days(lake, OUTCOMES[options.outcome], options.days, options.retrain)
+
+
 def quarantine(lake: Lake, options: Namespace) -> None:
     """Write what ingest rejects on raw days, and what it accepts, below quarantine/."""
-    accepted, rejected, lines = (
-        DayTable(lake.spark, f"{lake.root}/quarantine/{name}", schema)
-        for name, schema in (
-            ("accepted", EVENT),
-            ("rejected", REJECTED_RECORD),
-            ("lines", PROBLEM_LINE),
-        )
-    )
+    accepted = lake.table("quarantine/accepted", EVENT)
+    rejected = lake.table("quarantine/rejected", REJECTED_RECORD)
+    lines = lake.table("quarantine/lines", PROBLEM_LINE)
     days = lake.raw.days() & options.days
     split_records(lake.raw.read(days), days, accepted, rejected)
     quarantine_lines(lake.raw.read_lines(days), days, lines)
@@ -122,11 +150,12 @@ def stream(lake: Lake, options: Namespace) -> None:
     """Feed raw files that have landed since the last call to a job below streams/."""
     job = STREAMS[options.name](lake, f"{lake.root}/streams/{options.name}")
     source = JsonDayFolders(lake.spark, options.input) if options.input else lake.raw
+    limits = {"maxBytesPerTrigger": options.batch_bytes} if options.batch_bytes else {}
+    records = source.read_stream(**limits)
     if options.every:
-        writer = job.writer(source.read_stream()).trigger(processingTime=options.every)
-        writer.start().awaitTermination()
+        job.writer(records).trigger(processingTime=options.every).start().awaitTermination()
     else:
-        job.catch_up(source.read_stream())
+        job.catch_up(records)
 
 
 def query(lake: Lake, options: Namespace) -> None:

@@ -1,6 +1,6 @@
 """Small helpers around DataFrames and the actions that compute them."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybook.schemas import DATE, schema
+
 
 def small_frame(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType
@@ -21,6 +23,11 @@ def small_frame(
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def day_frame(spark: SparkSession, days: Iterable[date]) -> DataFrame:
+    """The given days as a column ``dt``."""
+    return small_frame(spark, [{"dt": day} for day in days], schema(dt=DATE))
+
+
 def rows_per_day(rows: DataFrame) -> dict[date, int]:
     """The days that occur in ``rows`` with their row counts; the calendar bounds the result."""
     return dict(rows.groupBy("dt").count().collect())

@@ -53,5 +53,8 @@ def tidied_type() -> Column:
     """``event_type`` without outer spaces and with A to Z lowered.
 
     ``lower`` would also fold non-ASCII letters and so turn look-alikes into allowed types.
+    ``translate`` doesn't, but is slow enough for the usual types to go around it.
     """
-    return F.translate(F.trim("event_type"), string.ascii_uppercase, string.ascii_lowercase)
+    as_sent = F.col("event_type")
+    tidied = F.translate(F.trim(as_sent), string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(as_sent.isin(*EVENT_TYPES), as_sent).otherwise(tidied)

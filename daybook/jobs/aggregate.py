@@ -2,21 +2,15 @@
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import cached, run_together
+from daybook.frames import run_together, small_frame
 from daybook.jobs.audit import Days, JobAudit, Records, Run
 from daybook.operators.ledger import stale_days
-from daybook.operators.metrics import (
-    as_daily_metrics,
-    as_figures,
-    daily_totals,
-    events_by_type,
-    for_days,
-)
-from daybook.schemas import AGGREGATE, SUCCESS
-from daybook.sources.days import as_days
+from daybook.operators.metrics import as_figures, daily_totals, events_by_type, for_days
+from daybook.schemas import AGGREGATE, DAILY_METRICS, SUCCESS
+from daybook.sources.days import as_days, up_to_date
 from daybook.sources.lake import Lake
 from daybook.sources.layout import one_file_per_day
 
@@ -34,13 +28,13 @@ def aggregate_days(
     curated folder.
     """
     with JobAudit(
-        lake.ledger, AGGREGATE, days, force, source=lake.curated, target=lake.daily_metrics, run=run
+        lake.ledger, AGGREGATE, days, force, source=lake.curated, targets=lake.metrics, run=run
     ) as audit:
         audit.fail_days_without_input()
-        audit.skip(_up_to_date(lake, audit.open - audit.forced), ALREADY_AGGREGATED)
+        audit.skip(up_to_date(lake.curated, lake.metrics, audit.unforced), ALREADY_AGGREGATED)
         if audit.open:
-            for row in sorted(_write_metrics(lake, audit.open)):
-                audit.close(row.dt, SUCCESS, total_events=row.total_events, dau=row.dau)
+            for day, totals in _write_metrics(lake, audit.open).items():
+                audit.close(day, SUCCESS, **totals)
     return audit.records
 
 
@@ -63,7 +57,7 @@ def check_days(lake: Lake, days: Days) -> DataFrame:
     days = as_days(days)
     events = lake.curated.read(days)
     totals = for_days(daily_totals(events), lake.curated.days() & days)
-    stored = (lake.daily_metrics.read(days), lake.events_by_type.read(days))
+    stored = [table.read(days) for table in lake.metrics]
     return (
         as_figures(*stored, "published")
         .join(as_figures(totals, events_by_type(events), "actual"), ["dt", "figure"], "full")
@@ -71,23 +65,17 @@ def check_days(lake: Lake, days: Days) -> DataFrame:
     )
 
 
-def _up_to_date(lake: Lake, days: set[date]) -> set[date]:
-    """The tables are asked and not the ledger, because a run that is killed leaves no record."""
-    totals_at = lake.daily_metrics.completed_at(days)
-    types_at = lake.events_by_type.completed_at(totals_at)
-    events_at = lake.curated.completed_at(types_at)
-    return {day for day in types_at if min(totals_at[day], types_at[day]) >= events_at.get(day, 0)}
-
-
-def _write_metrics(lake: Lake, days: set[date]) -> list[Row]:
+def _write_metrics(lake: Lake, days: set[date]) -> Records:
     """Write both tables and return the daily totals. The two scans read one column each."""
     events = lake.curated.read(days)
 
-    def write_totals() -> list[Row]:
-        totals = as_daily_metrics(for_days(daily_totals(events), days))
-        with cached(one_file_per_day(totals)) as rows:
-            lake.daily_metrics.overwrite(rows, days)
-            return rows.collect()
+    def write_totals() -> Records:
+        totals = {day: {"total_events": 0, "dau": 0} for day in sorted(days)}
+        for day, total_events, dau in daily_totals(events).collect():
+            totals[day] = {"total_events": total_events, "dau": dau}
+        rows = [{"dt": day, "event_date": day.isoformat()} | totals[day] for day in totals]
+        lake.daily_metrics.overwrite(small_frame(lake.spark, rows, DAILY_METRICS), days)
+        return totals
 
     def write_types() -> None:
         lake.events_by_type.overwrite(one_file_per_day(events_by_type(events)), days)

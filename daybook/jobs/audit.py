@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from types import TracebackType
@@ -53,7 +53,7 @@ class JobAudit:
         force: bool | Days,
         *,
         source: DaySource,
-        target: DaySource,
+        targets: Sequence[DaySource],
         run: Run | None = None,
     ) -> None:
         self.run = run or Run()
@@ -65,10 +65,15 @@ class JobAudit:
         self._ledger = ledger
         self._job = job
         self._source = source
-        self._target = target
+        self._targets = targets
         self._missing: set[date] = set()
         self._started = time.monotonic()
 
+    @property
+    def unforced(self) -> set[date]:
+        """The open days that may be skipped."""
+        return self.open - self.forced
+
     def close(self, day: date, status: str, **details: Any) -> None:
         """Settle a day's outcome; ``details`` are further ledger columns."""
         self.open = self.open - {day}
@@ -80,7 +85,7 @@ class JobAudit:
             "forced": day in self.forced,
             "elapsed_seconds": None if status == SKIPPED else time.monotonic() - self._started,
             "input_path": self._source.day_path(day),
-            "output_path": self._target.day_path(day),
+            "output_path": ",".join(target.day_path(day) for target in self._targets),
         } | details
         facts = " ".join(f"{name}={value}" for name, value in details.items() if name != "dt")
         log.info("%s %s %s %s", self._job, day, status, facts)

@@ -21,5 +21,5 @@ def compact_days(
     present = table.file_counts(needed)
     fragmented = {day: files for day, files in needed.items() if present[day] > files}
     if fragmented:
-        table.rewrite(table.read(fragmented), fragmented)
+        table.rewrite(table.read(fragmented), fragmented, files=fragmented)
     return set(fragmented)

@@ -3,7 +3,6 @@
 Each job returns the days whose metrics are due for a restatement, and is safe to repeat.
 """
 
-from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from daybook.operators.validation import valid_events
 from daybook.schemas import EVENT_KEY
 from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import DayTable
-from daybook.sources.layout import files_for, sized_by_day
+from daybook.sources.layout import sized_by_day
 from daybook.sources.scratch import set_aside
 
 
@@ -54,7 +53,7 @@ def append_unseen(table: DayTable, rows: DataFrame, key: list[str]) -> set[date]
         days = rows_per_day(rows)
         if days:
             fresh = unseen(rows, table.read(days), key, sum(days.values()))
-            table.append(sized_by_day(fresh, days))
+            table.append(sized_by_day(fresh, days), days)
     return set(days)
 
 
@@ -78,23 +77,22 @@ def erase_users(curated: DayTable, users: DataFrame) -> dict[date, int]:
         count = erased.count()
         removed = rows_per_day(matching(curated.read(), erased, ["user_id"], count))
         if removed:
-            stored = curated.read(removed)
-            left = {day: rows - removed[day] for day, rows in rows_per_day(stored).items()}
-            others = without(stored, erased, ["user_id"], count)
-            curated.rewrite(others, files_for(curated.spark, left))
+            curated.rewrite(without(curated.read(removed), erased, ["user_id"], count), removed)
     return removed
 
 
 def _write_changes(curated: DayTable, changes: DataFrame) -> None:
     is_update = F.col("outcome") == UPDATED
-    per_day = changes.groupBy("dt").agg(F.count_if(~is_update), F.count_if(is_update)).collect()
-    inserts = {day: inserted for day, inserted, _ in per_day}
-    updates = {day: updated for day, _, updated in per_day if updated}
-
-    if gaining := {day: rows for day, rows in inserts.items() if day not in updates}:
-        curated.append(sized_by_day(changes.where(on_days(gaining)), gaining))
-    if updates:
-        stored = curated.read(updates)
-        rows = Counter(rows_per_day(stored)) + Counter({day: inserts[day] for day in updates})
-        merged = apply_changes(stored, changes.where(on_days(updates)), sum(updates.values()))
-        curated.rewrite(merged, files_for(curated.spark, rows))
+    per_day = changes.groupBy("dt").agg(F.count("*"), F.count_if(is_update)).collect()
+    gaining = {day: rows for day, rows, updates in per_day if not updates}
+    changing = {day: rows for day, rows, updates in per_day if updates}
+
+    def changes_of(days: dict[date, int]) -> DataFrame:
+        return sized_by_day(changes.where(on_days(days)), days)
+
+    if gaining:
+        curated.append(changes_of(gaining), gaining)
+    if changing:
+        replaced = sum(updates for _, _, updates in per_day)
+        merged = apply_changes(curated.read(changing), changes_of(changing), replaced)
+        curated.rewrite(merged, changing)

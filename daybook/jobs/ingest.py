@@ -1,7 +1,8 @@
 """Ingest: raw records to the curated table."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,10 @@ from daybook.sources.layout import files_for, in_files
 
 ALREADY_CURATED = "curated_exists"
 
+# Raw bytes per core: from which a day keeps the cluster busy alone, and up to which days share it.
+BUSY_BYTES = 128 * 2**20
+PASS_BYTES = 2**30
+
 
 @dataclass(frozen=True)
 class IngestPolicy:
@@ -42,42 +47,66 @@ def ingest_days(
 
     A complete day is skipped unless ``force`` is true or names it. However many days there are,
     the raw data is read once. Returns each day's audit record, or raises ``MissingInputError``
-    after the other days are done if some have no raw input.
+    after the other days are done if some have no raw input. After any other error the days of
+    earlier :func:`passes` are complete.
     """
     with JobAudit(
-        lake.ledger, INGEST, days, force, source=lake.raw, target=lake.curated, run=run
+        lake.ledger, INGEST, days, force, source=lake.raw, targets=[lake.curated], run=run
     ) as audit:
         audit.fail_days_without_input()
-        audit.skip(lake.curated.complete_days(audit.open - audit.forced), ALREADY_CURATED)
-        if audit.open:
-            raw = lake.raw.read(audit.open)
+        audit.skip(lake.curated.complete_days(audit.unforced), ALREADY_CURATED)
+        cores = lake.spark.sparkContext.defaultParallelism
+        for some_days in passes(audit.open, lake.raw.sizes(audit.open), cores):
+            raw = lake.raw.read(some_days)
             if policy.tidy_types:
                 raw = raw.withColumn("event_type", tidied_type())
             with cached(tally_copies(raw, policy.allowed_types)) as tally:
-                _publish(lake, tally, policy.gate, audit)
+                _publish(lake, tally, _figures(tally, some_days, policy.gate), audit)
     return audit.records
 
 
-def _publish(lake: Lake, tally: DataFrame, gate: QualityGate | None, audit: JobAudit) -> None:
+def passes(days: Collection[date], sizes: Mapping[date, int], cores: int) -> Iterator[list[date]]:
+    """Cut a backfill into groups of days, which bounds what is cached and what an error undoes.
+
+    A large day goes alone, which takes one shuffle. Small ones go together and take a second
+    shuffle to part them again.
+    """
+    together, total = [], 0
+    for day in sorted(days):
+        size = sizes.get(day, 0)
+        if size >= cores * BUSY_BYTES:
+            yield [day]
+            continue
+        together.append(day)
+        total += size
+        if total >= cores * PASS_BYTES:
+            yield together
+            together, total = [], 0
+    if together:
+        yield together
+
+
+def _figures(tally: DataFrame, days: Collection[date], gate: QualityGate | None) -> Records:
     # A day whose files are empty has no row in the tally.
     no_records = {"raw": 0, "valid": 0, "dedup": 0, "dup_removed": 0, "dup_rate": 0.0}
     per_day = ingest_figures(tally)
     if gate:
         per_day = per_day.withColumn("verdict", gate.verdict())
         no_records["verdict"] = PASSED
-    figures = dict.fromkeys(audit.open, no_records)
-    figures.update((row.dt, row.asDict()) for row in per_day.collect())
+    return dict.fromkeys(days, no_records) | {row.dt: row.asDict() for row in per_day.collect()}
+
 
-    for day in sorted(audit.open):
-        if figures[day].get("verdict", PASSED) != PASSED:
-            audit.close(day, HELD, **figures[day])
+def _publish(lake: Lake, tally: DataFrame, figures: Records, audit: JobAudit) -> None:
+    passed = {day for day in figures if figures[day].get("verdict", PASSED) == PASSED}
+    for day in sorted(figures.keys() - passed):
+        audit.close(day, HELD, **figures[day])
 
-    kept = tally.dropna(subset="event_id").where(on_days(audit.open)).drop("copies")
-    files = files_for(lake.spark, {day: figures[day]["dedup"] for day in audit.open})
-    # A lone day is evenly spread already, so the usual daily run gets by with one shuffle.
+    kept = tally.dropna(subset="event_id").where(on_days(passed)).drop("copies")
+    files = files_for(lake.spark, {day: figures[day]["dedup"] for day in passed})
+    # A lone day is evenly spread already.
     kept = kept.coalesce(*files.values()) if len(files) == 1 else in_files(kept, files)
     events = stamp_ingested(with_event_date(kept))
-    written = lake.curated.overwrite(events, audit.open, unless_complete=audit.open - audit.forced)
+    written = lake.curated.overwrite(events, passed, unless_complete=passed - audit.forced)
     for day in sorted(written):
         audit.close(day, SUCCESS, **figures[day])
-    audit.skip(audit.open, ALREADY_CURATED)
+    audit.skip(passed - written, ALREADY_CURATED)

@@ -24,10 +24,14 @@ def split_records(
     quarantine: DayStore,
     allowed_types: Sequence[str] = EVENT_TYPES,
 ) -> None:
-    """Replace the days in both tables: every raw record goes to exactly one of them."""
+    """Replace the days in both tables: every raw record goes to exactly one of them.
+
+    Records read from day folders lie by day, so the accepted ones are written as they come. Only
+    the few rejected ones are shuffled, into fewer files.
+    """
     run_together(
         raw.sparkSession,
-        lambda: accepted.overwrite(balanced_by_day(valid_events(raw, allowed_types)), days),
+        lambda: accepted.overwrite(valid_events(raw, allowed_types), days),
         lambda: quarantine.overwrite(balanced_by_day(rejected_events(raw, allowed_types)), days),
     )
 

@@ -25,7 +25,7 @@ def run_days(
     done.
     """
     with JobAudit(
-        lake.ledger, WHOLE_RUN, days, force, source=lake.raw, target=lake.daily_metrics, run=run
+        lake.ledger, WHOLE_RUN, days, force, source=lake.raw, targets=lake.metrics, run=run
     ) as audit:
         audit.fail_days_without_input()
         ingested = ingest_days(lake, audit.open, audit.forced, policy=policy, run=audit.run)

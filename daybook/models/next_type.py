@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from daybook.frames import last_day
 from daybook.functions.rules import is_type
-from daybook.functions.times import DAY, has_usable_time, period_number
+from daybook.functions.times import has_usable_time, period_number
 from daybook.operators.behavior import EVENT_ORDER
+from daybook.operators.lookup import matching
 from daybook.operators.sessions import SESSION_GAP
 from daybook.operators.timeline import with_previous
 from daybook.sources.scratch import materialize
@@ -85,11 +86,15 @@ def backtest(events: DataFrame, test_days: int = 7) -> DataFrame:
 
 
 def _leading_up_to(events: DataFrame, is_wanted: Column) -> DataFrame:
-    """The events of those days of event time on which a wanted event or its context can lie."""
-    time = F.col("event_ts")
-    spanned = F.array(period_number(time, DAY), period_number(time - SESSION_GAP, DAY))
-    days = events.where(is_wanted & has_usable_time()).select(F.explode(spanned)).distinct()
-    return events.where(period_number(time, DAY).isin([day for (day,) in days.collect()]))
+    """The wanted events, and those others that may precede one of them within a session."""
+    stretch, key = F.col("stretch"), ["user_id", "stretch"]
+    timed = events.where(has_usable_time()).select("user_id", "event_type", *EVENT_ORDER)
+    timed = timed.withColumn("stretch", period_number(F.col("event_ts"), SESSION_GAP))
+    wanted = timed.where(is_wanted)
+    reached = wanted.withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
+    reached = materialize(reached.select(*key).distinct(), "stretches")
+    context = matching(timed.where(~is_wanted), reached, key, reached.count())
+    return wanted.unionByName(materialize(context, "context"))
 
 
 def _with_context(events: DataFrame) -> DataFrame:

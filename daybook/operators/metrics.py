@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.frames import small_frame
+from daybook.frames import day_frame
 from daybook.functions.rules import is_type
 from daybook.functions.times import day_text, has_usable_time, utc_hour, week_start
 from daybook.operators.calendar import fill_calendar
-from daybook.schemas import DAILY_METRICS, DATE, EVENTS_BY_TYPE, schema
+from daybook.schemas import DAILY_METRICS, EVENTS_BY_TYPE
 
 # Stands in the event_type column of a row that covers all types.
 ALL_TYPES = "*"
@@ -25,8 +25,7 @@ def daily_totals(events: DataFrame) -> DataFrame:
 
 def for_days(counts: DataFrame, days: Collection[date]) -> DataFrame:
     """One row of per-day ``counts`` for each of ``days``, with zeros where there is none."""
-    wanted = small_frame(counts.sparkSession, [{"dt": day} for day in days], schema(dt=DATE))
-    return wanted.join(counts, "dt", "left").fillna(0)
+    return day_frame(counts.sparkSession, days).join(counts, "dt", "left").fillna(0)
 
 
 def as_daily_metrics(totals: DataFrame) -> DataFrame:
@@ -78,7 +77,8 @@ def traffic_by_hour(events: DataFrame) -> DataFrame:
 def roll_up_periods(events: DataFrame) -> DataFrame:
     """Events and users per week, per month and overall, by type and for all types.
 
-    Events shrink to a row per user, type and week before they fan out to the six groupings.
+    Events shrink to a row per user, type and week. A user's few rows are then gathered in one
+    task, where they fan out to the six groupings and become distinct without another shuffle.
     """
     weekly = events.groupBy(
         week_start("dt").alias("week"),
@@ -86,23 +86,19 @@ def roll_up_periods(events: DataFrame) -> DataFrame:
         "event_type",
         "user_id",
     ).agg(F.count("*").alias("events"), F.min("dt").alias("first_day"))
-    groupings = [
-        [*period, *types] for period in (["week"], ["month"], []) for types in (["event_type"], [])
-    ]
-    periods = weekly.groupingSets(groupings, "week", "month", "event_type").agg(
-        F.sum("events").alias("events"),
-        F.count_distinct("user_id").alias("users"),
-        F.min("first_day").alias("first_day"),
-    )
-    grain = F.when(F.isnotnull("week"), "week").when(F.isnotnull("month"), "month").otherwise("all")
-    first_day = F.min("first_day").over(Window.partitionBy("week", "month"))
-    return periods.select(
-        grain.alias("grain"),
-        F.coalesce("week", "month", first_day).alias("period_start"),
-        F.coalesce("event_type", F.lit(ALL_TYPES)).alias("event_type"),
-        "events",
-        "users",
+    periods = (
+        weekly.repartition("user_id")
+        .selectExpr("*", "stack(3, 'week', week, 'month', month, 'all', NULL) AS (grain, start)")
+        .withColumn("event_type", F.explode(F.array("event_type", F.lit(ALL_TYPES))))
+        .groupBy("grain", "start", "event_type")
+        .agg(
+            F.sum("events").alias("events"),
+            F.count_distinct("user_id").alias("users"),
+            F.min("first_day").alias("first_day"),
+        )
     )
+    start = F.coalesce("start", F.min("first_day").over(Window.partitionBy("grain")))
+    return periods.select("grain", start.alias("period_start"), "event_type", "events", "users")
 
 
 def flag_unusual_days(gapless: DataFrame, factor: float = 2) -> DataFrame:

@@ -13,9 +13,8 @@ from daybook.functions.json_text import (
     top_level_values,
 )
 from daybook.functions.rules import EVENT_TYPES, tidied_type
-from daybook.functions.times import DAY, HOUR, day_start
-from daybook.operators.validation import valid_events
-from daybook.schemas import EVENT_KEY, RECORD
+from daybook.functions.times import DAY, day_start
+from daybook.schemas import RECORD
 
 # Epoch seconds this large lie beyond the year 5000; as milliseconds they start in 1973.
 MILLISECONDS_FROM = 1e11
@@ -122,27 +121,5 @@ def check_clocks(events: DataFrame) -> DataFrame:
     )
 
 
-def completeness_by_wait(
-    landed: DataFrame, waits: Sequence[int] = (0, 1, 3, 6, 24, 72)
-) -> DataFrame:
-    """Per day and number of hours waited after its end: the share of its events landed by then.
-
-    An event has landed with its first valid copy, so retries don't make a day look late.
-    """
-    events = valid_events(landed).groupBy(*EVENT_KEY).agg(F.min("landed_at").alias("landed_at"))
-
-    def after(hours: int) -> Column:
-        deadline = F.timestamp_seconds(day_start() + DAY + hours * HOUR)
-        in_time = F.count_if(F.col("landed_at") <= deadline)
-        return F.struct(F.lit(hours).alias("hours_waited"), in_time.alias("landed_events"))
-
-    return (
-        events.groupBy("dt")
-        .agg(F.array(*map(after, waits)).alias("waits"), F.count("*").alias("final_events"))
-        .select("dt", F.inline("waits"), "final_events")
-        .withColumn("completeness", F.col("landed_events") / F.col("final_events"))
-    )
-
-
 def _first_and_last_day() -> list[Column]:
     return [F.min("dt").alias("first_day"), F.max("dt").alias("last_day")]

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.jobs.derive import write_key_filter, write_user_sketches
 from daybook.operators import bloom, sketches
 from daybook.plans import staging
+from daybook.schemas import USER_SKETCH
 from daybook.sources.dataset import load
-from daybook.sources.layout import balanced_by_day, one_file_per_day
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +17,8 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's users; estimate weekly, monthly and all-time users from them."""
     curated = staging.day_view(spark, data_dir, "curated_store")
-    daily = sketches.sketch_daily_users(curated.read())
-    table = staging.new_table(spark, "user-sketches", daily.schema)
-    table.overwrite(one_file_per_day(daily), curated.days())
+    table = staging.new_table(spark, "user-sketches", USER_SKETCH)
+    write_user_sketches(curated, curated.days(), table)
     return sketches.estimate_rolling_users(table.read())
 
 
@@ -41,6 +41,6 @@ def approx_seen_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the curated keys, and screen the late records against it alone."""
     curated = staging.day_view(spark, data_dir, "curated_store")
     table = staging.new_table(spark, "key-filter", bloom.KEY_FILTER)
-    table.overwrite(balanced_by_day(bloom.build_filter(curated.read())), curated.days())
+    write_key_filter(curated, curated.days(), table)
     late = staging.day_view(spark, data_dir, "late_events")
     return bloom.probe_filter(table.read(late.days()), late.read())

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.jobs.quarantine import PROBLEM_LINE, REJECTED_RECORD, quarantine_lines, split_records
-from daybook.operators import profiling
+from daybook.operators import arrivals, profiling
 from daybook.operators.changes import reconcile
 from daybook.operators.dedup import bound_active_users, describe_duplicates
 from daybook.operators.validation import count_rule_failures
 from daybook.plans import sql, staging
 from daybook.schemas import EVENT
 from daybook.sources.dataset import load
+from daybook.sources.layout import balanced_by_day, take_census
 
 _CHECKED_RECORDS = f"""(
     SELECT *, event_id IS NULL AS null_event_id, user_id IS NULL AS null_user_id,
@@ -30,9 +31,11 @@ FROM {_CHECKED_RECORDS} WHERE rejected
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid and rejected raw records to a table each; return the rejected with reasons."""
-    raw = staging.day_view(spark, data_dir, "raw_events")
+    raw = load(spark, data_dir, "raw_events")
+    days, lies_by_day = take_census(raw)
+    accepted = staging.new_table(spark, "valid", EVENT)
     quarantine = staging.new_table(spark, "quarantine", REJECTED_RECORD)
-    split_records(raw.read(), raw.days(), staging.new_table(spark, "valid", EVENT), quarantine)
+    split_records(raw if lies_by_day else balanced_by_day(raw), days, accepted, quarantine)
     return quarantine.read()
 
 
@@ -168,7 +171,38 @@ GROUP BY dt, hours_waited
 
 def day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day's events that a run would get, by how long it waits after midnight."""
-    return profiling.completeness_by_wait(load(spark, data_dir, "raw_events"))
+    return arrivals.completeness_by_wait(load(spark, data_dir, "raw_events"))
+
+
+HOURLY_RETRIES_SQL = f"""
+SELECT to_timestamp(floor(epoch(landed_at) / 3600) * 3600) AS landed_hour, count(*) AS records,
+       count(*) FILTER (WHERE place = 1) AS new_events, records - new_events AS retries,
+       retries / records AS retry_share
+FROM (SELECT *, row_number() OVER (PARTITION BY dt, event_id ORDER BY landed_at) AS place
+      FROM {sql.VALID_RAW})
+GROUP BY landed_hour
+"""
+
+
+def hourly_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each hour's traffic repeats earlier events, to place a storm of retries."""
+    return arrivals.retries_by_hour(load(spark, data_dir, "raw_events"))
+
+
+USERS_WITH_WRONG_CLOCKS_SQL = f"""
+SELECT user_id,
+       CASE WHEN avg((lag < -300)::INTEGER) > 0.5 THEN 'ahead'
+            WHEN bool_and(lag > 3600) AND count(DISTINCT dt) > 1 THEN 'behind' END AS clock,
+       count(*) AS records, min(lag) AS least_lag
+FROM (SELECT *, (floor(epoch(landed_at)) - floor(event_ts))::BIGINT AS lag
+      FROM {sql.VALID_RAW} WHERE {sql.HAS_USABLE_TIME})
+GROUP BY user_id HAVING clock IS NOT NULL AND records >= 5
+"""
+
+
+def users_with_wrong_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose event times are steadily off against their arrival, and by how much."""
+    return arrivals.wrong_clocks(load(spark, data_dir, "raw_events"))
 
 
 EVENT_CLOCK_CHECK_SQL = """

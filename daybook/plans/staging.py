@@ -12,12 +12,10 @@ from daybook.frames import rows_per_day
 from daybook.sources.dataset import load, table_path
 from daybook.sources.day_table import DayTable
 from daybook.sources.days import DayStore, DayView
-from daybook.sources.lake import Lake
-from daybook.sources.layout import sized_by_day
+from daybook.sources.lake import LAYERS, Lake
+from daybook.sources.layout import regrouped_by_day
 from daybook.sources.scratch import scratch_folder
 
-LAYERS = ("curated", "daily_metrics", "events_by_type")
-
 type FolderListing = dict[str, dict[date, bool]]
 
 
@@ -35,7 +33,8 @@ def new_lake(spark: SparkSession, data_dir: str, versioned: bool = False) -> Lak
 def json_lake(spark: SparkSession, data_dir: str) -> Lake:
     """An empty lake whose raw layer holds the dataset's ``raw_lines`` as JSON-lines files."""
     lake = Lake.at(spark, scratch_folder(spark, "lake"))
-    lake.raw.land(load(spark, data_dir, "raw_lines"))
+    lines, _ = regrouped_by_day(load(spark, data_dir, "raw_lines"))
+    lake.raw.land(lines)
     return lake
 
 
@@ -50,8 +49,7 @@ def metrics_lake(spark: SparkSession, data_dir: str, also_curated: Iterable[date
 def restored_lake(spark: SparkSession, data_dir: str) -> Lake:
     """The lake as earlier runs left it: ``curated_store``, complete as ``day_folders`` says."""
     lake = new_lake(spark, data_dir)
-    events = load(spark, data_dir, "curated_store")
-    lake.curated.append(sized_by_day(events, rows_per_day(events)))
+    lake.curated.append(*regrouped_by_day(load(spark, data_dir, "curated_store")))
     restore_folders(lake, folder_listing(spark, data_dir))
     return lake
 
@@ -63,9 +61,7 @@ def day_view(spark: SparkSession, data_dir: str, table: str) -> DayView:
 
 def store_curated(spark: SparkSession, data_dir: str, table: DayStore) -> set[date]:
     """Write ``curated_store`` into ``table`` as complete days, and return those days."""
-    events = load(spark, data_dir, "curated_store")
-    days = rows_per_day(events)
-    return table.overwrite(sized_by_day(events, days), days)
+    return table.overwrite(*regrouped_by_day(load(spark, data_dir, "curated_store")))
 
 
 def folder_listing(spark: SparkSession, data_dir: str) -> FolderListing:

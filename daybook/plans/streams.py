@@ -1,6 +1,7 @@
 """The streaming jobs, each fed its table in several deliveries with a stop after every one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.jobs.aggregate import aggregate_days
 from daybook.plans import sql, staging
@@ -9,6 +10,7 @@ from daybook.sources.dataset import load
 from daybook.sources.scratch import scratch_folder
 from daybook.streaming.curated import DailyMetricsStream, IngestStream, LateMergeStream
 from daybook.streaming.hourly import QualityStream, TypeCountsStream
+from daybook.streaming.open_days import IN_TIME, OpenDaysStream
 from daybook.streaming.replay import replay_lines, replay_records
 from daybook.streaming.sessions import SessionStream
 from daybook.streaming.users import ActiveUsersStream, NewUsersStream
@@ -24,6 +26,27 @@ def stream_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated.read().select(*EVENT.names)
 
 
+STREAM_INGEST_OPEN_DAYS_SQL = f"""
+SELECT dt, count(DISTINCT event_id) FILTER (WHERE is_open) AS events,
+       count(*) FILTER (WHERE NOT is_open) AS left_for_merge
+FROM (SELECT *, landed_at BETWEEN (dt - 1)::TIMESTAMP AT TIME ZONE 'UTC'
+                              AND (dt + 3)::TIMESTAMP AT TIME ZONE 'UTC' AS is_open
+      FROM {sql.VALID_RAW})
+GROUP BY dt
+"""
+
+
+def stream_ingest_open_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest with state that expires two days after each day; count what that takes and leaves."""
+    job = OpenDaysStream(spark, scratch_folder(spark, "stream"))
+    replay_records(job, load(spark, data_dir, "raw_events"))
+    in_time = F.col("arrival") == IN_TIME
+    per_day = job.table.read().groupBy("dt")
+    return per_day.agg(
+        F.count_if(in_time).alias("events"), F.count_if(~in_time).alias("left_for_merge")
+    )
+
+
 STREAM_DAILY_METRICS_SQL = f"""
 SELECT dt::VARCHAR AS event_date, total_events, dau
 FROM {sql.totals(sql.kept("raw_events"), sql.RAW_DAYS)}

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from daybook.frames import rows_per_day
 from daybook.functions.times import number_of_day
 from daybook.jobs.compact import compact_days
-from daybook.jobs.user_tables import USER_DAY, UserSummary, write_user_days
+from daybook.jobs.derive import write_user_days
+from daybook.jobs.user_summary import UserSummary
+from daybook.operators.audience import user_days
 from daybook.plans import sql, staging
-from daybook.schemas import CURATED_EVENT
+from daybook.schemas import CURATED_EVENT, USER_DAY
 from daybook.sources.dataset import load
+from daybook.sources.days import DayView
 from daybook.sources.layout import files_for, in_files
 from daybook.sources.scratch import scratch_folder
 
@@ -83,10 +86,11 @@ FROM curated_store GROUP BY user_id
 
 def user_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lifetime summary per user month by month; loading the last one twice is harmless."""
-    curated = staging.day_view(spark, data_dir, "curated_store")
-    by_month = groupby(sorted(curated.days()), key=lambda day: day.replace(day=1))
+    events = load(spark, data_dir, "curated_store")
+    activity = DayView(user_days(events), "user_days", rows_per_day(events))
+    by_month = groupby(sorted(activity.days()), key=lambda day: day.replace(day=1))
     increments = [list(days) for _, days in by_month]
     summary = UserSummary(spark, scratch_folder(spark, "users"))
     for days in increments + increments[-1:]:
-        summary.upsert(curated, days)
+        summary.upsert(activity, days)
     return summary.read()

@@ -5,6 +5,7 @@ Every read names its schema, so no job pays for inference and an empty day is st
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
@@ -45,6 +47,20 @@ EVENT_KEY = ["dt", "event_id"]
 DAILY_METRICS = schema(dt=DATE, event_date=STRING, total_events=LONG, dau=LONG)
 EVENTS_BY_TYPE = schema(dt=DATE, event_date=STRING, event_type=STRING, events=LONG)
 
+USER_DAY = schema(
+    dt=DATE,
+    user_id=LONG,
+    total_events=LONG,
+    view_events=LONG,
+    click_events=LONG,
+    purchase_events=LONG,
+    first_ts=DOUBLE,
+    last_ts=DOUBLE,
+)
+USER_SKETCH = schema(dt=DATE, users=BINARY)
+
+DAY_FOLDER = schema(dt=DATE, layer=STRING, has_marker=BOOLEAN)
+
 LEDGER = schema(
     record_id=LONG,
     run_id=STRING,
@@ -74,6 +90,7 @@ LEDGER = schema(
 INGEST = "ingest"
 AGGREGATE = "aggregate"
 WHOLE_RUN = "pipeline"
+DERIVE = "derive"
 
 # Values of the ledger's status column; HELD is a day that the quality gate kept back.
 SUCCESS = "success"

@@ -12,6 +12,7 @@ from daybook.schemas import (
     BOOLEAN,
     CURATED_EVENT,
     DATE,
+    DAY_FOLDER,
     LANDED_EVENT,
     LEDGER,
     LONG,
@@ -27,7 +28,7 @@ TABLES = {
     "raw_lines": RAW_LINE,
     "curated_store": CURATED_EVENT,
     "late_events": LANDED_EVENT,
-    "day_folders": schema(dt=DATE, layer=STRING, has_marker=BOOLEAN),
+    "day_folders": DAY_FOLDER,
     "run_requests": schema(request_id=LONG, dt=DATE, forced=BOOLEAN),
     "run_ledger": LEDGER,
     "audit_files": schema(dt=DATE, job=STRING, body=STRING),
@@ -37,6 +38,7 @@ _IN_LAKE: dict[str, Callable[[Lake], DataFrame]] = {
     "raw_events": lambda lake: lake.raw.read_landed(),
     "raw_lines": lambda lake: lake.raw.read_lines(),
     "curated_store": lambda lake: lake.curated.read(),
+    "day_folders": Lake.folders,
     "run_ledger": lambda lake: lake.ledger.read(),
 }
 

@@ -13,7 +13,7 @@ from daybook.frames import small_frame
 from daybook.functions.times import on_days
 from daybook.sources.days import as_days, day_folder, list_days
 from daybook.sources.files import Files, for_each
-from daybook.sources.layout import in_files
+from daybook.sources.layout import in_files, regrouped_by_day
 
 MARKER = "_SUCCESS"
 
@@ -74,12 +74,17 @@ class DayTable:
         for_each(self._files.make_folder, [self.day_path(d) for d in days if d not in complete])
         for_each(self._files.touch, [self._marker(d) for d in days if d in complete])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their days, without changing which days are complete."""
+    def append(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+        """Add rows to their days, without changing which days are complete.
+
+        The markers of ``days`` are renewed, so that what was derived from them counts as stale.
+        """
         self.recover()
         # Under an attempt id of its own, the commit ignores task output left by a killed job.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)
+        complete = self.complete_days(days)
+        self.declare(complete, complete)
 
     def overwrite(
         self, rows: DataFrame, days: Collection[date], unless_complete: Collection[date] = ()
@@ -91,21 +96,24 @@ class DayTable:
         self.declare(days, complete=days)
         return days
 
-    def rewrite(self, rows: DataFrame, files_per_day: Mapping[date, int]) -> None:
+    def rewrite(
+        self, rows: DataFrame, days: Collection[date], files: Mapping[date, int] | None = None
+    ) -> None:
         """Replace days by rows computed from this very table, keeping their markers.
 
         Spark replaces a folder by deleting it and moving the new one in, so a stop in between
         would lose the only copy of a day. The rows are therefore saved first, for :meth:`recover`
-        to publish again. Call :meth:`recover` before reading what ``rows`` is made of.
+        to publish again. Call :meth:`recover` before reading what ``rows`` is made of. Give
+        ``files`` to fix the number of files of each day.
         """
         with self._files.work_folder(self._rewrites, "rewrite") as folder:
             rows.write.parquet(f"{folder}/rows")
             intent = {
-                "files": {day.isoformat(): files for day, files in files_per_day.items()},
-                "complete": [day.isoformat() for day in self.complete_days(files_per_day)],
+                "days": [day.isoformat() for day in days],
+                "complete": [day.isoformat() for day in self.complete_days(days)],
             }
             self._files.publish_text(f"{folder}/pending.json", json.dumps(intent))
-            self._publish(folder)
+            self._publish(folder, files)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Its saved rows are left for the operator."""
@@ -115,12 +123,12 @@ class DayTable:
                 self._publish(folder)
                 log.warning("finished a stopped rewrite; %s is no longer needed", folder)
 
-    def _publish(self, folder: str) -> None:
+    def _publish(self, folder: str, files: Mapping[date, int] | None = None) -> None:
         intent = json.loads(self._files.read_text(f"{folder}/pending.json"))
-        files = {date.fromisoformat(day): count for day, count in intent["files"].items()}
+        days = as_days(intent["days"])
         saved = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
-        self._replace(in_files(saved, files), files)
-        self.declare(files, complete=as_days(intent["complete"]))
+        self._replace(in_files(saved, files) if files else regrouped_by_day(saved)[0], days)
+        self.declare(days, complete=as_days(intent["complete"]))
         self._files.rename(f"{folder}/pending.json", f"{folder}/published.json")
 
     def _replace(self, rows: DataFrame, days: Collection[date]) -> None:

@@ -1,5 +1,6 @@
 """What jobs expect of data that is kept by day, and the folder naming behind it."""
 
+import math
 import re
 from collections.abc import Collection, Iterable
 from datetime import date
@@ -27,6 +28,13 @@ class DaySource(Protocol):
         """Where a day is kept, for audit records and messages."""
 
 
+class RawSource(DaySource, Protocol):
+    """The input of ingest."""
+
+    def sizes(self, days: Collection[date]) -> dict[date, int]:
+        """The bytes of those of ``days`` that can be read without reading the others."""
+
+
 class DayStore(DaySource, Protocol):
     """A table whose days are replaced whole and known to be complete or not."""
 
@@ -68,11 +76,28 @@ class DayView:
         """The view's name with the day."""
         return day_folder(self._name, day)
 
+    def sizes(self, days: Collection[date]) -> dict[date, int]:
+        """Nothing, since reading one day of a view may mean scanning all of them."""
+        return {}
+
     def completed_at(self, days: Collection[date]) -> dict[date, int]:
         """Nothing, since a view doesn't know when its days were written."""
         return {}
 
 
+def up_to_date(source: DayStore, targets: Iterable[DayStore], days: Collection[date]) -> set[date]:
+    """Those of ``days`` that are complete in all ``targets``, and no older than in ``source``.
+
+    The tables are asked and not the ledger, because a run that is killed leaves no record.
+    """
+    built_at = dict.fromkeys(days, math.inf)
+    for target in targets:
+        complete = target.completed_at(built_at)
+        built_at = {day: min(built_at[day], time) for day, time in complete.items()}
+    changed_at = source.completed_at(built_at)
+    return {day for day, time in built_at.items() if time >= changed_at.get(day, 0)}
+
+
 def as_days(days: Iterable[date | str]) -> set[date]:
     """Distinct dates from dates or YYYY-MM-DD text."""
     return {date.fromisoformat(str(day)) for day in days}

@@ -11,7 +11,6 @@ from daybook.frames import small_frame
 from daybook.schemas import DATE, EVENT, LANDED_EVENT, RAW_LINE, RECORD, STRING, schema
 from daybook.sources.days import day_folder, list_days
 from daybook.sources.files import Files, for_each
-from daybook.sources.layout import balanced_by_day
 
 _RECORD_IN_FOLDER = schema(RECORD, dt=DATE)
 _TEXT_IN_FOLDER = schema(value=STRING, dt=DATE)
@@ -38,6 +37,10 @@ class JsonDayFolders:
         delivered = for_each(self._has_file, list_days(self._files, self.path))
         return {day for day, has_file in delivered.items() if has_file}
 
+    def sizes(self, days: Collection[date]) -> dict[date, int]:
+        """The bytes that have been delivered for each day."""
+        return for_each(lambda day: self._files.size(self.day_path(day)), days)
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The records of the given days, or of all days, without validation."""
         return self.read_landed(days).select(*EVENT.names)
@@ -61,9 +64,8 @@ class JsonDayFolders:
         return _landed(reader.json(self.path))
 
     def land(self, lines: DataFrame) -> None:
-        """Deliver ``line_text`` unchanged as new files in the folder of its ``dt``."""
-        by_day = balanced_by_day(lines.select("dt", "line_text"))
-        by_day.write.partitionBy("dt").mode("append").text(self.path)
+        """Deliver ``line_text`` unchanged to the folder of its ``dt``, as a new file per task."""
+        lines.select("dt", "line_text").write.partitionBy("dt").mode("append").text(self.path)
 
     def _scan(
         self, file_format: str, columns: StructType, days: Collection[date] | None

@@ -3,16 +3,21 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from daybook.schemas import CURATED_EVENT, DAILY_METRICS, EVENTS_BY_TYPE, LEDGER
+from daybook.frames import small_frame
+from daybook.schemas import CURATED_EVENT, DAILY_METRICS, DAY_FOLDER, EVENTS_BY_TYPE, LEDGER
 from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import DayTable
-from daybook.sources.days import DaySource, DayStore
+from daybook.sources.days import DayStore, RawSource
 from daybook.sources.files import Files
 from daybook.sources.json_folders import JsonDayFolders
 from daybook.sources.versioned_table import VersionedDayTable
 
+# The tables that the daily run writes, in the order in which it does.
+LAYERS = ("curated", "daily_metrics", "events_by_type")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -20,7 +25,7 @@ class Lake:
 
     spark: SparkSession
     root: str
-    raw: DaySource
+    raw: RawSource
     curated: DayStore
     daily_metrics: DayStore
     events_by_type: DayStore
@@ -32,7 +37,7 @@ class Lake:
         spark: SparkSession,
         root: str,
         *,
-        raw: DaySource | None = None,
+        raw: RawSource | None = None,
         versioned: bool = False,
     ) -> Self:
         """The lake below ``root``, fed from ``root/raw`` unless another source is given.
@@ -52,6 +57,26 @@ class Lake:
             ledger=AppendLog(spark, f"{root}/ledger", LEDGER),
         )
 
+    @property
+    def metrics(self) -> tuple[DayStore, DayStore]:
+        """The two tables that aggregation writes."""
+        return self.daily_metrics, self.events_by_type
+
+    def table(self, name: str, schema: StructType) -> DayStore:
+        """A further day table below the root, versioned if the lake is."""
+        kind = VersionedDayTable if isinstance(self.curated, VersionedDayTable) else DayTable
+        return kind(self.spark, f"{self.root}/{name}", schema)
+
+    def folders(self) -> DataFrame:
+        """The days that exist in each of the ``LAYERS``, and whether they are complete."""
+        listing = []
+        for layer in LAYERS:
+            table = getattr(self, layer)
+            days = table.days()
+            complete = table.complete_days(days)
+            listing += [{"dt": day, "layer": layer, "has_marker": day in complete} for day in days]
+        return small_frame(self.spark, listing, DAY_FOLDER)
+
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
         """Whether ``root`` holds a raw or a curated layer."""

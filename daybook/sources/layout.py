@@ -8,6 +8,7 @@ import math
 from collections.abc import Mapping
 from datetime import date
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,42 @@ MIN_FILE_ROWS = 500_000
 MAX_FILE_ROWS = 8_000_000
 
 
+class Census(NamedTuple):
+    """The rows of each day, and whether a shuffle would do little for a write of them."""
+
+    rows: dict[date, int]
+    lies_by_day: bool
+
+
+def take_census(stored: DataFrame) -> Census:
+    """Count stored rows by day and task, which reads no column but ``dt``.
+
+    They lie by day if writing them as they are takes at most twice the files that they need, and
+    keeps at least half as many cores busy as it could.
+    """
+    per_task = stored.groupBy("dt", F.spark_partition_id().alias("task")).count()
+    per_day = per_task.groupBy("dt").agg(
+        F.sum("count").alias("rows"),
+        F.count("*").alias("tasks"),
+        F.min("task").alias("first_task"),
+        F.max("task").alias("last_task"),
+    )
+    days = per_day.collect()
+    if not days:
+        return Census({}, lies_by_day=True)
+    rows = {day.dt: day.rows for day in days}
+    needed = sum(files_for(stored.sparkSession, rows).values())
+    cores = min(needed, stored.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(day.last_task for day in days) - min(day.first_task for day in days) + 1
+    return Census(rows, sum(day.tasks for day in days) <= 2 * needed and 2 * tasks >= cores)
+
+
+def regrouped_by_day(stored: DataFrame) -> tuple[DataFrame, set[date]]:
+    """For distinct stored rows, with their days. Rows that lie by day are spared the shuffle."""
+    census = take_census(stored)
+    return stored if census.lies_by_day else sized_by_day(stored, census.rows), set(census.rows)
+
+
 def balanced_by_day(rows: DataFrame) -> DataFrame:
     """For days of unknown size: adaptive execution splits large days and packs small ones."""
     return rows.hint("rebalance", "dt")

@@ -1,0 +1,33 @@
+"""Parquet tables that a stream appends to through Spark's file sink."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from daybook.frames import small_frame
+from daybook.sources.files import Files
+
+
+class SinkTable:
+    """A table that gets each micro-batch exactly once: Spark logs the files that readers see."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partitions: Sequence[str]
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._partitions = partitions
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends the streaming ``rows``."""
+        writer = rows.select(*self.schema.names).writeStream.format("parquet")
+        return writer.partitionBy(*self._partitions).option("path", self.path)
+
+    def read(self) -> DataFrame:
+        """The rows of all committed batches."""
+        if not Files(self.spark, self.path).exists(self.path):
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)

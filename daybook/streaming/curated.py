@@ -14,10 +14,10 @@ from daybook.schemas import CHANGED_EVENT, DAILY_METRICS, EVENT, EVENT_KEY
 from daybook.sources.day_table import DayTable
 from daybook.sources.lake import Lake
 from daybook.sources.layout import one_file_per_day, sized_by_day
-from daybook.streaming.job import StreamJob
+from daybook.streaming.job import TableStream
 
 
-class IngestStream(StreamJob):
+class IngestStream(TableStream):
     """Appends each valid event to the curated table once, from the first batch that has it."""
 
     def __init__(self, curated: DayTable, folder: str) -> None:
@@ -31,7 +31,7 @@ class IngestStream(StreamJob):
         append_unseen(self.table, stamp_ingested(keep_earliest(batch)), EVENT_KEY)
 
 
-class LateMergeStream(StreamJob):
+class LateMergeStream(TableStream):
     """Upserts late deliveries into a lake's curated table and restates those days' metrics."""
 
     def __init__(self, lake: Lake, folder: str) -> None:
@@ -44,7 +44,7 @@ class LateMergeStream(StreamJob):
         aggregate_days(self._lake, merge_late(self.table, batch), force=True)
 
 
-class DailyMetricsStream(StreamJob):
+class DailyMetricsStream(TableStream):
     """Keeps total events and exact daily users equal to what batch ingest would give.
 
     An earlier copy that arrives later can move an event to another user. Rather than rewriting

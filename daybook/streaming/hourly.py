@@ -12,7 +12,7 @@ from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import DayTable
 from daybook.sources.layout import one_file_per_day
 from daybook.sources.versioned_table import VersionedDayTable
-from daybook.streaming.job import StreamJob, first_sightings
+from daybook.streaming.job import TableStream, first_sightings
 
 _QUALITY = schema(dt=DATE, landed_hour=TIMESTAMP, raw=LONG, rejected=LONG, reject_rate=DOUBLE)
 _HOUR_AND_TYPE = schema(dt=DATE, hour_start=TIMESTAMP, event_type=STRING)
@@ -20,7 +20,7 @@ _TYPE_COUNTS = schema(_HOUR_AND_TYPE, events=LONG, late_rows=LONG)
 _COUNTED_KEY = schema(_HOUR_AND_TYPE, filed_on=DATE, event_id=LONG)
 
 
-class QualityStream(StreamJob):
+class QualityStream(TableStream):
     """Keeps the volume and the share of rejected records per hour of arrival.
 
     Its state is one row per hour, which Spark's state store can keep without a watermark.
@@ -46,7 +46,7 @@ class QualityStream(StreamJob):
             self.table.overwrite(one_file_per_day(hours.unionByName(others)), days)
 
 
-class TypeCountsStream(StreamJob):
+class TypeCountsStream(TableStream):
     """Counts distinct events per type and hour of event time, until the hour closes.
 
     A record that lands over ``grace_hours`` after its hour ended goes to the table ``late_rows``.

@@ -12,13 +12,10 @@ from daybook.sources.day_table import DayTable
 
 
 class StreamJob(ABC):
-    """A stream that keeps tables current, one micro-batch at a time.
+    """A job on a stream of raw records.
 
-    Events count however late they are, so no watermark could ever expire state per event or per
-    user. Such state is kept in tables by day instead: executors hold none of it, and a batch
-    reads only the days it touches. After a stop Spark replays the last batch, so :meth:`apply`
-    must be safe to repeat from any point. The checkpoint and the job's own tables lie in one
-    ``folder``, because neither is of use without the other.
+    Its checkpoint and its own tables lie in one ``folder``, because neither is of use without the
+    other.
     """
 
     def __init__(self, folder: str) -> None:
@@ -29,23 +26,35 @@ class StreamJob(ABC):
         return records
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch of prepared rows."""
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        """Where the prepared rows go."""
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        """The job on a stream of raw records, ready for a trigger and ``start``."""
-        return (
-            self.prepare(records)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
-            .option("checkpointLocation", self._checkpoint)
-        )
+        """The whole job, ready for a trigger and ``start``."""
+        return self.sink(self.prepare(records)).option("checkpointLocation", self._checkpoint)
 
     def catch_up(self, records: DataFrame) -> None:
         """Process all that has landed since the last run, then stop."""
         self.writer(records).trigger(availableNow=True).start().awaitTermination()
 
 
+class TableStream(StreamJob):
+    """A stream that keeps tables current, one micro-batch at a time.
+
+    Events count however late they are, so no watermark could ever expire state per event or per
+    user. Such state is kept in tables by day instead: executors hold none of it, and a batch
+    reads only the days it touches. After a stop Spark replays the last batch, so :meth:`apply`
+    must be safe to repeat from any point.
+    """
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one batch of prepared rows."""
+
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        return prepared.writeStream.outputMode("update").foreachBatch(self.apply)
+
+
 def first_sightings(seen: DayTable, keys: DataFrame, batch_id: int) -> tuple[DataFrame, set[date]]:
     """Note ``keys`` in ``seen``; return those that no earlier batch had, and the days touched.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.sources.files import Files
 from daybook.sources.json_folders import JsonDayFolders
+from daybook.sources.layout import balanced_by_day
 from daybook.sources.scratch import scratch_folder
 from daybook.streaming.job import StreamJob
 
@@ -38,7 +39,7 @@ def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES)
     line_id = F.col("line_id")
     for after, up_to in pairwise([None, *_cuts(lines, line_id, deliveries), None]):
         rest = lines if after is None else lines.where(line_id > after)
-        inbox.land(rest if up_to is None else rest.where(line_id <= up_to))
+        inbox.land(balanced_by_day(rest if up_to is None else rest.where(line_id <= up_to)))
         job.catch_up(inbox.read_stream())
 
 

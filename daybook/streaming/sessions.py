@@ -12,7 +12,7 @@ from daybook.schemas import DATE, LONG, schema
 from daybook.sources.day_table import DayTable
 from daybook.sources.layout import balanced_by_day
 from daybook.sources.versioned_table import VersionedDayTable
-from daybook.streaming.job import StreamJob, first_sightings
+from daybook.streaming.job import TableStream, first_sightings
 
 # The folder of sessions so long that an event could touch them from more than a day away.
 LONG_SESSIONS = date.max
@@ -22,7 +22,7 @@ _SESSION = schema(dt=DATE, user_id=LONG, start_second=LONG, end_second=LONG, eve
 _SPAN_NAMES = {"start_second": "start_ts", "end_second": "end_ts"}
 
 
-class SessionStream(StreamJob):
+class SessionStream(TableStream):
     """Keeps one row per session, open ones included, with times in whole epoch seconds.
 
     A session lies under the day it starts. An event can then only touch sessions of its own day,

@@ -9,10 +9,10 @@ from daybook.operators.lookup import unseen
 from daybook.operators.validation import valid_events
 from daybook.schemas import DATE, LONG, TIMESTAMP, schema
 from daybook.sources.append_log import AppendLog
-from daybook.sources.day_table import DayTable
+from daybook.sources.day_table import MARKER, DayTable
+from daybook.sources.files import Files
 from daybook.sources.layout import one_file_per_day, sized_by_day
-from daybook.sources.scratch import materialize
-from daybook.streaming.job import StreamJob
+from daybook.streaming.job import TableStream
 
 # A window starts every quarter hour and lasts four of them.
 _SLIDE = 900
@@ -25,7 +25,7 @@ _ACTIVE_USERS = schema(dt=DATE, window_start=TIMESTAMP, active_users=LONG)
 _NEW_USER = schema(user_id=LONG, first_landed_at=TIMESTAMP)
 
 
-class ActiveUsersStream(StreamJob):
+class ActiveUsersStream(TableStream):
     """Keeps the exact users of each one-hour window that starts on a quarter hour of event time.
 
     The state is one bit per user and window, packed into a row per user and half day. Bits are
@@ -69,16 +69,20 @@ def _users_per_window(presence: DataFrame) -> DataFrame:
     )
 
 
-class NewUsersStream(StreamJob):
+class NewUsersStream(TableStream):
     """Announces, once each, the users with a valid record whom ``history`` has never seen.
 
+    The history is read once, when the job is first started; a restart finds its users stored.
     Batches must come in order of arrival for ``first_landed_at`` to be the very first.
     """
 
     def __init__(self, history: DataFrame, folder: str) -> None:
         super().__init__(folder)
-        self.table = AppendLog(history.sparkSession, f"{folder}/new_users", _NEW_USER)
-        self._old_users = materialize(history.select("user_id").distinct(), "old-users")
+        spark, old_users = history.sparkSession, f"{folder}/old_users"
+        if not Files(spark, folder).exists(f"{old_users}/{MARKER}"):
+            history.select("user_id").distinct().write.mode("overwrite").parquet(old_users)
+        self._old_users = spark.read.schema(schema(user_id=LONG)).parquet(old_users)
+        self.table = AppendLog(spark, f"{folder}/new_users", _NEW_USER)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return valid_events(records).select("user_id", "landed_at")

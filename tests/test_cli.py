@@ -49,6 +49,27 @@ def test_missing_and_held_days_give_a_failing_exit_code(command, tmp_path):
     assert command("run --dt 2026-02-02 --gate 0.2 0.2") == 1
 
 
+def test_status_lists_what_is_left_to_do(command, tmp_path, capsys):
+    deliver(tmp_path, 0, [event(1)])
+    command("ingest --dt 2026-02-02..2026-02-03")
+    assert command("status --dt 2026-02-02..2026-02-03") == 1
+    assert [row for row in capsys.readouterr().out.replace(" ", "").split() if "2026" in row] == [
+        "|2026-02-02|aggregate|never_run|true|",
+        "|2026-02-03|ingest|failed|false|",
+        "|2026-02-03|aggregate|never_run|false|",
+    ]
+    command("aggregate --dt 2026-02-02")
+    assert command("status --dt 2026-02-02") == 0
+
+
+def test_users_are_scored_once_their_day_is_derived(command, spark, tmp_path):
+    deliver(tmp_path, 0, [event(1, 7)])
+    command("ingest --dt 2026-02-02")
+    assert command("score purchase --dt 2026-02-02") == 1
+    assert command("derive --dt 2026-02-02") == command("score purchase --dt 2026-02-02") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/scores/purchased"), "user_id") == [7]
+
+
 def test_corrections_keep_the_metrics_in_step(command, lake, tmp_path):
     def totals():
         return values(lake.daily_metrics.read([day(0)]), "total_events", "dau")
@@ -93,6 +114,7 @@ def test_quarantine_and_audit_import_write_below_the_root(command, spark, tmp_pa
         ("rolling_active_users", "dau", [2]),
         ("day_completeness", "final_events", [2] * 6),
         ("json_schema_drift", "records", [1, 2, 3, 3, 3, 3]),
+        ("layer_reconciliation", "curated_complete", [True]),
         ("ledger_latest", "status", ["success"] * 3),
     ],
 )
@@ -106,6 +128,6 @@ def test_queries_read_every_layer_of_a_lake(command, spark, tmp_path, name, colu
 @pytest.mark.parametrize("name", commands.STREAMS)
 def test_every_stream_runs_on_the_raw_layer(command, lake, tmp_path, name):
     deliver(tmp_path, 0, [event(1), event(None)])
-    assert command(f"stream {name}") == 0
+    assert command(f"stream {name} --batch-bytes 1000000") == 0
     job = commands.STREAMS[name](lake, f"{tmp_path}/streams/{name}")
     assert not job.table.read().isEmpty()

@@ -15,6 +15,7 @@ from daybook import (
     ingest_days,
     run_days,
 )
+from daybook.jobs import ingest
 from daybook.jobs.aggregate import check_days, refresh_stale_days
 from daybook.operators.ledger import latest_records
 from daybook.schemas import LEDGER
@@ -130,6 +131,45 @@ def test_an_error_is_recorded_for_the_step_and_the_run_and_raised(lake, tmp_path
     ]
 
 
+def test_large_days_go_alone_and_small_ones_share_passes_of_bounded_size():
+    nearly_busy = 2 * ingest.BUSY_BYTES - 1
+    sizes = {day(on): nearly_busy for on in range(12)} | {day(3): nearly_busy + 1}
+    found = list(ingest.passes([*sizes, day(20)], sizes, cores=2))
+    expected = [[3], [0, 1, 2, 4, 5, 6, 7, 8, 9], [10, 11, 20]]
+    assert found == [list(map(day, numbers)) for numbers in expected]
+
+
+def test_a_backfill_that_fails_keeps_its_earlier_passes(lake, tmp_path, monkeypatch):
+    def overwrite(rows, days, **options):
+        if day(1) in days:
+            raise OSError("no space")
+        return lake.curated.overwrite(rows, days, **options)
+
+    monkeypatch.setattr(ingest, "BUSY_BYTES", 0)
+    days = [day(on) for on in range(3)]
+    for on in range(3):
+        deliver(tmp_path, on, [event(on, on=on)] * 2)
+    with pytest.raises(OSError, match="no space"):
+        ingest_days(replace(lake, curated=Mock(wraps=lake.curated, overwrite=overwrite)), days)
+    assert values(lake.ledger.read(), "dt", "status") == list(
+        zip(days, ["success", "failed", "failed"], strict=True)
+    )
+
+    records = ingest_days(lake, days)
+    assert [records[on]["status"] for on in days] == ["skipped", "success", "success"]
+    assert values(lake.curated.read(), "event_id") == [0, 1, 2]
+
+
+def test_aggregation_records_its_figures_and_both_outputs(lake, tmp_path, frame):
+    lake.curated.append(frame([event(1), event(2)]))
+    aggregate_days(lake, TODAY)
+    ((events, users, paths),) = values(lake.ledger.read(), "total_events", "dau", "output_path")
+    assert (events, users) == (2, 1)
+    assert paths.split(",") == [
+        f"{tmp_path}/metrics/{table}/dt={day(0)}" for table in ("daily_metrics", "events_by_type")
+    ]
+
+
 def test_a_broken_ledger_does_not_hide_the_error(lake, tmp_path):
     deliver(tmp_path, 0, [event(1)])
     ledger = Mock(spark=lake.spark, append=Mock(side_effect=RuntimeError("ledger is down")))

@@ -16,6 +16,7 @@ SHUFFLE_BUDGET = {
     "rule_failure_counts": 1,
     "json_schema_drift": 1,
     "day_completeness": 2,
+    "users_with_wrong_clocks": 1,
     "raw_column_profile": 2,
     "dedup_across_days": 1,
     "hourly_traffic": 2,

@@ -12,7 +12,9 @@ from daybook.sources.versioned_table import VersionedDayTable
 from daybook.streaming.curated import IngestStream
 from daybook.streaming.hourly import TypeCountsStream
 from daybook.streaming.job import StreamJob
+from daybook.streaming.open_days import IN_TIME, OUT_OF_TIME, OpenDaysStream
 from daybook.streaming.sessions import LONG_SESSIONS, SessionStream
+from daybook.streaming.users import NewUsersStream
 from tests.support import assert_same_table, day, deliver, event, instant, midnight, run_sql, values
 
 WITH_SEVERAL_WRITES = [
@@ -100,3 +102,35 @@ def test_a_clock_running_ahead_makes_nobody_else_late(spark, tmp_path, frame):
     counts = values(job.table.read(), "dt", "events", "late_rows")
     assert counts == [(day(0), 1, 2), (day(10), 1, 0)]
     assert values(job.late_rows.read(), "event_id") == [3, 3]
+
+
+def test_open_days_forget_old_keys_and_lose_no_record(spark, tmp_path, frame):
+    job, inbox = OpenDaysStream(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+
+    def keys_in_state_after(*records):
+        frame(records, LANDED_EVENT).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(LANDED_EVENT).parquet(inbox)
+        query = job.writer(stream).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    def copy(landed):
+        return event(1, landed_at=instant(landed))
+
+    assert keys_in_state_after(copy(midnight(-1) - 1), copy(midnight(-1)), event(None)) == 1
+    assert keys_in_state_after(event(2, on=3)) == 2
+    assert keys_in_state_after(copy(midnight(3)), copy(midnight(3) + 1), event(3, on=30)) == 1
+    assert values(job.table.read(), "event_id", "arrival") == [
+        (1, IN_TIME),
+        (1, OUT_OF_TIME),
+        (1, OUT_OF_TIME),
+        (2, IN_TIME),
+        (3, IN_TIME),
+    ]
+
+
+def test_new_users_are_judged_by_the_history_at_the_first_start(tmp_path, frame):
+    NewUsersStream(frame([event(1, 7)]), str(tmp_path))
+    restarted = NewUsersStream(frame([event(1, 7), event(2, 8)]), str(tmp_path))
+    restarted.apply(restarted.prepare(frame([event(1, 7), event(2, 8)])), 0)
+    assert values(restarted.table.read(), "user_id") == [8]

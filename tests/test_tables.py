@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from daybook.jobs.compact import compact_days
 from daybook.schemas import CURATED_EVENT
 from daybook.sources.day_table import DayTable
-from daybook.sources.layout import MAX_FILE_ROWS, MIN_FILE_ROWS, files_for, in_files
+from daybook.sources.layout import (
+    MAX_FILE_ROWS,
+    MIN_FILE_ROWS,
+    files_for,
+    in_files,
+    regrouped_by_day,
+)
 from daybook.sources.versioned_table import VersionedDayTable
 from tests.support import data_files, day, event, values
 
@@ -98,6 +104,23 @@ def test_no_core_writes_more_than_its_share_and_no_file_is_too_large_or_needless
     assert files(100 * MAX_FILE_ROWS, MAX_FILE_ROWS + 1, 0) == [100, 2, 1]
 
 
+@pytest.mark.parametrize(
+    ("day_number", "tasks", "shuffled"),
+    [("id div 10", 8, False), ("id % 8", 8, True), ("id div 10", 1, True)],
+    ids=["a day per task", "every day in every task", "all in one task"],
+)
+def test_rows_are_shuffled_only_if_that_helps_the_write(
+    spark, monkeypatch, day_number, tasks, shuffled
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    dt = F.date_add(F.lit(day(0)), F.expr(day_number).cast("int"))
+    stored = spark.range(80, numPartitions=tasks).withColumn("dt", dt)
+    regrouped, days = regrouped_by_day(stored)
+    assert days == set(map(day, range(8)))
+    assert (regrouped is not stored) == shuffled
+    assert regrouped.select("dt", F.spark_partition_id()).distinct().count() == 8
+
+
 def test_compaction_keeps_rows_and_markers_and_skips_compact_days(plain, frame):
     plain.append(frame(event(100 + number, on=on) for on in (0, 5) for number in range(20)))
     rows, compact_already = values(plain.read()), data_files(plain.day_path(day(1)))

@@ -2,13 +2,12 @@
 
 import pytest
 
+from daybook import aggregate_days
 from daybook.jobs.corrections import erase_users, merge_late, refile_events
 from daybook.jobs.quarantine import REJECTED_RECORD, split_records
-from daybook.jobs.user_tables import UserSummary
 from daybook.operators import lookup
 from daybook.schemas import EVENT, EVENT_KEY, LONG, schema
 from daybook.sources.day_table import DayTable
-from daybook.sources.files import Files
 from tests.support import NAN, data_files, day, event, instant, midnight, values
 
 
@@ -60,6 +59,15 @@ def test_a_day_that_only_gains_events_is_not_rewritten(lake, frame):
     assert files < data_files(lake.curated.path)
 
 
+def test_metrics_are_stale_after_a_merge_that_only_added_files(lake, frame):
+    lake.curated.overwrite(frame([event(1), event(1, on=1)]), [day(0), day(1)])
+    aggregate_days(lake, [day(0), day(1)])
+    merge_late(lake.curated, frame([event(2)]))
+    records = aggregate_days(lake, [day(0), day(1)])
+    assert [records[day(on)]["status"] for on in (0, 1)] == ["success", "skipped"]
+    assert values(lake.daily_metrics.read(), "dt", "total_events") == [(day(0), 2), (day(1), 1)]
+
+
 @pytest.mark.usefixtures("either_lookup")
 def test_erasing_rewrites_just_the_days_of_those_users(lake, frame):
     stored = [event(1, 7), event(2, 7), event(3, 8), event(1, -1, on=1), event(1, 8, on=2)]
@@ -98,19 +106,3 @@ def test_accepted_and_quarantined_records_together_are_the_input(spark, tmp_path
     both = accepted.read().unionByName(quarantine.read().drop("reasons"))
     assert values(both) == values(raw, *EVENT.names)
     assert values(accepted.read(), "event_id") == [1] * 4
-
-
-def test_user_summary_takes_days_in_any_order_and_each_once(lake, tmp_path, frame, monkeypatch):
-    events = [event(1), event(2, kind="purchase"), event(1, on=1)]
-    events += [event(1, 2, on=2), event(2, on=2)]
-    lake.curated.overwrite(frame(events), [day(0), day(1), day(2)])
-    summary = UserSummary(lake.spark, str(tmp_path / "users"))
-    assert summary.upsert(lake.curated, [day(2), day(9)]) == {day(2)}
-
-    with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(Files, "publish_text")
-        summary.upsert(lake.curated, [day(0)])
-
-    assert summary.upsert(lake.curated, map(day, range(3))) == {day(0), day(1)}
-    assert summary.upsert(lake.curated, [day(1)]) == set()
-    assert values(summary.read()) == [(1, day(0), day(2), 3, 4, 1), (2, day(2), day(2), 1, 1, 0)]
