@@ -64,6 +64,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     source = _option_group()
     source.add_argument("--input", required=True, help="folder or URI to read from")
 
+    table = _option_group()
+    table.add_argument("table", help="its folder below the root, such as curated")
+
     stream = _option_group()
     stream.add_argument("name", choices=commands.STREAMS)
     stream.add_argument("--input", help="JSON-lines day folders; default: the lake's raw layer")
@@ -91,6 +94,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         (commands.refile, [days]),
         (commands.erase, [source]),
         (commands.compact, [days]),
+        (commands.unused, [table]),
         (commands.import_audit, [source]),
         (commands.stream, [stream]),
         (commands.query, [query]),

@@ -22,10 +22,11 @@ from daybook.operators.ledger import pending_steps, steps_without_input
 from daybook.operators.metrics import rank_types
 from daybook.operators.validation import QualityGate
 from daybook.plans import catalog
-from daybook.schemas import EVENT, HELD
+from daybook.schemas import EVENT, HELD, schema
 from daybook.sources.day_table import DayTable
 from daybook.sources.json_folders import JsonDayFolders, read_audit_files
 from daybook.sources.lake import Lake
+from daybook.sources.versioned_table import VersionedDayTable
 from daybook.streaming.curated import DailyMetricsStream, IngestStream, LateMergeStream
 from daybook.streaming.hourly import QualityStream, TypeCountsStream
 from daybook.streaming.job import StreamJob
@@ -141,6 +142,15 @@ def compact(lake: Lake, options: Namespace) -> None:
     log.info("compacted %d days", len(compact_days(_plain(lake).curated, options.days)))
 
 
+def unused(lake: Lake, options: Namespace) -> None:
+    """Print the superseded folders of a versioned table, for you to expire."""
+    path = f"{lake.root}/{options.table}"
+    if not VersionedDayTable.exists(lake.spark, path):
+        raise CommandError(f"{path} is not a versioned table")
+    for folder in VersionedDayTable(lake.spark, path, schema()).unused_folders():
+        print(folder)
+
+
 def import_audit(lake: Lake, options: Namespace) -> None:
     """Load audit files named dt=DAY/JOB.json into the table audit_history/."""
     import_audit_files(read_audit_files(lake.spark, options.input), f"{lake.root}/audit_history")

@@ -10,7 +10,13 @@ from daybook.frames import cached
 from daybook.functions.rules import EVENT_TYPES, tidied_type
 from daybook.functions.times import on_days
 from daybook.jobs.audit import Days, JobAudit, Records, Run
-from daybook.operators.dedup import ingest_figures, stamp_ingested, tally_copies, with_event_date
+from daybook.operators.dedup import (
+    ingest_figures,
+    kept_events,
+    stamp_ingested,
+    tally_copies,
+    with_event_date,
+)
 from daybook.operators.validation import PASSED, QualityGate
 from daybook.schemas import HELD, INGEST, SUCCESS
 from daybook.sources.lake import Lake
@@ -101,7 +107,7 @@ def _publish(lake: Lake, tally: DataFrame, figures: Records, audit: JobAudit) ->
     for day in sorted(figures.keys() - passed):
         audit.close(day, HELD, **figures[day])
 
-    kept = tally.dropna(subset="event_id").where(on_days(passed)).drop("copies")
+    kept = kept_events(tally).where(on_days(passed))
     files = files_for(lake.spark, {day: figures[day]["dedup"] for day in passed})
     # A lone day is evenly spread already.
     kept = kept.coalesce(*files.values()) if len(files) == 1 else in_files(kept, files)

@@ -1,10 +1,12 @@
-"""A Bloom filter of event keys that is itself a table, so it never has to fit on one machine.
+"""Bloom filters of keys that are themselves tables, so they never have to fit on one machine.
 
-It is a split block filter (Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom
-Filters", 2007): a key picks one block of its day and sets one bit in each of the block's eight
-words. A block is a row, building is an aggregate and probing is a join.
+They are split block filters (Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom
+Filters", 2007): a key picks one block and sets one bit in each of the block's eight words. A
+block is a row, building is an aggregate and probing is a join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,29 +21,42 @@ KEY_FILTER = schema(dt=DATE, blocks=LONG, block=LONG, **dict.fromkeys(_WORDS, LO
 
 
 def build_filter(events: DataFrame) -> DataFrame:
-    """The filter of the events' keys, each day sized by its own rows."""
+    """The filter of the events' keys, each day with blocks of its own and sized by its rows."""
     sizes = events.groupBy("dt").agg(F.ceil(F.count("*") / KEYS_PER_BLOCK).alias("blocks"))
-    words = [F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS)]
-    return _locate(events, sizes).groupBy("dt", "blocks", "block").agg(*words)
+    return _locate_by_day(events, sizes).groupBy("dt", "blocks", "block").agg(*block_words())
 
 
 def probe_filter(key_filter: DataFrame, keys: DataFrame) -> DataFrame:
     """Each distinct key with ``maybe_stored``; where that is false, it is certainly absent."""
     sizes = key_filter.groupBy("dt").agg(F.max("blocks").alias("blocks"))
-    located = _locate(keys.select(*EVENT_KEY).dropna().distinct(), sizes)
-    hits = [F.col(word).bitwiseAND(_bit(number)) != 0 for number, word in enumerate(_WORDS)]
+    located = _locate_by_day(keys.select(*EVENT_KEY).dropna().distinct(), sizes)
     return located.join(key_filter.drop("blocks"), ["dt", "block"], "left").select(
-        *EVENT_KEY, F.coalesce(F.least(*hits), F.lit(False)).alias("maybe_stored")
+        *EVENT_KEY, F.coalesce(is_in_block(), F.lit(False)).alias("maybe_stored")
     )
 
 
-def _locate(keys: DataFrame, sizes: DataFrame) -> DataFrame:
+def locate(rows: DataFrame, key: Sequence[str], blocks: Column) -> DataFrame:
+    """Add each key's ``block`` among so many, and the ``bits`` that choose its bit in each word."""
+    # Where there are no blocks the whole hash stands in, or all those keys would meet in one task.
+    hashed = F.xxhash64(*key)
+    block = F.coalesce(F.pmod(hashed, blocks), hashed)
+    return rows.withColumns({"block": block, "bits": F.xxhash64(hashed)})
+
+
+def block_words() -> list[Column]:
+    """The aggregates that turn the located keys of a block into its words."""
+    return [F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS)]
+
+
+def is_in_block() -> Column:
+    """Whether the words that a located key was joined to have all its bits."""
+    return F.least(*(F.col(word).bitwiseAND(_bit(n)) != 0 for n, word in enumerate(_WORDS)))
+
+
+def _locate_by_day(events: DataFrame, sizes: DataFrame) -> DataFrame:
     # sizes has one row per day, so the calendar bounds the broadcast.
-    sized = keys.select(*EVENT_KEY).join(F.broadcast(sizes), "dt", "left")
-    # On a day without a filter the whole hash stands in, or all its keys would meet in one task.
-    hashed = F.xxhash64("event_id")
-    block = F.coalesce(F.pmod(hashed, "blocks"), hashed)
-    return sized.withColumns({"block": block, "bits": F.xxhash64(*EVENT_KEY)})
+    sized = events.select(*EVENT_KEY).join(F.broadcast(sizes), "dt", "left")
+    return locate(sized, EVENT_KEY, F.col("blocks"))
 
 
 def _bit(word_number: int) -> Column:

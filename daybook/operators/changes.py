@@ -33,10 +33,9 @@ def find_changes(stored: DataFrame, incoming: DataFrame, incoming_rows: int) ->
     ``stored_user_id`` is the user that the event had before.
     """
     rivals = narrowed(stored, incoming, EVENT_KEY, incoming_rows)
-    copies = rivals.select(*EVENT_KEY, copy_rank().alias("old")).unionByName(
-        incoming.select(*EVENT_KEY, copy_rank().alias("new")), allowMissingColumns=True
-    )
-    best = copies.groupBy(*ID_AND_DAY).agg(F.min("old").alias("old"), F.min("new").alias("new"))
+    old = rivals.groupBy(*ID_AND_DAY).agg(F.min(copy_rank()).alias("old"))
+    new = incoming.groupBy(*ID_AND_DAY).agg(F.min(copy_rank()).alias("new"))
+    best = new.join(old, ID_AND_DAY, "left")
     changes = best.where(F.isnull("old") | (F.col("new") < F.col("old"))).select(
         *EVENT_KEY,
         "new.*",

@@ -62,6 +62,11 @@ def tally_copies(raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES) ->
     )
 
 
+def kept_events(tally: DataFrame) -> DataFrame:
+    """The events of :func:`tally_copies`, without its counts."""
+    return tally.where(F.isnotnull("event_id")).drop("copies")
+
+
 def ingest_figures(tally: DataFrame) -> DataFrame:
     """Per day of :func:`tally_copies`: records read, valid and kept, and the duplicate rate."""
     counts = tally.groupBy("dt").agg(

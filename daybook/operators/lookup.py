@@ -1,15 +1,21 @@
 """Looking up a batch of keys in a much larger table.
 
-Each function is told an upper bound of the batch's rows. A small batch is broadcast, so that the
-table is filtered in its scan; only a large one makes the table go through a shuffle.
+Each function is told an upper bound of the batch's rows. A small batch is broadcast and a larger
+one can send a Bloom filter instead, so that the table is thinned out in its scan. Only beyond
+that does the whole table go through a shuffle.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators import bloom
+
 # Keys are a few numbers each, so a hash table of this many stays below 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# So does a hash table of the Bloom filter blocks for this many keys.
+MAX_FILTERED_KEYS = 40_000_000
+
 
 def matching(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
     """The stored rows whose key is in the batch."""
@@ -22,8 +28,15 @@ def without(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int
 
 
 def narrowed(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
-    """:func:`matching` where that needs no shuffle, and all stored rows otherwise."""
-    return matching(stored, batch, key, batch_rows) if _is_small(batch_rows) else stored
+    """The :func:`matching` rows, and all rows of other keys that only a shuffle could rule out."""
+    if _is_small(batch_rows):
+        return matching(stored, batch, key, batch_rows)
+    if batch_rows > MAX_FILTERED_KEYS:
+        return stored
+    blocks = F.lit(1 + batch_rows // bloom.KEYS_PER_BLOCK)
+    words = bloom.locate(batch, key, blocks).groupBy("block").agg(*bloom.block_words())
+    probed = bloom.locate(stored, key, blocks).join(F.broadcast(words), "block")
+    return probed.where(bloom.is_in_block()).select(*stored.columns)
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: list[str], batch_rows: int) -> DataFrame:

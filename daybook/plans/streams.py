@@ -28,7 +28,7 @@ def stream_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_INGEST_OPEN_DAYS_SQL = f"""
 SELECT dt, count(DISTINCT event_id) FILTER (WHERE is_open) AS events,
-       count(*) FILTER (WHERE NOT is_open) AS left_for_merge
+       count(*) FILTER (WHERE NOT is_open) AS out_of_time_rows
 FROM (SELECT *, landed_at BETWEEN (dt - 1)::TIMESTAMP AT TIME ZONE 'UTC'
                               AND (dt + 3)::TIMESTAMP AT TIME ZONE 'UTC' AS is_open
       FROM {sql.VALID_RAW})
@@ -43,7 +43,7 @@ def stream_ingest_open_days(spark: SparkSession, data_dir: str) -> DataFrame:
     in_time = F.col("arrival") == IN_TIME
     per_day = job.table.read().groupBy("dt")
     return per_day.agg(
-        F.count_if(in_time).alias("events"), F.count_if(~in_time).alias("left_for_merge")
+        F.count_if(in_time).alias("events"), F.count_if(~in_time).alias("out_of_time_rows")
     )
 
 

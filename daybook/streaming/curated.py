@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.frames import rows_per_day
+from daybook.frames import cached, rows_per_day
 from daybook.jobs.aggregate import aggregate_days
 from daybook.jobs.corrections import append_unseen, merge_late
 from daybook.operators.changes import find_changes
-from daybook.operators.dedup import keep_earliest, stamp_ingested
+from daybook.operators.dedup import keep_earliest, kept_events, stamp_ingested, tally_copies
+from daybook.operators.lookup import narrowed
 from daybook.operators.metrics import as_daily_metrics, for_days
 from daybook.operators.validation import valid_events
 from daybook.schemas import CHANGED_EVENT, DAILY_METRICS, EVENT, EVENT_KEY
 from daybook.sources.day_table import DayTable
 from daybook.sources.lake import Lake
-from daybook.sources.layout import one_file_per_day, sized_by_day
+from daybook.sources.versioned_table import VersionedDayTable
 from daybook.streaming.job import TableStream
+from daybook.streaming.state import BatchLog, add_counts
 
 
 class IngestStream(TableStream):
@@ -48,29 +50,43 @@ class DailyMetricsStream(TableStream):
     """Keeps total events and exact daily users equal to what batch ingest would give.
 
     An earlier copy that arrives later can move an event to another user. Rather than rewriting
-    days for that, each new or better copy is appended to a log with the user it displaces, and
-    the metrics are the log's balance.
+    days for that, each new or better copy is appended to a log with the user it displaces. The
+    metrics then move by the balance of just the users that a batch affects.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
-        self.table = DayTable(spark, f"{folder}/daily_metrics", DAILY_METRICS)
-        self._changes = DayTable(spark, f"{folder}/changes", CHANGED_EVENT)
+        self.table = VersionedDayTable(spark, f"{folder}/daily_metrics", DAILY_METRICS)
+        self._changes = BatchLog(spark, f"{folder}/changes", CHANGED_EVENT)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select(*EVENT.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = rows_per_day(batch)
-        changes = find_changes(self._changes.read(days), valid_events(batch), sum(days.values()))
-        self._changes.append(sized_by_day(changes, days))
-        totals = for_days(_balance(self._changes.read(days)), days)
-        self.table.overwrite(one_file_per_day(as_daily_metrics(totals)), days)
-
-
-def _balance(changes: DataFrame) -> DataFrame:
-    entries = changes.selectExpr("dt", "stack(2, user_id, 1, stored_user_id, -1) AS (user_id, n)")
-    per_user = entries.dropna().groupBy("dt", "user_id").agg(F.sum("n").alias("events"))
+        if self.table.has_batch(batch_id):
+            return
+        with cached(tally_copies(batch)) as tally:
+            days = rows_per_day(tally)
+            events = sum(days.values())
+            changes = find_changes(self._changes.read(days), kept_events(tally), events)
+            self._changes.append(changes, days, batch_id)
+        gains = for_days(_gains(self._changes.read(days), batch_id, events), days)
+        add_counts(self.table, as_daily_metrics(gains), ["total_events", "dau"], days, batch_id)
+
+
+def _gains(changes: DataFrame, batch_id: int, events: int) -> DataFrame:
+    """By how much the changes of one batch, to at most so many ``events``, move the metrics."""
+    entries = changes.selectExpr(
+        "dt", "batch_id", "stack(2, user_id, 1, stored_user_id, -1) AS (user_id, events)"
+    ).dropna()
+    is_new = F.col("batch_id") == batch_id
+    affected = narrowed(entries, entries.where(is_new), ["dt", "user_id"], 2 * events)
+    now, before = F.col("now"), F.col("before")
+    per_user = affected.groupBy("dt", "user_id").agg(
+        F.sum("events").alias("now"),
+        F.sum(F.when(is_new, 0).otherwise(F.col("events"))).alias("before"),
+    )
     return per_user.groupBy("dt").agg(
-        F.sum("events").alias("total_events"), F.count_if(F.col("events") > 0).alias("dau")
+        F.sum(now - before).alias("total_events"),
+        (F.count_if(now > 0) - F.count_if(before > 0)).alias("dau"),
     )

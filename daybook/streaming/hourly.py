@@ -1,18 +1,20 @@
 """Streams that keep counts per hour. In their tables ``dt`` is the UTC day of that hour."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.frames import cached, rows_per_day
+from daybook.frames import cached, rows_per_day, run_together
 from daybook.functions.rules import is_rejected
 from daybook.functions.times import HOUR, has_usable_time, utc_day, utc_hour
 from daybook.operators.validation import valid_events
 from daybook.schemas import DATE, DOUBLE, LANDED_EVENT, LONG, STRING, TIMESTAMP, schema
 from daybook.sources.append_log import AppendLog
-from daybook.sources.day_table import DayTable
 from daybook.sources.layout import one_file_per_day
 from daybook.sources.versioned_table import VersionedDayTable
-from daybook.streaming.job import TableStream, first_sightings
+from daybook.streaming.job import TableStream
+from daybook.streaming.state import BatchLog, add_counts
 
 _QUALITY = schema(dt=DATE, landed_hour=TIMESTAMP, raw=LONG, rejected=LONG, reject_rate=DOUBLE)
 _HOUR_AND_TYPE = schema(dt=DATE, hour_start=TIMESTAMP, event_type=STRING)
@@ -58,7 +60,7 @@ class TypeCountsStream(TableStream):
         super().__init__(folder)
         self.table = VersionedDayTable(spark, f"{folder}/hourly_counts", _TYPE_COUNTS)
         self.late_rows = AppendLog(spark, f"{folder}/late_rows", LANDED_EVENT)
-        self._counted = DayTable(spark, f"{folder}/counted", schema(_COUNTED_KEY, batch_id=LONG))
+        self._counted = BatchLog(spark, f"{folder}/counted", _COUNTED_KEY)
         self._open_seconds = (1 + grace_hours) * HOUR
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -69,25 +71,24 @@ class TypeCountsStream(TableStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
-        late = self.late_rows.append(batch.where("is_late"), f"batch-{batch_id}")
-        fresh, _ = first_sightings(self._counted, _keys(batch.where(~F.col("is_late"))), batch_id)
-        one, zero = F.lit(1), F.lit(0)
-        gains = _sum_counts(
-            fresh.withColumns({"events": one, "late_rows": zero}),
-            _keys(late).withColumns({"events": zero, "late_rows": one}),
+        is_late = F.col("is_late")
+
+        def divert_late() -> tuple[DataFrame, set[date]]:
+            diverted = _keys(self.late_rows.append(batch.where(is_late), f"batch-{batch_id}"))
+            return diverted, set(rows_per_day(diverted))
+
+        def note_others() -> tuple[DataFrame, set[date]]:
+            return self._counted.first_sightings(_keys(batch.where(~is_late)), batch_id)
+
+        spark = batch.sparkSession
+        (late, late_days), (fresh, fresh_days) = run_together(spark, divert_late, note_others)
+        gains = fresh.selectExpr("*", "1 AS events", "0 AS late_rows").unionByName(
+            late.selectExpr("*", "0 AS events", "1 AS late_rows")
         )
-        with cached(gains):
-            days = rows_per_day(gains)
-            counts = _sum_counts(self.table.read(days), gains)
-            self.table.overwrite(one_file_per_day(counts), days, batch_id=batch_id)
+        add_counts(self.table, gains, ["events", "late_rows"], fresh_days | late_days, batch_id)
 
 
 def _keys(records: DataFrame) -> DataFrame:
     time = F.col("event_ts")
     moved = {"filed_on": F.col("dt"), "dt": utc_day(time), "hour_start": utc_hour(time)}
     return records.withColumns(moved).select(*_COUNTED_KEY.names)
-
-
-def _sum_counts(some: DataFrame, more: DataFrame) -> DataFrame:
-    grouped = some.unionByName(more).groupBy(*_HOUR_AND_TYPE.names)
-    return grouped.agg(F.sum("events").alias("events"), F.sum("late_rows").alias("late_rows"))

@@ -1,15 +1,10 @@
 """The frame that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.jobs.corrections import append_unseen
-from daybook.sources.day_table import DayTable
-
 
 class StreamJob(ABC):
     """A job on a stream of raw records.
@@ -53,14 +48,3 @@ class TableStream(StreamJob):
 
     def sink(self, prepared: DataFrame) -> DataStreamWriter:
         return prepared.writeStream.outputMode("update").foreachBatch(self.apply)
-
-
-def first_sightings(seen: DayTable, keys: DataFrame, batch_id: int) -> tuple[DataFrame, set[date]]:
-    """Note ``keys`` in ``seen``; return those that no earlier batch had, and the days touched.
-
-    The answer is read back by its ``batch_id``, so a replay gets the same one.
-    """
-    days = append_unseen(
-        seen, keys.distinct().withColumn("batch_id", F.lit(batch_id).cast("long")), keys.columns
-    )
-    return seen.read(days).where(F.col("batch_id") == batch_id).drop("batch_id"), days

@@ -24,7 +24,7 @@ class OpenDaysStream(StreamJob):
     A day is open from the day before it until ``grace_days`` after it, which bounds the time
     between two copies of an event and lets a watermark expire its key. The watermark follows
     arrival, so no sender's clock can move it. Valid records that land outside that time are all
-    kept as ``OUT_OF_TIME``, for a merge to take up. Files must come in order of arrival.
+    kept apart as ``OUT_OF_TIME``, repeats included. Files must come in order of arrival.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 2) -> None:

@@ -9,15 +9,15 @@ from daybook.functions.times import DAY, has_usable_time, utc_day
 from daybook.operators.sessions import SESSION_GAP, fragments, join_spans
 from daybook.operators.validation import valid_events
 from daybook.schemas import DATE, LONG, schema
-from daybook.sources.day_table import DayTable
 from daybook.sources.layout import balanced_by_day
 from daybook.sources.versioned_table import VersionedDayTable
-from daybook.streaming.job import TableStream, first_sightings
+from daybook.streaming.job import TableStream
+from daybook.streaming.state import BatchLog
 
 # The folder of sessions so long that an event could touch them from more than a day away.
 LONG_SESSIONS = date.max
 
-_SEEN = schema(dt=DATE, filed_on=DATE, event_id=LONG, user_id=LONG, event_ts=LONG, batch_id=LONG)
+_SEEN = schema(dt=DATE, filed_on=DATE, event_id=LONG, user_id=LONG, event_ts=LONG)
 _SESSION = schema(dt=DATE, user_id=LONG, start_second=LONG, end_second=LONG, events=LONG)
 _SPAN_NAMES = {"start_second": "start_ts", "end_second": "end_ts"}
 
@@ -32,7 +32,7 @@ class SessionStream(TableStream):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
         self.table = VersionedDayTable(spark, f"{folder}/sessions", _SESSION)
-        self._seen = DayTable(spark, f"{folder}/seen", _SEEN)
+        self._seen = BatchLog(spark, f"{folder}/seen", _SEEN)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         counted = valid_events(records).where(has_usable_time())
@@ -47,7 +47,7 @@ class SessionStream(TableStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
-        fresh, event_days = first_sightings(self._seen, batch, batch_id)
+        fresh, event_days = self._seen.first_sightings(batch, batch_id)
         if not event_days:
             return
         days = {day + timedelta(shift) for day in event_days for shift in (-1, 0, 1)}

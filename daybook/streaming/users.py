@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 
 from daybook.frames import cached, rows_per_day
 from daybook.functions.times import has_usable_time, period_number, utc_day
-from daybook.operators.lookup import unseen
+from daybook.operators.lookup import narrowed, unseen
 from daybook.operators.validation import valid_events
 from daybook.schemas import DATE, LONG, TIMESTAMP, schema
 from daybook.sources.append_log import AppendLog
-from daybook.sources.day_table import MARKER, DayTable
+from daybook.sources.day_table import MARKER
 from daybook.sources.files import Files
-from daybook.sources.layout import one_file_per_day, sized_by_day
+from daybook.sources.versioned_table import VersionedDayTable
 from daybook.streaming.job import TableStream
+from daybook.streaming.state import BatchLog, add_counts
 
 # A window starts every quarter hour and lasts four of them.
 _SLIDE = 900
 _SLIDES_PER_WINDOW = 4
 # Half a day's windows fit into the bits of one number.
-_WINDOWS_PER_BLOCK = 48
+_WINDOWS_PER_SPAN = 48
 
-_PRESENCE = schema(dt=DATE, block=LONG, user_id=LONG, windows=LONG)
+_USER_SPAN = schema(dt=DATE, span=LONG, user_id=LONG)
 _ACTIVE_USERS = schema(dt=DATE, window_start=TIMESTAMP, active_users=LONG)
 _NEW_USER = schema(user_id=LONG, first_landed_at=TIMESTAMP)
 
@@ -28,14 +29,14 @@ _NEW_USER = schema(user_id=LONG, first_landed_at=TIMESTAMP)
 class ActiveUsersStream(TableStream):
     """Keeps the exact users of each one-hour window that starts on a quarter hour of event time.
 
-    The state is one bit per user and window, packed into a row per user and half day. Bits are
-    combined by OR, so a replayed batch changes nothing and nothing has to be looked up.
+    The state is one bit per user and window, packed into a row per user and half day. A window
+    gains a user for each bit that a batch is the first to set.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
-        self.table = DayTable(spark, f"{folder}/active_users", _ACTIVE_USERS)
-        self._presence = DayTable(spark, f"{folder}/presence", _PRESENCE)
+        self.table = VersionedDayTable(spark, f"{folder}/active_users", _ACTIVE_USERS)
+        self._presence = BatchLog(spark, f"{folder}/presence", schema(_USER_SPAN, windows=LONG))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         latest = period_number(F.col("event_ts"), _SLIDE)
@@ -44,23 +45,31 @@ class ActiveUsersStream(TableStream):
         return counted.select("user_id", F.explode(windows).alias("number"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        block = period_number(F.col("number"), _WINDOWS_PER_BLOCK)
-        bit = F.expr(f"shiftleft(1L, int(pmod(number, {_WINDOWS_PER_BLOCK})))")
+        if self.table.has_batch(batch_id):
+            return
+        span = period_number(F.col("number"), _WINDOWS_PER_SPAN)
+        bit = F.expr(f"shiftleft(1L, int(pmod(number, {_WINDOWS_PER_SPAN})))")
         presence = (
-            batch.groupBy(block.alias("block"), "user_id")
+            batch.groupBy(span.alias("span"), "user_id")
             .agg(F.bit_or(bit).alias("windows"))
-            .withColumn("dt", utc_day(F.col("block") * _WINDOWS_PER_BLOCK * _SLIDE))
+            .withColumn("dt", utc_day(F.col("span") * _WINDOWS_PER_SPAN * _SLIDE))
         )
         with cached(presence):
             days = rows_per_day(presence)
-            self._presence.append(sized_by_day(presence, days))
-        self.table.overwrite(one_file_per_day(_users_per_window(self._presence.read(days))), days)
-
-
-def _users_per_window(presence: DataFrame) -> DataFrame:
-    per_user = presence.groupBy("dt", "block", "user_id").agg(F.bit_or("windows").alias("windows"))
-    position = F.explode(F.sequence(F.lit(0), F.lit(_WINDOWS_PER_BLOCK - 1)))
-    start = F.timestamp_seconds((F.col("block") * _WINDOWS_PER_BLOCK + F.col("position")) * _SLIDE)
+            self._presence.append(presence, days, batch_id)
+            earlier = self._presence.read(days).where(F.col("batch_id") < batch_id)
+            earlier = narrowed(earlier, presence, _USER_SPAN.names, sum(days.values()))
+            add_counts(self.table, _gains(presence, earlier), ["active_users"], days, batch_id)
+
+
+def _gains(presence: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per window, the users whose bit is set in ``presence`` but in no ``earlier`` row."""
+    known = earlier.selectExpr(*_USER_SPAN.names, "0 AS windows", "windows AS known")
+    both = presence.withColumn("known", F.lit(0)).unionByName(known)
+    first_set = F.bit_or("windows").bitwiseAND(F.bitwise_not(F.bit_or("known")))
+    per_user = both.groupBy(*_USER_SPAN.names).agg(first_set.alias("windows"))
+    position = F.explode(F.sequence(F.lit(0), F.lit(_WINDOWS_PER_SPAN - 1)))
+    start = F.timestamp_seconds((F.col("span") * _WINDOWS_PER_SPAN + F.col("position")) * _SLIDE)
     return (
         per_user.withColumn("position", position)
         .where(F.bit_get("windows", "position") == 1)

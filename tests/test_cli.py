@@ -90,6 +90,15 @@ def test_a_versioned_lake_refuses_changes_in_place(command, tmp_path):
     assert command("compact --dt 2026-02-02") == 1
 
 
+def test_unused_lists_only_superseded_folders(command, tmp_path, capsys):
+    deliver(tmp_path, 0, [event(1)])
+    command("ingest --dt 2026-02-02 --versioned")
+    (first_version,) = (tmp_path / "curated").glob("version=*/dt=*")
+    command("ingest --dt 2026-02-02 --force")
+    assert (command("unused curated"), command("unused raw")) == (0, 1)
+    assert capsys.readouterr().out.split() == [str(first_version)]
+
+
 def test_quarantine_and_audit_import_write_below_the_root(command, spark, tmp_path):
     # The broken line is made up for the test.
     deliver(tmp_path, 0, [event(1), event(2, kind="share"), "{broken"])

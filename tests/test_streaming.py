@@ -5,11 +5,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from daybook.operators import lookup
 from daybook.plans import streams
 from daybook.schemas import LANDED_EVENT
 from daybook.sources.day_table import DayTable
 from daybook.sources.versioned_table import VersionedDayTable
-from daybook.streaming.curated import IngestStream
+from daybook.streaming import state
+from daybook.streaming.curated import DailyMetricsStream, IngestStream
 from daybook.streaming.hourly import TypeCountsStream
 from daybook.streaming.job import StreamJob
 from daybook.streaming.open_days import IN_TIME, OUT_OF_TIME, OpenDaysStream
@@ -55,6 +57,30 @@ def test_a_batch_stopped_halfway_and_at_its_end_counts_once(spark, datasets, mon
     assert_same_table(result, run_sql(datasets["awkward"], getattr(streams, f"{name.upper()}_SQL")))
 
 
+@pytest.mark.parametrize("name", ["stream_daily_metrics", "stream_sliding_active_users"])
+def test_large_batches_on_compacted_state_give_the_same_tables(spark, datasets, monkeypatch, name):
+    compact = Mock(wraps=state.compact_days)
+    monkeypatch.setattr(state, "compact_days", compact)
+    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 0)
+    result = getattr(streams, name)(spark, datasets["awkward"]).toArrow()
+    assert compact.called
+    assert_same_table(result, run_sql(datasets["awkward"], getattr(streams, f"{name.upper()}_SQL")))
+
+
+def test_an_earlier_copy_can_take_a_user_out_of_the_day_and_back_in(spark, tmp_path, frame):
+    job = DailyMetricsStream(spark, str(tmp_path))
+
+    def metrics_after(batch_id, *records):
+        job.apply(job.prepare(frame(records)), batch_id)
+        return values(job.table.read(), "total_events", "dau")
+
+    assert metrics_after(0, event(None)) == [(0, 0)]
+    assert metrics_after(1, event(1, 7, at=9), event(2, 8, at=9)) == [(2, 2)]
+    assert metrics_after(2, event(2, 7, at=5)) == [(2, 1)]
+    assert metrics_after(3, event(2, 8, at=1), event(1, 9, at=10)) == [(2, 2)]
+
+
 def test_a_running_ingest_takes_files_as_they_land_and_resumes_without_repeats(lake, tmp_path):
     job = IngestStream(lake.curated, str(tmp_path / "checkpoint"))
     deliver(tmp_path, 0, [event(1, None), event(1, 2), event(2)])

@@ -11,17 +11,19 @@ from daybook.sources.day_table import DayTable
 from tests.support import NAN, data_files, day, event, instant, midnight, values
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_lookup(request, spark, monkeypatch):
-    """Runs a test once as for small batches, and once as for batches too large to broadcast."""
-    if request.param == "shuffled":
+@pytest.fixture(params=["broadcast", "filtered", "shuffled"])
+def every_lookup(request, spark, monkeypatch):
+    """Runs a test as for small batches, as for larger ones, and as for those of any size."""
+    if request.param != "broadcast":
         monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 0)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    if request.param == "shuffled":
+        monkeypatch.setattr(lookup, "MAX_FILTERED_KEYS", 0)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.usefixtures("either_lookup")
+@pytest.mark.usefixtures("every_lookup")
 def test_merge_replaces_only_what_changes_and_only_once(lake, frame):
     stored = [event(1, at=5), event(2, at=5), event(3, event_ts=NAN)]
     stored += [event(1, on=1), event(1, on=2)]
@@ -68,7 +70,7 @@ def test_metrics_are_stale_after_a_merge_that_only_added_files(lake, frame):
     assert values(lake.daily_metrics.read(), "dt", "total_events") == [(day(0), 2), (day(1), 1)]
 
 
-@pytest.mark.usefixtures("either_lookup")
+@pytest.mark.usefixtures("every_lookup")
 def test_erasing_rewrites_just_the_days_of_those_users(lake, frame):
     stored = [event(1, 7), event(2, 7), event(3, 8), event(1, -1, on=1), event(1, 8, on=2)]
     lake.curated.overwrite(frame(stored), [day(0), day(1), day(2)])
@@ -81,7 +83,7 @@ def test_erasing_rewrites_just_the_days_of_those_users(lake, frame):
     assert erase_users(lake.curated, users) == {}
 
 
-@pytest.mark.usefixtures("either_lookup")
+@pytest.mark.usefixtures("every_lookup")
 def test_refiling_adds_to_the_curated_day_once(lake, frame):
     lake.curated.overwrite(frame([event(1)]), [day(0)])
     raw = frame([event(1), event(1, 7, dt=day(1)), event(2, 7, dt=day(1)), event(2, 6, dt=day(2))])
@@ -90,7 +92,16 @@ def test_refiling_adds_to_the_curated_day_once(lake, frame):
         assert values(lake.curated.read(), "dt", "user_id") == [(day(0), 1), (day(0), 6)]
 
 
-@pytest.mark.parametrize("batch_rows", [3, lookup.MAX_BROADCAST_KEYS + 1])
+def test_a_batch_too_large_to_broadcast_still_thins_out_the_table(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 0)
+    left = lookup.narrowed(spark.range(500_000), spark.range(0, 500_000, 100), ["id"], 5000)
+    assert left.where("id % 100 = 0").count() == 5000
+    assert left.count() < 10_000
+
+
+@pytest.mark.parametrize(
+    "batch_rows", [3, lookup.MAX_BROADCAST_KEYS + 1, lookup.MAX_FILTERED_KEYS + 1]
+)
 def test_small_and_large_batches_find_the_same_unseen_keys(frame, batch_rows):
     batch, stored = frame([event(1), event(2), event(1, on=1)]), frame([event(1), event(3)])
     found = lookup.unseen(batch, stored, EVENT_KEY, batch_rows)
