@@ -31,6 +31,14 @@ def is_blank(text: Column) -> Column:
     return text.rlike(rf"\A{_JSON_SPACE}\z")
 
 
+def has_syntax_error(text: Column) -> Column:
+    """Whether an object or array of objects is broken, judged without reading any of its fields.
+
+    After an error inside a field that it reads, Spark makes that null and may well carry on.
+    """
+    return F.from_json(text, "array<struct<>>").isNull()
+
+
 def top_level_values(text: Column) -> Column:
     """The elements of a JSON array, or else the one JSON value, as an array of variants.
 

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from daybook.frames import cached, rows_per_day
 from daybook.functions.times import on_days
 from daybook.operators.changes import UPDATED, apply_changes, find_changes, misfiled_events
-from daybook.operators.dedup import stamp_ingested
+from daybook.operators.dedup import curate, stamp_ingested
 from daybook.operators.lookup import matching, unseen, without
-from daybook.operators.validation import valid_events
 from daybook.schemas import EVENT_KEY
 from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import DayTable
@@ -31,14 +30,13 @@ def merge_late(
     also go to ``change_log`` if one is given. Returns the days with a valid late record.
     """
     curated.recover()
-    incoming = valid_events(late)
-    arrivals = rows_per_day(incoming)
-    if arrivals:
-        found = find_changes(curated.read(arrivals), incoming, sum(arrivals.values()))
-        with set_aside(found, "changes") as changes:
-            if change_log:
-                change_log.append(changes)
-            _write_changes(curated, changes)
+    with cached(curate(late)) as incoming:
+        if arrivals := rows_per_day(incoming):
+            found = find_changes(curated.read(arrivals), incoming, sum(arrivals.values()))
+            with set_aside(found, "changes") as changes:
+                if change_log:
+                    change_log.append(changes)
+                _write_changes(curated, changes)
     return set(arrivals)
 
 

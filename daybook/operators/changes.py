@@ -15,7 +15,7 @@ from daybook.operators.dedup import (
     stamp_ingested,
     with_event_date,
 )
-from daybook.operators.lookup import narrowed, without
+from daybook.operators.lookup import narrowed, sieved, without
 from daybook.operators.validation import valid_events
 from daybook.schemas import CHANGED_EVENT, EVENT_KEY
 from daybook.sources.scratch import materialize
@@ -27,15 +27,14 @@ UNCHANGED = "unchanged"
 
 
 def find_changes(stored: DataFrame, incoming: DataFrame, incoming_rows: int) -> DataFrame:
-    """The events that at most ``incoming_rows`` valid records add to ``stored`` or improve.
+    """Those of at most ``incoming_rows`` deduplicated events that add to ``stored`` or improve it.
 
-    ``outcome`` is 'inserted' for a new event and 'updated' where a strictly earlier copy came.
-    ``stored_user_id`` is the user that the event had before.
+    ``outcome`` is 'inserted' for a new event and 'updated' for one that is strictly earlier than
+    all its stored copies. ``stored_user_id`` is the user that the event had before.
     """
     rivals = narrowed(stored, incoming, EVENT_KEY, incoming_rows)
     old = rivals.groupBy(*ID_AND_DAY).agg(F.min(copy_rank()).alias("old"))
-    new = incoming.groupBy(*ID_AND_DAY).agg(F.min(copy_rank()).alias("new"))
-    best = new.join(old, ID_AND_DAY, "left")
+    best = incoming.select(*EVENT_KEY, copy_rank().alias("new")).join(old, ID_AND_DAY, "left")
     changes = best.where(F.isnull("old") | (F.col("new") < F.col("old"))).select(
         *EVENT_KEY,
         "new.*",
@@ -119,5 +118,5 @@ def reconcile(raw: DataFrame, curated: DataFrame, raw_days: Collection[date]) ->
 def _lost_by_ingest(events: DataFrame, raw: DataFrame) -> DataFrame:
     """Those of the few ``events`` of which ``raw`` holds no valid copy."""
     events = materialize(events, "candidates")
-    valid = narrowed(valid_events(raw).select(*EVENT_KEY), events, EVENT_KEY, events.count())
+    valid = sieved(valid_events(raw).select(*EVENT_KEY), events, EVENT_KEY, events.count())
     return events.join(valid.distinct(), EVENT_KEY, "left_anti")

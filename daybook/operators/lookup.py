@@ -16,6 +16,9 @@ MAX_BROADCAST_KEYS = 1_000_000
 # So does a hash table of the Bloom filter blocks for this many keys.
 MAX_FILTERED_KEYS = 40_000_000
 
+# Sending a batch's keys around pays only for a table of more than this many times its rows.
+MIN_TABLE_RATIO = 3
+
 
 def matching(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
     """The stored rows whose key is in the batch."""
@@ -27,7 +30,7 @@ def without(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int
     return stored.join(_keys(batch, key, batch_rows), key, "left_anti")
 
 
-def narrowed(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
+def sieved(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
     """The :func:`matching` rows, and all rows of other keys that only a shuffle could rule out."""
     if _is_small(batch_rows):
         return matching(stored, batch, key, batch_rows)
@@ -39,6 +42,16 @@ def narrowed(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: in
     return probed.where(bloom.is_in_block()).select(*stored.columns)
 
 
+def dwarfs(table: DataFrame, batch_rows: int) -> bool:
+    """Whether a table is worth sieving for a batch. Parquet answers that from its footers."""
+    return table.count() > MIN_TABLE_RATIO * batch_rows
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
+    """The table, :func:`sieved` if it :func:`dwarfs` the batch."""
+    return sieved(table, batch, key, batch_rows) if dwarfs(table, batch_rows) else table
+
+
 def unseen(batch: DataFrame, stored: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
     """The rows of ``batch`` whose key is not stored yet. Both sides hold a key once."""
     return batch.join(narrowed(stored.select(*key), batch, key, batch_rows), key, "left_anti")

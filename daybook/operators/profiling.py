@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.json_text import (
     USUAL_FIELDS,
+    has_syntax_error,
     is_blank,
     is_usual_record,
     json_type,
@@ -31,22 +32,24 @@ def problem_lines(lines: DataFrame) -> DataFrame:
     worst = F.aggregate(
         F.from_json(text, _NUMERIC_FIELDS),
         F.lit(_FINE),
-        lambda so_far, record: F.greatest(so_far, _severity(record)),
+        lambda so_far, record: F.greatest(so_far, _severity(record, text)),
     )
     problem = F.get(F.lit(_PROBLEMS), F.coalesce(worst, F.lit(_MALFORMED)))
     suspects = lines.where(~is_usual_record(text) & ~is_blank(text))
     return suspects.withColumn("problem", problem).dropna(subset="problem")
 
 
-def _severity(record: Column) -> Column:
+def _severity(record: Column, text: Column) -> Column:
     def fits_id(value: Column) -> Column:
         return value.isNull() | F.schema_of_variant(value).isin("BIGINT", "VOID")
 
-    time = record["event_ts"]
+    event_id, user_id, time = record["event_id"], record["user_id"], record["event_ts"]
+    has_gap = event_id.isNull() | user_id.isNull() | time.isNull()
+    is_malformed = record.isNull() | (has_gap & has_syntax_error(text))
     is_number = json_type(F.schema_of_variant(time)).isin("number", "null")
     fits_time = is_number | (time.cast("string") == "NaN")
-    fits = fits_id(record["event_id"]) & fits_id(record["user_id"]) & fits_time
-    return F.when(record.isNull(), _MALFORMED).when(fits, _FINE).otherwise(_WRONG_TYPE)
+    fits = fits_id(event_id) & fits_id(user_id) & fits_time
+    return F.when(is_malformed, _MALFORMED).when(fits, _FINE).otherwise(_WRONG_TYPE)
 
 
 def field_usage(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from daybook.jobs.ingest import IngestPolicy, ingest_days
 from daybook.operators import changes
 from daybook.operators.behavior import find_bursts
 from daybook.operators.dedup import curate, keep_first_day
-from daybook.operators.validation import valid_events
 from daybook.plans import sql, staging
 from daybook.plans.behavior import BURST_USERS_SQL
 from daybook.schemas import CURATED_EVENT, DATE, EVENT, EVENT_KEY, LONG, STRING, schema
@@ -61,7 +60,7 @@ def restate_metrics_for_late_events(spark: SparkSession, data_dir: str) -> DataF
     lake = staging.metrics_lake(spark, data_dir)
     aggregate_days(lake, lake.curated.days())
 
-    incoming = valid_events(load(spark, data_dir, "late_events"))
+    incoming = materialize(curate(load(spark, data_dir, "late_events")), "late-events")
     days = rows_per_day(incoming)
     before = lake.daily_metrics.read(days).select("dt", "total_events", "dau")
     before = materialize(before.toDF("dt", "total_events_before", "dau_before"), "old-metrics")

@@ -21,11 +21,14 @@ log = logging.getLogger(__name__)
 
 
 class DayTable:
-    """A plain partitioned table that any Parquet reader understands. One writer per day.
+    """A plain partitioned table that any Parquet reader understands.
 
     A day is complete once its folder holds a marker. The marker is written after the data and
     vanishes with the folder when Spark replaces it, so a stopped write never counts as complete.
     Rows are written as the caller has spread them; see :mod:`daybook.sources.layout`.
+
+    Different days can be overwritten at the same time. Appends and rewrites need the table to
+    themselves.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:

@@ -8,7 +8,7 @@ from daybook.jobs.aggregate import aggregate_days
 from daybook.jobs.corrections import append_unseen, merge_late
 from daybook.operators.changes import find_changes
 from daybook.operators.dedup import keep_earliest, kept_events, stamp_ingested, tally_copies
-from daybook.operators.lookup import narrowed
+from daybook.operators.lookup import dwarfs, sieved
 from daybook.operators.metrics import as_daily_metrics, for_days
 from daybook.operators.validation import valid_events
 from daybook.schemas import CHANGED_EVENT, DAILY_METRICS, EVENT, EVENT_KEY
@@ -80,9 +80,10 @@ def _gains(changes: DataFrame, batch_id: int, events: int) -> DataFrame:
         "dt", "batch_id", "stack(2, user_id, 1, stored_user_id, -1) AS (user_id, events)"
     ).dropna()
     is_new = F.col("batch_id") == batch_id
-    affected = narrowed(entries, entries.where(is_new), ["dt", "user_id"], 2 * events)
+    if dwarfs(changes, events):
+        entries = sieved(entries, entries.where(is_new), ["dt", "user_id"], 2 * events)
     now, before = F.col("now"), F.col("before")
-    per_user = affected.groupBy("dt", "user_id").agg(
+    per_user = entries.groupBy("dt", "user_id").agg(
         F.sum("events").alias("now"),
         F.sum(F.when(is_new, 0).otherwise(F.col("events"))).alias("before"),
     )

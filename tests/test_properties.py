@@ -12,7 +12,6 @@ from daybook.functions.json_text import USUAL_FIELDS, is_usual_record
 from daybook.operators.changes import apply_changes, find_changes
 from daybook.operators.dedup import curate, ingest_figures, tally_copies
 from daybook.operators.metrics import daily_totals, events_by_type
-from daybook.operators.validation import valid_events
 from daybook.schemas import EVENT, RAW_LINE
 from tests.support import INF, NAN, day, event, json_line, values
 
@@ -86,7 +85,7 @@ def test_audit_figures_and_both_metrics_agree(frame, records):
 @given(on_time=RECORDS, late=RECORDS)
 def test_merging_late_records_equals_ingesting_them_on_time(frame, on_time, late):
     stored = curate(frame(on_time, EVENT))
-    changes = find_changes(stored, valid_events(frame(late, EVENT)), len(late))
+    changes = find_changes(stored, curate(frame(late, EVENT)), len(late))
     merged = apply_changes(stored, changes, len(late))
     assert repr(values(merged, *EVENT.names)) == repr(survivors(on_time + late))
 

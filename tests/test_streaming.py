@@ -63,6 +63,7 @@ def test_large_batches_on_compacted_state_give_the_same_tables(spark, datasets,
     monkeypatch.setattr(state, "compact_days", compact)
     monkeypatch.setattr(state, "COMPACT_EVERY", 2)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(lookup, "MIN_TABLE_RATIO", 0)
     result = getattr(streams, name)(spark, datasets["awkward"]).toArrow()
     assert compact.called
     assert_same_table(result, run_sql(datasets["awkward"], getattr(streams, f"{name.upper()}_SQL")))

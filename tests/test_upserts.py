@@ -14,6 +14,7 @@ from tests.support import NAN, data_files, day, event, instant, midnight, values
 @pytest.fixture(params=["broadcast", "filtered", "shuffled"])
 def every_lookup(request, spark, monkeypatch):
     """Runs a test as for small batches, as for larger ones, and as for those of any size."""
+    monkeypatch.setattr(lookup, "MIN_TABLE_RATIO", 0)
     if request.param != "broadcast":
         monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 0)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -102,7 +103,8 @@ def test_a_batch_too_large_to_broadcast_still_thins_out_the_table(spark, monkeyp
 @pytest.mark.parametrize(
     "batch_rows", [3, lookup.MAX_BROADCAST_KEYS + 1, lookup.MAX_FILTERED_KEYS + 1]
 )
-def test_small_and_large_batches_find_the_same_unseen_keys(frame, batch_rows):
+def test_small_and_large_batches_find_the_same_unseen_keys(frame, monkeypatch, batch_rows):
+    monkeypatch.setattr(lookup, "MIN_TABLE_RATIO", 0)
     batch, stored = frame([event(1), event(2), event(1, on=1)]), frame([event(1), event(3)])
     found = lookup.unseen(batch, stored, EVENT_KEY, batch_rows)
     assert values(found, *EVENT_KEY) == [(day(0), 2), (day(1), 1)]
