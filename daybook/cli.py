@@ -11,7 +11,7 @@ from daybook import commands
 from daybook.functions.rules import EVENT_TYPES
 from daybook.jobs.audit import MissingInputError
 from daybook.plans import catalog
-from daybook.sources.lake import Lake
+from daybook.sources.lake import Lake, LayoutError
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -113,7 +113,7 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> int:
     """Carry out a parsed command. The exit code is 1 if something needs an operator's attention."""
     try:
         options.action(Lake.at(spark, options.root, versioned=options.versioned), options)
-    except (MissingInputError, commands.CommandError) as error:
+    except (MissingInputError, LayoutError, commands.CommandError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -23,7 +23,6 @@ from daybook.operators.metrics import rank_types
 from daybook.operators.validation import QualityGate
 from daybook.plans import catalog
 from daybook.schemas import EVENT, HELD, schema
-from daybook.sources.day_table import DayTable
 from daybook.sources.json_folders import JsonDayFolders, read_audit_files
 from daybook.sources.lake import Lake
 from daybook.sources.versioned_table import VersionedDayTable
@@ -38,9 +37,9 @@ log = logging.getLogger(__name__)
 
 # Each stream, built from the lake and a folder of its own.
 STREAMS: dict[str, Callable[[Lake, str], StreamJob]] = {
-    "ingest": lambda lake, folder: IngestStream(_plain(lake).curated, folder),
+    "ingest": lambda lake, folder: IngestStream(lake.plain_curated, folder),
     "open-days": lambda lake, folder: OpenDaysStream(lake.spark, folder),
-    "merge": lambda lake, folder: LateMergeStream(_plain(lake), folder),
+    "merge": LateMergeStream,
     "daily-metrics": lambda lake, folder: DailyMetricsStream(lake.spark, folder),
     "quality": lambda lake, folder: QualityStream(lake.spark, folder),
     "type-counts": lambda lake, folder: TypeCountsStream(lake.spark, folder),
@@ -121,25 +120,25 @@ def quarantine(lake: Lake, options: Namespace) -> None:
 
 def merge(lake: Lake, options: Namespace) -> None:
     """Upsert late JSON-lines day folders into the curated table and restate the metrics."""
-    days = merge_late(_plain(lake).curated, JsonDayFolders(lake.spark, options.input).read())
+    days = merge_late(lake.plain_curated, JsonDayFolders(lake.spark, options.input).read())
     _show_metrics(lake, aggregate_days(lake, days, force=True))
 
 
 def refile(lake: Lake, options: Namespace) -> None:
     """Add events that lie in these raw days to the days they belong to, and restate those."""
-    days = refile_events(_plain(lake).curated, lake.raw.read(options.days))
+    days = refile_events(lake.plain_curated, lake.raw.read(options.days))
     _show_metrics(lake, aggregate_days(lake, days, force=True))
 
 
 def erase(lake: Lake, options: Namespace) -> None:
     """Remove the curated events of a Parquet table's user_id values and restate the metrics."""
-    days = erase_users(_plain(lake).curated, lake.spark.read.parquet(options.input))
+    days = erase_users(lake.plain_curated, lake.spark.read.parquet(options.input))
     _show_metrics(lake, aggregate_days(lake, days, force=True))
 
 
 def compact(lake: Lake, options: Namespace) -> None:
     """Merge the small files of curated days."""
-    log.info("compacted %d days", len(compact_days(_plain(lake).curated, options.days)))
+    log.info("compacted %d days", len(compact_days(lake.plain_curated, options.days)))
 
 
 def unused(lake: Lake, options: Namespace) -> None:
@@ -159,7 +158,7 @@ def import_audit(lake: Lake, options: Namespace) -> None:
 def stream(lake: Lake, options: Namespace) -> None:
     """Feed raw files that have landed since the last call to a job below streams/."""
     job = STREAMS[options.name](lake, f"{lake.root}/streams/{options.name}")
-    source = JsonDayFolders(lake.spark, options.input) if options.input else lake.raw
+    source = JsonDayFolders(job.session(lake.spark), options.input or lake.raw.path)
     limits = {"maxBytesPerTrigger": options.batch_bytes} if options.batch_bytes else {}
     records = source.read_stream(**limits)
     if options.every:
@@ -182,12 +181,6 @@ def _policy(options: Namespace) -> IngestPolicy:
     return IngestPolicy(options.types, options.tidy_types, gate)
 
 
-def _plain(lake: Lake) -> Lake:
-    if not isinstance(lake.curated, DayTable):
-        raise CommandError("a versioned lake's days can only be replaced, by a forced ingest")
-    return lake
-
-
 def _show_metrics(lake: Lake, records: Records) -> None:
     if records:
         lake.daily_metrics.read(records).orderBy("dt").drop("dt").show(truncate=False)

@@ -158,7 +158,7 @@ def erase_script_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the users who send bursts from the curated table, and restate the days they were on."""
     lake = staging.new_lake(spark, data_dir)
     staging.store_curated(spark, data_dir, lake.curated)
-    erased = erase_users(lake.curated, find_bursts(lake.curated.read()))
+    erased = erase_users(lake.plain_curated, find_bursts(lake.curated.read()))
     aggregate_days(lake, erased, force=True)
     return lake.daily_metrics.read().select(
         "event_date", number_of_day(erased).alias("erased_events"), "total_events", "dau"

@@ -49,7 +49,7 @@ def metrics_lake(spark: SparkSession, data_dir: str, also_curated: Iterable[date
 def restored_lake(spark: SparkSession, data_dir: str) -> Lake:
     """The lake as earlier runs left it: ``curated_store``, complete as ``day_folders`` says."""
     lake = new_lake(spark, data_dir)
-    lake.curated.append(*regrouped_by_day(load(spark, data_dir, "curated_store")))
+    lake.plain_curated.append(*regrouped_by_day(load(spark, data_dir, "curated_store")))
     restore_folders(lake, folder_listing(spark, data_dir))
     return lake
 

@@ -19,6 +19,10 @@ from daybook.sources.versioned_table import VersionedDayTable
 LAYERS = ("curated", "daily_metrics", "events_by_type")
 
 
+class LayoutError(ValueError):
+    """A plain lake was asked to act as a versioned one, or the reverse."""
+
+
 @dataclass(frozen=True)
 class Lake:
     """Raw input, curated events, both metrics tables and the ledger of runs."""
@@ -45,6 +49,8 @@ class Lake:
         Start a lake ``versioned`` where runs may overlap on a day, or people read while jobs
         write. From its first write on it is recognized as such.
         """
+        if versioned and DayTable(spark, f"{root}/curated", CURATED_EVENT).days():
+            raise LayoutError(f"{root} has plain curated days, which a versioned table would hide")
         versioned = versioned or VersionedDayTable.exists(spark, f"{root}/curated")
         table = VersionedDayTable if versioned else DayTable
         return cls(
@@ -62,6 +68,13 @@ class Lake:
         """The two tables that aggregation writes."""
         return self.daily_metrics, self.events_by_type
 
+    @property
+    def plain_curated(self) -> DayTable:
+        """The curated table for jobs that change days in place, which a versioned one refuses."""
+        if not isinstance(self.curated, DayTable):
+            raise LayoutError("a versioned lake's days can only be replaced, by a forced ingest")
+        return self.curated
+
     def table(self, name: str, schema: StructType) -> DayStore:
         """A further day table below the root, versioned if the lake is."""
         kind = VersionedDayTable if isinstance(self.curated, VersionedDayTable) else DayTable

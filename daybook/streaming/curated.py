@@ -38,7 +38,7 @@ class LateMergeStream(TableStream):
 
     def __init__(self, lake: Lake, folder: str) -> None:
         super().__init__(folder)
-        self.table = lake.curated
+        self.table = lake.plain_curated
         self._lake = lake
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

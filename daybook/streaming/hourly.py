@@ -32,6 +32,10 @@ class QualityStream(TableStream):
         super().__init__(folder)
         self.table = VersionedDayTable(spark, f"{folder}/hourly_quality", _QUALITY)
 
+    def settings(self, cores: int) -> dict[str, str | int]:
+        # Every piece of the state writes a file per batch, and tasks send it only counts per hour.
+        return {"spark.sql.shuffle.partitions": 4}
+
     def prepare(self, records: DataFrame) -> DataFrame:
         landed = F.unix_seconds("landed_at")
         return (

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -16,6 +16,21 @@ class StreamJob(ABC):
     def __init__(self, folder: str) -> None:
         self._checkpoint = f"{folder}/checkpoint"
 
+    def settings(self, cores: int) -> dict[str, str | int]:
+        """Spark settings that the job needs, such as for the size of its state."""
+        return {}
+
+    def session(self, spark: SparkSession) -> SparkSession:
+        """The session to read the job's input with: a copy of ``spark`` if it has settings."""
+        settings = self.settings(spark.sparkContext.defaultParallelism)
+        if not settings:
+            return spark
+        copy = spark.newSession()
+        changed_since_start = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
+        for name, value in (changed_since_start | settings).items():
+            copy.conf.set(name, value)
+        return copy
+
     def prepare(self, records: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself."""
         return records

@@ -16,6 +16,7 @@ IN_TIME = "in_time"
 OUT_OF_TIME = "out_of_time"
 
 _ARRIVAL = schema(CURATED_EVENT, arrival=STRING)
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class OpenDaysStream(StreamJob):
@@ -32,6 +33,13 @@ class OpenDaysStream(StreamJob):
         self.table = SinkTable(spark, f"{folder}/events", _ARRIVAL, ["arrival", "dt"])
         self._open_seconds = (2 + grace_days) * DAY
 
+    def settings(self, cores: int) -> dict[str, str | int]:
+        # Each piece of the state also writes a file per day and batch, so more would only cost.
+        return {
+            "spark.sql.shuffle.partitions": cores,
+            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+        }
+
     def prepare(self, records: DataFrame) -> DataFrame:
         opening = day_start() - DAY
         is_open = F.col("landed_at").between(

@@ -26,16 +26,17 @@ def replay_records(job: StreamJob, records: DataFrame, deliveries: int = DELIVER
     numbered = records.withColumn("delivery", sum(later_than, F.lit(0)))
     numbered.write.partitionBy("delivery").mode("append").parquet(outbox)
 
-    files = Files(spark, inbox)
+    files, reader = Files(spark, inbox), job.session(spark).readStream.schema(records.schema)
     for number in range(deliveries):
         if files.exists(f"{outbox}/delivery={number}"):
             files.rename(f"{outbox}/delivery={number}", f"{inbox}/{number}")
-            job.catch_up(spark.readStream.schema(records.schema).parquet(f"{inbox}/*"))
+            job.catch_up(reader.parquet(f"{inbox}/*"))
 
 
 def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> None:
     """Land all lines as JSON-lines files in day folders, in order of ``line_id``."""
-    inbox = JsonDayFolders(lines.sparkSession, scratch_folder(lines.sparkSession, "inbox"))
+    spark = lines.sparkSession
+    inbox = JsonDayFolders(job.session(spark), scratch_folder(spark, "inbox"))
     line_id = F.col("line_id")
     for after, up_to in pairwise([None, *_cuts(lines, line_id, deliveries), None]):
         rest = lines if after is None else lines.where(line_id > after)

@@ -90,6 +90,13 @@ def test_a_versioned_lake_refuses_changes_in_place(command, tmp_path):
     assert command("compact --dt 2026-02-02") == 1
 
 
+def test_a_plain_lake_refuses_to_become_versioned(command, tmp_path):
+    deliver(tmp_path, 0, [event(1)])
+    assert command("ingest --dt 2026-02-02") == 0
+    assert command("ingest --dt 2026-02-02 --force --versioned") == 1
+    assert not (tmp_path / "curated" / "_manifests").exists()
+
+
 def test_unused_lists_only_superseded_folders(command, tmp_path, capsys):
     deliver(tmp_path, 0, [event(1)])
     command("ingest --dt 2026-02-02 --versioned")

@@ -12,7 +12,7 @@ from daybook.sources.day_table import DayTable
 from daybook.sources.versioned_table import VersionedDayTable
 from daybook.streaming import state
 from daybook.streaming.curated import DailyMetricsStream, IngestStream
-from daybook.streaming.hourly import TypeCountsStream
+from daybook.streaming.hourly import QualityStream, TypeCountsStream
 from daybook.streaming.job import StreamJob
 from daybook.streaming.open_days import IN_TIME, OUT_OF_TIME, OpenDaysStream
 from daybook.streaming.sessions import LONG_SESSIONS, SessionStream
@@ -161,3 +161,13 @@ def test_new_users_are_judged_by_the_history_at_the_first_start(tmp_path, frame)
     restarted = NewUsersStream(frame([event(1, 7), event(2, 8)]), str(tmp_path))
     restarted.apply(restarted.prepare(frame([event(1, 7), event(2, 8)])), 0)
     assert values(restarted.table.read(), "user_id") == [8]
+
+
+def test_a_job_has_its_own_settings_and_leaves_the_session_alone(spark, tmp_path):
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    spark.conf.set("team.name", "growth")
+    session = QualityStream(spark, str(tmp_path)).session(spark)
+    spark.conf.unset("team.name")
+    assert session.conf.get("team.name") == "growth"
+    assert session.conf.get(partitions) != spark.conf.get(partitions) == before
