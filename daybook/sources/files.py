@@ -25,6 +25,10 @@ class Files:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(root).getFileSystem(settings)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
