@@ -1,0 +1,48 @@
+"""Cutting keys with very many rows into parts that different tasks can take."""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PART_ROWS = 256
+MAX_PARTS = 65_536
+
+# Only this many of the largest keys are cut, which bounds the broadcast. Any other key holds less
+# than one row in this many.
+MAX_HOT_KEYS = 100_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a table that are cut, each with its number of ``parts``."""
+
+    key: list[str]
+    parts: DataFrame
+
+    @classmethod
+    def of(cls, counts: DataFrame, key: list[str]) -> Self:
+        """Find them in a table that has the ``count`` of rows of each key."""
+        largest = counts.where(F.col("count") > PART_ROWS).orderBy(F.desc("count"), *key)
+        parts = F.least(F.ceil(F.col("count") / PART_ROWS), F.lit(MAX_PARTS))
+        hot = largest.limit(MAX_HOT_KEYS).select(*key, parts.alias("parts"))
+        return cls(key, counts.sparkSession.createDataFrame(hot.toArrow(), hot.schema))
+
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add the ``parts`` of each row's key, which is 1 unless the key is hot."""
+        return rows.join(F.broadcast(self.parts), self.key, "left").fillna({"parts": 1})
+
+    def scatter(self, rows: DataFrame, by: str) -> DataFrame:
+        """Add a ``salt`` that puts each row into one part of its key, chosen by column ``by``."""
+        salt = F.pmod(F.xxhash64(by), F.col("parts"))
+        return self.with_parts(rows).withColumn("salt", salt).drop("parts")
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row with the ``salt`` of every part of its key."""
+        salts = F.sequence(F.lit(0), F.col("parts") - 1)
+        return self.with_parts(rows).withColumn("salt", F.explode(salts)).drop("parts")
+
+    def join(self, many: DataFrame, few: DataFrame, by: str) -> DataFrame:
+        """The inner join on the key, with the hot keys of ``many`` spread over tasks."""
+        return self.scatter(many, by).join(self.replicate(few), [*self.key, "salt"]).drop("salt")
