@@ -22,6 +22,7 @@ from daybook.llm.sampling import labelled_sample
 
 THRESHOLD = 0.3
 
+# A stem is the start of a longer word, so it is told apart from the same letters as a word.
 _STEM_BYTES = range(4, 9)
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
@@ -34,7 +35,7 @@ _SIEVE_BITS = 18
 _BIAS = -4.0
 
 _MAX_FEATURES = 4000
-_SPARSITY = 0.4
+_SPARSITY = 1.0
 _STEPS = 400
 
 
@@ -175,7 +176,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     tail = eights[starts + np.maximum(lengths - 8, 0)] << unused
     yield text, _scrambled(_scrambled(_scrambled(head << unused) ^ tail) + lengths.view(np.uint64))
     for size in _STEM_BYTES:
-        fits = lengths >= size
+        fits = lengths > size
         text, head, lengths = text[fits], head[fits], lengths[fits]
         yield text, (head & np.uint64(256**size - 1)) * _SPREAD
 
@@ -218,9 +219,11 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     clean.sort()
     in_clean = np.searchsorted(clean, features, "right") - np.searchsorted(clean, features)
     expected = (in_clean + 0.5) * toxic.sum() / (np.sum(~toxic) + 1)
-    surprise = np.where(in_toxic > 2 * expected, in_toxic * np.log(in_toxic / expected), 0)
+    excess = np.maximum(in_toxic - expected, 0)
+    surprise = in_toxic * np.log1p(excess / expected) - excess
     best = np.argsort(-surprise, kind="stable")[:_MAX_FEATURES]
-    return np.sort(features[best[surprise[best] > 0]])
+    # The more toxic texts there are, the more features a few of them share by chance.
+    return np.sort(features[best[surprise[best] > np.log1p(toxic.sum())]])
 
 
 def _once_per_text(texts: pa.Array) -> np.ndarray:
