@@ -5,7 +5,7 @@ are gzipped one by one, and starts a new file before one would pass the size lim
 ids and digests are derived from the pages alone, so the same pages always give the same bytes.
 
 A file is written under a temporary name and then renamed. A retried task replaces it by an equal
-one. The archive exists once Spark has committed its ``_manifest``, and consists of exactly the
+one. The archive exists once ``_COMMITTED`` names a finished manifest, and consists of exactly the
 files listed there. The folder must be one that both Spark and pyarrow reach from every executor.
 """
 
@@ -35,6 +35,7 @@ from daybook.sources.files import Files
 # Shards grow beyond their set size rather than be more than this, which bounds the sampled ids.
 MAX_SHARDS = 50_000
 
+_COMMITTED = "_COMMITTED"
 _SAMPLE_PER_SHARD = 16
 _HEADER_BYTES = 600
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -87,7 +88,7 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
     spark = pages.sparkSession
     files = Files(spark, folder)
     folder = files.qualified(folder)
-    if files.exists(f"{folder}/_manifest"):
+    if files.exists(f"{folder}/{_COMMITTED}"):
         raise FileExistsError(f"{folder} already holds an archive")
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     pages = pages.select(F.col("page_id").cast("long"), "url", payload).dropna(subset="page_id")
@@ -103,16 +104,19 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
         from_arrow_schema(MANIFEST).toDDL(),
         order=["page_id", "digest", "url"],
     )
-    written.write.parquet(f"{folder}/_manifest/files")
-    files.touch(f"{folder}/_manifest/_SUCCESS")
+    manifest = f"_manifest/{uuid4().hex}"
+    written.write.parquet(f"{folder}/{manifest}")
+    files.publish_text(f"{folder}/{_COMMITTED}", manifest)
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of a committed archive."""
-    if not Files(spark, folder).exists(f"{folder}/_manifest/_SUCCESS"):
+    files = Files(spark, folder)
+    if not files.exists(f"{folder}/{_COMMITTED}"):
         raise FileNotFoundError(f"{folder} holds no committed archive")
-    return spark.read.schema(from_arrow_schema(MANIFEST)).parquet(f"{folder}/_manifest/files")
+    manifest = files.read_text(f"{folder}/{_COMMITTED}")
+    return spark.read.schema(from_arrow_schema(MANIFEST)).parquet(f"{folder}/{manifest}")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
