@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from daybook.llm.simhash import BITS, differing_bits, simhash
 from daybook.llm.skew import HotKeys
 from daybook.llm.steps import stored
-from daybook.llm.text import word_hashes
+from daybook.llm.text import has_words, word_hashes
 from daybook.operators.components import connected_components
-from daybook.operators.lookup import sieved
+from daybook.operators.lookup import matching, sieved
 
 # Two hashes that together identify a sequence of words.
 _WORDING = ["fingerprint", "digest"]
@@ -115,12 +115,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprinted(lines: DataFrame) -> DataFrame:
-    hashed = lines.select("line", word_hashes(F.col("text")).alias("words"))
-    hashed = hashed.withColumn("digest", F.xxhash64("words"))
-    features = hashed.select(
-        "line.*", "digest", F.explode(F.array_distinct("words")).alias("feature")
-    )
-    printed = simhash(features, ["doc_id", "line_no", "digest"])
+    worded = lines.where(has_words(F.col("text")))
+    hashed = worded.select("line.*", word_hashes(F.col("text")).alias("words"))
+    hashed = hashed.withColumns({"digest": F.xxhash64("words"), "features": F.array_distinct("words")})
+    printed = simhash(hashed, ["doc_id", "line_no", "digest"])
     return printed.select(F.struct("doc_id", "line_no").alias("line"), *_WORDING)
 
 
@@ -132,9 +130,10 @@ def _groups(docs: DataFrame, wordings: DataFrame, likeness: Likeness) -> DataFra
     def in_buckets(lines: DataFrame) -> DataFrame:
         return lines.withColumn("bucket", F.explode(buckets))
 
-    entries = in_buckets(wordings.select("line", "fingerprint"))
+    entries = in_buckets(wordings.select(_WORDING))
     hot = HotKeys.of(entries.groupBy("bucket").count(), ["bucket"])
     crowded = stored(_crowded(entries, hot, likeness.max_bits), "crowded")
+    crowded = stored(matching(wordings, crowded, _WORDING, crowded.count()), "crowded-lines")
     spelled = stored(_spelled(docs, crowded), "spelled")
     outlines = spelled.drop("spelling")
 
@@ -145,17 +144,17 @@ def _groups(docs: DataFrame, wordings: DataFrame, likeness: Likeness) -> DataFra
 
 
 def _crowded(entries: DataFrame, hot: HotKeys, max_bits: int) -> DataFrame:
-    """The lines with a close fingerprint in their bucket, and all lines of hot buckets."""
+    """The wordings with a close fingerprint in their bucket, and all those of hot buckets."""
     entries = hot.with_parts(entries)
     calm = entries.where(F.col("parts") == 1).drop("parts")
     is_close = (
         (F.col("one.bucket") == F.col("other.bucket"))
         & (differing_bits(F.col("one.fingerprint"), F.col("other.fingerprint")) <= max_bits)
-        & (F.col("one.line") != F.col("other.line"))
+        & (F.col("one.digest") != F.col("other.digest"))
     )
     close = calm.alias("one").join(calm.alias("other"), is_close, "left_semi")
     both = close.unionByName(entries.where(F.col("parts") > 1).drop("parts"))
-    return both.select("line", "fingerprint").distinct()
+    return both.select(_WORDING).distinct()
 
 
 def _spelled(docs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -24,10 +24,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
         F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1))),
         lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words))),
     )
-    features = F.when(F.size(words) > 0, hashes).otherwise(F.array(F.lit(0)))
+    features = F.when(F.size(words) > 0, hashes).otherwise(F.array())
     split = docs.select("doc_id", spaced_words(ascii_lower(F.col("text"))).alias("words"))
-    shingles = split.dropna(subset="doc_id").select("doc_id", F.explode(features).alias("feature"))
-    return simhash(shingles, ["doc_id"])
+    return simhash(split.dropna(subset="doc_id").withColumn("features", features), ["doc_id"])
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -5,22 +5,39 @@ from pyspark.sql import functions as F
 
 BITS = 64
 
-_HALF = BITS // 2
+# The lowest bit of each 4-bit counter of a long, and as many votes as leave its sign bit clear.
+_NIBBLES = 0x1111_1111_1111_1111
+_VOTES_PER_ROW = 7
 
+# The lowest bit of both 32-bit counters of a long, and a bit that no count reaches.
+_HALVES = 1 << 32 | 1
+_FLAG = 30
 
-def simhash(features: DataFrame, key: list[str]) -> DataFrame:
-    """Per key a ``fingerprint`` with the bits that are set in over half its ``feature`` hashes.
 
-    Each sum counts two bit positions at once, one in either half of a long. The features of a key
-    come from one input row, so they are added up before the shuffle.
+def simhash(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Per key a ``fingerprint`` with the bits that are set in over half of its ``features``.
+
+    These are an array of 64-bit hashes, and an empty one gives zero. Sixty-four sums per feature
+    would be slow, so counters are packed into longs: sixteen to a long while a few features are
+    added up, and then two. A key's features come from one row, and are summed before the shuffle.
     """
-    lanes = range(_HALF)
-    sums = [F.expr(f"sum((feature >>> {lane}) & {1 << _HALF | 1}) AS lane{lane}") for lane in lanes]
-    votes = {lane: f"lane{lane} & {(1 << _HALF) - 1}" for lane in lanes}
-    votes |= {_HALF + lane: f"lane{lane} >>> {_HALF}" for lane in lanes}
-    # The difference is negative, and so has its top bit set, exactly where the vote is won.
-    bits = [f"((half - ({count})) >>> {BITS - 1} << {bit})" for bit, count in votes.items()]
-    counted = features.groupBy(*key).agg(F.shiftright(F.count("*"), 1).alias("half"), *sums)
+    starts = F.sequence(F.lit(0), F.size("features"), F.lit(_VOTES_PER_ROW))
+    picked = rows.withColumn("start", F.explode(starts)).selectExpr(
+        *key,
+        f"least(size(features) - start, {_VOTES_PER_ROW}) AS votes",
+        *(f"coalesce(get(features, start + {n}), 0) AS vote{n}" for n in range(_VOTES_PER_ROW)),
+    )
+
+    def nibbles(shift: int) -> str:
+        return " + ".join(f"((vote{n} >>> {shift}) & {_NIBBLES})" for n in range(_VOTES_PER_ROW))
+
+    packed = picked.selectExpr(*key, "votes", *(f"{nibbles(n)} AS nibbles{n}" for n in range(4)))
+    lanes = range(BITS // 2)
+    sums = [f"sum((nibbles{n % 4} >>> {n - n % 4}) & {15 * _HALVES}) AS lane{n}" for n in lanes]
+    # Raised by this much, a count carries into the flag bit exactly if it is over half the votes.
+    sums.append(f"({(1 << _FLAG) - 1} - (sum(votes) >> 1)) * {_HALVES} AS raise_by")
+    bits = [f"((((lane{n} + raise_by) >>> {_FLAG}) & {_HALVES}) << {n})" for n in lanes]
+    counted = packed.groupBy(*key).agg(*map(F.expr, sums))
     return counted.select(*key, F.expr(" | ".join(bits)).alias("fingerprint"))
 
 

@@ -5,6 +5,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Naming a to z spares most characters the lookup of their Unicode category.
+_WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+
 
 def spaced_words(text: Column) -> Column:
     """The runs of anything but ASCII white space; none for a null text."""
@@ -18,7 +21,12 @@ def ascii_lower(text: Column) -> Column:
 
 def word_hashes(text: Column) -> Column:
     """A 64-bit hash per run of letters and digits, blind to case, punctuation and spacing."""
-    return F.transform(_matches(F.lower(text), r"[\p{L}\p{M}\p{N}]+"), lambda word: F.xxhash64(word))
+    return F.transform(_matches(F.lower(text), _WORD), lambda word: F.xxhash64(word))
+
+
+def has_words(text: Column) -> Column:
+    """Whether :func:`word_hashes` finds anything."""
+    return text.rlike(_WORD)
 
 
 def _matches(text: Column, pattern: str) -> Column:
