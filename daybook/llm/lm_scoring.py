@@ -27,7 +27,6 @@ BLOCK_BYTES = 24 << 20
 _END = "END"
 
 _TALLY = pa.schema({"gram": pa.int64(), "word": pa.string(), "count": pa.int64()})
-_PIECE_BYTES = 2 << 20
 
 
 def score_texts(docs: DataFrame, depth: int = 4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -74,7 +73,7 @@ def score_texts(docs: DataFrame, depth: int = 4, block_bytes: int = BLOCK_BYTES)
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
         "score double, bits_per_byte double",
     )
-    return scores.withColumn("train_tokens", F.lit(tokens).cast("long"))
+    return stored(scores, "scores").withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
 def _tally_block(depth: int, batches: Batches) -> Batches:
@@ -94,16 +93,18 @@ def _tally_block(depth: int, batches: Batches) -> Batches:
 
 
 def _add(parts: list[pa.Table], part: pa.Table) -> None:
-    """Note more counts, and add all up whenever the new ones outgrow the old several times."""
+    """Note more counts, and add all up whenever the new ones outgrow the old."""
     parts.append(part)
-    if sum(map(len, parts)) > 4 * len(parts[0]):
+    if sum(map(len, parts)) > 2 * len(parts[0]):
         parts[:] = [_merged(parts)]
 
 
 def _merged(parts: list[pa.Table]) -> pa.Table:
     unit = parts[0].column_names[0]
-    sums = pa.concat_tables(parts).group_by(unit, use_threads=False).aggregate([("count", "sum")])
-    return sums.rename_columns({"count_sum": "count"})
+    rows = pa.concat_tables(parts)
+    coded = rows[unit].combine_chunks().dictionary_encode()
+    sums = np.bincount(coded.indices, rows["count"]).astype(np.int64)
+    return pa.table({unit: coded.dictionary, "count": sums})
 
 
 def _score_block(depth: int, smoothed_total: float, answers: pa.Table, batches: Batches) -> Batches:
@@ -131,7 +132,7 @@ def _score_block(depth: int, smoothed_total: float, answers: pa.Table, batches:
 
 def _pieces(batch: pa.RecordBatch) -> Batches:
     """The rows in small batches, with their texts in lower case."""
-    for part in chunk_slices(batch["text"], _PIECE_BYTES):
+    for part in chunk_slices(batch["text"]):
         piece = batch[part]
         yield piece.drop_columns("text").append_column("text", pc.ascii_lower(piece["text"]))
 

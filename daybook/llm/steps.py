@@ -1,10 +1,16 @@
 """Tables between the steps of an operator."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from daybook.sources.scratch import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # Spark's limit of 10,000 rows makes for large batches when the rows are whole documents.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+}
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -14,9 +20,8 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     its largest step instead of for all of them.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, True)
-    try:
+    with ExitStack() as restore:
+        for name, value in _SETTINGS.items():
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return materialize(rows, purpose)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
