@@ -107,7 +107,9 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mi
     documents = sizes.join(streams, sizes.source.eqNullSafe(streams.source)).drop(streams.source)
 
     tree = SplittingTree(words, [round(target) for target in targets], recipe)
-    pieces = _pieces(_laid_out(documents, recipe.seed), tree.draws(docs.sparkSession), recipe)
+    # Unless they are stored, Spark sizes the draws by their few shards and might broadcast them.
+    draws = stored(tree.draws(docs.sparkSession), "draws")
+    pieces = _pieces(_laid_out(documents, recipe.seed), draws, recipe)
     return Mix(documents.drop("stream", "piles"), pieces)
 
 
