@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.jobs.audit import Days, MissingInputError
 from daybook.jobs.derive import DerivedTables
-from daybook.models.propensity import Outcome, PropensityModel, snapshots, train
+from daybook.models.propensity import TRAINING_WEEKS, Outcome, PropensityModel, snapshots, train
 from daybook.schemas import DATE, DOUBLE, LONG, schema
 from daybook.sources.days import DayStore, as_days
 from daybook.sources.files import Files
@@ -17,12 +17,14 @@ from daybook.sources.layout import balanced_by_day
 SCORE = schema(dt=DATE, user_id=LONG, score=DOUBLE)
 
 
-def score_days(lake: Lake, outcome: Outcome, days: Days, retrain: bool = False) -> DayStore:
+def score_days(
+    lake: Lake, outcome: Outcome, days: Days, retrain: bool = False, weeks: int = TRAINING_WEEKS
+) -> DayStore:
     """Write each recently active user's chance of the outcome in the week after each day.
 
     Models are saved under the last day they learned from, and the newest one that knows nothing
-    after the first of ``days`` is used. One is trained up to that day if there is none, or if
-    ``retrain`` is set and the newest is older. Returns the table of scores.
+    after the first of ``days`` is used. One is trained on the ``weeks`` up to that day if there is
+    none, or if ``retrain`` is set and the newest is older. Returns the table of scores.
     """
     days = as_days(days)
     user_days = DerivedTables(lake).user_days
@@ -31,7 +33,8 @@ def score_days(lake: Lake, outcome: Outcome, days: Days, retrain: bool = False)
     table = lake.table(f"scores/{outcome.name}", SCORE)
     if days:
         activity = user_days.read()
-        model = _model(activity, outcome, f"{lake.root}/models/{outcome.name}", min(days), retrain)
+        folder = f"{lake.root}/models/{outcome.name}"
+        model = _model(activity, outcome, folder, min(days), retrain, weeks)
         scores = snapshots(activity, outcome, sorted(days)).withColumns(
             {"dt": F.col("cutoff"), "score": model.score()}
         )
@@ -40,11 +43,11 @@ def score_days(lake: Lake, outcome: Outcome, days: Days, retrain: bool = False)
 
 
 def _model(
-    activity: DataFrame, outcome: Outcome, folder: str, cutoff: date, retrain: bool
+    activity: DataFrame, outcome: Outcome, folder: str, cutoff: date, retrain: bool, weeks: int
 ) -> PropensityModel:
     spark, current = activity.sparkSession, f"{cutoff.isoformat()}.json"
     saved = [name for name in Files(spark, folder).names(folder) if name.endswith(".json")]
     chosen = current if retrain else max((n for n in saved if n <= current), default=current)
     if chosen not in saved:
-        train(activity, outcome, cutoff).save(spark, f"{folder}/{chosen}")
+        train(activity, outcome, cutoff, weeks).save(spark, f"{folder}/{chosen}")
     return PropensityModel.load(spark, f"{folder}/{chosen}")

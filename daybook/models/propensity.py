@@ -20,7 +20,7 @@ from daybook.sources.scratch import materialize
 HISTORY_DAYS = 28
 OUTCOME_DAYS = 7
 
-# The model learns from this many weekly snapshots before the cutoff.
+# Unless told otherwise, the model learns from this many weekly snapshots before the cutoff.
 TRAINING_WEEKS = 4
 
 # Features as SQL over the columns of `snapshots`. Rates are smoothed for users with few events.
@@ -103,9 +103,11 @@ def snapshots(activity: DataFrame, outcome: Outcome, cutoffs: Sequence[date]) ->
     )
 
 
-def train(activity: DataFrame, outcome: Outcome, cutoff: date) -> PropensityModel:
-    """Learn from weekly snapshots whose outcomes all end by ``cutoff``."""
-    earlier = [cutoff - timedelta(OUTCOME_DAYS * week) for week in range(1, TRAINING_WEEKS + 1)]
+def train(
+    activity: DataFrame, outcome: Outcome, cutoff: date, weeks: int = TRAINING_WEEKS
+) -> PropensityModel:
+    """Learn from the last ``weeks`` weekly snapshots whose outcomes end by ``cutoff``."""
+    earlier = [cutoff - timedelta(OUTCOME_DAYS * week) for week in range(1, weeks + 1)]
     examples = snapshots(activity, outcome, earlier).select(
         F.array(*map(F.expr, FEATURES.values())).alias("features"),
         F.col(outcome.name).cast("int").alias("label"),
@@ -121,11 +123,13 @@ def train(activity: DataFrame, outcome: Outcome, cutoff: date) -> PropensityMode
     return PropensityModel(fitted.intercept, weights)
 
 
-def backtest(events: DataFrame, outcome: Outcome, model_path: str) -> DataFrame:
+def backtest(
+    events: DataFrame, outcome: Outcome, model_path: str, weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Train without the last week, save the model, and put its scores beside that week's facts."""
     spark = events.sparkSession
     cutoff = (last_day(events) or date.today()) - timedelta(OUTCOME_DAYS)
     activity = user_days(events)
-    train(activity, outcome, cutoff).save(spark, model_path)
+    train(activity, outcome, cutoff, weeks).save(spark, model_path)
     score = PropensityModel.load(spark, model_path).score().alias("score")
     return snapshots(activity, outcome, [cutoff]).select("user_id", outcome.name, score)

@@ -5,24 +5,30 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import has_usable_time
 from daybook.operators.components import connected_components
+from daybook.operators.skew import HotKeys
 from daybook.sources.scratch import materialize
 
 _SAME_EVENT = ["dt", "event_id", "event_ts"]
 
 
 def find_aliases(valid: DataFrame) -> DataFrame:
-    """Each ``user_id`` that is linked to a lower one, with the lowest as its ``identity_id``.
+    """Each ``user_id`` that is linked to a lower one, with the lowest as its ``identity_id``."""
+    return connected_components(sender_links(valid)).toDF("user_id", "identity_id")
 
-    An event's senders are linked to the lowest of them only, never pair by pair. The few shared
-    events are stored, so Spark can broadcast them if small and split a hot one if not.
+
+def sender_links(valid: DataFrame) -> DataFrame:
+    """For each copy of a shared event: its sender as ``node``, and the lowest one as ``parent``.
+
+    Senders are never linked pair by pair, and the copies of an event that was sent very often are
+    spread over tasks.
     """
     copies = valid.where(has_usable_time()).select(*_SAME_EVENT, F.col("user_id").alias("node"))
     senders = copies.groupBy(*_SAME_EVENT).agg(
-        F.min("node").alias("parent"), F.max("node").alias("highest")
+        F.min("node").alias("parent"), F.max("node").alias("highest"), F.count("*").alias("count")
     )
     shared = materialize(senders.where(F.col("parent") < F.col("highest")), "shared-events")
-    links = copies.join(shared, _SAME_EVENT).where(F.col("node") > F.col("parent"))
-    return connected_components(links).toDF("user_id", "identity_id")
+    links = HotKeys.of(shared, _SAME_EVENT).join(copies, shared, by="node")
+    return links.where(F.col("node") > F.col("parent"))
 
 
 def label_users(valid: DataFrame, aliases: DataFrame) -> DataFrame:

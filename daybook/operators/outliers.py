@@ -1,6 +1,6 @@
 """Daily metrics without abnormally busy users."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.audience import activity_histogram
@@ -33,24 +33,13 @@ def _highest_remaining(histogram: DataFrame, deviations: int) -> int:
 
     Call a count stable if trimming the counts up to it removes nothing. Adding larger counts
     never pulls the limit below a stable one, so trimming ends exactly at the highest stable
-    count. Running sums test them all at once; N events have under sqrt(2 N) distinct counts.
+    count. N events have under sqrt(2 N) distinct counts, so these are tested on the driver, whose
+    whole numbers are exact at any size.
     """
-    distinct = histogram.groupBy("events").agg(F.sum("users").alias("users"))
-    count = F.col("events").cast("decimal(38, 0)")
-    up_to_here = Window.orderBy("events")
-    moments = distinct.select(
-        "events",
-        F.sum("users").over(up_to_here).alias("n"),
-        F.sum(count * F.col("users")).over(up_to_here).alias("total"),
-        F.sum(count * count * F.col("users")).over(up_to_here).alias("squares"),
-    )
-
-    def is_stable(number_type: str) -> Column:
-        top, n, total, squares = (F.col(name).cast(number_type) for name in moments.columns)
-        excess = n * top - total
-        spread = F.try_multiply(n, squares) - total * total
-        return F.try_multiply(excess, excess) <= F.try_multiply(spread, F.lit(deviations**2))
-
-    # Whole numbers decide a count right at the limit; doubles take over beyond 38 digits.
-    stable = F.coalesce(is_stable("decimal(38, 0)"), is_stable("double"))
-    return moments.where(stable).agg(F.max("events")).first()[0] or 0
+    distinct = histogram.groupBy("events").agg(F.sum("users"))
+    highest = n = total = squares = 0
+    for count, users in sorted(distinct.collect()):
+        n, total, squares = n + users, total + users * count, squares + users * count**2
+        if (n * count - total) ** 2 <= deviations**2 * (n * squares - total**2):
+            highest = count
+    return highest
