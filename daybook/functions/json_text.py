@@ -1,5 +1,7 @@
 """Expressions that inspect JSON text without imposing a schema on its values."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,12 @@ _JSON_SPACE = r"[ \t\r\n]*"
 _WHOLE_NUMBER = r"-?(?:0|[1-9]\d{0,17})"
 _PLAIN_STRING = r'"[\w -]{0,64}"'
 
+# A string, even if cut off, or a bracket, or a run of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.?)*+"?|[\[\]{}]|[^"\[\]{}]++'
+
+# On text, unlike on files, Spark's parser takes some foreign characters for hexadecimal digits.
+_BAD_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?![0-9a-fA-F]{4})"
+
 # The fields of a record as senders normally write it: in this order, with these types and forms.
 USUAL_FIELDS = (
     ("event_id", "number", _WHOLE_NUMBER),
@@ -39,6 +47,11 @@ def has_syntax_error(text: Column) -> Column:
     return F.from_json(text, "array<struct<>>").isNull()
 
 
+def has_bad_escape(text: Column) -> Column:
+    """Whether a Unicode escape lacks its four hexadecimal digits, which makes a line malformed."""
+    return text.contains("\\u") & text.rlike(_BAD_ESCAPE)
+
+
 def top_level_values(text: Column) -> Column:
     """The elements of a JSON array, or else the one JSON value, as an array of variants.
 
@@ -46,7 +59,18 @@ def top_level_values(text: Column) -> Column:
     raw reader does.
     """
     as_array = F.when(_opens_array(text), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    return F.from_json(as_array, "array<variant>")
+    return F.from_json(F.when(~has_bad_escape(text), as_array), "array<variant>")
+
+
+def member(value: Column, key: str) -> Column:
+    """The variant under exactly this key of an object; null if there is no such key."""
+    return F.try_variant_get(value, f"$['{key}']", "variant")
+
+
+def text_at(value: Column, keys: str) -> Column:
+    """What lies in a variant below these keys, which dots separate, as text."""
+    path = "".join(f"['{key}']" for key in keys.split(".") if key)
+    return F.try_variant_get(value, f"${path}", "string")
 
 
 def json_type(sql_type: Column) -> Column:
@@ -67,5 +91,41 @@ def is_json_object(text: Column) -> Column:
     return kinds.eqNullSafe(F.array(F.lit("object"))) & ~_opens_array(text)
 
 
+def is_object_array(text: Column) -> Column:
+    """Whether the text is a complete array of nothing but objects."""
+    kinds = F.transform(top_level_values(text), lambda value: json_type(F.schema_of_variant(value)))
+    return _opens_array(text) & F.forall(kinds, lambda kind: kind == "object")
+
+
+def array_elements(text: Column) -> Column:
+    """The exact text of each object in a line that :func:`is_object_array`."""
+
+    def written(token: Column, depth: Column) -> Column:
+        return (
+            F.when((token == "}") & (depth == 1), "}\n")
+            .when((token == "{") | (depth > 0), token)
+            .otherwise("")
+        )
+
+    return F.array_remove(F.split(_rewritten(text, written), "\n"), "")
+
+
+def outer_members(text: Column) -> Column:
+    """The text, well-formed or not, without the content of objects that lie inside another."""
+    return _rewritten(text, lambda token, depth: F.when(depth > 1, "").otherwise(token))
+
+
+def _rewritten(text: Column, written: Callable[[Column, Column], Column]) -> Column:
+    """The text with each token replaced, given how many objects are open before it."""
+
+    def step(so_far: Column, token: Column) -> Column:
+        depth = so_far["depth"] + F.when(token == "{", 1).when(token == "}", -1).otherwise(0)
+        longer = F.concat(so_far["text"], written(token, so_far["depth"]))
+        return F.struct(depth.alias("depth"), longer.alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, step)["text"]
+
+
 def _opens_array(text: Column) -> Column:
     return text.rlike(rf"\A{_JSON_SPACE}\[")

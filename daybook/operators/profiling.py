@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.json_text import (
     USUAL_FIELDS,
+    has_bad_escape,
     has_syntax_error,
     is_blank,
     is_usual_record,
@@ -30,7 +31,7 @@ def problem_lines(lines: DataFrame) -> DataFrame:
     """The lines that lenient reading would turn into nulls: 'malformed' or 'wrong_type'."""
     text = F.col("line_text")
     worst = F.aggregate(
-        F.from_json(text, _NUMERIC_FIELDS),
+        F.from_json(F.when(~has_bad_escape(text), text), _NUMERIC_FIELDS),
         F.lit(_FINE),
         lambda so_far, record: F.greatest(so_far, _severity(record, text)),
     )

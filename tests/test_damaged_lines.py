@@ -4,7 +4,6 @@ The lines are made up for the tests: good ones with each character dropped, doub
 """
 
 import json
-import re
 from collections import Counter
 
 import pytest
@@ -21,9 +20,6 @@ GOOD_LINES = (
 )
 JSON_TYPES = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
 
-# Spark's parser takes some characters beyond ASCII for the hexadecimal digits of an escape.
-FOREIGN_ESCAPE = re.compile(r"\\u[0-9]{0,3}[^\0-\x7f]")
-
 
 def damaged(text):
     for at, character in enumerate(text):
@@ -44,7 +40,7 @@ def records():
         try:
             record = json.loads(text)
         except json.JSONDecodeError as error:
-            if error.msg != "Extra data" and not FOREIGN_ESCAPE.search(text):
+            if error.msg != "Extra data":
                 found[text] = None
         else:
             if not isinstance(record.get("event_date"), float):
@@ -77,6 +73,16 @@ def test_fields_are_read_or_nulled(lake, tmp_path, records):
     assert Counter(map(repr, found)) == Counter(map(repr, expected))
 
 
+def test_a_line_that_is_malformed_outside_its_values_gives_five_nulls(lake, tmp_path, records):
+    good = GOOD_LINES[0]
+    intact = [f": {json.dumps(value)}" for value in json.loads(good).values()]
+    intact = [part + good[good.index(part) + len(part)] for part in intact]
+    malformed = [text for text in records if not records[text] and all(p in text for p in intact)]
+    deliver(tmp_path, 0, malformed)
+    assert len(malformed) > 300
+    assert values(lake.raw.read(), *RECORD.names) == [(None,) * 5] * len(malformed)
+
+
 def test_a_malformed_line_is_one_invalid_row_even_where_spark_reads_on(lake, tmp_path, records):
     malformed = [text for text, record in records.items() if record is None]
     deliver(tmp_path, 0, malformed)
