@@ -2,9 +2,13 @@
 
 from daybook.jobs.aggregate import aggregate_days
 from daybook.jobs.audit import MissingInputError
+from daybook.jobs.corrections import merge_deliveries
 from daybook.jobs.derive import DerivedTables, derive_days
-from daybook.jobs.ingest import IngestPolicy, ingest_days
+from daybook.jobs.expiry import expire_days
+from daybook.jobs.ingest import ingest_days
 from daybook.jobs.run import run_days
+from daybook.jobs.schedule import run_daily
+from daybook.operators.policy import IngestPolicy
 from daybook.operators.validation import QualityGate
 from daybook.sources.lake import Lake
 
@@ -16,6 +20,9 @@ __all__ = [
     "QualityGate",
     "aggregate_days",
     "derive_days",
+    "expire_days",
     "ingest_days",
+    "merge_deliveries",
+    "run_daily",
     "run_days",
 ]

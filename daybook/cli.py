@@ -2,14 +2,16 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from daybook import commands
-from daybook.functions.rules import EVENT_TYPES
 from daybook.jobs.audit import MissingInputError
+from daybook.jobs.schedule import TODAY, resolve_day, utc_now
+from daybook.models.propensity import TRAINING_WEEKS
 from daybook.plans import catalog
 from daybook.sources.lake import Lake, LayoutError
 
@@ -24,22 +26,24 @@ _SETTINGS = {
 log = logging.getLogger(__name__)
 
 
-def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(
+    arguments: Sequence[str] | None = None, clock: Callable[[], datetime] = utc_now
+) -> argparse.Namespace:
     """Read the command line; ``action`` is the command and ``days`` holds all days asked for."""
     common = _option_group()
     common.add_argument("--root", required=True, help="folder or URI of the lake")
     common.add_argument("--shuffle-partitions", type=int, help="default: the session's setting")
     common.add_argument("--log-file", help="also append the log to this local file")
 
-    days = _option_group()
+    days, day_range = _option_group(), partial(_day_range, now=clock())
     days.add_argument(
         "--dt",
         dest="ranges",
-        type=_day_range,
+        type=day_range,
         nargs="+",
-        required=True,
+        default=[day_range(TODAY)],
         metavar="DAY",
-        help="days as YYYY-MM-DD, or ranges as FIRST..LAST",
+        help="YYYY-MM-DD, today, yesterday, or ranges as FIRST..LAST; default: today in UTC",
     )
 
     job = _option_group()
@@ -47,8 +51,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     job.add_argument("--versioned", action="store_true", help="start a lake of versioned tables")
 
     policy = _option_group()
-    policy.add_argument("--types", nargs="+", default=EVENT_TYPES, help="the allowed event types")
-    policy.add_argument("--tidy-types", action="store_true", help="trim and lower types first")
+    policy.add_argument("--types", nargs="+", help="the allowed event types, from now on")
+    policy.add_argument(
+        "--tidy-types",
+        action=argparse.BooleanOptionalAction,
+        help="trim and lower types first, from now on",
+    )
     policy.add_argument(
         "--gate",
         type=float,
@@ -60,6 +68,18 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     score = _option_group()
     score.add_argument("outcome", choices=commands.OUTCOMES)
     score.add_argument("--retrain", action="store_true", help="don't use an older saved model")
+    score.add_argument("--weeks", type=int, default=TRAINING_WEEKS, help="weeks to learn from")
+
+    spellings = _option_group()
+    spellings.add_argument(
+        "--keys", type=_assignment, nargs="+", metavar="FIELD=KEY", help="other spellings of keys"
+    )
+
+    fields = _option_group()
+    fields.add_argument("fields", type=_assignment, nargs="+", metavar="COLUMN[=KEY.KEY]")
+
+    retention = _option_group()
+    retention.add_argument("--keep-days", type=int, required=True, help="days that keep events")
 
     source = _option_group()
     source.add_argument("--input", required=True, help="folder or URI to read from")
@@ -92,7 +112,10 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         (commands.quarantine, [days]),
         (commands.merge, [source]),
         (commands.refile, [days]),
+        (commands.repair, [days, spellings]),
+        (commands.add_fields, [fields]),
         (commands.erase, [source]),
+        (commands.expire, [retention]),
         (commands.compact, [days]),
         (commands.unused, [table]),
         (commands.import_audit, [source]),
@@ -138,9 +161,14 @@ def _option_group() -> argparse.ArgumentParser:
     return argparse.ArgumentParser(add_help=False)
 
 
-def _day_range(text: str) -> list[date]:
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, key = text.partition("=")
+    return name, key or name
+
+
+def _day_range(text: str, now: datetime) -> list[date]:
     first, _, last = text.partition("..")
-    start, end = date.fromisoformat(first), date.fromisoformat(last or first)
+    start, end = resolve_day(first, now), resolve_day(last or first, now)
     if end < start:
         raise argparse.ArgumentTypeError(f"{text} ends before it starts")
     return [start + timedelta(offset) for offset in range((end - start).days + 1)]

@@ -4,22 +4,27 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import cached, day_frame
+from daybook.frames import day_frame
 from daybook.jobs.aggregate import aggregate_days, check_days, refresh_stale_days
 from daybook.jobs.audit import Records
 from daybook.jobs.audit_import import import_audit_files
 from daybook.jobs.compact import compact_days
-from daybook.jobs.corrections import erase_users, merge_late, refile_events
-from daybook.jobs.derive import derive_days
-from daybook.jobs.ingest import IngestPolicy, ingest_days
+from daybook.jobs.corrections import merge_deliveries, refile_days, replay_repaired, restate
+from daybook.jobs.derive import DerivedTables, derive_days
+from daybook.jobs.erasure import erase_from_layers, leftovers
+from daybook.jobs.expiry import expire_days
+from daybook.jobs.ingest import ingest_days
 from daybook.jobs.quarantine import PROBLEM_LINE, REJECTED_RECORD, quarantine_lines, split_records
 from daybook.jobs.run import run_days
-from daybook.jobs.score import score_days
+from daybook.jobs.score import SCORE, score_days
 from daybook.models.propensity import PURCHASE, RETURN
 from daybook.operators.ledger import pending_steps, steps_without_input
 from daybook.operators.metrics import rank_types
+from daybook.operators.policy import IngestPolicy
+from daybook.operators.repair import KEY_SPELLINGS
 from daybook.operators.validation import QualityGate
 from daybook.plans import catalog
 from daybook.schemas import EVENT, HELD, schema
@@ -28,24 +33,30 @@ from daybook.sources.lake import Lake
 from daybook.sources.versioned_table import VersionedDayTable
 from daybook.streaming.curated import DailyMetricsStream, IngestStream, LateMergeStream
 from daybook.streaming.hourly import QualityStream, TypeCountsStream
-from daybook.streaming.job import StreamJob
+from daybook.streaming.job import StreamJob, StreamOptions
 from daybook.streaming.open_days import OpenDaysStream
 from daybook.streaming.sessions import SessionStream
 from daybook.streaming.users import ActiveUsersStream, NewUsersStream
 
 log = logging.getLogger(__name__)
 
-# Each stream, built from the lake and a folder of its own.
-STREAMS: dict[str, Callable[[Lake, str], StreamJob]] = {
-    "ingest": lambda lake, folder: IngestStream(lake.plain_curated, folder),
-    "open-days": lambda lake, folder: OpenDaysStream(lake.spark, folder),
-    "merge": LateMergeStream,
-    "daily-metrics": lambda lake, folder: DailyMetricsStream(lake.spark, folder),
-    "quality": lambda lake, folder: QualityStream(lake.spark, folder),
-    "type-counts": lambda lake, folder: TypeCountsStream(lake.spark, folder),
-    "active-users": lambda lake, folder: ActiveUsersStream(lake.spark, folder),
-    "sessions": lambda lake, folder: SessionStream(lake.spark, folder),
-    "new-users": lambda lake, folder: NewUsersStream(lake.curated.read(), folder),
+# Each stream, built from the lake and its own folder and options.
+STREAMS: dict[str, Callable[[Lake, str, StreamOptions], StreamJob]] = {
+    "ingest": lambda lake, *own: IngestStream(lake.plain_curated, *own),
+    "open-days": lambda lake, *own: OpenDaysStream(lake.spark, *own),
+    "merge": lambda lake, folder, *_: LateMergeStream(lake, folder),
+    "daily-metrics": lambda lake, *own: DailyMetricsStream(lake.spark, *own),
+    "quality": lambda lake, *own: QualityStream(lake.spark, *own),
+    "type-counts": lambda lake, *own: TypeCountsStream(lake.spark, *own),
+    "active-users": lambda lake, *own: ActiveUsersStream(lake.spark, *own),
+    "sessions": lambda lake, *own: SessionStream(lake.spark, *own),
+    "new-users": lambda lake, *own: NewUsersStream(lake.curated.read(), *own),
+}
+
+QUARANTINE = {
+    "quarantine/accepted": EVENT,
+    "quarantine/rejected": REJECTED_RECORD,
+    "quarantine/lines": PROBLEM_LINE,
 }
 
 OUTCOMES = {"return": RETURN, "purchase": PURCHASE}
@@ -57,14 +68,14 @@ class CommandError(Exception):
 
 def run(lake: Lake, options: Namespace) -> None:
     """Ingest days, then aggregate them."""
-    records = run_days(lake, options.days, options.force, policy=_policy(options))
+    records = run_days(lake, options.days, options.force, policy=_policy(lake, options))
     _show_metrics(lake, records)
     _raise_if_held(records)
 
 
 def ingest(lake: Lake, options: Namespace) -> None:
     """Validate and deduplicate raw days into the curated table."""
-    _raise_if_held(ingest_days(lake, options.days, options.force, policy=_policy(options)))
+    _raise_if_held(ingest_days(lake, options.days, options.force, policy=_policy(lake, options)))
 
 
 def aggregate(lake: Lake, options: Namespace) -> None:
@@ -84,18 +95,15 @@ def status(lake: Lake, options: Namespace) -> None:
     )
     blocked = steps_without_input(asked, raw, curated)
     steps = pending_steps(lake.ledger.read(), asked).join(blocked, ["dt", "job"], "left")
-    with cached(steps.withColumn("has_input", F.isnull("requests")).drop("requests")) as pending:
-        if count := pending.count():
-            pending.orderBy("dt", F.desc("job")).show(count, truncate=False)
-            raise CommandError(f"{count} steps are not done")
+    pending = steps.withColumn("has_input", F.isnull("requests")).drop("requests")
+    if count := _show_all(pending.orderBy("dt", F.desc("job"))):
+        raise CommandError(f"{count} steps are not done")
 
 
 def check(lake: Lake, options: Namespace) -> None:
     """Compare the published metrics of days with their curated events."""
-    with cached(check_days(lake, options.days)) as mismatches:
-        if count := mismatches.count():
-            mismatches.orderBy("dt", "figure").show(truncate=False)
-            raise CommandError(f"{count} published figures differ from the curated table")
+    if count := _show_all(check_days(lake, options.days).orderBy("dt", "figure")):
+        raise CommandError(f"{count} published figures differ from the curated table")
 
 
 def derive(lake: Lake, options: Namespace) -> None:
@@ -105,35 +113,61 @@ def derive(lake: Lake, options: Namespace) -> None:
 
 def score(lake: Lake, options: Namespace) -> None:
     """Write users' chances for the week after derived days below scores/."""
-    score_days(lake, OUTCOMES[options.outcome], options.days, options.retrain)
+    score_days(lake, OUTCOMES[options.outcome], options.days, options.retrain, options.weeks)
 
 
 def quarantine(lake: Lake, options: Namespace) -> None:
     """Write what ingest rejects on raw days, and what it accepts, below quarantine/."""
-    accepted = lake.table("quarantine/accepted", EVENT)
-    rejected = lake.table("quarantine/rejected", REJECTED_RECORD)
-    lines = lake.table("quarantine/lines", PROBLEM_LINE)
-    days = lake.raw.days() & options.days
-    split_records(lake.raw.read(days), days, accepted, rejected)
+    accepted, rejected, lines = (lake.table(name, columns) for name, columns in QUARANTINE.items())
+    days, policy = lake.raw.days() & options.days, lake.policy()
+    records = policy.tidied(lake.raw.read(days))
+    split_records(records, days, accepted, rejected, policy.allowed_types)
     quarantine_lines(lake.raw.read_lines(days), days, lines)
 
 
 def merge(lake: Lake, options: Namespace) -> None:
     """Upsert late JSON-lines day folders into the curated table and restate the metrics."""
-    days = merge_late(lake.plain_curated, JsonDayFolders(lake.spark, options.input).read())
-    _show_metrics(lake, aggregate_days(lake, days, force=True))
+    late = JsonDayFolders(lake.spark, options.input, lake.extra_fields)
+    _show_metrics(lake, merge_deliveries(lake, late.read()))
 
 
 def refile(lake: Lake, options: Namespace) -> None:
     """Add events that lie in these raw days to the days they belong to, and restate those."""
-    days = refile_events(lake.plain_curated, lake.raw.read(options.days))
-    _show_metrics(lake, aggregate_days(lake, days, force=True))
+    _show_metrics(lake, refile_days(lake, options.days))
+
+
+def repair(lake: Lake, options: Namespace) -> None:
+    """Add the events that ingest lost to quoted numbers or misspelt keys, and restate."""
+    spellings: dict[str, list[str]] = {}
+    for name, key in options.keys or ():
+        spellings.setdefault(name, []).append(key)
+    records = replay_repaired(lake, options.days, spellings or KEY_SPELLINGS)
+    _show_metrics(lake, restate(lake, records))
+
+
+def add_fields(lake: Lake, options: Namespace) -> None:
+    """Keep further fields of raw records in all days that are ingested from now on."""
+    lake.add_fields(dict(options.fields))
 
 
 def erase(lake: Lake, options: Namespace) -> None:
-    """Remove the curated events of a Parquet table's user_id values and restate the metrics."""
-    days = erase_users(lake.plain_curated, lake.spark.read.parquet(options.input))
-    _show_metrics(lake, aggregate_days(lake, days, force=True))
+    """Remove a Parquet table's user_id values from all tables but those of streams, and restate."""
+    derived = DerivedTables(lake)
+    scores = {f"scores/{outcome.name}": SCORE for outcome in OUTCOMES.values()}
+    layers = {"raw": lake.raw, "late": lake.late, "curated": lake.plain_curated}
+    layers |= {name: lake.table(name, columns) for name, columns in (QUARANTINE | scores).items()}
+    layers["user_days"] = derived.user_days
+    erased = erase_from_layers(layers, lake.spark.read.parquet(options.input), lake.ledger)
+    if derived.user_summary.loaded_days():
+        derived.user_summary.purge(derived.user_days)
+    _show_metrics(lake, restate(lake, erased["curated"]))
+    if folders := [folder for layer in layers.values() for folder in leftovers(layer)]:
+        raise CommandError(f"stopped jobs left folders that may hold erased users: {folders}")
+
+
+def expire(lake: Lake, options: Namespace) -> None:
+    """Roll old days up into derived/user_days and drop their curated events."""
+    log.info("expired %d days", len(expire_days(lake, options.keep_days)))
 
 
 def compact(lake: Lake, options: Namespace) -> None:
@@ -157,8 +191,9 @@ def import_audit(lake: Lake, options: Namespace) -> None:
 
 def stream(lake: Lake, options: Namespace) -> None:
     """Feed raw files that have landed since the last call to a job below streams/."""
-    job = STREAMS[options.name](lake, f"{lake.root}/streams/{options.name}")
-    source = JsonDayFolders(job.session(lake.spark), options.input or lake.raw.path)
+    folder, path = f"{lake.root}/streams/{options.name}", options.input or lake.raw.path
+    job = STREAMS[options.name](lake, folder, StreamOptions(lake.policy()))
+    source = JsonDayFolders(job.session(lake.spark), path, lake.extra_fields)
     limits = {"maxBytesPerTrigger": options.batch_bytes} if options.batch_bytes else {}
     records = source.read_stream(**limits)
     if options.every:
@@ -176,16 +211,28 @@ def query(lake: Lake, options: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _policy(options: Namespace) -> IngestPolicy:
-    gate = QualityGate(*options.gate) if options.gate else None
-    return IngestPolicy(options.types, options.tidy_types, gate)
+def _policy(lake: Lake, options: Namespace) -> IngestPolicy:
+    stored = lake.policy()
+    return IngestPolicy(
+        options.types or stored.allowed_types,
+        stored.tidy_types if options.tidy_types is None else options.tidy_types,
+        QualityGate(*options.gate) if options.gate else None,
+    )
+
+
+def _show_all(report: DataFrame) -> int:
+    """Print a report of a few rows per day, unless it is empty; return its number of rows."""
+    rows = report.toArrow()
+    if len(rows):
+        report.sparkSession.createDataFrame(rows).show(len(rows), truncate=False)
+    return len(rows)
 
 
 def _show_metrics(lake: Lake, records: Records) -> None:
     if records:
-        lake.daily_metrics.read(records).orderBy("dt").drop("dt").show(truncate=False)
+        _show_all(lake.daily_metrics.read(records).orderBy("dt").drop("dt"))
         ranked = rank_types(lake.events_by_type.read(records))
-        ranked.orderBy("dt", "type_rank", "event_type").drop("dt").show(truncate=False)
+        _show_all(ranked.orderBy("dt", "type_rank", "event_type").drop("dt"))
 
 
 def _raise_if_held(records: Records) -> None:

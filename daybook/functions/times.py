@@ -52,7 +52,7 @@ def day_text() -> Column:
 
 
 def on_days(days: Collection[date]) -> Column:
-    """Whether ``dt`` is one of ``days``, as a literal list that scans can prune by."""
+    """Whether ``dt`` is one of ``days``, as a hashed set of literals that scans can prune by."""
     if not days:
         return F.lit(False)
     return F.expr(f"dt IN ({', '.join(_literal(day) for day in sorted(days))})")

@@ -9,7 +9,7 @@ from daybook.frames import run_together, small_frame
 from daybook.jobs.audit import Days, JobAudit, Records, Run
 from daybook.operators.ledger import stale_days
 from daybook.operators.metrics import as_figures, daily_totals, events_by_type, for_days
-from daybook.schemas import AGGREGATE, DAILY_METRICS, SUCCESS
+from daybook.schemas import AGGREGATE, DAILY_METRICS, EXPIRED, SUCCESS
 from daybook.sources.days import as_days, up_to_date
 from daybook.sources.lake import Lake
 from daybook.sources.layout import one_file_per_day
@@ -23,13 +23,14 @@ def aggregate_days(
     """Replace the days' rows in ``daily_metrics`` and ``events_by_type``.
 
     A day is skipped if both outputs are complete and no older than its curated events, unless
-    ``force`` is true or names it. A day without events gets a row of zeros. Returns each day's
-    audit record, or raises ``MissingInputError`` after the other days are done if some have no
-    curated folder.
+    ``force`` is true or names it, and an expired day always. A day without events gets a row of
+    zeros. Returns each day's audit record, or raises ``MissingInputError`` after the other days
+    are done if some have no curated folder.
     """
     with JobAudit(
         lake.ledger, AGGREGATE, days, force, source=lake.curated, targets=lake.metrics, run=run
     ) as audit:
+        audit.skip(lake.expired(audit.open), EXPIRED)
         audit.fail_days_without_input()
         audit.skip(up_to_date(lake.curated, lake.metrics, audit.unforced), ALREADY_AGGREGATED)
         if audit.open:
@@ -53,8 +54,10 @@ def check_days(lake: Lake, days: Days) -> DataFrame:
     """The figures of these days whose ``published`` value is not the ``actual`` one.
 
     The actual figures are computed anew from the curated table. A side without a figure has null.
+    Expired days have no events to compare with, and are left out.
     """
     days = as_days(days)
+    days -= lake.expired(days)
     events = lake.curated.read(days)
     totals = for_days(daily_totals(events), lake.curated.days() & days)
     stored = [table.read(days) for table in lake.metrics]

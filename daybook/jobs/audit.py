@@ -43,6 +43,8 @@ class JobAudit:
     """Gathers a job's outcome per day, and appends all of them to the ledger when the block ends.
 
     If the block raises, every day still ``open`` is recorded as failed and the error passes on.
+    Days that are done together share the time of their pass, so that ``elapsed_seconds`` adds up
+    to the time of the job.
     """
 
     def __init__(
@@ -67,7 +69,8 @@ class JobAudit:
         self._source = source
         self._targets = targets
         self._missing: set[date] = set()
-        self._started = time.monotonic()
+        self._pass_started = time.monotonic()
+        self._in_pass: list[date] = []
 
     @property
     def unforced(self) -> set[date]:
@@ -83,13 +86,31 @@ class JobAudit:
             "job": self._job,
             "status": status,
             "forced": day in self.forced,
-            "elapsed_seconds": None if status == SKIPPED else time.monotonic() - self._started,
+            "elapsed_seconds": None,
             "input_path": self._source.day_path(day),
             "output_path": ",".join(target.day_path(day) for target in self._targets),
         } | details
+        if status != SKIPPED:
+            self._in_pass.append(day)
         facts = " ".join(f"{name}={value}" for name, value in details.items() if name != "dt")
         log.info("%s %s %s %s", self._job, day, status, facts)
 
+    def end_pass(self) -> None:
+        """Share the time since the last pass among the days that were worked on since."""
+        if not (days := self._in_pass):
+            return
+        now = time.monotonic()
+        seconds, self._pass_started, self._in_pass = now - self._pass_started, now, []
+        for day in days:
+            self.records[day].update(
+                elapsed_seconds=seconds / len(days), pass_seconds=seconds, pass_days=len(days)
+            )
+
+    def fail(self, days: Collection[date], error: BaseException) -> None:
+        """Record the error that ended the work on ``days``."""
+        for day in sorted(days):
+            self.close(day, FAILED, error=f"{type(error).__name__}: {error}")
+
     def fail_days_without_input(self) -> None:
         """Fail the days that the source lacks. The others go on; the error is raised at the end."""
         self._missing = self.open - self._source.days()
@@ -115,8 +136,7 @@ class JobAudit:
             if self._missing:
                 raise MissingInputError(self._job, self._missing)
             return
-        for day in sorted(self.open):
-            self.close(day, FAILED, error=f"{type(error).__name__}: {error}")
+        self.fail(self.open, error)
         try:
             self._append()
         except Exception:
@@ -126,6 +146,7 @@ class JobAudit:
     def _append(self) -> None:
         if not self.records:
             return
+        self.end_pass()
         written_at = max(datetime.now(UTC), self.run.not_before)
         for record_id, record in enumerate(self.records.values(), start=time.time_ns()):
             record.update(record_id=record_id, written_at=written_at)

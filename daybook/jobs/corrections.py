@@ -1,8 +1,11 @@
-"""Correcting curated days: adding late and misfiled events, and erasing users.
+"""Correcting curated days by adding late, misfiled and repaired events.
 
-Each job returns the days whose metrics are due for a restatement, and is safe to repeat.
+The functions on a lake keep what they add as input of later ingests, publish metrics for complete
+days only, and leave audit records. Those on a table are their building blocks. All are safe to
+repeat.
 """
 
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,34 +13,101 @@ from pyspark.sql import functions as F
 
 from daybook.frames import cached, rows_per_day
 from daybook.functions.times import on_days
-from daybook.operators.changes import UPDATED, apply_changes, find_changes, misfiled_events
-from daybook.operators.dedup import curate, stamp_ingested
+from daybook.jobs.aggregate import aggregate_days
+from daybook.jobs.audit import Days, JobAudit, Records
+from daybook.operators.changes import INSERTED, UPDATED, find_changes, misfiled_events
+from daybook.operators.dedup import keep_earliest, stamp_ingested
 from daybook.operators.lookup import matching, unseen, without
-from daybook.schemas import EVENT_KEY
+from daybook.operators.policy import DEFAULT_POLICY, IngestPolicy
+from daybook.operators.repair import KEY_SPELLINGS, repaired_records
+from daybook.schemas import EVENT_KEY, EXPIRED, MERGE, REFILE, REPAIR, SUCCESS, added_columns
 from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import DayTable
+from daybook.sources.days import as_days, up_to_date
+from daybook.sources.lake import Lake
 from daybook.sources.layout import sized_by_day
 from daybook.sources.scratch import set_aside
 
+AWAITING_INGEST = "awaiting_ingest"
+NOTHING_NEW = "nothing_new"
+
+
+def merge_deliveries(lake: Lake, late: DataFrame) -> Records:
+    """Take in late raw records, and restate the metrics of the complete days that they change.
+
+    Records of a day that has no curated folder yet wait for its ingest. So merging and running a
+    day give the same result in either order.
+    """
+    policy = lake.policy()
+    records = _correct(lake, MERGE, late, lambda rows: merge_late(lake.plain_curated, rows, policy))
+    restate(lake, records)
+    return records
+
+
+def refile_days(lake: Lake, days: Days) -> Records:
+    """Add events that lie only in these raw days to the days they belong to, and restate those."""
+    strays = misfiled_events(lake.raw.read(as_days(days)), lake.policy(), *lake.extra_columns)
+    records = _correct(lake, REFILE, strays, lambda rows: add_events(lake.plain_curated, rows))
+    restate(lake, records)
+    return records
+
+
+def replay_repaired(
+    lake: Lake, days: Days, spellings: Mapping[str, Collection[str]] = KEY_SPELLINGS
+) -> Records:
+    """Add the events of complete days that ingest lost to quoted numbers or misspelt keys.
+
+    Raw files and stored rows don't change. Pass the result to :func:`restate` for the metrics.
+    """
+    curated = lake.plain_curated
+    days = curated.complete_days(as_days(days))
+    repaired = repaired_records(lake.raw.read_lines(days), spellings, lake.extra_fields)
+    events = keep_earliest(lake.policy().valid(repaired), *lake.extra_columns)
+    with set_aside(events, "repaired") as events:
+        lost = unseen(events, curated.read(days), EVENT_KEY, events.count())
+        return _correct(lake, REPAIR, lost, lambda rows: add_events(curated, rows))
+
+
+def restate(lake: Lake, records: Records) -> Records:
+    """Aggregate the complete days that a correction has changed, now or before a stop."""
+    complete = lake.curated.complete_days(records) - lake.expired(records)
+    unchanged = {day for day in complete if records[day]["status"] != SUCCESS}
+    due = complete - up_to_date(lake.curated, lake.metrics, unchanged)
+    return aggregate_days(lake, due, force=True)
+
 
 def merge_late(
-    curated: DayTable, late: DataFrame, change_log: AppendLog | None = None
-) -> set[date]:
+    curated: DayTable,
+    late: DataFrame,
+    policy: IngestPolicy = DEFAULT_POLICY,
+    change_log: AppendLog | None = None,
+) -> dict[date, int]:
     """Upsert raw records with the result that ingest would have given had they come on time.
 
-    A day is rewritten only if one of its events is replaced, and its other rows then keep
-    ``ingested_at``. A day that merely gains events gets new files. The inserted and updated rows
-    also go to ``change_log`` if one is given. Returns the days with a valid late record.
+    New events go to new files. Only files that hold a replaced event are rewritten, and their
+    other rows keep ``ingested_at``. The inserted and updated rows also go to ``change_log`` if one
+    is given. Returns how many they are per day.
     """
     curated.recover()
-    with cached(curate(late)) as incoming:
-        if arrivals := rows_per_day(incoming):
-            found = find_changes(curated.read(arrivals), incoming, sum(arrivals.values()))
-            with set_aside(found, "changes") as changes:
-                if change_log:
-                    change_log.append(changes)
-                _write_changes(curated, changes)
-    return set(arrivals)
+    extras = added_columns(curated.schema)
+    with cached(keep_earliest(policy.valid(late), *extras)) as incoming:
+        if not (arrivals := rows_per_day(incoming)):
+            return {}
+        found = find_changes(curated.read(arrivals), incoming, sum(arrivals.values()), *extras)
+        with set_aside(found, "changes") as changes:
+            if change_log:
+                change_log.append(changes)
+            return _write_changes(curated, changes)
+
+
+def add_events(curated: DayTable, events: DataFrame) -> dict[date, int]:
+    """Append those deduplicated events whose key is new; return how many they are per day."""
+    curated.recover()
+    days = rows_per_day(events)
+    with cached(unseen(events, curated.read(days), EVENT_KEY, sum(days.values()))) as fresh:
+        if gains := rows_per_day(fresh):
+            curated.append(sized_by_day(stamp_ingested(fresh), gains), gains)
+    return gains
 
 
 def append_unseen(table: DayTable, rows: DataFrame, key: list[str]) -> set[date]:
@@ -64,33 +134,37 @@ def refile_events(table: DayTable, raw: DataFrame) -> set[date]:
     return append_unseen(table, stamp_ingested(misfiled_events(raw)), EVENT_KEY)
 
 
-def erase_users(curated: DayTable, users: DataFrame) -> dict[date, int]:
-    """Remove every event of the ``user_id`` values in ``users``; return how many per day.
-
-    Only days that hold such an event are rewritten. The raw layer is not touched, so a forced
-    ingest of a day brings its events back.
-    """
+def _correct(
+    lake: Lake, job: str, records: DataFrame, apply: Callable[[DataFrame], Mapping[date, int]]
+) -> Records:
+    """Keep ``records`` among the lake's late ones, then ``apply`` those of its curated days."""
+    curated = lake.plain_curated
     curated.recover()
-    with set_aside(users.select("user_id").distinct(), "users") as erased:
-        count = erased.count()
-        removed = rows_per_day(matching(curated.read(), erased, ["user_id"], count))
-        if removed:
-            curated.rewrite(without(curated.read(removed), erased, ["user_id"], count), removed)
-    return removed
-
-
-def _write_changes(curated: DayTable, changes: DataFrame) -> None:
-    is_update = F.col("outcome") == UPDATED
-    per_day = changes.groupBy("dt").agg(F.count("*"), F.count_if(is_update)).collect()
-    gaining = {day: rows for day, rows, updates in per_day if not updates}
-    changing = {day: rows for day, rows, updates in per_day if updates}
-
-    def changes_of(days: dict[date, int]) -> DataFrame:
-        return sized_by_day(changes.where(on_days(days)), days)
-
-    if gaining:
-        curated.append(changes_of(gaining), gaining)
-    if changing:
-        replaced = sum(updates for _, _, updates in per_day)
-        merged = apply_changes(curated.read(changing), changes_of(changing), replaced)
-        curated.rewrite(merged, changing)
+    with set_aside(lake.as_records(records), "records") as records:
+        sizes = rows_per_day(records)
+        with JobAudit(lake.ledger, job, sizes, False, source=lake.late, targets=[curated]) as audit:
+            audit.skip(lake.expired(audit.open), EXPIRED)
+            if audit.open:
+                fresh = records.where(on_days(audit.open)).subtract(lake.late.read(audit.open))
+                lake.late.append(sized_by_day(fresh, sizes))
+            audit.skip(audit.open - curated.days(), AWAITING_INGEST)
+            for day, rows in sorted(apply(records.where(on_days(audit.open))).items()):
+                audit.close(day, SUCCESS, changed_rows=rows)
+            audit.skip(audit.open, NOTHING_NEW)
+    return audit.records
+
+
+def _write_changes(curated: DayTable, changes: DataFrame) -> dict[date, int]:
+    outcome = F.col("outcome")
+    per_day = changes.groupBy("dt").agg(F.count("*"), F.count_if(outcome == UPDATED)).collect()
+    if replaced := {day: updates for day, _, updates in per_day if updates}:
+        count, updates = sum(replaced.values()), changes.where(outcome == UPDATED)
+        holders = matching(curated.read_with_file(replaced), updates, EVENT_KEY, count)
+        with set_aside(updates.join(holders.select(*EVENT_KEY, "file"), EVENT_KEY), "new") as new:
+            curated.edit(
+                new,
+                lambda old: without(old, new, EVENT_KEY, count).union(new.select(old.columns)),
+            )
+    if gains := {day: rows - updates for day, rows, updates in per_day if rows > updates}:
+        curated.append(sized_by_day(changes.where(outcome == INSERTED), gains), gains)
+    return {day: rows for day, rows, _ in per_day}

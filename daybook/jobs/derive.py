@@ -9,7 +9,7 @@ from daybook.jobs.user_summary import UserSummary
 from daybook.operators.audience import user_days
 from daybook.operators.bloom import KEY_FILTER, build_filter
 from daybook.operators.sketches import sketch_daily_users
-from daybook.schemas import DERIVE, SUCCESS, USER_DAY, USER_SKETCH
+from daybook.schemas import DERIVE, EXPIRED, SUCCESS, USER_DAY, USER_SKETCH
 from daybook.sources.days import DaySource, DayStore, up_to_date
 from daybook.sources.lake import Lake
 from daybook.sources.layout import balanced_by_day, one_file_per_day
@@ -33,14 +33,15 @@ def derive_days(
     """Bring the :class:`DerivedTables` up to date with curated days.
 
     A day is skipped if nothing has changed it since it was derived, unless ``force`` is true or
-    names it. Returns each day's audit record, or raises ``MissingInputError`` after the other
-    days are done if some have no curated folder.
+    names it, and an expired day always. Returns each day's audit record, or raises
+    ``MissingInputError`` after the other days are done if some have no curated folder.
     """
     tables = DerivedTables(lake)
     by_day = (tables.user_days, tables.user_sketches, tables.key_filter)
     with JobAudit(
         lake.ledger, DERIVE, days, force, source=lake.curated, targets=by_day, run=run
     ) as audit:
+        audit.skip(lake.expired(audit.open), EXPIRED)
         audit.fail_days_without_input()
         audit.skip(up_to_date(lake.curated, by_day, audit.unforced), ALREADY_DERIVED)
         if due := audit.open:

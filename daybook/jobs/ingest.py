@@ -1,13 +1,11 @@
 """Ingest: raw records to the curated table."""
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from daybook.frames import cached
-from daybook.functions.rules import EVENT_TYPES, tidied_type
 from daybook.functions.times import on_days
 from daybook.jobs.audit import Days, JobAudit, Records, Run
 from daybook.operators.dedup import (
@@ -17,8 +15,9 @@ from daybook.operators.dedup import (
     tally_copies,
     with_event_date,
 )
+from daybook.operators.policy import IngestPolicy
 from daybook.operators.validation import PASSED, QualityGate
-from daybook.schemas import HELD, INGEST, SUCCESS
+from daybook.schemas import EXPIRED, HELD, INGEST, SUCCESS
 from daybook.sources.lake import Lake
 from daybook.sources.layout import files_for, in_files
 
@@ -29,50 +28,42 @@ BUSY_BYTES = 128 * 2**20
 PASS_BYTES = 2**30
 
 
-@dataclass(frozen=True)
-class IngestPolicy:
-    """Which types are accepted, whether their spelling is tidied, and when a day is held back."""
-
-    allowed_types: Sequence[str] = EVENT_TYPES
-    tidy_types: bool = False
-    gate: QualityGate | None = None
-
-
-DEFAULT_POLICY = IngestPolicy()
-
-
 def ingest_days(
     lake: Lake,
     days: Days,
     force: bool | Days = False,
     *,
-    policy: IngestPolicy = DEFAULT_POLICY,
+    policy: IngestPolicy | None = None,
     run: Run | None = None,
 ) -> Records:
-    """Replace curated days by the earliest valid copy of each of their raw events.
+    """Replace curated days by the earliest valid copy of each event, late deliveries included.
 
-    A complete day is skipped unless ``force`` is true or names it. However many days there are,
-    the raw data is read once. Returns each day's audit record, or raises ``MissingInputError``
-    after the other days are done if some have no raw input. After any other error the days of
-    earlier :func:`passes` are complete.
+    A complete day is skipped unless ``force`` is true or names it, and an expired one always. The
+    lake remembers the types of a ``policy`` for all later jobs. However many days there are, the
+    raw data is read once. Returns each day's audit record. If a day has no raw input or can't be
+    ingested, the error is raised after all other days are done.
     """
     with JobAudit(
         lake.ledger, INGEST, days, force, source=lake.raw, targets=[lake.curated], run=run
     ) as audit:
+        policy = lake.policy(policy)
+        audit.skip(lake.expired(audit.open), EXPIRED)
         audit.fail_days_without_input()
         audit.skip(lake.curated.complete_days(audit.unforced), ALREADY_CURATED)
-        cores = lake.spark.sparkContext.defaultParallelism
-        for some_days in passes(audit.open, lake.raw.sizes(audit.open), cores):
-            raw = lake.raw.read(some_days)
-            if policy.tidy_types:
-                raw = raw.withColumn("event_type", tidied_type())
-            with cached(tally_copies(raw, policy.allowed_types)) as tally:
+
+        def ingest(some_days: list[date]) -> None:
+            records = policy.tidied(lake.delivered(some_days))
+            with cached(tally_copies(records, policy.allowed_types, *lake.extra_columns)) as tally:
                 _publish(lake, tally, _figures(tally, some_days, policy.gate), audit)
+
+        cores = lake.spark.sparkContext.defaultParallelism
+        if errors := _attempt(ingest, passes(audit.open, lake.raw.sizes(audit.open), cores), audit):
+            raise errors[0]
     return audit.records
 
 
 def passes(days: Collection[date], sizes: Mapping[date, int], cores: int) -> Iterator[list[date]]:
-    """Cut a backfill into groups of days, which bounds what is cached and what an error undoes.
+    """Cut a backfill into groups of days, which bounds what is cached at a time.
 
     A large day goes alone, which takes one shuffle. Small ones go together and take a second
     shuffle to part them again.
@@ -92,6 +83,24 @@ def passes(days: Collection[date], sizes: Mapping[date, int], cores: int) -> Ite
         yield together
 
 
+def _attempt(
+    ingest: Callable[[list[date]], None], groups: Iterable[list[date]], audit: JobAudit
+) -> list[Exception]:
+    """Ingest groups of days, halving those that fail until only the days at fault are left."""
+    errors = []
+    for days in groups:
+        try:
+            ingest(days)
+        except Exception as error:
+            if half := len(days) // 2:
+                errors += _attempt(ingest, [days[:half], days[half:]], audit)
+            else:
+                audit.fail(days, error)
+                errors.append(error)
+        audit.end_pass()
+    return errors
+
+
 def _figures(tally: DataFrame, days: Collection[date], gate: QualityGate | None) -> Records:
     # A day whose files are empty has no row in the tally.
     no_records = {"raw": 0, "valid": 0, "dedup": 0, "dup_removed": 0, "dup_rate": 0.0}
@@ -104,15 +113,15 @@ def _figures(tally: DataFrame, days: Collection[date], gate: QualityGate | None)
 
 def _publish(lake: Lake, tally: DataFrame, figures: Records, audit: JobAudit) -> None:
     passed = {day for day in figures if figures[day].get("verdict", PASSED) == PASSED}
-    for day in sorted(figures.keys() - passed):
-        audit.close(day, HELD, **figures[day])
-
     kept = kept_events(tally).where(on_days(passed))
     files = files_for(lake.spark, {day: figures[day]["dedup"] for day in passed})
     # A lone day is evenly spread already.
     kept = kept.coalesce(*files.values()) if len(files) == 1 else in_files(kept, files)
     events = stamp_ingested(with_event_date(kept))
     written = lake.curated.overwrite(events, passed, unless_complete=passed - audit.forced)
+
+    for day in sorted(figures.keys() - passed):
+        audit.close(day, HELD, **figures[day])
     for day in sorted(written):
         audit.close(day, SUCCESS, **figures[day])
     audit.skip(passed - written, ALREADY_CURATED)

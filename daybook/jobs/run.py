@@ -4,33 +4,37 @@ from datetime import date
 
 from daybook.jobs.aggregate import aggregate_days
 from daybook.jobs.audit import Days, JobAudit, Records, Run
-from daybook.jobs.ingest import DEFAULT_POLICY, IngestPolicy, ingest_days
-from daybook.schemas import HELD, SUCCESS, WHOLE_RUN
+from daybook.jobs.ingest import ingest_days
+from daybook.operators.policy import IngestPolicy
+from daybook.schemas import EXPIRED, HELD, SUCCESS, WHOLE_RUN
 from daybook.sources.lake import Lake
 
+_FIGURES = ("raw", "valid", "dedup", "dup_removed", "dup_rate", "verdict", "total_events", "dau")
+
 
 def run_days(
     lake: Lake,
     days: Days,
     force: bool | Days = False,
     *,
-    policy: IngestPolicy = DEFAULT_POLICY,
+    policy: IngestPolicy | None = None,
     run: Run | None = None,
 ) -> Records:
     """Bring days from raw input to metrics, doing only the steps that are forced or unfinished.
 
     Metrics never lag behind the curated table: a day that is ingested is also aggregated, in the
-    next run if this one stops in between. The returned record of an ingested day says ``forced``.
-    Days without raw input change nothing, and raise ``MissingInputError`` after the others are
-    done.
+    next run if this one stops in between. The returned record of an ingested day says ``forced``,
+    and every record carries the figures of the steps that ran. Days without raw input change
+    nothing, and raise ``MissingInputError`` after the others are done.
     """
     with JobAudit(
         lake.ledger, WHOLE_RUN, days, force, source=lake.raw, targets=lake.metrics, run=run
     ) as audit:
+        audit.skip(lake.expired(audit.open), EXPIRED)
         audit.fail_days_without_input()
         ingested = ingest_days(lake, audit.open, audit.forced, policy=policy, run=audit.run)
         for day in sorted(_with_status(ingested, HELD)):
-            audit.close(day, HELD, ingest_status=HELD)
+            audit.close(day, HELD, ingest_status=HELD, **_figures(ingested[day]))
 
         audit.forced |= _with_status(ingested, SUCCESS)
         aggregated = aggregate_days(lake, audit.open, audit.forced, run=audit.run)
@@ -40,9 +44,14 @@ def run_days(
                 SUCCESS,
                 ingest_status=ingested[day]["status"],
                 aggregate_status=aggregated[day]["status"],
+                **_figures(ingested[day] | aggregated[day]),
             )
     return audit.records
 
 
+def _figures(record: dict) -> dict:
+    return {name: record[name] for name in _FIGURES if name in record}
+
+
 def _with_status(records: Records, status: str) -> set[date]:
     return {day for day, record in records.items() if record["status"] == status}

@@ -55,6 +55,11 @@ class UserSummary:
         days = activity.days()
         self._write(_as_summary(activity.read(days)), days)
 
+    def purge(self, activity: DaySource) -> None:
+        """Rebuild both folders, so that users who were erased from ``activity`` are in neither."""
+        for _ in _FOLDERS:
+            self.rebuild(activity)
+
     def _write(self, parts: DataFrame, days: Collection[date]) -> None:
         load = self._manifest()["load"] + 1
         per_user = parts.groupBy("user_id").agg(

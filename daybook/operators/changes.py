@@ -16,6 +16,7 @@ from daybook.operators.dedup import (
     with_event_date,
 )
 from daybook.operators.lookup import narrowed, sieved, without
+from daybook.operators.policy import DEFAULT_POLICY, IngestPolicy
 from daybook.operators.validation import valid_events
 from daybook.schemas import CHANGED_EVENT, EVENT_KEY
 from daybook.sources.scratch import materialize
@@ -26,22 +27,26 @@ UPDATED = "updated"
 UNCHANGED = "unchanged"
 
 
-def find_changes(stored: DataFrame, incoming: DataFrame, incoming_rows: int) -> DataFrame:
+def find_changes(
+    stored: DataFrame, incoming: DataFrame, incoming_rows: int, *extras: str
+) -> DataFrame:
     """Those of at most ``incoming_rows`` deduplicated events that add to ``stored`` or improve it.
 
     ``outcome`` is 'inserted' for a new event and 'updated' for one that is strictly earlier than
-    all its stored copies. ``stored_user_id`` is the user that the event had before.
+    all its stored copies. ``stored_user_id`` is the user that the event had before. ``extras``
+    are added columns, which break ties.
     """
     rivals = narrowed(stored, incoming, EVENT_KEY, incoming_rows)
-    old = rivals.groupBy(*ID_AND_DAY).agg(F.min(copy_rank()).alias("old"))
-    best = incoming.select(*EVENT_KEY, copy_rank().alias("new")).join(old, ID_AND_DAY, "left")
+    rank = copy_rank(*extras)
+    old = rivals.groupBy(*ID_AND_DAY).agg(F.min(rank).alias("old"))
+    best = incoming.select(*EVENT_KEY, rank.alias("new")).join(old, ID_AND_DAY, "left")
     changes = best.where(F.isnull("old") | (F.col("new") < F.col("old"))).select(
         *EVENT_KEY,
         "new.*",
         F.when(F.isnull("old"), INSERTED).otherwise(UPDATED).alias("outcome"),
         F.col("old.user_id").alias("stored_user_id"),
     )
-    return stamp_ingested(with_event_date(changes)).select(*CHANGED_EVENT.names)
+    return stamp_ingested(with_event_date(changes)).select(*CHANGED_EVENT.names, *extras)
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, updates: int) -> DataFrame:
@@ -68,20 +73,22 @@ def diff_events(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def misfiled_events(raw: DataFrame) -> DataFrame:
+def misfiled_events(
+    raw: DataFrame, policy: IngestPolicy = DEFAULT_POLICY, *extras: str
+) -> DataFrame:
     """Events that exist only in other days' folders, under their own day and with ``found_in``."""
     # A cast also accepts loose forms such as 2026-2-6; validation then fails on the exact text.
     own_day = F.col("event_date").try_cast("date")
     elsewhere = raw.where((own_day != F.col("dt")) & F.year(own_day).between(1, 9999))
-    strays = valid_events(elsewhere.withColumns({"found_in": F.col("dt"), "dt": own_day}))
-    return _lost_by_ingest(keep_earliest(strays, "found_in"), raw)
+    strays = policy.valid(elsewhere.withColumns({"found_in": F.col("dt"), "dt": own_day}))
+    return _not_among(keep_earliest(strays, *extras, "found_in"), policy.valid(raw))
 
 
 def count_recovered(curated: DataFrame, raw: DataFrame, allowed_types: Sequence[str]) -> DataFrame:
     """Per day and type: events curated with tidied ``allowed_types``, and those only it admits."""
     tidied = raw.where(is_rejected()).withColumn("event_type", tidied_type())
     admitted = valid_events(tidied, allowed_types).select(*EVENT_KEY).distinct()
-    gained = materialize(_lost_by_ingest(admitted, raw), "gained-events")
+    gained = materialize(_not_among(admitted, valid_events(raw)), "gained-events")
     return (
         curated.join(gained.withColumn("is_gained", F.lit(True)), EVENT_KEY, "left")
         .groupBy("dt", "event_type")
@@ -115,8 +122,8 @@ def reconcile(raw: DataFrame, curated: DataFrame, raw_days: Collection[date]) ->
     )
 
 
-def _lost_by_ingest(events: DataFrame, raw: DataFrame) -> DataFrame:
-    """Those of the few ``events`` of which ``raw`` holds no valid copy."""
+def _not_among(events: DataFrame, valid: DataFrame) -> DataFrame:
+    """Those of the few ``events`` of which ``valid`` holds no copy."""
     events = materialize(events, "candidates")
-    valid = sieved(valid_events(raw).select(*EVENT_KEY), events, EVENT_KEY, events.count())
+    valid = sieved(valid.select(*EVENT_KEY), events, EVENT_KEY, events.count())
     return events.join(valid.distinct(), EVENT_KEY, "left_anti")

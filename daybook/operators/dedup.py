@@ -22,8 +22,14 @@ ID_AND_DAY = ["event_id", "dt"]
 
 
 def copy_rank(*tie_breakers: str) -> Column:
-    """A struct that orders the copies of an event."""
-    return F.struct(*COPY_ORDER, *tie_breakers)
+    """A struct that orders the copies of an event. In a tie breaker null is highest."""
+    ties = (part for name in tie_breakers for part in (F.isnull(name).alias(f"no {name}"), name))
+    return F.struct(*COPY_ORDER, *ties)
+
+
+def ranked_fields(rank: str, *tie_breakers: str) -> list[str]:
+    """The event's columns inside a :func:`copy_rank` struct of this name."""
+    return [f"{rank}.{name}" for name in (*COPY_ORDER, *tie_breakers)]
 
 
 def with_event_date(rows: DataFrame) -> DataFrame:
@@ -43,7 +49,9 @@ def curate(raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES) -> DataFr
     return keep_earliest(valid_events(raw, allowed_types))
 
 
-def tally_copies(raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+def tally_copies(
+    raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES, *tie_breakers: str
+) -> DataFrame:
     """The events that :func:`curate` keeps with their number of ``copies``, and the rest counted.
 
     A day's rejected records collapse into one row with a null ``event_id``, so that one pass
@@ -53,12 +61,12 @@ def tally_copies(raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES) ->
     copies = raw.select(
         "dt",
         F.when(valid, F.col("event_id")).alias("event_id"),
-        F.when(valid, copy_rank()).alias("copy"),
+        F.when(valid, copy_rank(*tie_breakers)).alias("copy"),
     )
     return (
         copies.groupBy(*ID_AND_DAY)
         .agg(F.min("copy").alias("kept"), F.count("*").alias("copies"))
-        .select(*EVENT_KEY, "kept.*", "copies")
+        .select(*EVENT_KEY, *ranked_fields("kept", *tie_breakers), "copies")
     )
 
 
@@ -79,6 +87,13 @@ def ingest_figures(tally: DataFrame) -> DataFrame:
     return counts.withColumns({"dup_removed": removed, "dup_rate": rate})
 
 
+def tallied_totals(tally: DataFrame) -> DataFrame:
+    """Per day of :func:`tally_copies`: ``total_events`` and ``dau``, zero if all was rejected."""
+    return tally.groupBy("dt").agg(
+        F.count("user_id").alias("total_events"), F.count_distinct("user_id").alias("dau")
+    )
+
+
 def stamp_ingested(events: DataFrame) -> DataFrame:
     """Add ``ingested_at``, the processing time of the write."""
     return events.withColumn("ingested_at", F.current_timestamp())

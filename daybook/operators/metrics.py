@@ -55,6 +55,19 @@ def as_figures(totals: DataFrame, type_counts: DataFrame, name: str) -> DataFram
     return by_metric(totals).union(per_type).toDF("dt", "figure", name)
 
 
+def side_by_side(runs: DataFrame, totals: DataFrame, type_counts: DataFrame) -> DataFrame:
+    """Each day's ``status`` in ``runs`` with both its metrics, the types as columns."""
+    columns = {f"{name}_events": is_type(name) for name in ("view", "click", "purchase")}
+    counts = [F.sum(F.when(rows, F.col("events"))).alias(name) for name, rows in columns.items()]
+    return (
+        runs.select("dt", "status")
+        .join(totals, "dt")
+        .join(type_counts.groupBy("dt").agg(*counts), "dt", "left")
+        .select("event_date", "status", "total_events", "dau", *columns)
+        .fillna(0)
+    )
+
+
 def rank_types(type_counts: DataFrame) -> DataFrame:
     """Rank each day's types by volume, largest first; tied types share a rank."""
     by_volume = Window.partitionBy("dt").orderBy(F.desc("events"))

@@ -19,6 +19,7 @@ TOPICS = (
     "runs",
     "ledger",
     "corrections",
+    "retention",
     "tables",
     "quality",
     "audience",

@@ -1,21 +1,24 @@
-"""Late, misfiled, replayed and unwanted data."""
+"""Late, misfiled, repaired and replayed data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daybook.frames import rows_per_day
+from daybook.frames import day_frame, rows_per_day
 from daybook.functions.rules import EVENT_TYPES
-from daybook.functions.times import number_of_day
+from daybook.functions.times import on_days
 from daybook.jobs.aggregate import aggregate_days
-from daybook.jobs.corrections import erase_users, merge_late, refile_events
-from daybook.jobs.ingest import IngestPolicy, ingest_days
+from daybook.jobs.corrections import merge_deliveries, merge_late, refile_events, replay_repaired
+from daybook.jobs.ingest import ingest_days
+from daybook.jobs.run import run_days
 from daybook.operators import changes
-from daybook.operators.behavior import find_bursts
 from daybook.operators.dedup import curate, keep_first_day
+from daybook.operators.lookup import matching
+from daybook.operators.policy import IngestPolicy
+from daybook.operators.repair import KEY_SPELLINGS
 from daybook.plans import sql, staging
-from daybook.plans.behavior import BURST_USERS_SQL
 from daybook.schemas import CURATED_EVENT, DATE, EVENT, EVENT_KEY, LONG, STRING, schema
 from daybook.sources.append_log import AppendLog
 from daybook.sources.dataset import load
@@ -41,9 +44,45 @@ def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     staging.store_curated(spark, data_dir, curated)
     outcomes = schema(dt=DATE, event_id=LONG, outcome=STRING)
     change_log = AppendLog(spark, scratch_folder(spark, "changes"), outcomes)
-    merge_late(curated, load(spark, data_dir, "late_events"), change_log)
-    merged = curated.read().select(*EVENT.names)
-    return merged.join(change_log.read(), EVENT_KEY, "left").fillna({"outcome": changes.UNCHANGED})
+    changed = merge_late(curated, load(spark, data_dir, "late_events"), change_log=change_log)
+    labelled = curated.read(changed).join(change_log.read(), EVENT_KEY, "left")
+    untouched = curated.read(curated.days() - changed.keys())
+    merged = labelled.unionByName(untouched, allowMissingColumns=True)
+    return merged.drop("ingested_at").fillna({"outcome": changes.UNCHANGED})
+
+
+CATCH_UP_WITH_LATE_DELIVERIES_SQL = f"""
+WITH days AS (
+    SELECT dt, CASE WHEN {sql.is_complete("curated")} THEN 'complete'
+                    WHEN dt IN {sql.RAW_DAYS} THEN 'ingested' ELSE 'unfinished' END AS day_state
+    FROM (SELECT dt FROM curated_store UNION SELECT dt FROM late_events UNION FROM {sql.RAW_DAYS})
+), candidates AS (
+    SELECT {sql.EVENT_COLUMNS} FROM late_events
+    UNION ALL SELECT {sql.EVENT_COLUMNS} FROM curated_store WHERE {sql.is_complete("curated")}
+    UNION ALL SELECT {sql.EVENT_COLUMNS} FROM raw_events WHERE NOT {sql.is_complete("curated")}
+), finished AS (SELECT dt FROM days WHERE day_state <> 'unfinished')
+FROM days LEFT JOIN {sql.totals(sql.kept("candidates"), "finished")} USING (dt)
+"""
+
+
+def catch_up_with_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the late records, then run all raw days unforced, and show what is published.
+
+    The run keeps what the merge added, and a day that is still unfinished has no metrics.
+    """
+    lake = staging.restored_lake(spark, data_dir, layers=["curated"])
+    late = load(spark, data_dir, "late_events")
+    complete = lake.curated.complete_days(lake.curated.days())
+    aggregate_days(lake, complete)
+    days = {*rows_per_day(load(spark, data_dir, "curated_store")), *merge_deliveries(lake, late)}
+    run = run_days(lake, lake.raw.days())
+
+    state = F.when(on_days(complete), "complete").when(on_days(run), "ingested")
+    return (
+        day_frame(spark, days | run.keys())
+        .withColumn("day_state", state.otherwise("unfinished"))
+        .join(lake.daily_metrics.read().drop("event_date"), "dt", "left")
+    )
 
 
 RESTATE_METRICS_FOR_LATE_EVENTS_SQL = f"""
@@ -145,24 +184,36 @@ def reingest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.diff_events(old=stored.read(days), new=curate(raw.read(days)))
 
 
-ERASE_SCRIPT_USERS_SQL = f"""
-SELECT dt::VARCHAR AS event_date, count(script) AS erased_events,
-       count(*) FILTER (WHERE script IS NULL) AS total_events,
-       count(DISTINCT user_id) FILTER (WHERE script IS NULL) AS dau
-FROM curated_store LEFT JOIN (SELECT user_id AS script FROM ({BURST_USERS_SQL})) ON script = user_id
-GROUP BY dt HAVING erased_events > 0
+def _repaired_id(key: str, other_key: str) -> str:
+    value = f"if(json_exists(r, '{key}'), r -> '{key}', r -> '{other_key}')"
+    ending_in_zero = rf"""'"({key}|{other_key})": ?(-?\d+)\.0[,}}]'"""
+    return rf"""TRY_CAST(if(json_type({value}) = 'DOUBLE',
+        regexp_extract(line_text, {ending_in_zero}, 2),
+        regexp_extract({value} ->> '$', '^-?(0|[1-9]\d*)$')) AS BIGINT) AS {key}"""
+
+
+REPLAY_REPAIRED_RECORDS_SQL = rf"""
+WITH repaired AS (
+    SELECT dt, {_repaired_id("event_id", "EVENT_ID")}, {_repaired_id("user_id", "userId")},
+           coalesce(event_ts, TRY_CAST(regexp_extract(
+               r ->> 'event_ts', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DOUBLE)) AS event_ts,
+           event_type, event_date
+    FROM {sql.PARSED_RECORDS}
+)
+FROM {sql.kept("repaired")} ANTI JOIN {sql.kept(sql.PARSED_LINES)} USING (dt, event_id)
 """
 
 
-def erase_script_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase the users who send bursts from the curated table, and restate the days they were on."""
-    lake = staging.new_lake(spark, data_dir)
-    staging.store_curated(spark, data_dir, lake.curated)
-    erased = erase_users(lake.plain_curated, find_bursts(lake.curated.read()))
-    aggregate_days(lake, erased, force=True)
-    return lake.daily_metrics.read().select(
-        "event_date", number_of_day(erased).alias("erased_events"), "total_events", "dau"
-    )
+def replay_repaired_records(
+    spark: SparkSession, data_dir: str, spellings: Mapping[str, Sequence[str]] = KEY_SPELLINGS
+) -> DataFrame:
+    """Ingest, then add the events lost to quoted numbers or misspelt keys, and return those."""
+    lake = staging.json_lake(spark, data_dir)
+    ingest_days(lake, lake.raw.days())
+    records = replay_repaired(lake, lake.raw.days(), spellings)
+    count = sum(record.get("changed_rows", 0) for record in records.values())
+    stored = lake.curated.read(records).select(*EVENT.names)
+    return matching(stored, lake.late.read(), EVENT_KEY, count)
 
 
 DEDUP_ACROSS_DAYS_SQL = f"""

@@ -1,16 +1,24 @@
 """From raw records to the curated table."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.jobs.ingest import IngestPolicy, ingest_days
+from daybook.jobs.ingest import ingest_days
 from daybook.operators import validation
 from daybook.operators.dedup import curate, ingest_figures, tally_copies
 from daybook.operators.metrics import daily_totals, for_days
+from daybook.operators.policy import IngestPolicy
 from daybook.plans import sql, staging
 from daybook.schemas import EVENT
 from daybook.sources.dataset import load
 
+# The fields that the curated table gains, by their keys in a raw record, and from which day on.
+ADDED_FIELDS = {"app_version": "app_version", "screen": "props.screen"}
+ADDED_FROM = date(2026, 2, 27)
+
 PARSE_RAW_JSON_SQL = f"FROM {sql.PARSED_LINES}"
 
 
@@ -58,6 +66,30 @@ def ingest_json_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.curated.read().select(*EVENT.names)
 
 
+EVOLVE_CURATED_SCHEMA_SQL = f"""
+SELECT {sql.EVENT_COLUMNS}, if(dt >= '{ADDED_FROM}', r ->> 'app_version', NULL) AS app_version,
+       if(dt >= '{ADDED_FROM}', r ->> '$.props.screen', NULL) AS screen
+FROM {sql.PARSED_RECORDS} WHERE {sql.IS_VALID}
+QUALIFY row_number() OVER (
+    PARTITION BY dt, event_id ORDER BY event_ts, user_id, event_type, app_version, screen) = 1
+"""
+
+
+def evolve_curated_schema(
+    spark: SparkSession,
+    data_dir: str,
+    fields: Mapping[str, str] = ADDED_FIELDS,
+    first_day: date = ADDED_FROM,
+) -> DataFrame:
+    """Ingest with further fields from a day on, and read old and new days as one wider table."""
+    lake = staging.json_lake(spark, data_dir)
+    days = lake.raw.days()
+    ingest_days(lake, [day for day in days if day < first_day])
+    lake = lake.add_fields(fields)
+    ingest_days(lake, [day for day in days if day >= first_day])
+    return lake.curated.read().drop("ingested_at")
+
+
 INGEST_AUDIT_COUNTS_SQL = f"""
 SELECT dt, 'success' AS status, * EXCLUDE (dt) FROM ({INGEST_QUALITY_SQL})
 """

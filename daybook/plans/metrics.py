@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.jobs.aggregate import aggregate_days
 from daybook.operators import metrics
-from daybook.operators.dedup import curate
+from daybook.operators.dedup import curate, tallied_totals, tally_copies
 from daybook.operators.outliers import trim_busy_users
 from daybook.plans import sql, staging
 from daybook.schemas import SUCCESS
@@ -13,14 +13,14 @@ from daybook.sources.dataset import load
 from daybook.sources.lake import Lake
 
 DAILY_METRICS_SQL = f"""
-SELECT event_date, count(*) AS total_events, count(DISTINCT user_id) AS dau
-FROM {sql.kept("raw_events")} GROUP BY ALL
+SELECT dt::VARCHAR AS event_date, total_events, dau
+FROM {sql.totals(sql.kept("raw_events"), sql.RAW_DAYS)}
 """
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and active users per day straight from raw records, without writing anything."""
-    totals = metrics.daily_totals(curate(load(spark, data_dir, "raw_events")))
+    """Events and active users of every raw day, 0 if it has no valid record; nothing is written."""
+    totals = tallied_totals(tally_copies(load(spark, data_dir, "raw_events")))
     return metrics.as_daily_metrics(totals).drop("dt")
 
 

@@ -1,26 +1,27 @@
-"""Whole runs: from raw input to metrics, on request, after a stop, and two at once."""
+"""Whole runs: end to end, on request, by the clock, after a stop, and two at once."""
 
 from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import replace
-from datetime import date
-from functools import reduce
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.frames import run_together
-from daybook.functions.rules import is_type
+from daybook.functions.times import HOUR, day_start
 from daybook.jobs.audit import MissingInputError, Run
-from daybook.jobs.ingest import ingest_days
+from daybook.jobs.overlap import rehearse_overlap
 from daybook.jobs.run import run_days
-from daybook.operators.metrics import daily_totals, for_days
+from daybook.jobs.schedule import replay_starts
+from daybook.operators.metrics import daily_totals, for_days, side_by_side
 from daybook.plans import sql, staging
-from daybook.plans.ingest import INGEST_FORCE_OVERWRITE_SQL
-from daybook.schemas import AGGREGATE, EVENT, FAILED, INGEST, SUCCESS, WHOLE_RUN
+from daybook.schemas import AGGREGATE, FAILED, INGEST, SUCCESS, WHOLE_RUN
 from daybook.sources.dataset import load
 from daybook.sources.day_table import DayTable
-from daybook.sources.scratch import materialize
+from daybook.sources.days import DayView
+
+# The UTC hour at which the scheduler starts each day's run.
+START_HOUR = 23
 
 RUN_DAYS_END_TO_END_SQL = f"""
 SELECT dt::VARCHAR AS event_date, 'success' AS status, count(event_id) AS total_events,
@@ -37,16 +38,8 @@ def run_days_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every day from raw JSON lines to both metrics tables, and show them side by side."""
     lake = staging.json_lake(spark, data_dir)
     run_days(lake, lake.raw.days())
-
-    columns = {f"{name}_events": is_type(name) for name in ("view", "click", "purchase")}
-    counts = [F.sum(F.when(rows, F.col("events"))).alias(name) for name, rows in columns.items()]
-    runs = lake.ledger.read().where(F.col("job") == WHOLE_RUN).select("dt", "status")
-    return (
-        runs.join(lake.daily_metrics.read(), "dt")
-        .join(lake.events_by_type.read().groupBy("dt").agg(*counts), "dt", "left")
-        .select("event_date", "status", "total_events", "dau", *columns)
-        .fillna(0)
-    )
+    runs = lake.ledger.read().where(F.col("job") == WHOLE_RUN)
+    return side_by_side(runs, lake.daily_metrics.read(), lake.events_by_type.read())
 
 
 RUN_REQUESTED_DAYS_SQL = f"""
@@ -132,49 +125,57 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_SEEN_BY_SCHEDULER = f"""(
+    FROM raw_events WHERE epoch_us(landed_at) <= epoch_us(dt + INTERVAL {START_HOUR} HOUR)
+)"""
+
+SCHEDULED_DAILY_RUNS_SQL = f"""
+WITH starts AS (
+    SELECT unnest(generate_series(min(dt), max(dt), INTERVAL 1 DAY))::DATE AS dt FROM raw_events
+), figures AS (
+    SELECT dt, count(*) AS raw, count(*) FILTER (WHERE {sql.IS_VALID}) AS valid
+    FROM {_SEEN_BY_SCHEDULER} GROUP BY dt
+)
+SELECT dt, if(raw IS NULL, 'failed', 'success') AS status, raw, valid, total_events AS dedup,
+       if(valid = 0, 0, (valid - dedup) / valid)::DOUBLE AS dup_rate, total_events, dau
+FROM starts LEFT JOIN figures USING (dt)
+LEFT JOIN {sql.totals(sql.kept(_SEEN_BY_SCHEDULER), "figures")} USING (dt)
+"""
+
+
+def scheduled_daily_runs(spark: SparkSession, data_dir: str, hour: int = START_HOUR) -> DataFrame:
+    """Start the daily job at this UTC hour of every day, on what has landed by then."""
+    lake = staging.new_lake(spark, data_dir)
+    numbers = [day.toordinal() for day in lake.raw.days()]
+    calendar = map(date.fromordinal, range(min(numbers, default=1), max(numbers, default=0) + 1))
+    starts = [datetime.combine(day, time(hour), UTC) for day in calendar]
+    # Starts without input are reported below, from their audit records.
+    with suppress(MissingInputError):
+        replay_starts(lake, load(spark, data_dir, "raw_events"), starts)
+
+    runs = lake.ledger.read().where(F.col("job") == WHOLE_RUN)
+    runs = runs.select("dt", "status", "raw", "valid", "dedup", "dup_rate")
+    return runs.join(lake.daily_metrics.read().drop("event_date"), "dt", "left")
+
+
 OVERLAPPING_RUNS_SAME_DAY_SQL = f"""
 WITH days AS (SELECT dt FROM raw_events UNION SELECT dt FROM curated_store)
-SELECT dt, earlier.total_events AS events_before, later.total_events, later.dau,
-       true AS always_whole
+SELECT dt, earlier.total_events AS events_before, scheduled.total_events AS scheduled_events,
+       backfill.total_events AS backfill_events, true AS always_whole, true AS ends_current
 FROM {sql.totals("curated_store", "days")} earlier
-JOIN {sql.totals(f"({INGEST_FORCE_OVERWRITE_SQL})", "days")} later USING (dt)
+LEFT JOIN {sql.totals(sql.kept(_SEEN_BY_SCHEDULER), sql.RAW_DAYS)} scheduled USING (dt)
+LEFT JOIN {sql.totals(sql.kept("raw_events"), sql.RAW_DAYS)} backfill USING (dt)
 """
 
 
 def overlapping_runs_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let a scheduled ingest and a forced backfill write the same days of a versioned lake at once.
 
-    The table is read while both run and again as each one ends. Per day, ``always_whole`` says
-    that every read saw exactly the old rows or exactly the new ones.
+    The scheduled run sees only what had landed by its start, so the two write different rows.
+    See :func:`~daybook.jobs.overlap.rehearse_overlap` for the result.
     """
     lake = staging.new_lake(spark, data_dir, versioned=True)
-    raw_days = lake.raw.days()
-    days = raw_days | staging.store_curated(spark, data_dir, lake.curated)
-
-    def fingerprint(events: DataFrame) -> DataFrame:
-        per_day = events.groupBy("dt").agg(
-            F.count("*").alias("events"), F.bit_xor(F.xxhash64(*EVENT.names)).alias("checksum")
-        )
-        return for_days(per_day, days).select("dt", F.struct("events", "checksum").alias("seen"))
-
-    def look() -> DataFrame:
-        return materialize(fingerprint(lake.curated.read()), "fingerprint")
-
-    def ingest_and_look(force: bool) -> DataFrame:
-        ingest_days(lake, raw_days, force)
-        return look()
-
-    before = lake.curated.read()
-    looks = run_together(spark, lambda: ingest_and_look(False), lambda: ingest_and_look(True), look)
-    after = lake.curated.read()
-
-    is_whole = (F.col("seen") == F.col("old")) | (F.col("seen") == F.col("new"))
-    return (
-        reduce(DataFrame.unionByName, looks)
-        .join(fingerprint(before).toDF("dt", "old"), "dt")
-        .join(fingerprint(after).toDF("dt", "new"), "dt")
-        .groupBy("dt", F.col("old.events").alias("events_before"))
-        .agg(F.bool_and(is_whole).alias("always_whole"))
-        .join(for_days(daily_totals(after), days), "dt")
-        .select("dt", "events_before", "total_events", "dau", "always_whole")
-    )
+    staging.store_curated(spark, data_dir, lake.curated)
+    start = F.timestamp_seconds(day_start() + START_HOUR * HOUR)
+    on_time = lake.raw.read().where(F.col("landed_at") <= start)
+    return rehearse_overlap(lake, DayView(on_time, "on_time", lake.raw.days()))

@@ -26,8 +26,9 @@ LINE_ITEMS = """(
 _OBJECTS = "[x FOR x IN items IF json_type(x) = 'OBJECT']"
 HOLDS_ONLY_OBJECTS = f"coalesce(len({_OBJECTS}) = len(items), false)"
 
-PARSED_LINES = f"""(
-    SELECT dt,
+# Each record `r` of the lines, with its fields as ingest reads them.
+PARSED_RECORDS = f"""(
+    SELECT dt, line_text, r,
         CASE WHEN json_type(r, 'event_id') LIKE '%BIGINT'
              THEN TRY_CAST(r ->> 'event_id' AS BIGINT) END AS event_id,
         CASE WHEN json_type(r, 'user_id') LIKE '%BIGINT'
@@ -37,9 +38,10 @@ PARSED_LINES = f"""(
                   OR (r ->> 'event_ts') = 'NaN'
              THEN TRY_CAST(r ->> 'event_ts' AS DOUBLE) END AS event_ts,
         r ->> 'event_date' AS event_date
-    FROM (SELECT dt, unnest(CASE WHEN {HOLDS_ONLY_OBJECTS} THEN items ELSE [NULL] END) AS r
+    FROM (SELECT *, unnest(CASE WHEN {HOLDS_ONLY_OBJECTS} THEN items ELSE [NULL] END) AS r
           FROM {LINE_ITEMS})
 )"""
+PARSED_LINES = f"(SELECT {EVENT_COLUMNS} FROM {PARSED_RECORDS})"
 
 
 def kept(records: str) -> str:

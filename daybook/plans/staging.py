@@ -46,11 +46,12 @@ def metrics_lake(spark: SparkSession, data_dir: str, also_curated: Iterable[date
     return replace(new_lake(spark, data_dir), curated=curated)
 
 
-def restored_lake(spark: SparkSession, data_dir: str) -> Lake:
+def restored_lake(spark: SparkSession, data_dir: str, layers: Iterable[str] = LAYERS) -> Lake:
     """The lake as earlier runs left it: ``curated_store``, complete as ``day_folders`` says."""
     lake = new_lake(spark, data_dir)
     lake.plain_curated.append(*regrouped_by_day(load(spark, data_dir, "curated_store")))
-    restore_folders(lake, folder_listing(spark, data_dir))
+    listing = folder_listing(spark, data_dir)
+    restore_folders(lake, {layer: listing[layer] for layer in layers})
     return lake
 
 

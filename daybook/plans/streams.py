@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.frames import rows_per_day
 from daybook.jobs.aggregate import aggregate_days
 from daybook.plans import sql, staging
 from daybook.schemas import CURATED_EVENT, EVENT
@@ -10,11 +11,14 @@ from daybook.sources.dataset import load
 from daybook.sources.scratch import scratch_folder
 from daybook.streaming.curated import DailyMetricsStream, IngestStream, LateMergeStream
 from daybook.streaming.hourly import QualityStream, TypeCountsStream
+from daybook.streaming.job import StreamOptions
 from daybook.streaming.open_days import IN_TIME, OpenDaysStream
 from daybook.streaming.replay import replay_lines, replay_records
 from daybook.streaming.sessions import SessionStream
 from daybook.streaming.users import ActiveUsersStream, NewUsersStream
 
+_KEYS_PER_PARTITION = 20_000_000
+
 _COUNTED_RECORDS = f"(FROM {sql.VALID_RAW} WHERE {sql.HAS_USABLE_TIME})"
 
 
@@ -38,8 +42,9 @@ GROUP BY dt
 
 def stream_ingest_open_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest with state that expires two days after each day; count what that takes and leaves."""
-    job = OpenDaysStream(spark, scratch_folder(spark, "stream"))
-    replay_records(job, load(spark, data_dir, "raw_events"))
+    records = load(spark, data_dir, "raw_events")
+    job = OpenDaysStream(spark, scratch_folder(spark, "stream"), _sized_for(records))
+    replay_records(job, records)
     in_time = F.col("arrival") == IN_TIME
     per_day = job.table.read().groupBy("dt")
     return per_day.agg(
@@ -67,10 +72,12 @@ SELECT event_date, event_type, count(*) AS events FROM {sql.MERGED_EVENTS} GROUP
 
 def stream_merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late deliveries into the curated table as they arrive; return the counts per type."""
-    lake = staging.new_lake(spark, data_dir)
-    aggregate_days(lake, staging.store_curated(spark, data_dir, lake.curated))
-    job = LateMergeStream(lake, scratch_folder(spark, "stream"))
-    replay_records(job, load(spark, data_dir, "late_events"))
+    lake, late = staging.new_lake(spark, data_dir), load(spark, data_dir, "late_events")
+    # No ingest follows here, so a day that has late records but no stored ones counts as complete.
+    days = staging.store_curated(spark, data_dir, lake.curated) | rows_per_day(late).keys()
+    lake.plain_curated.declare(days, complete=days)
+    aggregate_days(lake, days)
+    replay_records(LateMergeStream(lake, scratch_folder(spark, "stream")), late)
     return lake.events_by_type.read().drop("dt")
 
 
@@ -148,6 +155,13 @@ FROM {sql.VALID_RAW} ANTI JOIN curated_store USING (user_id) GROUP BY user_id
 
 def stream_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce, once each, the users on the raw stream whom the curated history has never seen."""
-    job = NewUsersStream(load(spark, data_dir, "curated_store"), scratch_folder(spark, "stream"))
-    replay_records(job, load(spark, data_dir, "raw_events"))
-    return job.table.read()
+    history, records = load(spark, data_dir, "curated_store"), load(spark, data_dir, "raw_events")
+    job = NewUsersStream(history, scratch_folder(spark, "stream"), _sized_for(records))
+    replay_records(job, records)
+    return job.table.read().drop("dt")
+
+
+def _sized_for(records: DataFrame) -> StreamOptions:
+    """State in enough pieces for all of a replay's records, and for all cores."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return StreamOptions(state_partitions=max(cores, records.count() // _KEYS_PER_PARTITION))

@@ -32,6 +32,11 @@ def schema(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def added_columns(columns: StructType) -> list[str]:
+    """The columns that a curated table has beyond the usual ones."""
+    return [name for name in columns.names if name not in CURATED_EVENT.names]
+
+
 # The five fields of a raw record; event_ts is in epoch seconds by the sender's clock.
 RECORD = schema(event_id=LONG, user_id=LONG, event_type=STRING, event_ts=DOUBLE, event_date=STRING)
 
@@ -77,9 +82,12 @@ LEDGER = schema(
     verdict=STRING,
     total_events=LONG,
     dau=LONG,
+    changed_rows=LONG,
     ingest_status=STRING,
     aggregate_status=STRING,
     elapsed_seconds=DOUBLE,
+    pass_seconds=DOUBLE,
+    pass_days=LONG,
     error=STRING,
     input_path=STRING,
     output_path=STRING,
@@ -91,9 +99,17 @@ INGEST = "ingest"
 AGGREGATE = "aggregate"
 WHOLE_RUN = "pipeline"
 DERIVE = "derive"
+MERGE = "merge"
+REFILE = "refile"
+REPAIR = "repair"
+ERASE = "erase"
+EXPIRE = "expire"
 
 # Values of the ledger's status column; HELD is a day that the quality gate kept back.
 SUCCESS = "success"
 SKIPPED = "skipped"
 FAILED = "failed"
 HELD = "held"
+
+# The reason for skipping a day that lies beyond the lake's retention.
+EXPIRED = "expired"

@@ -18,6 +18,7 @@ from daybook.schemas import (
     LONG,
     RAW_LINE,
     STRING,
+    TIMESTAMP,
     schema,
 )
 from daybook.sources.files import Files
@@ -28,6 +29,7 @@ TABLES = {
     "raw_lines": RAW_LINE,
     "curated_store": CURATED_EVENT,
     "late_events": LANDED_EVENT,
+    "erasure_requests": schema(request_id=LONG, user_id=LONG, requested_at=TIMESTAMP),
     "day_folders": DAY_FOLDER,
     "run_requests": schema(request_id=LONG, dt=DATE, forced=BOOLEAN),
     "run_ledger": LEDGER,
@@ -35,9 +37,9 @@ TABLES = {
 }
 
 _IN_LAKE: dict[str, Callable[[Lake], DataFrame]] = {
-    "raw_events": lambda lake: lake.raw.read_landed(),
+    "raw_events": lambda lake: lake.raw.read_landed().select(LANDED_EVENT.names),
     "raw_lines": lambda lake: lake.raw.read_lines(),
-    "curated_store": lambda lake: lake.curated.read(),
+    "curated_store": lambda lake: lake.curated.read().select(CURATED_EVENT.names),
     "day_folders": Lake.folders,
     "run_ledger": lambda lake: lake.ledger.read(),
 }

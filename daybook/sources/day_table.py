@@ -3,15 +3,19 @@
 import json
 import logging
 import secrets
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from daybook.frames import small_frame
 from daybook.functions.times import on_days
+from daybook.schemas import STRING, schema
 from daybook.sources.days import as_days, day_folder, list_days
+from daybook.sources.file_edits import replace_files, source_file
 from daybook.sources.files import Files, for_each
 from daybook.sources.layout import in_files, regrouped_by_day
 
@@ -27,8 +31,8 @@ class DayTable:
     vanishes with the folder when Spark replaces it, so a stopped write never counts as complete.
     Rows are written as the caller has spread them; see :mod:`daybook.sources.layout`.
 
-    Different days can be overwritten at the same time. Appends and rewrites need the table to
-    themselves.
+    Different days can be overwritten at the same time. Appends, edits and rewrites need the table
+    to themselves.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
@@ -66,11 +70,28 @@ class DayTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. Other days' files are not even listed."""
-        present = self.days() if days is None else self.days().intersection(days)
-        if not present:
-            return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self.day_path, sorted(present))).select(*self.schema.names)
+        return self._scan(self._folders(days)).drop("file")
+
+    def read_with_file(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows with the ``file`` that each lies in, for an :meth:`edit`."""
+        self.recover()
+        return self._scan(self._folders(days))
+
+    def edit(self, places: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of some files through ``change``, and store the result in those files.
+
+        ``places`` names them by ``dt`` and ``file``. No other file is read or written.
+        """
+        targets = {file: day for day, file in places.select("dt", "file").distinct().collect()}
+        rows = change(self._scan([unquote(file) for file in targets]))
+        columns = [name for name in self.schema.names if name != "dt"]
+        with self._changing(set(targets.values())):
+            replace_files(rows.select(*columns, "file"), targets, self.path, "parquet")
+
+    def clear(self, days: Collection[date]) -> None:
+        """Overwrite days with no rows. Those that were complete stay so."""
+        with self._changing(days):
+            for_each(self._write_empty, days)
 
     def declare(self, days: Collection[date], complete: Collection[date]) -> None:
         """Give each of ``days`` a folder, and a marker if it is among ``complete``."""
@@ -85,9 +106,8 @@ class DayTable:
         self.recover()
         # Under an attempt id of its own, the commit ignores task output left by a killed job.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
-        complete = self.complete_days(days)
-        self.declare(complete, complete)
+        with self._changing(days):
+            self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def overwrite(
         self, rows: DataFrame, days: Collection[date], unless_complete: Collection[date] = ()
@@ -143,8 +163,29 @@ class DayTable:
         # Dynamic overwrite passes over a day that gets no rows: it still has its old files.
         for day, old_file in old_files.items():
             if old_file and self._files.exists(old_file):
-                nothing = small_frame(self.spark, [], self.schema).drop("dt")
-                nothing.write.mode("overwrite").parquet(self.day_path(day))
+                self._write_empty(day)
+
+    def _write_empty(self, day: date) -> None:
+        nothing = small_frame(self.spark, [], self.schema).drop("dt")
+        nothing.write.mode("overwrite").parquet(self.day_path(day))
+
+    @contextmanager
+    def _changing(self, days: Collection[date]) -> Iterator[None]:
+        """Renew markers around a change, so that even one that stops makes derived data stale."""
+        complete = self.complete_days(days)
+        self.declare(complete, complete)
+        yield
+        self.declare(complete, complete)
+
+    def _folders(self, days: Collection[date] | None) -> list[str]:
+        present = self.days() if days is None else self.days().intersection(days)
+        return [self.day_path(day) for day in sorted(present)]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, [], schema(self.schema, file=STRING))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.schema.names, source_file())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self.schema.names).write.partitionBy("dt")

@@ -4,6 +4,7 @@ import math
 import re
 from collections.abc import Collection, Iterable
 from datetime import date
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ from daybook.sources.files import Files
 
 _DAY_FOLDER = re.compile(r"dt=(\d{4}-\d{2}-\d{2})")
 
+# The usual length of a raw record as a line of JSON.
+_RECORD_BYTES = 128
+
 
 class DaySource(Protocol):
     """Rows that can be read a day at a time."""
@@ -32,7 +36,7 @@ class RawSource(DaySource, Protocol):
     """The input of ingest."""
 
     def sizes(self, days: Collection[date]) -> dict[date, int]:
-        """The bytes of those of ``days`` that can be read without reading the others."""
+        """Roughly how many bytes of JSON lines each of ``days`` amounts to."""
 
 
 class DayStore(DaySource, Protocol):
@@ -64,9 +68,7 @@ class DayView:
 
     def days(self) -> set[date]:
         """The days given at construction, or else those that have rows."""
-        if self._days is None:
-            self._days = set(rows_per_day(self._rows))
-        return set(self._days)
+        return set(self._row_counts if self._days is None else self._days)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, through a filter that reaches the scan."""
@@ -77,13 +79,17 @@ class DayView:
         return day_folder(self._name, day)
 
     def sizes(self, days: Collection[date]) -> dict[date, int]:
-        """Nothing, since reading one day of a view may mean scanning all of them."""
-        return {}
+        """An estimate from the number of rows. A large view should be partitioned by ``dt``."""
+        return {day: self._row_counts.get(day, 0) * _RECORD_BYTES for day in days}
 
     def completed_at(self, days: Collection[date]) -> dict[date, int]:
         """Nothing, since a view doesn't know when its days were written."""
         return {}
 
+    @cached_property
+    def _row_counts(self) -> dict[date, int]:
+        return rows_per_day(self._rows)
+
 
 def up_to_date(source: DayStore, targets: Iterable[DayStore], days: Collection[date]) -> set[date]:
     """Those of ``days`` that are complete in all ``targets``, and no older than in ``source``.

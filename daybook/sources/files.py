@@ -21,7 +21,9 @@ class Files:
     """The Hadoop file system that holds ``root``: HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(root).getFileSystem(settings)
 
@@ -39,6 +41,10 @@ class Files:
             return None
         return self._fs.getFileStatus(self._path(path)).getModificationTime()
 
+    def set_modified_at(self, path: str, millis: int) -> None:
+        """Change when a file counts as written."""
+        self._fs.setTimes(self._path(path), millis, -1)
+
     def names(self, folder: str) -> Iterator[str]:
         """Names of a folder's entries; none if there is no such folder."""
         if self.exists(folder):
@@ -49,6 +55,11 @@ class Files:
         """How many paths match a glob pattern."""
         return len(self._fs.globStatus(self._path(pattern)) or ())
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match a glob pattern."""
+        found = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or ()
+        return [status.getPath().toString() for status in found]
+
     def size(self, folder: str) -> int:
         """Total bytes of the files in a folder."""
         return self._fs.getContentSummary(self._path(folder)).getLength()
@@ -66,6 +77,15 @@ class Files:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def replace(self, source: str, target: str) -> None:
+        """Make a file the new content of another, in one step where the file system can."""
+        if not self.exists(target):
+            self.rename(source, target)
+        elif self._fs.getScheme() == "file":
+            self._rename_over_local(source, target)
+        else:
+            self._rename_over(source, target)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))
@@ -75,14 +95,14 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Write a new small file that appears under its name whole or not at all."""
+        """Write a small file whose new content appears under its name whole or not at all."""
         draft = f"{path}.{uuid4().hex}.draft"
         stream = self._fs.create(self._path(draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, path)
+        self.replace(draft, path)
 
     def session_folder(self, parent: str, prefix: str) -> str:
         """Make a new folder in ``parent`` that lasts until the application ends."""
@@ -97,6 +117,21 @@ class Files:
         yield folder
         self._fs.delete(self._path(folder), True)
 
+    def _rename_over(self, source: str, target: str) -> None:
+        rename = getattr(self._hadoop, "Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._path(source), self._path(target), options)
+
+    def _rename_over_local(self, source: str, target: str) -> None:
+        # The old checksum file is emptied first, since readers skip that but reject a wrong one.
+        disk, data = self._fs.getRawFileSystem(), (self._path(source), self._path(target))
+        checksums = [self._fs.getChecksumFile(path) for path in data]
+        disk.create(checksums[1]).close()
+        if not (disk.rename(*data) and disk.rename(*checksums)):
+            raise OSError(f"could not replace {target} by {source}")
+
     def _new_folder(self, parent: str, prefix: str) -> str:
         folder = f"{parent}/{prefix}-{uuid4().hex}"
         self.make_folder(folder)

@@ -1,32 +1,54 @@
 """JSON files in ``dt=YYYY-MM-DD`` folders: raw events, and audit files from before the ledger."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
 from daybook.frames import small_frame
+from daybook.functions.json_text import text_at
 from daybook.schemas import DATE, EVENT, LANDED_EVENT, RAW_LINE, RECORD, STRING, schema
 from daybook.sources.days import day_folder, list_days
+from daybook.sources.file_edits import replace_files, source_file
 from daybook.sources.files import Files, for_each
 
-_RECORD_IN_FOLDER = schema(RECORD, dt=DATE)
 _TEXT_IN_FOLDER = schema(value=STRING, dt=DATE)
 
+# Spark's streams pass over files that are a week older than the newest, unless told otherwise.
+_ANY_AGE = "365000d"
+
+# The compression that a file's suffix stands for.
+_CODECS = {
+    ".bz2": "bzip2",
+    ".deflate": "deflate",
+    ".gz": "gzip",
+    ".lz4": "lz4",
+    ".snappy": "snappy",
+    ".zst": "org.apache.hadoop.io.compress.ZStandardCodec",
+}
+
 
 class JsonDayFolders:
     """The raw layer: JSON-lines files, read leniently under the fixed schema.
 
     A wrongly typed field becomes null, a malformed line a row of nulls, and an array of objects
-    one row each. A record's day is that of its folder, whatever the record says.
+    one row each. A record's day is that of its folder, whatever the record says. Each of the
+    ``extra_fields`` is a further column of text, whose value never spoils the other fields.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, extra_fields: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
+        self._extras = {name: keys.partition(".") for name, keys in (extra_fields or {}).items()}
+        outer_keys = {key: VariantType() for key, _, _ in self._extras.values()}
+        self._record = schema(RECORD, **outer_keys, dt=DATE)
 
     def day_path(self, day: date) -> str:
         """The folder of a day."""
@@ -43,39 +65,68 @@ class JsonDayFolders:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The records of the given days, or of all days, without validation."""
-        return self.read_landed(days).select(*EVENT.names)
+        return self.read_landed(days).drop("landed_at")
 
     def read_landed(self, days: Collection[date] | None = None) -> DataFrame:
         """The records with ``landed_at``, the time at which their file was written."""
-        records = self._scan("json", _RECORD_IN_FOLDER, days)
-        return small_frame(self.spark, [], LANDED_EVENT) if records is None else _landed(records)
+        if folders := self._folders(days):
+            return self._landed(self._scan("json", self._record, folders))
+        columns = schema(LANDED_EVENT, **dict.fromkeys(self._extras, STRING))
+        return small_frame(self.spark, [], columns)
 
     def read_lines(self, days: Collection[date] | None = None) -> DataFrame:
-        """The unparsed lines. ``line_id`` is a fingerprint of a line's text and its file."""
-        lines = self._scan("text", _TEXT_IN_FOLDER, days)
-        if lines is None:
-            return small_frame(self.spark, [], RAW_LINE)
-        line_id = F.xxhash64("_metadata.file_path", "value")
-        return lines.select(line_id, "dt", "value").toDF(*RAW_LINE.names)
+        """The unparsed lines. ``line_id`` is a fingerprint of a line's file and its position."""
+        lines = self.read_with_file(days)
+        return lines.withColumn("line_id", F.xxhash64("file", "position")).select(RAW_LINE.names)
+
+    def read_with_file(self, days: Collection[date] | None = None) -> DataFrame:
+        """Each ``line_text`` with its ``dt``, its ``file`` and a rising ``position`` in that."""
+        return self._lines(self._folders(days))
+
+    def edit(self, places: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the lines of each ``file`` of ``places`` through ``change``, and store them there.
+
+        A file keeps its name, time, compression and order, so no stream takes it for a new one.
+        """
+        by_codec: dict[str, list[str]] = {}
+        for (file,) in places.select("file").distinct().collect():
+            by_codec.setdefault(_CODECS.get(PurePosixPath(file).suffix, "none"), []).append(file)
+        for codec, targets in by_codec.items():
+            lines = change(self._lines([unquote(file) for file in targets])).drop("dt")
+            replace_files(lines, targets, self.path, "text", compression=codec)
 
     def read_stream(self, **options: str | int) -> DataFrame:
         """:meth:`read_landed` as files land, under options such as ``maxBytesPerTrigger``."""
-        reader = self.spark.readStream.schema(_RECORD_IN_FOLDER).options(**options)
-        return _landed(reader.json(self.path))
+        reader = self.spark.readStream.schema(self._record).option("maxFileAge", _ANY_AGE)
+        return self._landed(reader.options(**options).json(self.path))
 
     def land(self, lines: DataFrame) -> None:
         """Deliver ``line_text`` unchanged to the folder of its ``dt``, as a new file per task."""
         lines.select("dt", "line_text").write.partitionBy("dt").mode("append").text(self.path)
 
-    def _scan(
-        self, file_format: str, columns: StructType, days: Collection[date] | None
-    ) -> DataFrame | None:
+    def _folders(self, days: Collection[date] | None) -> list[str]:
         present = list_days(self._files, self.path)
-        wanted = sorted(present if days is None else present.intersection(days))
-        if not wanted:
-            return None
-        folders = [self.day_path(day) for day in wanted]
-        return self.spark.read.load(folders, file_format, columns, basePath=self.path)
+        return [self.day_path(day) for day in sorted(present) if days is None or day in days]
+
+    def _scan(self, file_format: str, columns: StructType, paths: list[str]) -> DataFrame:
+        return self.spark.read.load(paths, file_format, columns, basePath=self.path)
+
+    def _lines(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            columns = schema(dt=DATE, file=STRING, position=STRING, line_text=STRING)
+            return small_frame(self.spark, [], columns)
+        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        return self._scan("text", _TEXT_IN_FOLDER, paths).select(
+            "dt", source_file(), position.alias("position"), F.col("value").alias("line_text")
+        )
+
+    def _landed(self, records: DataFrame) -> DataFrame:
+        landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+        extras = [
+            text_at(records[key], inner_keys).alias(name)
+            for name, (key, _, inner_keys) in self._extras.items()
+        ]
+        return records.select(*EVENT.names, landed_at, *extras)
 
     def _has_file(self, day: date) -> bool:
         names = self._files.names(self.day_path(day))
@@ -85,16 +136,17 @@ class JsonDayFolders:
 def read_audit_files(spark: SparkSession, path: str) -> DataFrame:
     """The files ``dt=YYYY-MM-DD/<job>.json`` below ``path`` as rows of dt, job and body.
 
-    Spark passes over files of zero bytes.
+    A scan passes over files of zero bytes, so those are added from its listing.
     """
     files = spark.read.schema(_TEXT_IN_FOLDER).text(path, wholetext=True, pathGlobFilter="*.json")
-    return files.select(
+    listed = [
+        {"dt": date.fromisoformat(file.parent.name.removeprefix("dt=")), "job": file.stem}
+        for file in map(PurePosixPath, files.inputFiles())
+    ]
+    bodies = files.select(
         "dt",
         F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("job"),
         F.col("value").alias("body"),
     )
-
-
-def _landed(records: DataFrame) -> DataFrame:
-    landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-    return records.select(*EVENT.names, landed_at)
+    listing = small_frame(spark, listed, schema(dt=DATE, job=STRING))
+    return listing.join(bodies, ["dt", "job"], "left").fillna({"body": ""})

@@ -1,18 +1,33 @@
 """The tables that the daily jobs work on."""
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.frames import small_frame
-from daybook.schemas import CURATED_EVENT, DAILY_METRICS, DAY_FOLDER, EVENTS_BY_TYPE, LEDGER
+from daybook.operators.policy import IngestPolicy
+from daybook.schemas import (
+    CURATED_EVENT,
+    DAILY_METRICS,
+    DAY_FOLDER,
+    EVENT,
+    EVENTS_BY_TYPE,
+    LEDGER,
+    STRING,
+    schema,
+)
+from daybook.sources.adopted_metrics import AdoptedMetrics
 from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import DayTable
-from daybook.sources.days import DayStore, RawSource
+from daybook.sources.days import DayStore, RawSource, list_days
 from daybook.sources.files import Files
 from daybook.sources.json_folders import JsonDayFolders
+from daybook.sources.settings import SettingsFile
 from daybook.sources.versioned_table import VersionedDayTable
 
 # The tables that the daily run writes, in the order in which it does.
@@ -20,20 +35,23 @@ LAYERS = ("curated", "daily_metrics", "events_by_type")
 
 
 class LayoutError(ValueError):
-    """A plain lake was asked to act as a versioned one, or the reverse."""
+    """A lake was asked for something that its layout doesn't allow."""
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Raw input, curated events, both metrics tables and the ledger of runs."""
+    """Raw and late input, curated events, both metrics tables and the ledger of runs."""
 
     spark: SparkSession
     root: str
     raw: RawSource
+    late: DayTable
     curated: DayStore
     daily_metrics: DayStore
     events_by_type: DayStore
     ledger: AppendLog
+    settings: SettingsFile
+    extra_fields: Mapping[str, str]
 
     @classmethod
     def at(
@@ -47,22 +65,82 @@ class Lake:
         """The lake below ``root``, fed from ``root/raw`` unless another source is given.
 
         Start a lake ``versioned`` where runs may overlap on a day, or people read while jobs
-        write. From its first write on it is recognized as such.
+        write. From its first write on it is recognized as such. So are metrics that an earlier
+        system left in one folder per day.
         """
         if versioned and DayTable(spark, f"{root}/curated", CURATED_EVENT).days():
             raise LayoutError(f"{root} has plain curated days, which a versioned table would hide")
         versioned = versioned or VersionedDayTable.exists(spark, f"{root}/curated")
         table = VersionedDayTable if versioned else DayTable
+        settings = SettingsFile(spark, root)
+        extra_fields = settings.read().extra_fields
+        extras = dict.fromkeys(extra_fields, STRING)
+        has_old_metrics = list_days(Files(spark, root), f"{root}/metrics")
+
+        def metrics(name: str, columns: StructType) -> DayStore:
+            own = table(spark, f"{root}/metrics/{name}", columns)
+            return AdoptedMetrics(spark, f"{root}/metrics", name, own) if has_old_metrics else own
+
         return cls(
             spark=spark,
             root=root,
-            raw=raw or JsonDayFolders(spark, f"{root}/raw"),
-            curated=table(spark, f"{root}/curated", CURATED_EVENT),
-            daily_metrics=table(spark, f"{root}/metrics/daily_metrics", DAILY_METRICS),
-            events_by_type=table(spark, f"{root}/metrics/events_by_type", EVENTS_BY_TYPE),
+            raw=raw or JsonDayFolders(spark, f"{root}/raw", extra_fields),
+            late=DayTable(spark, f"{root}/late", schema(EVENT, **extras)),
+            curated=table(spark, f"{root}/curated", schema(CURATED_EVENT, **extras)),
+            daily_metrics=metrics("daily_metrics", DAILY_METRICS),
+            events_by_type=metrics("events_by_type", EVENTS_BY_TYPE),
             ledger=AppendLog(spark, f"{root}/ledger", LEDGER),
+            settings=settings,
+            extra_fields=extra_fields,
         )
 
+    def add_fields(self, fields: Mapping[str, str]) -> Self:
+        """Keep further fields of raw records from now on, and return the lake with these columns.
+
+        ``fields`` maps each column to its key, with dots for nesting. Stored days aren't
+        rewritten, and read as null in the new columns.
+        """
+        taken = {name.lower() for name in (*CURATED_EVENT.names, "landed_at", "file", "position")}
+        for name, keys in fields.items():
+            is_redefined = self.extra_fields.get(name, keys) != keys
+            if is_redefined or not name.isidentifier() or name.lower() in taken:
+                raise LayoutError(f"{name} can't be added as a column")
+            if keys.partition(".")[0].lower() in EVENT.names:
+                raise LayoutError(f"{keys} is read already")
+        self.settings.update(extra_fields={**self.extra_fields, **fields})
+        raw = None if isinstance(self.raw, JsonDayFolders) else self.raw
+        is_versioned = isinstance(self.curated, VersionedDayTable)
+        return self.at(self.spark, self.root, raw=raw, versioned=is_versioned)
+
+    @property
+    def extra_columns(self) -> list[str]:
+        """The added columns, in the order in which they break ties between copies."""
+        return list(self.extra_fields)
+
+    def policy(self, chosen: IngestPolicy | None = None) -> IngestPolicy:
+        """The types that the lake accepts. Those of a ``chosen`` policy are remembered first."""
+        if chosen:
+            types = tuple(chosen.allowed_types)
+            self.settings.update(allowed_types=types, tidy_types=chosen.tidy_types)
+            return chosen
+        stored = self.settings.read()
+        return IngestPolicy(stored.allowed_types, stored.tidy_types)
+
+    def expired(self, days: Collection[date]) -> set[date]:
+        """Those of ``days`` that lie beyond the retention, and that jobs must leave alone."""
+        return self.settings.read().expired(days)
+
+    def delivered(self, days: Collection[date]) -> DataFrame:
+        """All input of these days: their raw records and their late ones."""
+        records = self.as_records(self.raw.read(days))
+        return records.union(self.late.read(days)) if self.late.days() & set(days) else records
+
+    def as_records(self, records: DataFrame) -> DataFrame:
+        """Just the day and the fields of raw records. Added fields that they lack are null."""
+        lacking = [name for name in self.extra_fields if name not in records.columns]
+        filled = records.withColumns(dict.fromkeys(lacking, F.lit(None).cast(STRING)))
+        return filled.select(self.late.schema.names)
+
     @property
     def metrics(self) -> tuple[DayStore, DayStore]:
         """The two tables that aggregation writes."""

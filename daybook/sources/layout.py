@@ -82,13 +82,12 @@ def in_files(rows: DataFrame, files_per_day: Mapping[date, int]) -> DataFrame:
     """Spread each day's distinct rows evenly over the given number of files.
 
     A day of several files gets a task for each. Days of one file take turns on one task per core.
+    Only the former are named in the plan, so stray dates from broken clocks don't make it grow.
     """
     large = {day: files for day, files in files_per_day.items() if files > 1}
-    small = sorted(files_per_day.keys() - large.keys())
     own_tasks = sum(large.values())
-    shared_tasks = min(len(small), rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     first_task = dict(zip(large, accumulate(large.values(), initial=0), strict=False))
-    first_task |= {day: own_tasks + turn % shared_tasks for turn, day in enumerate(small)}
-    file_of_day = F.zeroifnull(F.pmod(F.hash(*rows.columns), number_of_day(large)))
-    tasks = max(1, own_tasks + shared_tasks)
-    return rows.repartitionById(tasks, (number_of_day(first_task) + file_of_day).cast("int"))
+    own = number_of_day(first_task) + F.pmod(F.hash(*rows.columns), number_of_day(large))
+    shared = own_tasks + F.pmod(F.unix_date("dt"), F.lit(cores))
+    return rows.repartitionById(own_tasks + cores, F.coalesce(own, shared).cast("int"))

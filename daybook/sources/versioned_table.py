@@ -1,8 +1,7 @@
 """Day tables that several runs may write, and anyone may read, at the same time."""
 
-import json
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -15,6 +14,7 @@ from daybook.frames import small_frame
 from daybook.functions.times import on_days
 from daybook.sources.days import day_folder, list_days
 from daybook.sources.files import Files
+from daybook.sources.manifest_log import ManifestLog, next_sequence
 
 NO_BATCH = -1
 
@@ -33,12 +33,18 @@ class _Version(NamedTuple):
 
 @dataclass
 class _Snapshot:
-    """The table as of the first ``manifests`` commits."""
+    """The table as of the manifests that were ``seen``."""
 
-    manifests: int
+    seen: list[str]
     last_batch: int = NO_BATCH
     versions: dict[date, _Version] = field(default_factory=dict)
 
+    def merge(self, last_batch: int, versions: Mapping[date, _Version]) -> None:
+        """Take in the state of another commit."""
+        self.last_batch = max(self.last_batch, last_batch)
+        for day, version in versions.items():
+            self.versions[day] = max(version, self.versions.get(day, version))
+
 
 class VersionedDayTable:
     """A Parquet table whose days change atomically.
@@ -53,7 +59,7 @@ class VersionedDayTable:
         self.path = path
         self.schema = schema
         self._files = Files(spark, path)
-        self._manifests = f"{path}/{_MANIFESTS}"
+        self._manifests = ManifestLog(self._files, f"{path}/{_MANIFESTS}")
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -110,10 +116,10 @@ class VersionedDayTable:
 
         snapshot = self._snapshot()
         written = set(days) - (snapshot.versions.keys() & unless_complete)
-        now = time.time_ns() // 1_000_000
+        sequence, now = next_sequence(snapshot.seen), time.time_ns() // 1_000_000
         for day in written:
             forced, has_rows = day not in unless_complete, day in with_rows
-            snapshot.versions[day] = _Version(forced, snapshot.manifests, folder, has_rows, now)
+            snapshot.versions[day] = _Version(forced, sequence, folder, has_rows, now)
         snapshot.last_batch = max(snapshot.last_batch, batch_id)
         self._commit(snapshot)
         return written
@@ -133,21 +139,17 @@ class VersionedDayTable:
 
     def _commit(self, snapshot: _Snapshot) -> None:
         versions = {day.isoformat(): version for day, version in snapshot.versions.items()}
-        self._files.publish_text(
-            f"{self._manifests}/{snapshot.manifests:010d}-{uuid4().hex}.json",
-            json.dumps({"last_batch": snapshot.last_batch, "versions": versions}),
-        )
+        content = {"last_batch": snapshot.last_batch, "versions": versions}
+        if not self._manifests.add(content, snapshot.seen):
+            current = self._snapshot()
+            current.merge(snapshot.last_batch, snapshot.versions)
+            self._commit(current)
 
     def _snapshot(self) -> _Snapshot:
-        names = sorted(n for n in self._files.names(self._manifests) if n.endswith(".json"))
-        # A name starts with the number of manifests that its writer knew. Where that equals its
-        # position it covers all earlier ones; only concurrent commits leave more to read.
-        start = max((i for i, name in enumerate(names) if int(name[:10]) == i), default=0)
-        snapshot = _Snapshot(manifests=len(names))
-        for name in names[start:]:
-            manifest = json.loads(self._files.read_text(f"{self._manifests}/{name}"))
-            snapshot.last_batch = max(snapshot.last_batch, manifest["last_batch"])
-            for text, fields in manifest["versions"].items():
-                day, version = date.fromisoformat(text), _Version(*fields)
-                snapshot.versions[day] = max(version, snapshot.versions.get(day, version))
+        manifests, seen = self._manifests.latest()
+        snapshot = _Snapshot(seen)
+        for manifest in manifests:
+            listed = manifest["versions"].items()
+            versions = {date.fromisoformat(text): _Version(*fields) for text, fields in listed}
+            snapshot.merge(manifest["last_batch"], versions)
         return snapshot

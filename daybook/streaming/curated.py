@@ -4,37 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.frames import cached, rows_per_day
-from daybook.jobs.aggregate import aggregate_days
-from daybook.jobs.corrections import append_unseen, merge_late
+from daybook.jobs.corrections import append_unseen, merge_deliveries
 from daybook.operators.changes import find_changes
 from daybook.operators.dedup import keep_earliest, kept_events, stamp_ingested, tally_copies
 from daybook.operators.lookup import dwarfs, sieved
 from daybook.operators.metrics import as_daily_metrics, for_days
-from daybook.operators.validation import valid_events
-from daybook.schemas import CHANGED_EVENT, DAILY_METRICS, EVENT, EVENT_KEY
+from daybook.schemas import CHANGED_EVENT, DAILY_METRICS, EVENT, EVENT_KEY, added_columns
 from daybook.sources.day_table import DayTable
 from daybook.sources.lake import Lake
 from daybook.sources.versioned_table import VersionedDayTable
-from daybook.streaming.job import TableStream
+from daybook.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
 from daybook.streaming.state import BatchLog, add_counts
 
 
-class IngestStream(TableStream):
+class IngestStream(StreamJob):
     """Appends each valid event to the curated table once, from the first batch that has it."""
 
-    def __init__(self, curated: DayTable, folder: str) -> None:
-        super().__init__(folder)
+    def __init__(
+        self, curated: DayTable, folder: str, options: StreamOptions = DEFAULT_OPTIONS
+    ) -> None:
+        super().__init__(folder, options)
         self.table = curated
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return valid_events(records)
+        return self.options.policy.valid(records)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self.table, stamp_ingested(keep_earliest(batch)), EVENT_KEY)
+        events = keep_earliest(batch, *added_columns(self.table.schema))
+        append_unseen(self.table, stamp_ingested(events), EVENT_KEY)
 
 
-class LateMergeStream(TableStream):
-    """Upserts late deliveries into a lake's curated table and restates those days' metrics."""
+class LateMergeStream(StreamJob):
+    """Upserts late deliveries into a lake's curated table and restates the days that change."""
 
     def __init__(self, lake: Lake, folder: str) -> None:
         super().__init__(folder)
@@ -42,11 +43,10 @@ class LateMergeStream(TableStream):
         self._lake = lake
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A replay finds nothing left to merge, but restates the days in case that was cut off.
-        aggregate_days(self._lake, merge_late(self.table, batch), force=True)
+        merge_deliveries(self._lake, batch)
 
 
-class DailyMetricsStream(TableStream):
+class DailyMetricsStream(StreamJob):
     """Keeps total events and exact daily users equal to what batch ingest would give.
 
     An earlier copy that arrives later can move an event to another user. Rather than rewriting
@@ -54,18 +54,20 @@ class DailyMetricsStream(TableStream):
     metrics then move by the balance of just the users that a batch affects.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, options: StreamOptions = DEFAULT_OPTIONS
+    ) -> None:
+        super().__init__(folder, options)
         self.table = VersionedDayTable(spark, f"{folder}/daily_metrics", DAILY_METRICS)
         self._changes = BatchLog(spark, f"{folder}/changes", CHANGED_EVENT)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return records.select(*EVENT.names)
+        return self.options.policy.tidied(records).select(*EVENT.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
-        with cached(tally_copies(batch)) as tally:
+        with cached(tally_copies(batch, self.options.policy.allowed_types)) as tally:
             days = rows_per_day(tally)
             events = sum(days.values())
             changes = find_changes(self._changes.read(days), kept_events(tally), events)

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from daybook.frames import cached, rows_per_day, run_together
 from daybook.functions.rules import is_rejected
 from daybook.functions.times import HOUR, has_usable_time, utc_day, utc_hour
-from daybook.operators.validation import valid_events
 from daybook.schemas import DATE, DOUBLE, LANDED_EVENT, LONG, STRING, TIMESTAMP, schema
 from daybook.sources.append_log import AppendLog
 from daybook.sources.layout import one_file_per_day
 from daybook.sources.versioned_table import VersionedDayTable
-from daybook.streaming.job import TableStream
+from daybook.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
 from daybook.streaming.state import BatchLog, add_counts
 
 _QUALITY = schema(dt=DATE, landed_hour=TIMESTAMP, raw=LONG, rejected=LONG, reject_rate=DOUBLE)
@@ -22,25 +21,29 @@ _TYPE_COUNTS = schema(_HOUR_AND_TYPE, events=LONG, late_rows=LONG)
 _COUNTED_KEY = schema(_HOUR_AND_TYPE, filed_on=DATE, event_id=LONG)
 
 
-class QualityStream(TableStream):
+class QualityStream(StreamJob):
     """Keeps the volume and the share of rejected records per hour of arrival.
 
     Its state is one row per hour, which Spark's state store can keep without a watermark.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, options: StreamOptions = DEFAULT_OPTIONS
+    ) -> None:
+        super().__init__(folder, options)
         self.table = VersionedDayTable(spark, f"{folder}/hourly_quality", _QUALITY)
 
-    def settings(self, cores: int) -> dict[str, str | int]:
+    def settings(self) -> dict[str, str | int]:
         # Every piece of the state writes a file per batch, and tasks send it only counts per hour.
         return {"spark.sql.shuffle.partitions": 4}
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        landed = F.unix_seconds("landed_at")
+        landed, policy = F.unix_seconds("landed_at"), self.options.policy
+        rejected = F.count_if(is_rejected(policy.allowed_types))
         return (
-            records.groupBy(utc_day(landed).alias("day"), utc_hour(landed).alias("landed_hour"))
-            .agg(F.count("*").alias("raw"), F.count_if(is_rejected()).alias("rejected"))
+            policy.tidied(records)
+            .groupBy(utc_day(landed).alias("day"), utc_hour(landed).alias("landed_hour"))
+            .agg(F.count("*").alias("raw"), rejected.alias("rejected"))
             .withColumnRenamed("day", "dt")
             .withColumn("reject_rate", F.col("rejected") / F.col("raw"))
         )
@@ -52,7 +55,7 @@ class QualityStream(TableStream):
             self.table.overwrite(one_file_per_day(hours.unionByName(others)), days)
 
 
-class TypeCountsStream(TableStream):
+class TypeCountsStream(StreamJob):
     """Counts distinct events per type and hour of event time, until the hour closes.
 
     A record that lands over ``grace_hours`` after its hour ended goes to the table ``late_rows``.
@@ -60,8 +63,14 @@ class TypeCountsStream(TableStream):
     ahead would close the hours of everyone else.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grace_hours: int = 2) -> None:
-        super().__init__(folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        options: StreamOptions = DEFAULT_OPTIONS,
+        grace_hours: int = 2,
+    ) -> None:
+        super().__init__(folder, options)
         self.table = VersionedDayTable(spark, f"{folder}/hourly_counts", _TYPE_COUNTS)
         self.late_rows = AppendLog(spark, f"{folder}/late_rows", LANDED_EVENT)
         self._counted = BatchLog(spark, f"{folder}/counted", _COUNTED_KEY)
@@ -69,7 +78,7 @@ class TypeCountsStream(TableStream):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         closing = utc_hour(F.floor("event_ts") + self._open_seconds)
-        counted = valid_events(records).where(has_usable_time())
+        counted = self.options.policy.valid(records).where(has_usable_time())
         return counted.withColumn("is_late", F.col("landed_at") > closing)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

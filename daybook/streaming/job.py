@@ -1,34 +1,72 @@
 """The frame that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from daybook.operators.policy import DEFAULT_POLICY, IngestPolicy
+
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """Which records a stream accepts, and into how many pieces Spark cuts state that grows.
+
+    A checkpoint keeps the number of its first start, so choose it for the largest state that you
+    expect. It defaults to the session's shuffle partitions.
+    """
+
+    policy: IngestPolicy = DEFAULT_POLICY
+    state_partitions: int | None = None
+
+    def large_state(self) -> dict[str, str | int]:
+        """The Spark settings for state that doesn't fit into memory."""
+        settings = {"spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+        return settings
+
+
+DEFAULT_OPTIONS = StreamOptions()
+
 
 class StreamJob(ABC):
-    """A job on a stream of raw records.
+    """A job on a stream of raw records, which keeps tables current one micro-batch at a time.
 
     Its checkpoint and its own tables lie in one ``folder``, because neither is of use without the
-    other.
+    other. Where events count however late they are, no watermark could expire state per event.
+    Such state is kept in tables by day instead: executors hold none of it, and a batch reads only
+    the days it touches. After a stop Spark replays the last batch, so :meth:`apply` must be safe
+    to repeat from any point.
     """
 
-    def __init__(self, folder: str) -> None:
+    output_mode = "update"
+
+    def __init__(self, folder: str, options: StreamOptions = DEFAULT_OPTIONS) -> None:
+        self.options = options
         self._checkpoint = f"{folder}/checkpoint"
 
-    def settings(self, cores: int) -> dict[str, str | int]:
+    def settings(self) -> dict[str, str | int]:
         """Spark settings that the job needs, such as for the size of its state."""
         return {}
 
     def session(self, spark: SparkSession) -> SparkSession:
         """The session to read the job's input with: a copy of ``spark`` if it has settings."""
-        settings = self.settings(spark.sparkContext.defaultParallelism)
-        if not settings:
+        if not (settings := self.settings()):
             return spark
         copy = spark.newSession()
         changed_since_start = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
         for name, value in (changed_since_start | settings).items():
-            copy.conf.set(name, value)
+            try:
+                copy.conf.set(name, value)
+            except AnalysisException as error:
+                # A second getOrCreate() notes settings that a running application can't change.
+                if not error.getCondition().startswith("CANNOT_MODIFY"):
+                    raise
         return copy
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -36,30 +74,14 @@ class StreamJob(ABC):
         return records
 
     @abstractmethod
-    def sink(self, prepared: DataFrame) -> DataStreamWriter:
-        """Where the prepared rows go."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one batch of prepared rows."""
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """The whole job, ready for a trigger and ``start``."""
-        return self.sink(self.prepare(records)).option("checkpointLocation", self._checkpoint)
+        writer = self.prepare(records).writeStream.outputMode(self.output_mode)
+        return writer.foreachBatch(self.apply).option("checkpointLocation", self._checkpoint)
 
     def catch_up(self, records: DataFrame) -> None:
         """Process all that has landed since the last run, then stop."""
         self.writer(records).trigger(availableNow=True).start().awaitTermination()
-
-
-class TableStream(StreamJob):
-    """A stream that keeps tables current, one micro-batch at a time.
-
-    Events count however late they are, so no watermark could ever expire state per event or per
-    user. Such state is kept in tables by day instead: executors hold none of it, and a batch
-    reads only the days it touches. After a stop Spark replays the last batch, so :meth:`apply`
-    must be safe to repeat from any point.
-    """
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch of prepared rows."""
-
-    def sink(self, prepared: DataFrame) -> DataStreamWriter:
-        return prepared.writeStream.outputMode("update").foreachBatch(self.apply)

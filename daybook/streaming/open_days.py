@@ -2,21 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from daybook.frames import cached
 from daybook.functions.times import DAY, day_start
 from daybook.operators.dedup import stamp_ingested
-from daybook.operators.validation import valid_events
 from daybook.schemas import CURATED_EVENT, EVENT_KEY, STRING, schema
-from daybook.sources.sink_table import SinkTable
-from daybook.streaming.job import StreamJob
+from daybook.sources.layout import sized_by_day
+from daybook.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
+from daybook.streaming.state import CommittedLog
 
-# Values of the arrival column: whether a record landed while its day was open.
+# Values of the arrival column: whether a record came while its day was open.
 IN_TIME = "in_time"
 OUT_OF_TIME = "out_of_time"
 
 _ARRIVAL = schema(CURATED_EVENT, arrival=STRING)
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class OpenDaysStream(StreamJob):
@@ -25,34 +24,55 @@ class OpenDaysStream(StreamJob):
     A day is open from the day before it until ``grace_days`` after it, which bounds the time
     between two copies of an event and lets a watermark expire its key. The watermark follows
     arrival, so no sender's clock can move it. Valid records that land outside that time are all
-    kept apart as ``OUT_OF_TIME``, repeats included. Files must come in order of arrival.
+    kept apart as ``OUT_OF_TIME``, repeats included. So are those of a file that turns up with a
+    time behind the watermark, as after a move: their keys may have been forgotten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grace_days: int = 2) -> None:
-        super().__init__(folder)
-        self.table = SinkTable(spark, f"{folder}/events", _ARRIVAL, ["arrival", "dt"])
+    output_mode = "append"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        options: StreamOptions = DEFAULT_OPTIONS,
+        grace_days: int = 2,
+    ) -> None:
+        super().__init__(folder, options)
+        self.table = CommittedLog(spark, f"{folder}/events", _ARRIVAL)
         self._open_seconds = (2 + grace_days) * DAY
 
-    def settings(self, cores: int) -> dict[str, str | int]:
-        # Each piece of the state also writes a file per day and batch, so more would only cost.
-        return {
-            "spark.sql.shuffle.partitions": cores,
-            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
-        }
+    def settings(self) -> dict[str, str | int]:
+        return self.options.large_state()
 
     def prepare(self, records: DataFrame) -> DataFrame:
         opening = day_start() - DAY
         is_open = F.col("landed_at").between(
             F.timestamp_seconds(opening), F.timestamp_seconds(opening + self._open_seconds)
         )
-        arrival = F.when(is_open, IN_TIME).otherwise(OUT_OF_TIME)
-        valid = valid_events(records).withColumn("arrival", arrival)
+        valid = self.options.policy.valid(records).withColumn("is_open", is_open)
         first_copies = (
-            valid.where(is_open)
-            .withWatermark("landed_at", f"{self._open_seconds} seconds")
+            valid.where("is_open")
+            .withWatermark("landed_at", f"{self._open_seconds + 1} seconds")
             .dropDuplicatesWithinWatermark(EVENT_KEY)
         )
-        return stamp_ingested(first_copies.unionByName(valid.where(~is_open)))
+        # Spark drops rows behind the watermark without a trace, so all rows also go around it.
+        return first_copies.withColumn("is_first", F.lit(True)).unionByName(
+            valid.withColumn("is_first", F.lit(False))
+        )
 
-    def sink(self, prepared: DataFrame) -> DataStreamWriter:
-        return self.table.sink(prepared)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        landed = F.unix_micros("landed_at")
+        with cached(batch):
+            # This also runs for a replay, since Spark stores its state only if the batch is read.
+            per_day = batch.groupBy("dt").agg(F.count("*"), F.max(landed)).collect()
+            if self.table.has_batch(batch_id):
+                return
+            # Spark's own watermark stays at least a second behind this one.
+            newest = self.table.note() or 0
+            in_time = F.col("is_open") & (landed >= newest - self._open_seconds * 10**6)
+            rows = stamp_ingested(batch.where(in_time == F.col("is_first"))).withColumn(
+                "arrival", F.when(in_time, IN_TIME).otherwise(OUT_OF_TIME)
+            )
+            sizes = {day: count for day, count, _ in per_day}
+            newest = max([newest, *(latest for *_, latest in per_day)])
+            self.table.append(sized_by_day(rows, sizes), sizes, batch_id, note=newest)

@@ -5,14 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.frames import cached
 from daybook.functions.times import DAY, has_usable_time, utc_day
+from daybook.operators.lookup import sieved
 from daybook.operators.sessions import SESSION_GAP, fragments, join_spans
-from daybook.operators.validation import valid_events
 from daybook.schemas import DATE, LONG, schema
-from daybook.sources.layout import balanced_by_day
-from daybook.sources.versioned_table import VersionedDayTable
-from daybook.streaming.job import TableStream
-from daybook.streaming.state import BatchLog
+from daybook.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
+from daybook.streaming.state import BatchLog, ChangeTable
 
 # The folder of sessions so long that an event could touch them from more than a day away.
 LONG_SESSIONS = date.max
@@ -22,20 +21,23 @@ _SESSION = schema(dt=DATE, user_id=LONG, start_second=LONG, end_second=LONG, eve
 _SPAN_NAMES = {"start_second": "start_ts", "end_second": "end_ts"}
 
 
-class SessionStream(TableStream):
+class SessionStream(StreamJob):
     """Keeps one row per session, open ones included, with times in whole epoch seconds.
 
     A session lies under the day it starts. An event can then only touch sessions of its own day,
-    of the two next to it, or among ``LONG_SESSIONS``, and a batch replaces just those folders.
+    of the two next to it, or among ``LONG_SESSIONS``, so a batch scans just those folders. It
+    sorts only the sessions of its own users, and writes only those that it changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(folder)
-        self.table = VersionedDayTable(spark, f"{folder}/sessions", _SESSION)
+    def __init__(
+        self, spark: SparkSession, folder: str, options: StreamOptions = DEFAULT_OPTIONS
+    ) -> None:
+        super().__init__(folder, options)
+        self.table = ChangeTable(spark, f"{folder}/sessions", _SESSION)
         self._seen = BatchLog(spark, f"{folder}/seen", _SEEN)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        counted = valid_events(records).where(has_usable_time())
+        counted = self.options.policy.valid(records).where(has_usable_time())
         return counted.select(
             utc_day(F.col("event_ts")).alias("dt"),
             F.col("dt").alias("filed_on"),
@@ -53,10 +55,17 @@ class SessionStream(TableStream):
         days = {day + timedelta(shift) for day in event_days for shift in (-1, 0, 1)}
         days.add(LONG_SESSIONS)
 
-        stored = self.table.read(days).drop("dt").withColumnsRenamed(_SPAN_NAMES)
-        start, end = F.col("start_ts"), F.col("end_ts")
-        home = F.when(end - start <= DAY - SESSION_GAP, utc_day(start)).otherwise(LONG_SESSIONS)
-        sessions = join_spans(stored.unionByName(fragments(fresh))).withColumns(
-            {"dt": home, "start_second": start, "end_second": end}
-        )
-        self.table.overwrite(balanced_by_day(sessions), days, batch_id=batch_id)
+        self.table.recover()
+        with cached(fragments(fresh)) as spans:
+            count = spans.count()
+            old = self.table.read(days, lambda rows: sieved(rows, spans, ["user_id"], count))
+            self.table.exchange(old, _joined(old, spans), days, batch_id)
+
+
+def _joined(sessions: DataFrame, spans: DataFrame) -> DataFrame:
+    """The sessions after taking in further spans of events."""
+    both = sessions.drop("dt").withColumnsRenamed(_SPAN_NAMES).unionByName(spans)
+    start, end = F.col("start_ts"), F.col("end_ts")
+    home = F.when(end - start <= DAY - SESSION_GAP, utc_day(start)).otherwise(LONG_SESSIONS)
+    joined = join_spans(both).withColumns({"dt": home, "start_second": start, "end_second": end})
+    return joined.select(_SESSION.names)

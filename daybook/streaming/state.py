@@ -1,6 +1,8 @@
 """What streams remember from batch to batch: logs of rows by day, and running counts."""
 
-from collections.abc import Collection, Mapping, Sequence
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,9 @@ from daybook.jobs.compact import compact_days
 from daybook.operators.lookup import unseen
 from daybook.schemas import LONG, schema
 from daybook.sources.day_table import DayTable
-from daybook.sources.layout import one_file_per_day, sized_by_day
-from daybook.sources.versioned_table import VersionedDayTable
+from daybook.sources.files import Files
+from daybook.sources.layout import balanced_by_day, one_file_per_day, sized_by_day
+from daybook.sources.versioned_table import NO_BATCH, VersionedDayTable
 
 # Each batch adds files to the days it touches, so one batch in this many compacts them.
 COMPACT_EVERY = 100
@@ -37,7 +40,7 @@ class BatchLog:
         """Add distinct rows, at most ``row_counts`` of them per day."""
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
         self._table.append(sized_by_day(stamped, row_counts))
-        if (batch_id + 1) % COMPACT_EVERY == 0:
+        if _compacts(batch_id):
             compact_days(self._table, row_counts)
 
     def first_sightings(self, keys: DataFrame, batch_id: int) -> tuple[DataFrame, set[date]]:
@@ -49,6 +52,103 @@ class BatchLog:
         return self.read(days).where(F.col("batch_id") == batch_id).drop("batch_id"), set(days)
 
 
+@dataclass(frozen=True)
+class _Progress:
+    last_batch: int = NO_BATCH
+    last_attempt: int = 0
+    unfinished_attempts: Sequence[int] = ()
+    note: int | None = None
+
+
+class CommittedLog:
+    """Rows by day that a stream appends, of which readers see each batch whole and once.
+
+    Rows carry the number of the attempt that wrote them, and one small file says which attempts
+    have finished. So no batch has to look at what earlier ones wrote.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: StructType) -> None:
+        self._table = DayTable(spark, path, schema(columns, attempt=LONG))
+        self._files = Files(spark, path)
+        self._progress_file = f"{path}/_progress.json"
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this micro-batch is committed, so that a replay must skip it."""
+        return batch_id <= self._progress().last_batch
+
+    def note(self) -> int | None:
+        """What was noted with the last commit."""
+        return self._progress().note
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The committed rows of the given days, or of all."""
+        progress, attempt = self._progress(), F.col("attempt")
+        is_final = (attempt <= progress.last_attempt) & ~attempt.isin(*progress.unfinished_attempts)
+        return self._table.read(days).where(is_final).drop("attempt")
+
+    def recover(self) -> None:
+        """Finish a compaction that was stopped. The stream calls this before it reads the log."""
+        self._table.recover()
+
+    def append(
+        self, rows: DataFrame, days: Collection[date], batch_id: int, note: int | None = None
+    ) -> None:
+        """Commit a batch of rows on these days, written as the caller has spread them."""
+        before = self._progress()
+        attempt = before.last_attempt + 1
+        started = replace(before, last_attempt=attempt)
+        self._record(replace(started, unfinished_attempts=[*before.unfinished_attempts, attempt]))
+        self._table.append(rows.withColumn("attempt", F.lit(attempt).cast("long")))
+        self._record(replace(started, last_batch=batch_id, note=note))
+        if _compacts(batch_id):
+            self._compact(days)
+
+    def _compact(self, days: Collection[date]) -> None:
+        compact_days(self._table, days)
+
+    def _progress(self) -> _Progress:
+        if not self._files.exists(self._progress_file):
+            return _Progress()
+        return _Progress(**json.loads(self._files.read_text(self._progress_file)))
+
+    def _record(self, progress: _Progress) -> None:
+        self._files.publish_text(self._progress_file, json.dumps(asdict(progress)))
+
+
+class ChangeTable(CommittedLog):
+    """Distinct rows by day, kept as a log of additions and removals.
+
+    A batch writes only the rows that it changes, and compaction lets them cancel out.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: StructType) -> None:
+        super().__init__(spark, path, schema(columns, sign=LONG))
+        self._columns = columns.names
+
+    def read(
+        self,
+        days: Collection[date] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows. ``narrow`` may filter the log by key before it is added up."""
+        return self._balance(narrow(super().read(days))).drop("sign")
+
+    def exchange(
+        self, old: DataFrame, new: DataFrame, days: Collection[date], batch_id: int
+    ) -> None:
+        """Commit a batch that turns the current rows ``old`` into ``new``."""
+        signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+        self.append(balanced_by_day(self._balance(signed)), days, batch_id)
+
+    def _balance(self, signed: DataFrame) -> DataFrame:
+        return signed.groupBy(self._columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+    def _compact(self, days: Collection[date]) -> None:
+        days = self._table.days().intersection(days)
+        current = self.read(days).selectExpr("*", "1L AS sign", "0L AS attempt")
+        self._table.rewrite(balanced_by_day(current), days)
+
+
 def add_counts(
     table: VersionedDayTable,
     gains: DataFrame,
@@ -64,3 +164,7 @@ def add_counts(
     both = table.read(days).unionByName(gains.select(*table.schema.names))
     sums = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
     table.overwrite(one_file_per_day(sums), days, batch_id=batch_id)
+
+
+def _compacts(batch_id: int) -> bool:
+    return (batch_id + 1) % COMPACT_EVERY == 0

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from daybook.frames import cached, rows_per_day
 from daybook.functions.times import has_usable_time, period_number, utc_day
-from daybook.operators.lookup import narrowed, unseen
-from daybook.operators.validation import valid_events
+from daybook.operators.lookup import narrowed
 from daybook.schemas import DATE, LONG, TIMESTAMP, schema
-from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import MARKER
 from daybook.sources.files import Files
+from daybook.sources.layout import sized_by_day
 from daybook.sources.versioned_table import VersionedDayTable
-from daybook.streaming.job import TableStream
-from daybook.streaming.state import BatchLog, add_counts
+from daybook.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
+from daybook.streaming.state import BatchLog, CommittedLog, add_counts
 
 # A window starts every quarter hour and lasts four of them.
 _SLIDE = 900
@@ -23,25 +22,27 @@ _WINDOWS_PER_SPAN = 48
 
 _USER_SPAN = schema(dt=DATE, span=LONG, user_id=LONG)
 _ACTIVE_USERS = schema(dt=DATE, window_start=TIMESTAMP, active_users=LONG)
-_NEW_USER = schema(user_id=LONG, first_landed_at=TIMESTAMP)
+_NEW_USER = schema(dt=DATE, user_id=LONG, first_landed_at=TIMESTAMP)
 
 
-class ActiveUsersStream(TableStream):
+class ActiveUsersStream(StreamJob):
     """Keeps the exact users of each one-hour window that starts on a quarter hour of event time.
 
     The state is one bit per user and window, packed into a row per user and half day. A window
     gains a user for each bit that a batch is the first to set.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, options: StreamOptions = DEFAULT_OPTIONS
+    ) -> None:
+        super().__init__(folder, options)
         self.table = VersionedDayTable(spark, f"{folder}/active_users", _ACTIVE_USERS)
         self._presence = BatchLog(spark, f"{folder}/presence", schema(_USER_SPAN, windows=LONG))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         latest = period_number(F.col("event_ts"), _SLIDE)
         windows = F.array(*(latest - back for back in range(_SLIDES_PER_WINDOW)))
-        counted = valid_events(records).where(has_usable_time())
+        counted = self.options.policy.valid(records).where(has_usable_time())
         return counted.select("user_id", F.explode(windows).alias("number"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,26 +79,43 @@ def _gains(presence: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-class NewUsersStream(TableStream):
+class NewUsersStream(StreamJob):
     """Announces, once each, the users with a valid record whom ``history`` has never seen.
 
-    The history is read once, when the job is first started; a restart finds its users stored.
-    Batches must come in order of arrival for ``first_landed_at`` to be the very first.
+    All known users are keys in Spark's state store, so a batch looks up only its own. The history
+    is read once, when the job is first started, and enters the state with the first batch.
+    Batches must come in order of arrival for ``first_landed_at`` to be the very first. In the
+    table, ``dt`` is the first day of its month.
     """
 
-    def __init__(self, history: DataFrame, folder: str) -> None:
-        super().__init__(folder)
-        spark, old_users = history.sparkSession, f"{folder}/old_users"
-        if not Files(spark, folder).exists(f"{old_users}/{MARKER}"):
-            history.select("user_id").distinct().write.mode("overwrite").parquet(old_users)
-        self._old_users = spark.read.schema(schema(user_id=LONG)).parquet(old_users)
-        self.table = AppendLog(spark, f"{folder}/new_users", _NEW_USER)
+    def __init__(
+        self, history: DataFrame, folder: str, options: StreamOptions = DEFAULT_OPTIONS
+    ) -> None:
+        super().__init__(folder, options)
+        spark, self._old_users = history.sparkSession, f"{folder}/old_users"
+        if not Files(spark, folder).exists(f"{self._old_users}/{MARKER}"):
+            history.select("user_id").distinct().write.mode("overwrite").parquet(self._old_users)
+        self.table = CommittedLog(spark, f"{folder}/new_users", _NEW_USER)
+
+    def settings(self) -> dict[str, str | int]:
+        return self.options.large_state()
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return valid_events(records).select("user_id", "landed_at")
+        old = records.sparkSession.readStream.schema(schema(user_id=LONG)).parquet(self._old_users)
+        active = self.options.policy.valid(records).select("user_id", "landed_at")
+        sightings = active.unionByName(old, allowMissingColumns=True)
+        # A stream's clock stands still within a batch, also when that is replayed.
+        users = sightings.withColumn("batch", F.current_timestamp()).groupBy("user_id")
+        is_first_batch = F.min("batch") == F.max("batch")
+        return users.agg(
+            F.min("landed_at").alias("first_landed_at"),
+            (F.every(F.isnotnull("landed_at")) & is_first_batch).alias("is_new"),
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._old_users.unionByName(self.table.read().select("user_id"))
-        users = batch.groupBy("user_id").agg(F.min("landed_at").alias("first_landed_at"))
-        with cached(users):
-            self.table.append(unseen(users, known, ["user_id"], users.count()).hint("rebalance"))
+        month = F.trunc(utc_day(F.unix_seconds("first_landed_at")), "month")
+        with cached(batch.where("is_new").withColumn("dt", month)) as new:
+            # This also runs for a replay, since Spark stores its state only if the batch is read.
+            months = rows_per_day(new)
+            if not self.table.has_batch(batch_id):
+                self.table.append(sized_by_day(new, months), months, batch_id)

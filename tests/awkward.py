@@ -84,6 +84,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "run_ledger": [_ledger_record(rng, number, rng.choice(all_days)) for number in range(90)],
         "audit_files": _audit_files(),
+        "erasure_requests": [
+            {"request_id": number, "user_id": user, "requested_at": instant(midnight(0))}
+            for number, user in enumerate((2, 2, None, -1, 100, 2**63 - 1, 2**32 + 3))
+        ],
     }
 
 

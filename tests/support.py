@@ -11,8 +11,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.sources.dataset import TABLES
-
 MONDAY = date(2026, 2, 2)
 NAN = float("nan")
 INF = float("inf")
@@ -98,8 +96,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over a dataset's tables."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 

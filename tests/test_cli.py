@@ -1,12 +1,15 @@
 """The command line."""
 
 import json
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from daybook import commands
-from daybook.cli import execute, parse_arguments
-from tests.support import day, deliver, event, values
+from daybook.cli import execute, main, parse_arguments
+from daybook.functions.rules import EVENT_TYPES
+from tests.support import data_files, day, deliver, event, json_line, values
 
 
 @pytest.fixture
@@ -19,7 +22,79 @@ def test_days_are_single_dates_or_ranges():
     assert options.days == {day(0), day(1), day(2), day(7)}
 
 
-@pytest.mark.parametrize("text", ["2026-02-30", "yesterday", "2026-02-04..2026-02-02"])
+@pytest.mark.parametrize(
+    ("option", "numbers"),
+    [("", [2]), ("--dt today", [2]), ("--dt 2026-02-02..yesterday", [0, 1])],
+)
+def test_days_by_the_clock_are_in_utc(option, numbers):
+    evening_out_west = datetime.fromisoformat("2026-02-03T19:00:00-08:00")
+    options = parse_arguments(f"run --root lake {option}".split(), lambda: evening_out_west)
+    assert options.days == set(map(day, numbers))
+
+
+def test_main_sets_utc_and_the_shuffle_width(spark, lake, tmp_path):
+    deliver(tmp_path, 0, [event(1)])
+    names = ["spark.sql.session.timeZone", "spark.sql.shuffle.partitions"]
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        assert main(f"ingest --root {tmp_path} --dt 2026-02-02 --shuffle-partitions 3".split()) == 0
+        assert [spark.conf.get(name) for name in names] == ["UTC", "3"]
+    finally:
+        spark.conf.unset("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert values(lake.curated.read(), "event_id") == [1]
+
+
+def test_reports_show_all_their_rows(command, tmp_path, capsys):
+    def shown():
+        return sum("2026" in row for row in capsys.readouterr().out.splitlines())
+
+    for on in range(7):
+        deliver(tmp_path, on, [event(n, kind=kind, on=on) for n, kind in enumerate(EVENT_TYPES)])
+    command("ingest --dt 2026-02-02..2026-02-08")
+    assert (command("check --dt 2026-02-02..2026-02-08"), shown()) == (1, 7 * 5)
+    assert (command("aggregate --dt 2026-02-02..2026-02-08"), shown()) == (0, 7 + 21)
+
+
+def test_later_commands_accept_the_types_that_ingest_was_given(command, lake, tmp_path):
+    deliver(tmp_path, 0, [event(1, kind="signup")])
+    deliver(tmp_path, 1, [event(2, kind="signup")])
+    deliver(tmp_path / "late", 0, [event(3, kind="Signup "), event(4, kind="click")])
+    command("ingest --dt 2026-02-02 --types view signup --tidy-types")
+    assert command(f"merge --input {tmp_path}/late/raw") == command("refile --dt 2026-02-03") == 0
+    assert values(lake.events_by_type.read(), "event_type", "events") == [("signup", 3)]
+    assert command("run --dt 2026-02-02 --force") == command("stream daily-metrics") == 0
+    assert values(lake.curated.read(), "event_id") == [1, 2, 3]
+    streamed = commands.STREAMS["daily-metrics"](lake, f"{tmp_path}/streams/daily-metrics")
+    assert values(streamed.table.read([day(0)]), "total_events") == [1]
+
+
+def test_a_lake_through_new_fields_repair_expiry_and_erasure(command, spark, tmp_path):
+    def line(record):
+        return json_line(record)[:-1] + ', "props": {"screen": "home"}}'
+
+    for on in (0, 9):
+        misspelt = line(event(3, 777, on=on)).replace("user_id", "uid")
+        deliver(tmp_path, on, [line(event(1, 555, on=on)), line(event("2", 555, on=on)), misspelt])
+    spark.range(555, 556).toDF("user_id").write.parquet(str(tmp_path / "leavers"))
+    days = "--dt 2026-02-02 2026-02-11"
+    assert command("add-fields screen=props.screen") == command(f"run {days}") == 0
+    assert command(f"repair {days} --keys user_id=uid") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/curated"), "screen") == ["home"] * 6
+
+    for step in (f"quarantine {days}", f"derive {days}", "expire --keep-days 9"):
+        assert command(step) == 0
+    assert command(f"erase --input {tmp_path}/leavers") == 0
+    for file in data_files(tmp_path) - data_files(tmp_path / "leavers"):
+        for row in pq.read_table(file).to_pylist():
+            assert row.get("user_id") != 555 and "555" not in row.get("line_text", "")
+    assert not any("555" in file.read_text() for file in tmp_path.rglob("*.jsonl"))
+    assert values(spark.read.parquet(f"{tmp_path}/curated"), "user_id", "screen") == [(777, "home")]
+    assert values(spark.read.parquet(f"{tmp_path}/metrics/daily_metrics"), "total_events") == [1, 3]
+
+
+@pytest.mark.parametrize("text", ["2026-02-30", "tomorrow", "2026-02-04..2026-02-02"])
 def test_other_days_are_refused(text):
     with pytest.raises(SystemExit):
         parse_arguments(["run", "--root", "lake", "--dt", text])
@@ -144,6 +219,7 @@ def test_queries_read_every_layer_of_a_lake(command, spark, tmp_path, name, colu
 @pytest.mark.parametrize("name", commands.STREAMS)
 def test_every_stream_runs_on_the_raw_layer(command, lake, tmp_path, name):
     deliver(tmp_path, 0, [event(1), event(None)])
+    lake.curated.declare([day(0)], complete=[day(0)])
     assert command(f"stream {name} --batch-bytes 1000000") == 0
     job = commands.STREAMS[name](lake, f"{tmp_path}/streams/{name}")
     assert not job.table.read().isEmpty()

@@ -13,12 +13,14 @@ from daybook import (
     QualityGate,
     aggregate_days,
     ingest_days,
+    run_daily,
     run_days,
 )
 from daybook.jobs import ingest
 from daybook.jobs.aggregate import check_days, refresh_stale_days
 from daybook.operators.ledger import latest_records
 from daybook.schemas import LEDGER
+from daybook.sources.days import DayView
 from tests.support import NAN, data_files, day, deliver, event, instant, midnight, values
 
 TODAY = [day(0)]
@@ -139,27 +141,52 @@ def test_large_days_go_alone_and_small_ones_share_passes_of_bounded_size():
     assert found == [list(map(day, numbers)) for numbers in expected]
 
 
-def test_a_backfill_that_fails_keeps_its_earlier_passes(lake, tmp_path, monkeypatch):
+@pytest.mark.parametrize("from_table", [False, True])
+@pytest.mark.parametrize("busy_bytes", [0, 2**30], ids=["a pass per day", "one pass"])
+def test_only_the_day_at_fault_fails(lake, tmp_path, monkeypatch, busy_bytes, from_table):
     def overwrite(rows, days, **options):
         if day(1) in days:
             raise OSError("no space")
         return lake.curated.overwrite(rows, days, **options)
 
-    monkeypatch.setattr(ingest, "BUSY_BYTES", 0)
+    monkeypatch.setattr(ingest, "BUSY_BYTES", busy_bytes)
     days = [day(on) for on in range(3)]
     for on in range(3):
         deliver(tmp_path, on, [event(on, on=on)] * 2)
+    if from_table:
+        lake = replace(lake, raw=DayView(lake.raw.read(), "table"))
     with pytest.raises(OSError, match="no space"):
         ingest_days(replace(lake, curated=Mock(wraps=lake.curated, overwrite=overwrite)), days)
     assert values(lake.ledger.read(), "dt", "status") == list(
-        zip(days, ["success", "failed", "failed"], strict=True)
+        zip(days, ["success", "failed", "success"], strict=True)
     )
 
     records = ingest_days(lake, days)
-    assert [records[on]["status"] for on in days] == ["skipped", "success", "success"]
+    assert [records[on]["status"] for on in days] == ["skipped", "success", "skipped"]
     assert values(lake.curated.read(), "event_id") == [0, 1, 2]
 
 
+def test_days_share_the_time_of_their_pass(lake, tmp_path):
+    for on in range(4):
+        deliver(tmp_path, on, [event(1, on=on)])
+    started = datetime.now(UTC)
+    records = ingest_days(lake, map(day, range(4))).values()
+    seconds = sum(record["elapsed_seconds"] for record in records)
+    assert 0 < seconds <= (datetime.now(UTC) - started).total_seconds()
+    passes = values(lake.ledger.read(), "pass_seconds", "pass_days")
+    assert passes == [(pytest.approx(seconds), 4)] * 4
+
+
+def test_a_run_by_the_clock_reports_the_figures_of_its_steps(lake, tmp_path):
+    deliver(tmp_path, 0, [event(1), event(1), event(2, 2), event(3), event(None)])
+    record = run_daily(lake, "yesterday", clock=lambda: instant(midnight(1)))
+    names = ["raw", "valid", "dedup", "dup_rate", "total_events", "dau"]
+    assert [record[name] for name in names] == [5, 4, 3, 0.25, 3, 2]
+    assert values(lake.ledger.read().where("job = 'pipeline'"), *names) == [(5, 4, 3, 0.25, 3, 2)]
+    with pytest.raises(MissingInputError, match=str(day(1))):
+        run_daily(lake, clock=lambda: instant(midnight(1)))
+
+
 def test_aggregation_records_its_figures_and_both_outputs(lake, tmp_path, frame):
     lake.curated.append(frame([event(1), event(2)]))
     aggregate_days(lake, TODAY)

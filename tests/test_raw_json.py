@@ -77,6 +77,7 @@ def test_audit_files_load_once_and_again_when_overwritten(spark, tmp_path):
     folder = tmp_path / "audit" / f"dt={day(0)}"
     folder.mkdir(parents=True)
     (folder / "aggregate.json").write_text('{\n  "status": "suc')
+    (folder / "pipeline.json").touch()
 
     def load_with_ingest_file(status, hour):
         content = {"status": status, "written_at_utc": f"2026-02-03T0{hour}:00:00+00:00"}
@@ -85,7 +86,13 @@ def test_audit_files_load_once_and_again_when_overwritten(spark, tmp_path):
         table = import_audit_files(files, str(tmp_path / "history"))
         return values(table.read(), "job", "readable", "status")
 
-    first = [("aggregate", False, None), ("ingest", True, "failed")]
+    first = [("aggregate", False, None), ("ingest", True, "failed"), ("pipeline", False, None)]
     assert load_with_ingest_file("failed", hour=1) == first
     assert load_with_ingest_file("failed", hour=1) == first
-    assert load_with_ingest_file("success", hour=2) == [*first, ("ingest", True, "success")]
+    assert load_with_ingest_file("success", hour=2) == sorted([*first, ("ingest", True, "success")])
+
+
+def test_equal_lines_have_different_ids(lake, tmp_path):
+    for on in (0, 1):
+        deliver(tmp_path, on, ["same"] * 3)
+    assert len(set(values(lake.raw.read_lines(), "line_id"))) == 6

@@ -1,5 +1,7 @@
 """Streams end with the same tables however they are cut, and wherever they are stopped."""
 
+import os
+import time
 from unittest.mock import Mock
 
 import pytest
@@ -13,11 +15,23 @@ from daybook.sources.versioned_table import VersionedDayTable
 from daybook.streaming import state
 from daybook.streaming.curated import DailyMetricsStream, IngestStream
 from daybook.streaming.hourly import QualityStream, TypeCountsStream
-from daybook.streaming.job import StreamJob
+from daybook.streaming.job import StreamJob, StreamOptions
 from daybook.streaming.open_days import IN_TIME, OUT_OF_TIME, OpenDaysStream
 from daybook.streaming.sessions import LONG_SESSIONS, SessionStream
+from daybook.streaming.state import CommittedLog
 from daybook.streaming.users import NewUsersStream
-from tests.support import assert_same_table, day, deliver, event, instant, midnight, run_sql, values
+from tests.support import (
+    assert_same_table,
+    data_files,
+    day,
+    deliver,
+    event,
+    instant,
+    midnight,
+    run_sql,
+    start_session,
+    values,
+)
 
 WITH_SEVERAL_WRITES = [
     "stream_daily_metrics",
@@ -26,14 +40,31 @@ WITH_SEVERAL_WRITES = [
     "stream_hourly_type_counts",
     "stream_sliding_active_users",
     "stream_user_sessions",
+    "stream_ingest_open_days",
+    "stream_new_users",
 ]
 
 
-@pytest.mark.parametrize("name", [*WITH_SEVERAL_WRITES, "stream_new_users"])
+@pytest.fixture
+def feed(spark, tmp_path, frame):
+    """Lands records as one delivery, and lets a job catch up with it."""
+
+    def land(job, *records):
+        inbox = str(tmp_path / "inbox")
+        frame(records, LANDED_EVENT).write.mode("append").parquet(inbox)
+        job.catch_up(job.session(spark).readStream.schema(LANDED_EVENT).parquet(inbox))
+
+    return land
+
+
+@pytest.mark.parametrize("name", WITH_SEVERAL_WRITES)
 def test_a_batch_stopped_halfway_and_at_its_end_counts_once(spark, datasets, monkeypatch, name):
-    catch_up, deliveries = StreamJob.catch_up, []
+    catch_up, record, deliveries = StreamJob.catch_up, CommittedLog._record, []
     stop = Mock(side_effect=RuntimeError("stopped"))
 
+    def record_start_only(log, progress):
+        (record if progress.last_attempt in progress.unfinished_attempts else stop)(log, progress)
+
     def stopped_run(job, records, *patches):
         with monkeypatch.context() as patch:
             for target, attribute, replacement in patches:
@@ -44,9 +75,8 @@ def test_a_batch_stopped_halfway_and_at_its_end_counts_once(spark, datasets, mon
     def catch_up_with_stops(job, records):
         deliveries.append(records)
         if len(deliveries) == 2:
-            if name in WITH_SEVERAL_WRITES:
-                tables = (DayTable, VersionedDayTable)
-                stopped_run(job, records, *((table, "overwrite", stop) for table in tables))
+            before_commit = [(table, "overwrite", stop) for table in (DayTable, VersionedDayTable)]
+            stopped_run(job, records, *before_commit, (CommittedLog, "_record", record_start_only))
             apply = job.apply
             stopped_run(job, records, (job, "apply", lambda *batch: stop(apply(*batch))))
         catch_up(job, records)
@@ -57,7 +87,15 @@ def test_a_batch_stopped_halfway_and_at_its_end_counts_once(spark, datasets, mon
     assert_same_table(result, run_sql(datasets["awkward"], getattr(streams, f"{name.upper()}_SQL")))
 
 
-@pytest.mark.parametrize("name", ["stream_daily_metrics", "stream_sliding_active_users"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_daily_metrics",
+        "stream_sliding_active_users",
+        "stream_user_sessions",
+        "stream_ingest_open_days",
+    ],
+)
 def test_large_batches_on_compacted_state_give_the_same_tables(spark, datasets, monkeypatch, name):
     compact = Mock(wraps=state.compact_days)
     monkeypatch.setattr(state, "compact_days", compact)
@@ -156,11 +194,68 @@ def test_open_days_forget_old_keys_and_lose_no_record(spark, tmp_path, frame):
     ]
 
 
-def test_new_users_are_judged_by_the_history_at_the_first_start(tmp_path, frame):
-    NewUsersStream(frame([event(1, 7)]), str(tmp_path))
-    restarted = NewUsersStream(frame([event(1, 7), event(2, 8)]), str(tmp_path))
-    restarted.apply(restarted.prepare(frame([event(1, 7), event(2, 8)])), 0)
-    assert values(restarted.table.read(), "user_id") == [8]
+def test_a_record_behind_the_watermark_is_kept_apart(spark, tmp_path, feed):
+    job = OpenDaysStream(spark, str(tmp_path / "job"))
+    for record in (event(1, on=30), event(2, on=31), event(3), event(4, on=28)):
+        feed(job, record, record)
+    assert values(job.table.read(), "event_id", "arrival") == [
+        (1, IN_TIME),
+        (2, IN_TIME),
+        (3, OUT_OF_TIME),
+        (3, OUT_OF_TIME),
+        (4, IN_TIME),
+    ]
+
+
+def test_a_file_is_read_however_old_its_time_is(lake, tmp_path):
+    job = IngestStream(lake.curated, str(tmp_path / "job"))
+    deliver(tmp_path, 0, [event(1)])
+    job.catch_up(lake.raw.read_stream())
+    deliver(tmp_path, 1, [event(2, on=1)])
+    os.utime(tmp_path / "raw" / f"dt={day(1)}" / "events.jsonl", (0, time.time() - 30 * 86400))
+    job.catch_up(lake.raw.read_stream())
+    assert values(lake.curated.read(), "event_id") == [1, 2]
+
+
+def test_a_batch_writes_only_the_sessions_that_it_changes(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr(state, "COMPACT_EVERY", 3)
+    job, folder = SessionStream(spark, str(tmp_path)), tmp_path / "sessions"
+    history = frame(event(at, user, at=at) for user in range(9) for at in (0, 9000))
+    job.apply(job.prepare(history), 0)
+    before = data_files(folder)
+    job.apply(job.prepare(frame([event(60, 7, at=60)])), 1)
+    written = spark.read.parquet(*map(str, data_files(folder) - before))
+    assert values(written, "user_id", "events", "sign") == [(7, 1, -1), (7, 2, 1)]
+    assert before < data_files(folder)
+
+    job.apply(job.prepare(frame([event(70, 7, at=70)])), 2)
+    assert spark.read.parquet(str(folder)).count() == job.table.read().count() == 18
+
+
+def test_new_users_are_judged_by_the_history_at_the_first_start(tmp_path, frame, feed):
+    NewUsersStream(frame([event(1, 7)]), str(tmp_path / "job"))
+    restarted = NewUsersStream(frame([event(1, 7), event(2, 8)]), str(tmp_path / "job"))
+    feed(restarted, event(2, 8))
+    feed(restarted, event(1, 7), event(3, 8), event(4, 9))
+    assert values(restarted.table.read(), "user_id") == [8, 9]
+
+
+def test_state_is_cut_as_the_session_says_unless_told_otherwise(spark, tmp_path):
+    def partitions(*options):
+        session = OpenDaysStream(spark, str(tmp_path), *options).session(spark)
+        return session.conf.get("spark.sql.shuffle.partitions")
+
+    assert partitions() == spark.conf.get("spark.sql.shuffle.partitions")
+    assert partitions(StreamOptions(state_partitions=500)) == "500"
+
+
+def test_a_second_get_or_create_does_not_break_a_job(spark, tmp_path):
+    first_folder = spark.conf.get("spark.checkpoint.dir")
+    try:
+        session = QualityStream(spark, str(tmp_path)).session(start_session(tmp_path))
+    finally:
+        start_session(first_folder)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "4"
 
 
 def test_a_job_has_its_own_settings_and_leaves_the_session_alone(spark, tmp_path):

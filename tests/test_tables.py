@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from daybook.jobs.compact import compact_days
 from daybook.schemas import CURATED_EVENT
+from daybook.sources import manifest_log
 from daybook.sources.day_table import DayTable
+from daybook.sources.files import Files
 from daybook.sources.layout import (
     MAX_FILE_ROWS,
     MIN_FILE_ROWS,
@@ -182,3 +184,31 @@ def test_simultaneous_commits_both_count_and_the_forced_one_wins(versioned, fram
 
     backfill.overwrite(frame([event(35, on=5)]), [day(5)])
     assert values(backfill.read(), "event_id") == [1, 2, 16, 20, 35]
+
+
+def test_finding_the_latest_manifest_does_not_list_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest_log, "PAGE_MANIFESTS", 3)
+    log = manifest_log.ManifestLog(Files(spark, str(tmp_path)), str(tmp_path))
+    for number in range(100):
+        assert log.add({"number": number}, log.latest()[1])
+
+    files = Mock(wraps=Files(spark, str(tmp_path)))
+    (latest,), seen = manifest_log.ManifestLog(files, str(tmp_path)).latest()
+    assert latest["number"] == 99 and len(seen) <= 6
+    assert len(files.method_calls) < 25
+
+
+def test_a_commit_that_many_others_overtake_still_counts(versioned, frame, monkeypatch):
+    monkeypatch.setattr(manifest_log, "PAGE_MANIFESTS", 1)
+    other, overtaking = VersionedDayTable(versioned.spark, versioned.path, CURATED_EVENT), [6, 7, 8]
+    publish = versioned._files.publish_text
+
+    def publish_late(*arguments):
+        while overtaking:
+            on = overtaking.pop()
+            other.overwrite(frame([event(on, on=on)]), [day(on)])
+        publish(*arguments)
+
+    monkeypatch.setattr(versioned._files, "publish_text", publish_late)
+    versioned.overwrite(frame([event(5, on=5)]), [day(5)])
+    assert values(other.read(), "event_id") == [0, 1, 2, 5, 6, 7, 8]

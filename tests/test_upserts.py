@@ -3,11 +3,14 @@
 import pytest
 
 from daybook import aggregate_days
-from daybook.jobs.corrections import erase_users, merge_late, refile_events
+from daybook.jobs.corrections import merge_late, refile_events
+from daybook.jobs.erasure import erase_users
 from daybook.jobs.quarantine import REJECTED_RECORD, split_records
 from daybook.operators import lookup
-from daybook.schemas import EVENT, EVENT_KEY, LONG, schema
+from daybook.schemas import CURATED_EVENT, EVENT, EVENT_KEY, LONG, schema
 from daybook.sources.day_table import DayTable
+from daybook.sources.files import Files
+from daybook.sources.layout import in_files
 from tests.support import NAN, data_files, day, event, instant, midnight, values
 
 
@@ -41,7 +44,7 @@ def test_merge_replaces_only_what_changes_and_only_once(lake, frame):
             event(4, 7, on=3),
         ]
     )
-    assert merge_late(lake.curated, late) == {day(0), day(1), day(3)}
+    assert merge_late(lake.curated, late) == {day(0): 1, day(3): 1}
 
     merged = lake.curated.read([day(0), day(3)])
     assert values(merged, "event_id", "user_id") == [(1, 7), (2, 1), (3, 1), (4, 7)]
@@ -54,6 +57,37 @@ def test_merge_replaces_only_what_changes_and_only_once(lake, frame):
     assert data_files(lake.curated.path) == files
 
 
+def test_one_update_rewrites_one_file(spark, tmp_path, frame):
+    table = DayTable(spark, str(tmp_path / "odd name%"), CURATED_EVENT)
+    table.overwrite(in_files(frame(event(n, at=5) for n in range(200)), {day(0): 6}), [day(0)])
+    before = {file: file.read_bytes() for file in data_files(table.path)}
+    merge_late(table, frame([event(17, 7, at=4)]))
+    assert data_files(table.path) == before.keys()
+    assert sum(file.read_bytes() != content for file, content in before.items()) == 1
+    expected = [(n, 7 if n == 17 else 1) for n in range(200)]
+    assert values(table.read(), "event_id", "user_id") == expected
+
+
+def test_a_merge_stopped_between_two_files_is_finished_by_the_next(lake, frame, monkeypatch):
+    days, replace, replaced = [day(0), day(1)], Files.replace, []
+
+    def replace_first_day_only(files, source, target):
+        if str(day(1)) in target:
+            raise OSError("stopped")
+        replaced.append(replace(files, source, target))
+
+    lake.curated.overwrite(frame(event(n, on=n % 2, at=5) for n in range(4)), days)
+    aggregate_days(lake, days)
+    late = frame([event(0, 7), event(1, 7, on=1)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Files, "replace", replace_first_day_only)
+        merge_late(lake.curated, late)
+    assert replaced and values(lake.curated.read(), "event_id") == [0, 1, 2, 3]
+    assert merge_late(lake.curated, late) == {day(1): 1}
+    aggregate_days(lake, days)
+    assert values(lake.daily_metrics.read(), "dau") == [2, 2]
+
+
 def test_a_day_that_only_gains_events_is_not_rewritten(lake, frame):
     lake.curated.overwrite(frame([event(1)]), [day(0)])
     files = data_files(lake.curated.path)
