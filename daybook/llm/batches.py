@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
 
-type Batches = Iterator[pa.RecordBatch]
+# A plain alias, since one from a type statement would make executors import this module.
+Batches = Iterator[pa.RecordBatch]
 
 
 def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:

@@ -1,7 +1,11 @@
 """The ready-made queries and the pipeline, on a sample corpus and on planted cases."""
 
+import os
 import re
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 from random import Random
 
 import duckdb
@@ -77,6 +81,23 @@ def test_a_hot_key_is_spread_without_changing_the_join(spark):
     assert values(hot.join(many, few, "id")) == values(many.join(few, "key"))
 
 
+def test_executors_need_no_copy_of_the_library(datasets, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from daybook.llm import queries as q
+from tests.support import start_session
+spark = start_session({str(tmp_path)!r})
+for query in (
+    q.toxicity_scores, q.source_mix, q.document_languages, q.pseudonymized_texts,
+    q.similar_vectors, q.archived_pages, q.language_model_scores, q.near_duplicates,
+):
+    assert query(spark, {datasets["sample"]!r}).collect()
+"""
+    environment = os.environ | {"PYTHONPATH": ""}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)
+
+
 def write_corpus(table, folder, texts, labels, items) -> str:
     rows = [(n, text, "en", [None, "a", "b"][n % 3], len(text or "")) for n, text in texts.items()]
     table(rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
