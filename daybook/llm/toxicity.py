@@ -35,9 +35,13 @@ _SIEVE_BITS = 18
 _BIAS = -4.0
 
 _MAX_FEATURES = 4000
-_SPARSITY = 1.0
 _STEPS = 400
 
+# The L1 penalty of a feature, and how fast it fades with the feature's strength. A plain penalty
+# would drop clear insults wherever others already explain the few labelled documents.
+_PENALTY = 2.0
+_PENALTY_DECAY = 10
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -111,8 +115,9 @@ def offending_sentences(
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Maximize the noisy-or likelihood of the labels under an L1 penalty, by projected Adam."""
-    features = _telling_features(texts, toxic)
+    """Maximize the noisy-or likelihood of the labels under an adaptive lasso, by Adam."""
+    features, strength = _telling_features(texts, toxic)
+    penalty = _PENALTY * np.exp(-_PENALTY_DECAY * strength)
     sentence, feature, text = _instances(texts, features)
     # The last parameter is the logarithm of the leak.
     values = np.append(np.zeros(len(features)), -3.0)
@@ -125,7 +130,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         by_total = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
         by_evidence = by_total[text] / (1 + np.exp(-_BIAS - evidence))
         by_weight = np.bincount(feature, by_evidence[sentence], len(features))
-        slope = np.append(by_weight + _SPARSITY, (by_total.sum() + _SPARSITY) * leak)
+        slope = np.append(by_weight + penalty, (by_total.sum() + 1) * leak)
         mean, square = 0.9 * mean + 0.1 * slope, 0.98 * square + 0.02 * slope**2
         pace = 0.2 * (1 - step / _STEPS) * np.sqrt(1 - 0.98**step) / (1 - 0.9**step)
         values = np.maximum(values - pace * mean / (np.sqrt(square) + 1e-9), lowest)
@@ -211,8 +216,8 @@ def _instances(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, ...]:
     return sentence, feature, text[first]
 
 
-def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """The sorted features that several toxic texts have, and most clearly more often than others."""
+def _telling_features(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that toxic texts have surprisingly often, and by how many nats a text."""
     features, in_toxic = np.unique(_once_per_text(texts.filter(toxic)), return_counts=True)
     features, in_toxic = features[in_toxic > 1], in_toxic[in_toxic > 1]
     clean = _once_per_text(texts.filter(~toxic))
@@ -223,7 +228,8 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     surprise = in_toxic * np.log1p(excess / expected) - excess
     best = np.argsort(-surprise, kind="stable")[:_MAX_FEATURES]
     # The more toxic texts there are, the more features a few of them share by chance.
-    return np.sort(features[best[surprise[best] > np.log1p(toxic.sum())]])
+    best = np.sort(best[surprise[best] > np.log1p(toxic.sum())])
+    return features[best], surprise[best] / toxic.sum()
 
 
 def _once_per_text(texts: pa.Array) -> np.ndarray:
