@@ -62,9 +62,9 @@ def gram_log_chances(counts: DataFrame, depth: int, tasks: int) -> DataFrame:
         return pa.table(found)
 
     deep = counts.withColumn("task", F.pmod(F.xxhash64(latest_two), F.lit(tasks))).groupBy("task")
-    deep = stored(deep.applyInArrow(weigh_subtrees, f"gram long, count long, {numbers}"), "subtrees")
+    deep = deep.applyInArrow(weigh_subtrees, f"gram long, count long, {numbers}")
     pair = F.shiftleft(F.shiftright("gram", 8 * depth), 8) + F.col("gram").bitwiseAND(0xFF)
-    deep = deep.withColumn("pair", pair)
+    deep = stored(deep, "subtrees").withColumn("pair", pair)
 
     top = F.broadcast(counts.sparkSession.createDataFrame(_weigh_top(deep)))
     logs = [F.log10(F.expr(f"shallow{bit} + onward{bit} * chance{bit}")) for bit in _BITS]

@@ -1,4 +1,4 @@
-"""The tables of a corpus folder, each kept as ``<table>.parquet``, and the models learnt from it."""
+"""The tables of a corpus folder, each kept as ``<table>.parquet``, and its models."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +32,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     known = labels.where(~is_held_out()).select("doc_id", F.col("toxic").alias("label"))
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    clean, toxic = (
-        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(MAX_LABELS_PER_CLASS)
-        for label in (0, 1)
-    )
+    shuffled = (known.where(F.col("label") == n).orderBy(F.xxhash64("doc_id")) for n in (0, 1))
+    clean, toxic = (rows.limit(MAX_LABELS_PER_CLASS) for rows in shuffled)
     chosen = docs.sparkSession.createDataFrame(clean.union(toxic).toArrow())
     return train_toxicity(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 

@@ -57,7 +57,7 @@ class KdTree:
     def nearest_first(
         self, points: np.ndarray, query: np.ndarray, first_batch: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The rows and distances of the tree's ``points``, in ever farther batches of doubling size.
+        """The rows and distances of the tree's ``points``, in ever farther, doubling batches.
 
         A node is opened only once it could hold a point of the next batch.
         """

@@ -93,7 +93,7 @@ class LanguageModel:
     network: Network
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest ``language`` of each text, the first by name in a tie, and its ``score``."""
+        """Each text's likeliest ``language``, the first by name in a tie, and its ``score``."""
         votes = np.zeros((len(texts), len(self.languages)))
         for part in chunk_slices(texts):
             windows, text = _windows(texts[part])

@@ -117,8 +117,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _fingerprinted(lines: DataFrame) -> DataFrame:
     worded = lines.where(has_words(F.col("text")))
     hashed = worded.select("line.*", word_hashes(F.col("text")).alias("words"))
-    hashed = hashed.withColumns({"digest": F.xxhash64("words"), "features": F.array_distinct("words")})
-    printed = simhash(hashed, ["doc_id", "line_no", "digest"])
+    summaries = {"digest": F.xxhash64("words"), "features": F.array_distinct("words")}
+    printed = simhash(hashed.withColumns(summaries), ["doc_id", "line_no", "digest"])
     return printed.select(F.struct("doc_id", "line_no").alias("line"), *_WORDING)
 
 

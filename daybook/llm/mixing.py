@@ -114,14 +114,16 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mi
 
 
 def cycled_weights(docs: DataFrame, pattern: Sequence[float]) -> Weights:
-    """Give the sources, in order of code points and null last, the weights of a repeated pattern."""
+    """Give the sources, in order of code points and null last, these weights in turn."""
     sources = [row.source for row in docs.select("source").distinct().take(MAX_SOURCES + 1)]
     if len(sources) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")
     return dict(zip(sorted(sources, key=_source_order), cycle(pattern)))
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], recipe: Recipe) -> list[Fraction]:
+def capped_targets(
+    sizes: Sequence[int], weights: Sequence[float], recipe: Recipe
+) -> list[Fraction]:
     """Share the words by weight. What a source can't give within its repeats goes to the others."""
     left = Fraction(sum(sizes) if recipe.total_words is None else recipe.total_words)
     shares = {number: Fraction(weight) for number, weight in enumerate(weights) if weight}
@@ -217,7 +219,8 @@ def _source_order(source: str | None) -> tuple[bool, str]:
 
 
 def _sized(docs: DataFrame, weights: Weights) -> DataFrame:
-    names = small_frame(docs.sparkSession, [{"name": name} for name in weights], schema(name=STRING))
+    names = [{"name": name} for name in weights]
+    names = small_frame(docs.sparkSession, names, schema(name=STRING))
     size = F.size(spaced_words(F.col("text"))).cast("long")
     sizes = docs.select("doc_id", "source", size.alias("size")).dropna(subset="doc_id")
     is_named = F.col("source").eqNullSafe(F.col("name"))

@@ -167,9 +167,10 @@ def _search_cell(space: _Space, rows: pa.Table, visitors: Batches) -> Batches:
     """Index one task's vectors, and answer the queries that visit it."""
     if not len(rows):
         return
-    ids, units = _contenders(rows["vec_id"].to_numpy(), space.units(rows["embedding"]), space.search)
+    k = space.search.k
+    ids, units = _contenders(rows["vec_id"].to_numpy(), space.units(rows["embedding"]), k)
     points = space.project(units)
-    tree, k = KdTree(points, _LEAF_POINTS), space.search.k
+    tree = KdTree(points, _LEAF_POINTS)
 
     def nearest(own_id: int, unit: np.ndarray, point: np.ndarray, floor: float) -> tuple:
         found, scores = np.empty(0, np.int64), np.empty(0)
@@ -192,13 +193,13 @@ def _search_cell(space: _Space, rows: pa.Table, visitors: Batches) -> Batches:
         yield pa.record_batch(list(answers), ["query_id", "vec_id", "score"])
 
 
-def _contenders(ids: np.ndarray, units: np.ndarray, search: Search) -> tuple[np.ndarray, ...]:
+def _contenders(ids: np.ndarray, units: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Each id once, and of equal vectors the k + 1 lowest, since the others lose every tie."""
     ids, first = np.unique(ids, return_index=True)
     units = units[first]
     whole_rows = units.view(np.dtype((np.void, units[0].nbytes))).ravel()
     _, vector, copies = np.unique(whole_rows, return_inverse=True, return_counts=True)
-    kept = np.argsort(vector, kind="stable")[expand(copies)[1] <= search.k]
+    kept = np.argsort(vector, kind="stable")[expand(copies)[1] <= k]
     return ids[kept], units[kept]
 
 

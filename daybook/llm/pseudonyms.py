@@ -32,7 +32,7 @@ _SSN_FIELDS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_00
 
 @dataclass(frozen=True)
 class Permutation:
-    """A keyed permutation of the numbers below ``size``, by a Feistel network with cycle walking."""
+    """A keyed permutation of the numbers below ``size``, by Feistel rounds and cycle walking."""
 
     key: bytes
     size: int

@@ -79,11 +79,12 @@ class Layout:
 
 
 def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> DataFrame:
-    """Archive ``page_id``, ``url`` and ``html`` in a folder without an archive; return its manifest.
+    """Archive ``page_id``, ``url`` and ``html``, and return the manifest.
 
     Null html is an empty payload, and a missing URL becomes ``urn:page:<id>``. Rows without an id
     are left out, and rows equal in id and payload are written once. A record larger than the file
-    limit gets a file of its own. No rows give an archive without files.
+    limit gets a file of its own. No rows give an archive without files. A folder that holds an
+    archive already is refused.
     """
     spark = pages.sparkSession
     files = Files(spark, folder)
@@ -157,7 +158,7 @@ def _revisits(outlines: DataFrame, layout: Layout) -> DataFrame:
         F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("count")
     )
     shared = stored(payloads.where("count > 1"), "shared-payloads")
-    found = HotKeys.of(shared, ["digest"]).join(large.select("page_id", "digest"), shared, "page_id")
+    found = HotKeys.of(shared, ["digest"]).join(large.drop("url", "bytes"), shared, by="page_id")
     return found.where("page_id != original.page_id").drop("count")
 
 

@@ -38,7 +38,8 @@ def test_held_out_toxicity(spark, sample):
 
 def test_held_out_languages(spark, sample):
     found = queries.document_languages(spark, sample).where("held_out")
-    pairs = values(found.join(corpus.read(spark, sample, "documents"), "doc_id"), "lang", "lang_pred")
+    documents = corpus.read(spark, sample, "documents")
+    pairs = values(found.join(documents, "doc_id"), "lang", "lang_pred")
     assert np.mean([lang == predicted for lang, predicted in pairs]) > 0.98
 
 

@@ -34,7 +34,8 @@ def test_no_overlap_is_missed_and_none_invented(table, monkeypatch, broadcast_ke
     items = [prose(random, length) for length in (7, 8, 12, 13, 14, 20, 40)]
     docs = []
     for _ in range(400):
-        quoted = random.choice(items).split()[random.choice([0, 0, 1, 5]) :][: random.randint(11, 18)]
+        start = random.choice([0, 0, 1, 5])
+        quoted = random.choice(items).split()[start : start + random.randint(11, 18)]
         swaps = random.sample(range(len(quoted)), min(len(quoted), random.choice([0, 1, 2, 2, 3])))
         before, after = (prose(random, random.choice([0, 1, 9])) for _ in range(2))
         docs.append(f"{before} {swapped(random, ' '.join(quoted), swaps)} {after}")
@@ -55,13 +56,14 @@ def test_an_overlap_is_located_at_the_end_of_a_very_long_text(table):
     item = prose(random, 30)
     quoted = swapped(random, item, [10, 20]).upper().replace(" ", ",\n")
     docs = table([(1, f"{prose(random, 150_000)} {quoted}")])
-    assert values(find_overlaps(docs, table([(9, item), (7, item)], ITEMS))) == [(1, 7, 150_000, 30)]
+    items = table([(9, item), (7, item)], ITEMS)
+    assert values(find_overlaps(docs, items)) == [(1, 7, 150_000, 30)]
 
 
 def test_odd_rows_and_a_passage_that_many_documents_quote(table):
     item = prose(Random(5), 20)
     odd = [(-1, None, 0), (-2, "", 0), (-3, "clean", None), (None, item, 0), (0, item, 0)]
-    docs = table([*odd, *((n, item, 0) for n in range(700))], "doc_id long, text string, words long")
+    docs = table(odd + [(n, item, 0) for n in range(700)], "doc_id long, text string, words long")
     items = table([(1, item), (1, item), (2, None), (None, "clean"), (3, "")], ITEMS)
 
     flags = values(flag_contaminated(docs, items))

@@ -26,7 +26,7 @@ def numbered_corpus() -> list[tuple]:
     random = Random(15)
     sources = random.choices(["big", "Zed", "é", None, "tiny"], [60, 15, 15, 10, 1], k=300)
     return [
-        (doc_id, " \n".join(f"{doc_id}:{place}" for place in range(random.randrange(90))), source, "")
+        (doc_id, " \n".join(f"{doc_id}:{n}" for n in range(random.randrange(90))), source, "")
         for doc_id, source in enumerate(sources)
     ]
 
@@ -91,8 +91,8 @@ def test_only_the_seed_changes_a_mix(table):
 
 
 def test_odd_rows(table):
-    rows = [(1, None, "a"), (2, " ", "b"), (3, "w " * 200_000, "b"), (4, "x", None), (None, "y", "a")]
-    docs = table((row + ("clash",) for row in [*rows, rows[3]]), DOCS)
+    rows = [(1, None, "a"), (2, " ", "b"), (3, "w " * 200_000, "b"), (4, "x", None)]
+    docs = table((row + ("clash",) for row in [*rows, rows[3], (None, "y", "a")]), DOCS)
     mix = plan_mix(docs, cycled_weights(docs, (5, 2, 1)))
     assert values(mix.usage(), "doc_id", "size", "source_size", "target", "taken") == [
         (1, 0, 0, 0.0, 0),

@@ -39,7 +39,7 @@ def test_recall_and_exact_scores(table, spread, cell_rows):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = units @ units.T - 3 * np.eye(3000)
     assert [row[:2] for row in found] == [(q, r) for q in range(0, 3000, 20) for r in range(1, 6)]
-    assert [row[3] for row in found] == pytest.approx([cosines[q, v] for q, _, v, _ in found], 1e-12)
+    assert all(score == pytest.approx(cosines[q, v], rel=1e-12) for q, _, v, score in found)
     assert np.mean([v in np.argsort(-cosines[q])[:5] for q, _, v, _ in found]) >= 0.93
 
 

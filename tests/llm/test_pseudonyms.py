@@ -89,14 +89,14 @@ def test_neighbouring_values_are_all_found(chosen, separator):
 
 def test_documents_stay_linked_and_odd_rows_unchanged(table):
     long_text = "word 1 " * 300_000 + "a" * 100_000 + " 192.0.2.44"
-    rows = [(1, "at 192.0.2.44"), (1, "at 192.0.2.44"), (2, long_text), (3, None), (4, ""), (None, "x")]
+    rows = [(1, "at 192.0.2.44")] * 2 + [(2, long_text), (3, None), (4, ""), (None, "x")]
     docs = table((row + ("clash",) for row in rows), "doc_id long, text string, pii_spans string")
     hidden = pseudonymize(docs, "test secret")
 
     found = {row.doc_id: row for row in hidden.collect()}
     assert found[1].text[3:] == found[2].text[-10:] != "192.0.2.44"
     assert [tuple(span) for span in found[1].pii_spans] == [("ip_address", 3, 13)]
-    assert [tuple(found[doc_id])[1:] for doc_id in (3, 4, None)] == [(None, []), ("", []), ("x", [])]
+    assert [tuple(found[n])[1:] for n in (3, 4, None)] == [(None, []), ("", []), ("x", [])]
     restored = pseudonymize(hidden, "test secret", undo=True)
     assert values(restored, "doc_id", "text") == values(docs, "doc_id", "text")
     assert values(pseudonymize(table([]), "test secret")) == []

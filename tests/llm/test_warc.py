@@ -22,7 +22,7 @@ def site() -> list[tuple]:
     random = Random(19)
     common = prose(random, 40)
     return [
-        (n, f"https://example.org/{n}", common if n % 3 == 1 else prose(random, random.randrange(99)))
+        (n, f"https://example.org/{n}", common if n % 3 == 1 else prose(random, n % 99))
         for n in random.sample(range(-300, 600), 900)
     ]
 
@@ -46,7 +46,8 @@ def test_files_are_sorted_bounded_listed_and_the_same_on_every_run(spark, table,
     assert all(one.last_page_id < other.first_page_id for one, other in pairwise(manifest))
     plain = b"".join(gzip.decompress(files[name]) for name in sorted(files))
     assert list(map(int, re.findall(rb"\r\nPage-ID: (-?\d+)", plain))) == list(range(-300, 600))
-    assert set(re.findall(rb"Refers-To: (\S+)", plain)) < set(re.findall(rb"Record-ID: (\S+)", plain))
+    referred_to = set(re.findall(rb"Refers-To: (\S+)", plain))
+    assert referred_to < set(re.findall(rb"Record-ID: (\S+)", plain))
 
     records = {row.page_id: row for row in read_warc(spark, str(tmp_path / "b c")).collect()}
     for page_id, url, html in pages:
