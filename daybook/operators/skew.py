@@ -34,8 +34,11 @@ class HotKeys:
         return rows.join(F.broadcast(self.parts), self.key, "left").fillna({"parts": 1})
 
     def scatter(self, rows: DataFrame, by: str) -> DataFrame:
-        """Add a ``salt`` that puts each row into one part of its key, chosen by column ``by``."""
-        salt = F.pmod(F.xxhash64(by), F.col("parts"))
+        """Add a ``salt`` that puts each row into one part of its key, chosen by column ``by``.
+
+        Rows that share a part under one key are parted under another.
+        """
+        salt = F.pmod(F.xxhash64(*self.key, by), F.col("parts"))
         return self.with_parts(rows).withColumn("salt", salt).drop("parts")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
