@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.simhash import BITS, differing_bits, simhash
-from daybook.llm.skew import HotKeys
 from daybook.llm.steps import stored
 from daybook.llm.text import has_words, word_hashes
 from daybook.operators.components import connected_components
 from daybook.operators.lookup import matching, sieved
+from daybook.operators.skew import HotKeys
 
 # Two hashes that together identify a sequence of words.
 _WORDING = ["fingerprint", "digest"]
@@ -174,12 +174,18 @@ def _spelled(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _sorted_neighbours(entries: DataFrame, hot: HotKeys) -> DataFrame:
-    """Each line as ``one``, with the ``other`` that precedes it in its part of a bucket."""
-    order = Window.partitionBy("bucket", "salt").orderBy("fingerprint", "words", "line")
-    one = F.struct("line", "fingerprint", "words")
-    return hot.scatter(entries, "line").select(
-        one.alias("one"), F.lag(one).over(order).alias("other")
-    )
+    """Each line as ``one``, with the ``other`` that precedes it in its part of a bucket.
+
+    The first lines of a bucket's parts are chained in the same way.
+    """
+
+    def chained(rows: DataFrame, *within: str) -> DataFrame:
+        order = Window.partitionBy(*within).orderBy("one")
+        return rows.withColumn("other", F.lag("one").over(order))
+
+    lines = entries.select("bucket", F.struct("fingerprint", "words", "line").alias("one"))
+    in_parts = chained(hot.scatter(lines, "one"), "bucket", "salt")
+    return in_parts.union(chained(in_parts.where(F.isnull("other")), "bucket"))
 
 
 def _across_groups(entries: DataFrame, hot: HotKeys) -> DataFrame:

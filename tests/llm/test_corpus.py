@@ -11,11 +11,9 @@ from random import Random
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from daybook.llm import corpus, queries
-from daybook.llm.skew import PART_ROWS, HotKeys
 from tests.llm.texts import prose, swapped
 from tests.support import assert_same_table, values
 
@@ -73,15 +71,6 @@ def test_every_document_gets_one_row(spark, sample, query):
     assert values(query(spark, sample), "doc_id") == values(documents, "doc_id")
 
 
-def test_a_hot_key_is_spread_without_changing_the_join(spark):
-    many = spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
-    few = many.select("key").distinct().withColumn("value", F.col("key") * 2)
-    hot = HotKeys.of(many.groupBy("key").count(), ["key"])
-    largest = hot.scatter(many, "id").groupBy("key", "salt").count().agg(F.max("count")).first()[0]
-    assert largest < 2 * PART_ROWS
-    assert values(hot.join(many, few, "id")) == values(many.join(few, "key"))
-
-
 def test_executors_need_no_copy_of_the_library(datasets, tmp_path):
     script = f"""
 import sys

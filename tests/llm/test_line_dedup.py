@@ -7,8 +7,9 @@ from random import Random
 import pytest
 from xxhash import xxh64_intdigest
 
-from daybook.llm import skew
+from daybook.llm import line_dedup
 from daybook.llm.line_dedup import Likeness, block_masks, dedup_lines, repeated_lines
+from daybook.operators import skew
 from tests.llm.texts import components, prose, swapped
 from tests.support import values
 
@@ -64,6 +65,25 @@ def test_groups_equal_those_of_all_pairs(table, monkeypatch, max_bits, part_rows
     assert 40 < len(expected) < len(lines) - 20
 
 
+@pytest.mark.parametrize("max_bits", [0, 3])
+def test_a_large_family_with_one_fingerprint_is_not_paired_up(table, monkeypatch, max_bits):
+    base = prose(Random(0), 60).split()
+    variants = [
+        [*base[:one], base[other], *base[one + 1 : other], base[one], *base[other + 1 :]]
+        for one, other in combinations(range(60), 2)
+    ]
+    verified, examined = line_dedup._verified, []
+
+    def counting(pairs, *others):
+        examined.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    found = repeated_lines(table(enumerate(map(" ".join, variants))), Likeness(max_bits))
+    assert values(found, "original.doc_id") == [0] * (len(variants) - 1)
+    assert sum(examined) < 5 * len(variants)
+
+
 @pytest.mark.parametrize("lines", [0, 10**6, 10**9, 10**12])
 def test_some_mask_avoids_any_three_bits(lines):
     masks = block_masks(3, lines)
