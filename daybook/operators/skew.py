@@ -22,9 +22,10 @@ class HotKeys:
     parts: DataFrame
 
     @classmethod
-    def of(cls, counts: DataFrame, key: list[str]) -> Self:
-        """Find them in a table that has the ``count`` of rows of each key."""
-        largest = counts.where(F.col("count") > PART_ROWS).orderBy(F.desc("count"), *key)
+    def of(cls, counts: DataFrame, key: list[str], usual_rows: float = 0) -> Self:
+        """Find them by each key's ``count`` of rows. Up to ``usual_rows`` a key stays whole."""
+        is_large = F.col("count") > max(PART_ROWS, usual_rows)
+        largest = counts.where(is_large).orderBy(F.desc("count"), *key)
         parts = F.least(F.ceil(F.col("count") / PART_ROWS), F.lit(MAX_PARTS))
         hot = largest.limit(MAX_HOT_KEYS).select(*key, parts.alias("parts"))
         return cls(key, counts.sparkSession.createDataFrame(hot.toArrow(), hot.schema))
