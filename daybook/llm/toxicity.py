@@ -119,8 +119,8 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     features, strength = _telling_features(texts, toxic)
     penalty = _PENALTY * np.exp(-_PENALTY_DECAY * strength)
     sentence, feature, text = _instances(texts, features)
-    # The last parameter is the logarithm of the leak.
-    values = np.append(np.zeros(len(features)), -3.0)
+    # Strong features start out weighted. The last parameter is the logarithm of the leak.
+    values = np.append(3 * (1 - penalty / _PENALTY), -3.0)
     lowest = np.append(np.zeros(len(features)), -10.0)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
@@ -133,7 +133,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         slope = np.append(by_weight + penalty, (by_total.sum() + 1) * leak)
         mean, square = 0.9 * mean + 0.1 * slope, 0.98 * square + 0.02 * slope**2
         pace = 0.2 * (1 - step / _STEPS) * np.sqrt(1 - 0.98**step) / (1 - 0.9**step)
-        values = np.maximum(values - pace * mean / (np.sqrt(square) + 1e-9), lowest)
+        values = np.maximum(values - pace * mean / (np.sqrt(square) + 0.1), lowest)
     used = values[:-1] > 0
     return ToxicityModel(features[used], values[:-1][used], float(np.exp(values[-1])))
 
