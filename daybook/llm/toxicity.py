@@ -217,26 +217,30 @@ def _instances(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _telling_features(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features that toxic texts have surprisingly often, and by how many nats a text."""
-    features, in_toxic = np.unique(_once_per_text(texts.filter(toxic)), return_counts=True)
-    features, in_toxic = features[in_toxic > 1], in_toxic[in_toxic > 1]
-    clean = _once_per_text(texts.filter(~toxic))
-    clean.sort()
+    """The sorted features that are commoner in toxic texts, and the surprise in nats per text.
+
+    A feature counts once for each different word of a text, so a stem gains from its many endings
+    while a word gains nothing from being repeated. It must occur in at least two toxic texts.
+    """
+    text, hashes = _vocabulary_features(texts.filter(toxic))
+    features, first, feature = np.unique(hashes, return_index=True, return_inverse=True)
+    is_shared = np.bincount(feature, text != text[first][feature]) > 0
+    features, in_toxic = features[is_shared], np.bincount(feature)[is_shared]
+    clean = np.sort(_vocabulary_features(texts.filter(~toxic))[1])
     in_clean = np.searchsorted(clean, features, "right") - np.searchsorted(clean, features)
+
     expected = (in_clean + 0.5) * toxic.sum() / (np.sum(~toxic) + 1)
     excess = np.maximum(in_toxic - expected, 0)
     surprise = in_toxic * np.log1p(excess / expected) - excess
     best = np.argsort(-surprise, kind="stable")[:_MAX_FEATURES]
-    # The more toxic texts there are, the more features a few of them share by chance.
-    best = np.sort(best[surprise[best] > np.log1p(toxic.sum())])
+    best = np.sort(best[surprise[best] > 0])
     return features[best], surprise[best] / toxic.sum()
 
 
-def _once_per_text(texts: pa.Array) -> np.ndarray:
-    """The distinct features of each text, end to end."""
-    found = [np.empty(0, np.uint64)]
+def _vocabulary_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features of each text's different words: the numbers of their texts, and hashes."""
+    found = [(np.empty(0, np.int32), np.empty(0, np.uint64))]
     for part in chunk_slices(texts):
-        for text, hashes in _features(texts[part]):
-            _, first = np.unique(hashes + text.view(np.uint64), return_index=True)
-            found.append(hashes[first])
-    return np.concatenate(found)
+        words = pa.array(" ".join(set(text.lower().split())) for text in texts[part].to_pylist())
+        found += [(part.start + text.astype(np.int32), hashes) for text, hashes in _features(words)]
+    return tuple(map(np.concatenate, zip(*found)))
