@@ -160,7 +160,7 @@ def erase(lake: Lake, options: Namespace) -> None:
     erased = erase_from_layers(layers, lake.spark.read.parquet(options.input), lake.ledger)
     if derived.user_summary.loaded_days():
         derived.user_summary.purge(derived.user_days)
-    _show_metrics(lake, restate(lake, erased["curated"]))
+    _show_metrics(lake, restate(lake, erased["curated"], also=lake.daily_metrics.days()))
     if folders := [folder for layer in layers.values() for folder in leftovers(layer)]:
         raise CommandError(f"stopped jobs left folders that may hold erased users: {folders}")
 

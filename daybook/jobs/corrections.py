@@ -68,11 +68,15 @@ def replay_repaired(
         return _correct(lake, REPAIR, lost, lambda rows: add_events(curated, rows))
 
 
-def restate(lake: Lake, records: Records) -> Records:
-    """Aggregate the complete days that a correction has changed, now or before a stop."""
-    complete = lake.curated.complete_days(records) - lake.expired(records)
-    unchanged = {day for day in complete if records[day]["status"] != SUCCESS}
-    due = complete - up_to_date(lake.curated, lake.metrics, unchanged)
+def restate(lake: Lake, records: Records, also: Collection[date] = ()) -> Records:
+    """Aggregate the complete days that a correction has changed.
+
+    Its other days, and those in ``also``, are aggregated if a stopped job has left them stale.
+    """
+    days = records.keys() | also
+    complete = lake.curated.complete_days(days) - lake.expired(days)
+    changed = {day for day, record in records.items() if record["status"] == SUCCESS}
+    due = complete - up_to_date(lake.curated, lake.metrics, complete - changed)
     return aggregate_days(lake, due, force=True)
 
 

@@ -4,7 +4,7 @@ Only the files that hold such a record are rewritten, each in place and in one s
 version of it remains, a stop loses nothing else, and a second run finishes what is left.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -34,23 +34,30 @@ def erase_from_layers(
     for name, layer in layers.items():
         job = f"{ERASE}:{name}"
         with JobAudit(ledger, job, (), False, source=layer, targets=[layer], run=run) as audit:
-            for day, records in sorted(erase_users(layer, requests).items()):
+            for day, records in sorted(erase_users(layer, requests, audit.open.update).items()):
                 audit.close(day, SUCCESS, changed_rows=records)
         outcome[name] = audit.records
     return outcome
 
 
-def erase_users(layer: Layer, users: DataFrame) -> dict[date, int]:
-    """Remove every record of the ``user_id`` values in ``users``; return how many per day."""
+def erase_users(
+    layer: Layer, users: DataFrame, announce: Callable[[Collection[date]], None] = lambda days: None
+) -> dict[date, int]:
+    """Remove every record of the ``user_id`` values in ``users``; return how many per day.
+
+    ``announce`` is told the days before any of them changes.
+    """
     with (
         set_aside(users.select("user_id").distinct(), "users") as users,
         set_aside(find_users(layer, users), "erased") as hits,
     ):
+        erased = dict(hits.groupBy("dt").agg(F.sum("records")).collect())
+        announce(erased)
         if "line_text" in hits.columns:
             layer.edit(hits, lambda lines: without_elements(lines, hits))
         else:
             layer.edit(hits, lambda rows: without(rows, users, ["user_id"], users.count()))
-        return dict(hits.groupBy("dt").agg(F.sum("records")).collect())
+    return erased
 
 
 def find_users(layer: Layer, users: DataFrame) -> DataFrame:

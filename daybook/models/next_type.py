@@ -5,6 +5,7 @@ each type's chance after a given type and pause. The other tilts those chances b
 less often a user chose each type than they predicted.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -17,7 +18,7 @@ from daybook.functions.times import has_usable_time, period_number
 from daybook.operators.behavior import EVENT_ORDER
 from daybook.operators.lookup import matching
 from daybook.operators.sessions import SESSION_GAP
-from daybook.operators.timeline import with_previous
+from daybook.operators.timeline import busy_users, with_previous
 from daybook.sources.scratch import materialize
 
 TYPES = ("view", "click", "purchase")
@@ -34,10 +35,11 @@ _CONTEXT = ["previous_type", "pause_class"]
 
 @dataclass(frozen=True)
 class NextTypeModel:
-    """``chance_<type>`` per context, and ``tilt_<type>`` per user."""
+    """``chance_<type>`` per context, ``tilt_<type>`` per user, and any known busy users."""
 
     contexts: DataFrame
     users: DataFrame
+    busy: Sequence[int] | None = None
 
     def predict(self, events: DataFrame, after: date) -> DataFrame:
         """For each event with a ``dt`` after the given one, ``p_<type>`` from the event before."""
@@ -48,15 +50,15 @@ class NextTypeModel:
         total = sum(weights.values())
         chances = [(weight / total).alias(f"p_{name}") for name, weight in weights.items()]
         is_wanted = F.col("dt") > after
-        wanted = _with_context(_leading_up_to(events, is_wanted)).where(is_wanted)
+        wanted = _with_context(_leading_up_to(events, is_wanted), self.busy).where(is_wanted)
         known = _with_chances(wanted, self.contexts).join(self.users, "user_id", "left")
         return known.select("dt", "event_id", "event_type", *chances)
 
 
-def train(events: DataFrame) -> NextTypeModel:
+def train(events: DataFrame, busy: Sequence[int] | None = None) -> NextTypeModel:
     """Count the types of ``events`` by user and context, and derive both tables from that."""
     by_type = [F.count_if(is_type(name)).alias(name) for name in TYPES]
-    grouped = _with_context(events).groupBy("user_id", *_CONTEXT)
+    grouped = _with_context(events, busy).groupBy("user_id", *_CONTEXT)
     counts = materialize(grouped.agg(F.count("*").alias("events"), *by_type), "type-counts")
 
     def chance(name: str) -> Column:
@@ -76,13 +78,14 @@ def train(events: DataFrame) -> NextTypeModel:
     tilts = [tilt(name).alias(f"tilt_{name}") for name in TYPES]
     users = _with_chances(counts, contexts).groupBy("user_id").agg(*tilts)
     # Against a stored table, unlike an aggregate, Spark can split the join for a busy user.
-    return NextTypeModel(contexts, materialize(users, "user-tilts"))
+    return NextTypeModel(contexts, materialize(users, "user-tilts"), busy)
 
 
 def backtest(events: DataFrame, test_days: int = 7) -> DataFrame:
     """Train without the last ``test_days`` days, and predict each of their events."""
     cutoff = (last_day(events) or date.today()) - timedelta(test_days)
-    return train(events.where(F.col("dt") <= cutoff)).predict(events, after=cutoff)
+    model = train(events.where(F.col("dt") <= cutoff), busy_users(events))
+    return model.predict(events, after=cutoff)
 
 
 def _leading_up_to(events: DataFrame, is_wanted: Column) -> DataFrame:
@@ -97,9 +100,9 @@ def _leading_up_to(events: DataFrame, is_wanted: Column) -> DataFrame:
     return wanted.unionByName(materialize(context, "context"))
 
 
-def _with_context(events: DataFrame) -> DataFrame:
+def _with_context(events: DataFrame, busy: Sequence[int] | None) -> DataFrame:
     steps = events.where(has_usable_time()).select("user_id", "event_type", *EVENT_ORDER)
-    steps = with_previous(steps, "before", F.struct("event_ts", "event_type"), EVENT_ORDER)
+    steps = with_previous(steps, "before", F.struct("event_ts", "event_type"), EVENT_ORDER, busy)
     pause = F.coalesce(F.col("event_ts") - F.col("before.event_ts"), F.lit(float("inf")))
     previous_type = F.when(pause <= SESSION_GAP, F.col("before.event_type")).otherwise("start")
     pause_class = sum((pause > seconds).cast("int") for seconds in _PAUSE_CLASSES)
