@@ -1,5 +1,6 @@
 """Append-only Parquet tables."""
 
+from datetime import UTC, date, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,23 +9,52 @@ from pyspark.sql.types import StructType
 from daybook.frames import small_frame
 from daybook.sources.files import Files
 
+_PAGE = "appended-"
+_FOLDED = "_folded"
+
 
 class AppendLog:
-    """A table that grows by one folder per append, so that concurrent writers never collide."""
+    """A table that grows by one folder per append, so that concurrent writers never collide.
+
+    The appends of a day form a page. Once no writer can still be adding to it, its rows are also
+    written as one folded copy. Readers take that instead, and so list days rather than appends.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._files = Files(spark, path)
 
-    def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
-        """Add rows and return them as written. A repeat under the same ``name`` replaces them."""
-        folder = f"{self.path}/{name or uuid4().hex}"
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def append(self, rows: DataFrame, today: date | None = None) -> None:
+        """Add rows. The first append of a day also folds the pages from before yesterday."""
+        today = today or datetime.now(UTC).date()
+        page = f"{self.path}/{_PAGE}{today}"
+        is_first = not self._files.exists(page)
+        rows.select(*self.schema.names).write.parquet(f"{page}/{uuid4().hex}")
+        if is_first:
+            self._fold(before=f"{_PAGE}{today - timedelta(1)}")
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        if not Files(self.spark, self.path).exists(self.path):
+        folded = self._folded()
+        return self._scan([folded.get(name, f"{self.path}/{name}") for name in self._pages()])
+
+    def _fold(self, before: str) -> None:
+        closed = {name for name in self._pages() if _PAGE < name < before}
+        for name in closed - self._folded().keys():
+            rows = self._scan([f"{self.path}/{name}"]).hint("rebalance")
+            rows.write.parquet(f"{self.path}/{_FOLDED}/{name}/{uuid4().hex}")
+
+    def _pages(self) -> list[str]:
+        return [name for name in self._files.names(self.path) if not name.startswith(("_", "."))]
+
+    def _folded(self) -> dict[str, str]:
+        """A finished folded copy of each page that has one."""
+        markers = self._files.matching(f"{self.path}/{_FOLDED}", "*/*/_SUCCESS")
+        return {marker.split("/")[-3]: marker.rpartition("/")[0] for marker in markers}
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)

@@ -9,11 +9,10 @@ from daybook.frames import cached, rows_per_day, run_together
 from daybook.functions.rules import is_rejected
 from daybook.functions.times import HOUR, has_usable_time, utc_day, utc_hour
 from daybook.schemas import DATE, DOUBLE, LANDED_EVENT, LONG, STRING, TIMESTAMP, schema
-from daybook.sources.append_log import AppendLog
-from daybook.sources.layout import one_file_per_day
+from daybook.sources.layout import balanced_by_day, one_file_per_day
 from daybook.sources.versioned_table import VersionedDayTable
 from daybook.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
-from daybook.streaming.state import BatchLog, add_counts
+from daybook.streaming.state import BatchLog, CommittedLog, add_counts
 
 _QUALITY = schema(dt=DATE, landed_hour=TIMESTAMP, raw=LONG, rejected=LONG, reject_rate=DOUBLE)
 _HOUR_AND_TYPE = schema(dt=DATE, hour_start=TIMESTAMP, event_type=STRING)
@@ -72,7 +71,7 @@ class TypeCountsStream(StreamJob):
     ) -> None:
         super().__init__(folder, options)
         self.table = VersionedDayTable(spark, f"{folder}/hourly_counts", _TYPE_COUNTS)
-        self.late_rows = AppendLog(spark, f"{folder}/late_rows", LANDED_EVENT)
+        self.late_rows = CommittedLog(spark, f"{folder}/late_rows", LANDED_EVENT)
         self._counted = BatchLog(spark, f"{folder}/counted", _COUNTED_KEY)
         self._open_seconds = (1 + grace_hours) * HOUR
 
@@ -86,19 +85,21 @@ class TypeCountsStream(StreamJob):
             return
         is_late = F.col("is_late")
 
-        def divert_late() -> tuple[DataFrame, set[date]]:
-            diverted = _keys(self.late_rows.append(batch.where(is_late), f"batch-{batch_id}"))
-            return diverted, set(rows_per_day(diverted))
+        def divert(late: DataFrame) -> set[date]:
+            if not self.late_rows.has_batch(batch_id):
+                self.late_rows.append(balanced_by_day(late), rows_per_day(late), batch_id)
+            return set(rows_per_day(_keys(late)))
 
         def note_others() -> tuple[DataFrame, set[date]]:
             return self._counted.first_sightings(_keys(batch.where(~is_late)), batch_id)
 
-        spark = batch.sparkSession
-        (late, late_days), (fresh, fresh_days) = run_together(spark, divert_late, note_others)
-        gains = fresh.selectExpr("*", "1 AS events", "0 AS late_rows").unionByName(
-            late.selectExpr("*", "0 AS events", "1 AS late_rows")
-        )
-        add_counts(self.table, gains, ["events", "late_rows"], fresh_days | late_days, batch_id)
+        with cached(batch.where(is_late)) as late:
+            both = run_together(batch.sparkSession, lambda: divert(late), note_others)
+            late_days, (fresh, fresh_days) = both
+            gains = fresh.selectExpr("*", "1 AS events", "0 AS late_rows").unionByName(
+                _keys(late).selectExpr("*", "0 AS events", "1 AS late_rows")
+            )
+            add_counts(self.table, gains, ["events", "late_rows"], fresh_days | late_days, batch_id)
 
 
 def _keys(records: DataFrame) -> DataFrame:

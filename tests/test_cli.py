@@ -196,7 +196,7 @@ def test_quarantine_and_audit_import_write_below_the_root(command, spark, tmp_pa
     assert written("quarantine/accepted", "event_id") == [1]
     assert written("quarantine/rejected", "event_id") == [None, 2]
     assert written("quarantine/lines", "line_text") == ["{broken"]
-    assert written("audit_history/*", "status") == ["success"]
+    assert written("audit_history/*/*", "status") == ["success"]
 
 
 @pytest.mark.parametrize(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.jobs.compact import compact_days
 from daybook.schemas import CURATED_EVENT
 from daybook.sources import manifest_log
+from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import DayTable
 from daybook.sources.files import Files
 from daybook.sources.layout import (
@@ -212,3 +213,11 @@ def test_a_commit_that_many_others_overtake_still_counts(versioned, frame, monke
     monkeypatch.setattr(versioned._files, "publish_text", publish_late)
     versioned.overwrite(frame([event(5, on=5)]), [day(5)])
     assert values(other.read(), "event_id") == [0, 1, 2, 5, 6, 7, 8]
+
+
+def test_old_appends_are_read_from_one_file_per_day(spark, tmp_path, frame):
+    log = AppendLog(spark, str(tmp_path), CURATED_EVENT)
+    for number, on in enumerate([0, 0, 0, 0, 1, 1, 2]):
+        log.append(frame([event(number)]), today=day(on))
+    assert values(log.read(), "event_id") == list(range(7))
+    assert len(log.read().inputFiles()) == 1 + 2 + 1
