@@ -1,12 +1,17 @@
 """Aggregation: curated days to the two metrics tables."""
 
+from collections import Counter
+from collections.abc import Mapping
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import run_together, small_frame
+from daybook.frames import rows_per_day, run_together, small_frame
+from daybook.functions.times import on_days
 from daybook.jobs.audit import Days, JobAudit, Records, Run
+from daybook.operators.changes import balance, user_gains
+from daybook.operators.dedup import with_event_date
 from daybook.operators.ledger import stale_days
 from daybook.operators.metrics import as_figures, daily_totals, events_by_type, for_days
 from daybook.schemas import AGGREGATE, DAILY_METRICS, EXPIRED, SUCCESS
@@ -39,6 +44,43 @@ def aggregate_days(
     return audit.records
 
 
+def shift_metrics(lake: Lake, changes: DataFrame, row_counts: Mapping[date, int]) -> set[date]:
+    """Move the metrics of days that were up to date by the ``changes`` just merged into them.
+
+    That takes no shuffle of the days' events. A day whose published figures don't add up to its
+    rows afterwards is left stale, for :func:`aggregate_days` to count anew. Returns the others.
+    """
+    events, changes = lake.curated.read(row_counts), changes.where(on_days(row_counts))
+    moved = lake.events_by_type.read(row_counts).drop("event_date")
+    moved = moved.unionByName(balance(changes, "event_type", "stored_type"))
+    moved = moved.groupBy("dt", "event_type").agg(F.sum("events").alias("events"))
+    types, rows, users, gains = run_together(
+        lake.spark,
+        lambda: moved.where("events != 0").toArrow().to_pylist(),
+        lambda: rows_per_day(events),
+        lambda: dict(lake.daily_metrics.read(row_counts).select("dt", "dau").collect()),
+        lambda: dict(user_gains(events, changes, sum(row_counts.values())).collect()),
+    )
+    counted = Counter()
+    for row in types:
+        counted[row["dt"]] += row["events"]
+    days = {day for day in users if counted[day] == rows[day]}
+    totals = {day: {"total_events": rows[day], "dau": users[day] + gains[day]} for day in days}
+
+    types = with_event_date(small_frame(lake.spark, types, moved.schema))
+    with JobAudit(
+        lake.ledger, AGGREGATE, days, True, source=lake.curated, targets=lake.metrics
+    ) as audit:
+        run_together(
+            lake.spark,
+            lambda: _write_totals(lake, totals),
+            lambda: lake.events_by_type.overwrite(one_file_per_day(types), days),
+        )
+        for day in sorted(days):
+            audit.close(day, SUCCESS, **totals[day])
+    return days
+
+
 def refresh_stale_days(lake: Lake) -> Records:
     """Aggregate exactly the days that the ledger shows as ingested since their last aggregation."""
     ingests = stale_days(lake.ledger.read()).select("dt", F.unix_micros("ingested_at"))
@@ -76,11 +118,15 @@ def _write_metrics(lake: Lake, days: set[date]) -> Records:
         totals = {day: {"total_events": 0, "dau": 0} for day in sorted(days)}
         for day, total_events, dau in daily_totals(events).collect():
             totals[day] = {"total_events": total_events, "dau": dau}
-        rows = [{"dt": day, "event_date": day.isoformat()} | totals[day] for day in totals]
-        lake.daily_metrics.overwrite(small_frame(lake.spark, rows, DAILY_METRICS), days)
+        _write_totals(lake, totals)
         return totals
 
     def write_types() -> None:
         lake.events_by_type.overwrite(one_file_per_day(events_by_type(events)), days)
 
     return run_together(lake.spark, write_totals, write_types)[0]
+
+
+def _write_totals(lake: Lake, totals: Records) -> None:
+    rows = [{"dt": day, "event_date": day.isoformat()} | totals[day] for day in totals]
+    lake.daily_metrics.overwrite(small_frame(lake.spark, rows, DAILY_METRICS), totals)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.frames import cached, rows_per_day
 from daybook.functions.times import on_days
-from daybook.jobs.aggregate import aggregate_days
+from daybook.jobs.aggregate import aggregate_days, shift_metrics
 from daybook.jobs.audit import Days, JobAudit, Records
 from daybook.operators.changes import INSERTED, UPDATED, find_changes, misfiled_events
 from daybook.operators.dedup import keep_earliest, stamp_ingested
@@ -21,7 +21,6 @@ from daybook.operators.lookup import matching, unseen, without
 from daybook.operators.policy import DEFAULT_POLICY, IngestPolicy
 from daybook.operators.repair import KEY_SPELLINGS, repaired_records
 from daybook.schemas import EVENT_KEY, EXPIRED, MERGE, REFILE, REPAIR, SUCCESS, added_columns
-from daybook.sources.append_log import AppendLog
 from daybook.sources.day_table import DayTable
 from daybook.sources.days import as_days, up_to_date
 from daybook.sources.lake import Lake
@@ -36,18 +35,29 @@ def merge_deliveries(lake: Lake, late: DataFrame) -> Records:
     """Take in late raw records, and restate the metrics of the complete days that they change.
 
     Records of a day that has no curated folder yet wait for its ingest. So merging and running a
-    day give the same result in either order.
+    day give the same result in either order. Metrics that were up to date move by the changes
+    alone. A stop leaves them stale, and the next merge then counts those days anew.
     """
-    policy = lake.policy()
-    records = _correct(lake, MERGE, late, lambda rows: merge_late(lake.plain_curated, rows, policy))
-    restate(lake, records)
+    shifted: set[date] = set()
+
+    def merge(rows: DataFrame, days: set[date]) -> dict[date, int]:
+        current = up_to_date(lake.curated, lake.metrics, lake.curated.complete_days(days))
+
+        def follow(changes: DataFrame, counts: Mapping[date, int]) -> None:
+            if due := {day: counts[day] for day in current.intersection(counts)}:
+                shifted.update(shift_metrics(lake, changes, due))
+
+        return merge_late(lake.plain_curated, rows, lake.policy(), follow)
+
+    records = _correct(lake, MERGE, late, merge)
+    restate(lake, {day: record for day, record in records.items() if day not in shifted})
     return records
 
 
 def refile_days(lake: Lake, days: Days) -> Records:
     """Add events that lie only in these raw days to the days they belong to, and restate those."""
     strays = misfiled_events(lake.raw.read(as_days(days)), lake.policy(), *lake.extra_columns)
-    records = _correct(lake, REFILE, strays, lambda rows: add_events(lake.plain_curated, rows))
+    records = _correct(lake, REFILE, strays, lambda rows, _: add_events(lake.plain_curated, rows))
     restate(lake, records)
     return records
 
@@ -65,7 +75,7 @@ def replay_repaired(
     events = keep_earliest(lake.policy().valid(repaired), *lake.extra_columns)
     with set_aside(events, "repaired") as events:
         lost = unseen(events, curated.read(days), EVENT_KEY, events.count())
-        return _correct(lake, REPAIR, lost, lambda rows: add_events(curated, rows))
+        return _correct(lake, REPAIR, lost, lambda rows, _: add_events(curated, rows))
 
 
 def restate(lake: Lake, records: Records, also: Collection[date] = ()) -> Records:
@@ -84,13 +94,13 @@ def merge_late(
     curated: DayTable,
     late: DataFrame,
     policy: IngestPolicy = DEFAULT_POLICY,
-    change_log: AppendLog | None = None,
+    follow: Callable[[DataFrame, Mapping[date, int]], None] | None = None,
 ) -> dict[date, int]:
     """Upsert raw records with the result that ingest would have given had they come on time.
 
     New events go to new files. Only files that hold a replaced event are rewritten, and their
-    other rows keep ``ingested_at``. The inserted and updated rows also go to ``change_log`` if one
-    is given. Returns how many they are per day.
+    other rows keep ``ingested_at``. Returns how many rows were inserted or updated per day, and
+    first shows those rows and counts to ``follow`` if that is given.
     """
     curated.recover()
     extras = added_columns(curated.schema)
@@ -99,9 +109,10 @@ def merge_late(
             return {}
         found = find_changes(curated.read(arrivals), incoming, sum(arrivals.values()), *extras)
         with set_aside(found, "changes") as changes:
-            if change_log:
-                change_log.append(changes)
-            return _write_changes(curated, changes)
+            counts = _write_changes(curated, changes)
+            if follow:
+                follow(changes, counts)
+    return counts
 
 
 def add_events(curated: DayTable, events: DataFrame) -> dict[date, int]:
@@ -139,7 +150,10 @@ def refile_events(table: DayTable, raw: DataFrame) -> set[date]:
 
 
 def _correct(
-    lake: Lake, job: str, records: DataFrame, apply: Callable[[DataFrame], Mapping[date, int]]
+    lake: Lake,
+    job: str,
+    records: DataFrame,
+    apply: Callable[[DataFrame, set[date]], Mapping[date, int]],
 ) -> Records:
     """Keep ``records`` among the lake's late ones, then ``apply`` those of its curated days."""
     curated = lake.plain_curated
@@ -152,7 +166,7 @@ def _correct(
                 fresh = records.where(on_days(audit.open)).subtract(lake.late.read(audit.open))
                 lake.late.append(sized_by_day(fresh, sizes))
             audit.skip(audit.open - curated.days(), AWAITING_INGEST)
-            for day, rows in sorted(apply(records.where(on_days(audit.open))).items()):
+            for day, rows in sorted(apply(records.where(on_days(audit.open)), audit.open).items()):
                 audit.close(day, SUCCESS, changed_rows=rows)
             audit.skip(audit.open, NOTHING_NEW)
     return audit.records

@@ -33,8 +33,8 @@ def find_changes(
     """Those of at most ``incoming_rows`` deduplicated events that add to ``stored`` or improve it.
 
     ``outcome`` is 'inserted' for a new event and 'updated' for one that is strictly earlier than
-    all its stored copies. ``stored_user_id`` is the user that the event had before. ``extras``
-    are added columns, which break ties.
+    all its stored copies. ``stored_user_id`` and ``stored_type`` are what the event had before.
+    ``extras`` are added columns, which break ties.
     """
     rivals = narrowed(stored, incoming, EVENT_KEY, incoming_rows)
     rank = copy_rank(*extras)
@@ -45,8 +45,29 @@ def find_changes(
         "new.*",
         F.when(F.isnull("old"), INSERTED).otherwise(UPDATED).alias("outcome"),
         F.col("old.user_id").alias("stored_user_id"),
+        F.col("old.event_type").alias("stored_type"),
     )
-    return stamp_ingested(with_event_date(changes)).select(*CHANGED_EVENT.names, *extras)
+    columns = [*CHANGED_EVENT.names, "stored_type", *extras]
+    return stamp_ingested(with_event_date(changes)).select(columns)
+
+
+def balance(changes: DataFrame, column: str, stored_column: str) -> DataFrame:
+    """Per day and value of a column: the ``events`` it gains by ``changes``, less its losses."""
+    both = f"stack(2, {column}, 1, {stored_column}, -1) AS ({column}, events)"
+    entries = changes.selectExpr("dt", both).dropna()
+    return entries.groupBy("dt", column).agg(F.sum("events").alias("events"))
+
+
+def user_gains(merged: DataFrame, changes: DataFrame, changed_rows: int) -> DataFrame:
+    """Per day, by how many ``users`` the changes now in ``merged`` have raised its active ones.
+
+    Only the events of the users that they name are counted.
+    """
+    key, gains = ["dt", "user_id"], balance(changes, "user_id", "stored_user_id")
+    counts = sieved(merged, gains, key, 2 * changed_rows).groupBy(key).count()
+    now = F.zeroifnull("count")
+    users = F.count_if(now > 0) - F.count_if(now - F.col("events") > 0)
+    return gains.join(counts, key, "left").groupBy("dt").agg(users.alias("users"))
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, updates: int) -> DataFrame:

@@ -44,7 +44,8 @@ def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     staging.store_curated(spark, data_dir, curated)
     outcomes = schema(dt=DATE, event_id=LONG, outcome=STRING)
     change_log = AppendLog(spark, scratch_folder(spark, "changes"), outcomes)
-    changed = merge_late(curated, load(spark, data_dir, "late_events"), change_log=change_log)
+    late = load(spark, data_dir, "late_events")
+    changed = merge_late(curated, late, follow=lambda rows, _: change_log.append(rows))
     labelled = curated.read(changed).join(change_log.read(), EVENT_KEY, "left")
     untouched = curated.read(curated.days() - changed.keys())
     merged = labelled.unionByName(untouched, allowMissingColumns=True)

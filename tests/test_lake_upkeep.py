@@ -20,6 +20,7 @@ from daybook import (
     merge_deliveries,
     run_days,
 )
+from daybook.jobs import aggregate
 from daybook.jobs.corrections import refile_days, replay_repaired
 from daybook.jobs.erasure import erase_from_layers, erase_users, leftovers
 from daybook.jobs.overlap import rehearse_overlap
@@ -53,6 +54,23 @@ def test_merging_and_running_agree_in_any_order(lake, tmp_path, frame, order):
     assert lake.late.read().count() == 3
 
 
+def test_a_merge_moves_current_metrics_and_recounts_only_doubtful_ones(lake, frame, monkeypatch):
+    days = [day(0), day(1)]
+    stored = [event(1, 7, "click", at=5), event(2, 8, at=5), event(3, 8), event(1, on=1)]
+    lake.curated.overwrite(frame(stored), days)
+    aggregate_days(lake, days)
+    lake.curated.append(frame([event(2, 2, on=1)]))
+    recount = Mock(wraps=aggregate._write_metrics)
+    monkeypatch.setattr(aggregate, "_write_metrics", recount)
+
+    late = [event(1, 9), event(2, 9, "purchase"), event(4, 9), event(5, 6), event(3, 3, on=1)]
+    merge_deliveries(lake, frame(late))
+    recount.assert_called_once_with(lake, {day(1)})
+    assert values(lake.daily_metrics.read(), "total_events", "dau") == [(3, 3), (5, 3)]
+    types = values(lake.events_by_type.read([day(0)]), "event_type", "events")
+    assert types == [("purchase", 1), ("view", 4)]
+
+
 def test_corrections_publish_neither_held_nor_half_written_days(lake, tmp_path, frame):
     deliver(tmp_path, 0, [event(1), event(None)])
     deliver(tmp_path, 2, [event(2), event(2, on=1)])
