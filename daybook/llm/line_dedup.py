@@ -31,6 +31,9 @@ _WORDING = ["fingerprint", "digest"]
 # Shuffling and sorting a row costs about as much as comparing this many pairs of fingerprints.
 _ROW_COST = 100
 
+# Common words pull all fingerprints one way, so ordinary buckets reach this many times their share.
+_USUAL_EXCESS = 40
+
 # Words of a stretch that is aligned on its own, to accept very long lines in linear time.
 _STRETCH = 2000
 
@@ -124,14 +127,16 @@ def _fingerprinted(lines: DataFrame) -> DataFrame:
 
 def _groups(docs: DataFrame, wordings: DataFrame, likeness: Likeness) -> DataFrame:
     """Every wording that is linked to an earlier one, as ``node``, with its group's first."""
-    masks = block_masks(likeness.max_bits, wordings.count())
+    count = wordings.count()
+    masks = block_masks(likeness.max_bits, count)
     buckets = F.array(*(F.col("fingerprint").bitwiseAND(_signed(mask)) for mask in masks))
 
     def in_buckets(lines: DataFrame) -> DataFrame:
         return lines.withColumn("bucket", F.explode(buckets))
 
     entries = in_buckets(wordings.select(_WORDING))
-    hot = HotKeys.of(entries.groupBy("bucket").count(), ["bucket"])
+    even_share = count / 2 ** min(mask.bit_count() for mask in masks)
+    hot = HotKeys.of(entries.groupBy("bucket").count(), ["bucket"], _USUAL_EXCESS * even_share)
     crowded = stored(_crowded(entries, hot, likeness.max_bits), "crowded")
     crowded = stored(matching(wordings, crowded, _WORDING, crowded.count()), "crowded-lines")
     spelled = stored(_spelled(docs, crowded), "spelled")
