@@ -1,7 +1,13 @@
 """From raw documents to a shuffled training mix.
 
 Every stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the corpus folder
-for side tables. All but the last return the columns of ``documents``.
+for side tables. All but the last return the columns of ``documents``, and any others that
+``docs`` has, whatever their names.
+
+In every stage, texts of any length count whole, no rows give no rows, and repeated rows are one
+document, which stays or goes as one. Of equal documents the lowest id stays. Null and empty texts
+pass all filters but near-dedup, where they are copies of each other, and add nothing to the mix.
+Rows without an id can only be dropped as toxic, and aren't mixed. A null source is a source.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +29,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated lines, and drop the documents of which this leaves only white space."""
-    cut = dedup_lines(docs)
+    others = F.struct(*docs.drop("doc_id", "text").columns).alias("others")
+    cut = dedup_lines(docs.select("doc_id", "text", others))
     is_whole = F.col("lines_removed") == 0
-    n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length("text"))
+    n_chars = F.when(is_whole, F.col("others.n_chars")).otherwise(F.length("text"))
     kept = cut.where(is_whole | F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", n_chars).select(docs.columns)
+    kept = kept.withColumn("others", F.col("others").withField("n_chars", n_chars))
+    return kept.select("doc_id", "text", "others.*").select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
