@@ -11,6 +11,8 @@ from random import Random
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from daybook.llm import corpus, queries
@@ -128,5 +130,43 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, table, tmp_pat
     assert set(mixed) <= set(kept) and len(mixed) == pytest.approx(len(kept), abs=2)
 
 
+def test_every_stage_takes_odd_rows_and_keeps_other_columns(spark, table, tmp_path):
+    random = Random(22)
+    twin, long_text = prose(random, 30), prose(random, 120_000)
+    rows = [(1, None), (2, ""), (3, twin), (3, twin), (4, twin), (5, long_text), (None, twin)]
+    names = ["lines_removed", "others", "toxicity", "words", "fingerprint", "size", "position"]
+    docs = table((row + (None,) * 3 for row in rows), DOCUMENTS)
+    docs = docs.withColumns({name: F.lit(name) for name in names})
+    folder = write_corpus(table, tmp_path, {}, [(3, 0), (3, 0), (5, None)], [(None, None)])
+
+    survivors = {
+        "toxicity": [None, 1, 2, 3, 3, 4, 5],
+        "line_dedup": [None, 1, 2, 3, 3, 5],
+        "simhash_near_dedup": [None, 1, 3, 3, 5],
+        "decontamination": [None, 1, 2, 3, 3, 4, 5],
+    }
+    *filters, (_, mix) = corpus_pipeline.STAGES
+    for name, stage in filters:
+        expected = [row for row in values(docs) if row[0] in survivors[name]]
+        assert values(stage(spark, docs, folder)) == expected
+    taken = mix(spark, docs, folder).groupBy("doc_id").agg(F.sum("words"))
+    assert values(taken) == [(3, 30), (4, 30), (5, 120_000)]
+
+
+@pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.benchmark_contamination])
+def test_no_step_needs_python_or_a_cross_join(spark, datasets, monkeypatch, capsys, query):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    query(spark, datasets["sample"]).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 3
+    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plans)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, table, tmp_path):
     assert values(corpus_pipeline.run(spark, write_corpus(table, tmp_path, {}, [], []))) == []
