@@ -33,8 +33,8 @@ def _highest_remaining(histogram: DataFrame, deviations: int) -> int:
 
     Call a count stable if trimming the counts up to it removes nothing. Adding larger counts
     never pulls the limit below a stable one, so trimming ends exactly at the highest stable
-    count. N events have under sqrt(2 N) distinct counts, so these are tested on the driver, whose
-    whole numbers are exact at any size.
+    count. N events have under sqrt(2 N) distinct counts, so these are collected and tested in
+    Python, whose whole numbers are exact at any size.
     """
     distinct = histogram.groupBy("events").agg(F.sum("users"))
     highest = n = total = squares = 0

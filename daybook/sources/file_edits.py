@@ -26,7 +26,7 @@ def replace_files(
     """Make each of the ``targets`` below ``root`` hold just the rows that name it as ``file``.
 
     A column ``position`` sets their order and isn't written. Files keep their modification times.
-    Spark's own listing already holds the targets on the driver, which bounds their broadcast.
+    The targets are part of a listing that Spark has in memory, which bounds their broadcast.
     """
     if not targets:
         return

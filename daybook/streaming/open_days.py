@@ -15,6 +15,7 @@ from daybook.streaming.state import CommittedLog
 IN_TIME = "in_time"
 OUT_OF_TIME = "out_of_time"
 
+_MICROS = 10**6
 _ARRIVAL = schema(CURATED_EVENT, arrival=STRING)
 
 
@@ -67,9 +68,10 @@ class OpenDaysStream(StreamJob):
             per_day = batch.groupBy("dt").agg(F.count("*"), F.max(landed)).collect()
             if self.table.has_batch(batch_id):
                 return
-            # Spark's own watermark stays at least a second behind this one.
             newest = self.table.note() or 0
-            in_time = F.col("is_open") & (landed >= newest - self._open_seconds * 10**6)
+            # Spark's own watermark starts at 0, and stays at least a second behind this one.
+            watermark = max(newest - self._open_seconds * _MICROS, _MICROS)
+            in_time = F.col("is_open") & (landed >= watermark)
             rows = stamp_ingested(batch.where(in_time == F.col("is_first"))).withColumn(
                 "arrival", F.when(in_time, IN_TIME).otherwise(OUT_OF_TIME)
             )

@@ -23,8 +23,8 @@ def results(request, spark, datasets):
     def compute(name, dataset):
         return QUERIES[name](spark, datasets[dataset]).toArrow()
 
-    selected = (item for item in request.session.items if "results" in item.fixturenames)
-    cases = [item.callspec.params for item in selected]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["dataset"]): pool.submit(compute, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
