@@ -6,6 +6,7 @@ text's answer is the mean over its windows, weighted by the letters in them.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import chunk_slices, expand, text_bytes
-from daybook.llm.sampling import labelled_sample
+from daybook.llm.sampling import fit_in_task, labelled_sample
 
 UNDETERMINED = "und"
 
@@ -116,28 +117,8 @@ def train_languages(
     Rows with a null or without letters are ignored. With none left, ``und`` is the only language.
     """
     sample = labelled_sample(examples, max_docs, max_bytes)
-    windows, text = _windows(sample["text"].combine_chunks())
-    random = np.random.default_rng(seed)
-    if not len(windows):
-        return LanguageModel([UNDETERMINED], untrained_network(1, random))
-    languages, labels = np.unique(sample["label"].to_numpy()[text], return_inverse=True)
-    # Every document is drawn equally often, so that a few long ones don't define a language.
-    chance = 1 / np.bincount(text)[text]
-    draws = random.choice(len(windows), (_STEPS, _BATCH), p=chance / chance.sum())
-
-    network = untrained_network(len(languages), random)
-    moments = {name: np.zeros((2, *weights.shape)) for name, weights in vars(network).items()}
-    for step, rows in enumerate(draws, 1):
-        # About half of the windows are cut short, to teach the network very short texts too.
-        visible = np.arange(WINDOW) < random.integers(4, 2 * WINDOW, (_BATCH, 1))
-        slopes = network.gradients(windows[rows] * visible, labels[rows])
-        pace = 0.02 * (1 - step / _STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for name, weights in vars(network).items():
-            mean, square = moments[name]
-            mean += 0.1 * (getattr(slopes, name) - mean)
-            square += 0.01 * (getattr(slopes, name) ** 2 - square)
-            weights -= pace * mean / (np.sqrt(square) + 1e-8)
-    return LanguageModel(languages.tolist(), network)
+    languages, weights = fit_in_task(sample, partial(_fit, seed))
+    return LanguageModel(languages, Network(**weights))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -171,6 +152,31 @@ def untrained_network(languages: int, random: np.random.Generator) -> Network:
     )
 
 
+def _fit(seed: int, texts: pa.Array, names: pa.Array) -> tuple[list[str], dict[str, np.ndarray]]:
+    windows, text = _windows(texts)
+    random = np.random.default_rng(seed)
+    if not len(windows):
+        return [UNDETERMINED], vars(untrained_network(1, random))
+    languages, labels = np.unique(names.take(text).to_pylist(), return_inverse=True)
+    # Every document is drawn equally often, so that a few long ones don't define a language.
+    chance = 1 / np.bincount(text)[text]
+    draws = random.choice(len(windows), (_STEPS, _BATCH), p=chance / chance.sum())
+
+    network = untrained_network(len(languages), random)
+    moments = {name: np.zeros((2, *weights.shape)) for name, weights in vars(network).items()}
+    for step, rows in enumerate(draws, 1):
+        # About half of the windows are cut short, to teach the network very short texts too.
+        visible = np.arange(WINDOW) < random.integers(4, 2 * WINDOW, (_BATCH, 1))
+        slopes = network.gradients(windows[rows] * visible, labels[rows])
+        pace = 0.02 * (1 - step / _STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        for name, weights in vars(network).items():
+            mean, square = moments[name]
+            mean += 0.1 * (getattr(slopes, name) - mean)
+            square += 0.01 * (getattr(slopes, name) ** 2 - square)
+            weights -= pace * mean / (np.sqrt(square) + 1e-8)
+    return languages.tolist(), vars(network)
+
+
 def _kernel_mask() -> np.ndarray:
     """Which entries of the kernel lie within their filter's width."""
     tap = np.repeat(np.arange(max(WIDTHS)), CHANNELS)

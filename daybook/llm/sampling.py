@@ -1,10 +1,15 @@
 """Choosing the documents that a model learns from."""
 
+import pickle
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from daybook.frames import small_frame
+from daybook.llm.batches import Batches
 from daybook.llm.steps import stored
 from daybook.schemas import LONG, schema
 
@@ -17,11 +22,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (checksum % folds).eqNullSafe(fold)
 
 
-def labelled_sample(examples: DataFrame, max_docs: int, max_bytes: int) -> pa.Table:
-    """Collect whole examples (``text``, ``label``) up to both bounds.
+def labelled_sample(examples: DataFrame, max_docs: int, max_bytes: int) -> DataFrame:
+    """Whole examples (``text``, ``label``) up to both bounds.
 
-    Labels get equal shares as far as they have examples. The choice and its order depend only on
-    the examples' content. Copies count once, and examples with a null are left out.
+    Labels get equal shares as far as they have examples. The choice depends only on the examples'
+    content. Copies count once, and examples with a null are left out.
     """
     keyed = examples.select("text", "label", F.xxhash64("text", "label").alias("key")).dropna()
     sizes = keyed.select("key", "label", F.octet_length("text").alias("bytes"))
@@ -39,4 +44,24 @@ def labelled_sample(examples: DataFrame, max_docs: int, max_bytes: int) -> pa.Ta
             chosen.append({"key": key})
             room -= size
     keys = F.broadcast(small_frame(spark, chosen, schema(key=LONG)))
-    return keyed.join(keys, "key").distinct().toArrow().sort_by("key").select(["text", "label"])
+    return keyed.join(keys, "key").select("text", "label").distinct()
+
+
+def fit_in_task[T](sample: DataFrame, fit: Callable[[pa.Array, pa.Array], T]) -> T:
+    """Call ``fit`` with the sorted texts and labels of a bounded sample, on an executor.
+
+    Only its result, which must consist of arrays and plain values, is collected.
+    """
+    columns = to_arrow_schema(sample.schema)
+
+    def fitted(batches: Batches) -> T:
+        rows = pa.Table.from_batches([batch.cast(columns) for batch in batches], columns)
+        rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
+        return fit(rows["text"].combine_chunks(), rows["label"].combine_chunks())
+
+    def run(batches: Batches) -> Batches:
+        yield pa.record_batch({"fitted": [pickle.dumps(fitted(batches))]})
+
+    results = sample.repartition(1).mapInArrow(run, "fitted binary").collect()
+    # Spark starts no task for a sample that it knows to be empty.
+    return pickle.loads(results[0].fitted) if results else fitted(iter(()))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import Batches, chunk_slices, text_bytes
-from daybook.llm.sampling import labelled_sample
+from daybook.llm.sampling import fit_in_task, labelled_sample
 
 THRESHOLD = 0.3
 
@@ -73,8 +73,7 @@ def train_toxicity(
     Rows with a null are ignored. Without toxic examples every text scores nearly 0.
     """
     examples = examples.select("text", (F.col("label").cast("int") == 1).alias("label"))
-    sample = labelled_sample(examples, max_docs, max_bytes)
-    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(bool))
+    return ToxicityModel(*fit_in_task(labelled_sample(examples, max_docs, max_bytes), _fit))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -114,8 +113,9 @@ def offending_sentences(
     return texts.mapInArrow(locate, "doc_id long, start long, sentence string, score double")
 
 
-def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
+def _fit(texts: pa.Array, labels: pa.Array) -> tuple[np.ndarray, np.ndarray, float]:
     """Maximize the noisy-or likelihood of the labels under an adaptive lasso, by Adam."""
+    toxic = labels.to_numpy(zero_copy_only=False)
     features, strength = _telling_features(texts, toxic)
     penalty = _PENALTY * np.exp(-_PENALTY_DECAY * strength)
     sentence, feature, text = _instances(texts, features)
@@ -135,7 +135,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         pace = 0.2 * (1 - step / _STEPS) * np.sqrt(1 - 0.98**step) / (1 - 0.9**step)
         values = np.maximum(values - pace * mean / (np.sqrt(square) + 0.1), lowest)
     used = values[:-1] > 0
-    return ToxicityModel(features[used], values[:-1][used], float(np.exp(values[-1])))
+    return features[used], values[:-1][used], float(np.exp(values[-1]))
 
 
 def _score(model: ToxicityModel) -> Column:

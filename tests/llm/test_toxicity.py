@@ -85,8 +85,8 @@ def test_without_toxic_examples_nothing_is_toxic(table, examples):
 def test_the_sample_is_bounded_balanced_and_repeatable(table):
     random = Random(11)
     rows = [(prose(random, 10), int(number < 100)) for number in range(2000)]
-    sample = labelled_sample(table(rows, EXAMPLES), max_docs=120, max_bytes=10**6)
-    assert len(sample) == 120 and 40 < sum(sample["label"].to_pylist()) < 80
-    assert sample == labelled_sample(table(rows[::-1] * 2, EXAMPLES), 120, 10**6)
+    sample = values(labelled_sample(table(rows, EXAMPLES), max_docs=120, max_bytes=10**6))
+    assert len(sample) == 120 and 40 < sum(label for _, label in sample) < 80
+    assert sample == values(labelled_sample(table(rows[::-1] * 2, EXAMPLES), 120, 10**6))
     small = labelled_sample(table(rows, EXAMPLES), max_docs=120, max_bytes=1000)
-    assert 900 < sum(map(len, small["text"].to_pylist())) <= 1000
+    assert 900 < sum(map(len, values(small, "text"))) <= 1000
