@@ -6,9 +6,10 @@ similarity, 1 - word edits / words of the longer line, is at least ``min_similar
 connected group only the first occurrence, by ``doc_id`` and line number, stays.
 
 Candidates meet in buckets of equal fingerprint blocks (Manku et al., 2007). A bucket is never
-expanded into all its pairs: sorted neighbours are linked first, which joins up the bulk of any
-large family of variants, and then only pairs from different groups are examined. The groups are
-those that all pairs would give. Everything runs in the JVM.
+expanded into all its pairs. Sorted neighbours are linked first, which joins up the bulk of any
+large family of variants. Next, one candidate is tried for every two groups. Only the candidates
+between groups that are still apart are then all examined, which makes the result the same as that
+of all pairs. Everything runs in the JVM.
 """
 
 from dataclasses import dataclass
@@ -61,7 +62,7 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """All rows with the :func:`repeated_lines` cut from ``text`` and counted in ``lines_removed``.
 
     Other columns are kept, but for one already named ``lines_removed``. A null text stays null,
-    and a text that loses all its lines becomes empty.
+    and a text that loses all its lines becomes empty. No rows give no rows.
     """
     cuts = repeated_lines(docs, likeness).groupBy("doc_id")
     cuts = cuts.agg(F.collect_set("line_no").alias("lines_removed"))
@@ -141,11 +142,18 @@ def _groups(docs: DataFrame, wordings: DataFrame, likeness: Likeness) -> DataFra
     crowded = stored(matching(wordings, crowded, _WORDING, crowded.count()), "crowded-lines")
     spelled = stored(_spelled(docs, crowded), "spelled")
     outlines = spelled.drop("spelling")
+    is_candidate = likeness.is_candidate(F.col("one"), F.col("other"))
 
-    neighbours = _sorted_neighbours(in_buckets(outlines), hot)
+    neighbours = _sorted_neighbours(in_buckets(outlines), hot).where(is_candidate)
     groups = connected_components(_verified(neighbours, spelled, likeness))
-    bridges = _across_groups(in_buckets(_with_group(outlines, groups)), hot)
-    return connected_components(groups.unionByName(_verified(bridges, spelled, likeness)))
+
+    alike = _with_group(outlines, groups).groupBy("group", "fingerprint", "words")
+    delegates = in_buckets(alike.agg(F.min("line").alias("line")))
+    bridges = _one_per_two_groups(_across_groups(delegates, hot).where(is_candidate))
+    groups = connected_components(groups.unionByName(_verified(bridges, spelled, likeness)))
+
+    rest = _across_groups(in_buckets(_with_group(outlines, groups)), hot).where(is_candidate)
+    return connected_components(groups.unionByName(_verified(rest, spelled, likeness)))
 
 
 def _crowded(entries: DataFrame, hot: HotKeys, max_bits: int) -> DataFrame:
@@ -211,11 +219,16 @@ def _across_groups(entries: DataFrame, hot: HotKeys) -> DataFrame:
     return pairs.where(F.col("one.group") != F.col("other.group"))
 
 
+def _one_per_two_groups(pairs: DataFrame) -> DataFrame:
+    ends = ["one.group", "other.group"]
+    between = pairs.groupBy(F.least(*ends), F.greatest(*ends))
+    return between.agg(F.min(F.struct("one", "other")).alias("pair")).select("pair.*")
+
+
 def _verified(pairs: DataFrame, spelled: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs that are links, from the later line (``node``) to the earlier (``parent``)."""
     ends = ["one.line", "other.line"]
-    candidates = pairs.where(likeness.is_candidate(F.col("one"), F.col("other")))
-    links = candidates.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    links = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = links.distinct()
     for end in ("node", "parent"):
         links = links.join(spelled.select("line", "spelling").toDF(end, f"{end}_words"), end)
