@@ -15,7 +15,7 @@ from daybook.jobs.compact import compact_days
 from daybook.jobs.corrections import merge_deliveries, refile_days, replay_repaired, restate
 from daybook.jobs.derive import DerivedTables, derive_days
 from daybook.jobs.erasure import erase_from_layers, leftovers
-from daybook.jobs.expiry import expire_days
+from daybook.jobs.expiry import expire_days, expired_folders
 from daybook.jobs.ingest import ingest_days
 from daybook.jobs.quarantine import PROBLEM_LINE, REJECTED_RECORD, quarantine_lines, split_records
 from daybook.jobs.run import run_days
@@ -166,8 +166,10 @@ def erase(lake: Lake, options: Namespace) -> None:
 
 
 def expire(lake: Lake, options: Namespace) -> None:
-    """Roll old days up into derived/user_days and drop their curated events."""
-    log.info("expired %d days", len(expire_days(lake, options.keep_days)))
+    """Roll old days up into derived/user_days and print their folders, for you to delete."""
+    expire_days(lake, options.keep_days)
+    for folder in sorted(expired_folders(lake)):
+        print(folder)
 
 
 def compact(lake: Lake, options: Namespace) -> None:

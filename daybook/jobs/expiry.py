@@ -1,37 +1,63 @@
 """Retention: old days give up their events and keep one row per user."""
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import date, timedelta
 
-from daybook.frames import rows_per_day
+from daybook.frames import small_frame
 from daybook.jobs.audit import JobAudit, Records
 from daybook.jobs.derive import DerivedTables, write_user_days
 from daybook.schemas import EXPIRE, SUCCESS
+from daybook.sources.days import day_folder, list_days
+from daybook.sources.files import Files, for_each
 from daybook.sources.lake import Lake
+from daybook.sources.versioned_table import VersionedDayTable
 
 
-def expire_days(lake: Lake, keep_days: int) -> Records:
+def expire_days(lake: Lake, keep_days: int, drop: Callable[[str], None] | None = None) -> Records:
     """Keep the events of the ``keep_days`` calendar days that end on the last complete one.
 
     Earlier days are rolled up into the user-by-day table. The lake then notes that they have
-    expired, and only after that are their events dropped. So a run after a stop never rolls up a
-    day that has lost rows, and other jobs leave its metrics and its roll-up as they are. Returns
-    an audit record for each day whose events this run dropped.
+    expired, and only after that may their events go. So a run after a stop never rolls up a day
+    that has lost rows, and other jobs leave its metrics and its roll-up as they are.
+
+    Daybook doesn't delete a lake's files. The :func:`expired_folders` go to the caller's ``drop``,
+    or else stay for the operator. Returns an audit record for each day that this run worked on.
     """
     if keep_days < 1:
         raise ValueError("at least one day must be kept")
-    curated, roll_up = lake.plain_curated, DerivedTables(lake).user_days
-    curated.recover()
+    curated, roll_up = lake.curated, DerivedTables(lake).user_days
+    is_versioned = isinstance(curated, VersionedDayTable)
+    if not is_versioned:
+        lake.plain_curated.recover()
     days = curated.days()
     if not (complete := curated.complete_days(days)):
         return {}
     last_old = max(complete) - timedelta(keep_days)
-    old = rows_per_day(curated.read({day for day in days if day <= last_old} | lake.expired(days)))
+    due = {day for day in days if day <= last_old} - lake.expired(days)
+    unfinished = expired_folders(lake).values() if drop else ()
 
-    with JobAudit(lake.ledger, EXPIRE, old, False, source=curated, targets=[roll_up]) as audit:
-        if due := audit.open - lake.expired(old):
+    with JobAudit(
+        lake.ledger, EXPIRE, due.union(unfinished), False, source=curated, targets=[roll_up]
+    ) as audit:
+        if due:
             write_user_days(curated, due, roll_up)
             lake.settings.update(expired_through=last_old.isoformat())
-        curated.clear(old)
-        for day in sorted(old):
-            audit.close(day, SUCCESS, changed_rows=old[day])
+        if is_versioned and curated.read(expired := lake.expired(days)).inputFiles():
+            curated.overwrite(small_frame(lake.spark, [], curated.schema), expired)
+        if drop:
+            for_each(drop, expired_folders(lake))
+        for day in sorted(audit.open):
+            audit.close(day, SUCCESS)
     return audit.records
+
+
+def expired_folders(lake: Lake) -> dict[str, date]:
+    """The folders, older versions included, that still hold events of expired days."""
+    files, table = Files(lake.spark, lake.root), lake.curated.path
+    versions = [f"{table}/{name}" for name in files.names(table) if name.startswith("version=")]
+    settings = lake.settings.read()
+    return {
+        day_folder(parent, day): day
+        for parent in (table, *versions)
+        for day in settings.expired(list_days(files, parent))
+    }

@@ -20,6 +20,7 @@ from daybook.plans.behavior import BURST_USERS_SQL
 from daybook.plans.tables import USER_DAILY_ACTIVITY_SQL
 from daybook.schemas import USER_DAY
 from daybook.sources.dataset import TABLES, load
+from daybook.sources.files import Files
 from daybook.sources.layout import balanced_by_day
 
 # Accounts that many people use, and whose bursts therefore are no sign of a script.
@@ -117,7 +118,7 @@ def expire_old_days(spark: SparkSession, data_dir: str, keep_days: int = KEEP_DA
     """Roll old days up per user and drop their events; show every user's days afterwards."""
     lake = staging.new_lake(spark, data_dir)
     days = staging.store_curated(spark, data_dir, lake.curated)
-    expired = expire_days(lake, keep_days)
+    expired = expire_days(lake, keep_days, drop=Files(spark, lake.root).discard)
 
     key = ["dt", "user_id"]
     left = lake.curated.read(expired).groupBy(key).agg(F.count("*").alias("events_left"))

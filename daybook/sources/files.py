@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 _CALLS_IN_FLIGHT = 8
 
+_session_folders: set[str] = set()
+
 
 def for_each[K, V](call: Callable[[K], V], keys: Iterable[K]) -> dict[K, V]:
     """Make one file system call per key, several at a time to hide their latency."""
@@ -108,8 +110,16 @@ class Files:
         """Make a new folder in ``parent`` that lasts until the application ends."""
         folder = self._new_folder(parent, prefix)
         self._fs.deleteOnExit(self._path(folder))
+        _session_folders.add(folder)
         return folder
 
+    def discard(self, path: str) -> None:
+        """Remove a part of a :meth:`session_folder` early. Any other path is refused."""
+        own = tuple(f"{folder}/" for folder in _session_folders.copy())
+        if not path.startswith(own) or ".." in path.split("/"):
+            raise PermissionError(f"{path} was not made by this application")
+        self._fs.delete(self._path(path), True)
+
     @contextmanager
     def work_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Make a new folder in ``parent`` and remove it afterwards, unless the work fails."""

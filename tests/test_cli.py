@@ -70,7 +70,7 @@ def test_later_commands_accept_the_types_that_ingest_was_given(command, lake, tm
     assert values(streamed.table.read([day(0)]), "total_events") == [1]
 
 
-def test_a_lake_through_new_fields_repair_expiry_and_erasure(command, spark, tmp_path):
+def test_a_lake_through_new_fields_repair_expiry_and_erasure(command, spark, tmp_path, capsys):
     def line(record):
         return json_line(record)[:-1] + ', "props": {"screen": "home"}}'
 
@@ -85,12 +85,14 @@ def test_a_lake_through_new_fields_repair_expiry_and_erasure(command, spark, tmp
 
     for step in (f"quarantine {days}", f"derive {days}", "expire --keep-days 9"):
         assert command(step) == 0
+    assert capsys.readouterr().out.endswith(f"\n{tmp_path}/curated/dt={day(0)}\n")
     assert command(f"erase --input {tmp_path}/leavers") == 0
     for file in data_files(tmp_path) - data_files(tmp_path / "leavers"):
         for row in pq.read_table(file).to_pylist():
             assert row.get("user_id") != 555 and "555" not in row.get("line_text", "")
     assert not any("555" in file.read_text() for file in tmp_path.rglob("*.jsonl"))
-    assert values(spark.read.parquet(f"{tmp_path}/curated"), "user_id", "screen") == [(777, "home")]
+    curated = spark.read.parquet(f"{tmp_path}/curated")
+    assert values(curated, "user_id", "screen") == [(777, "home")] * 2
     assert values(spark.read.parquet(f"{tmp_path}/metrics/daily_metrics"), "total_events") == [1, 3]
 
 

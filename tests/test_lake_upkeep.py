@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import shutil
 from dataclasses import replace
 from threading import Event
 from unittest.mock import Mock
@@ -23,9 +24,11 @@ from daybook import (
 from daybook.jobs import aggregate
 from daybook.jobs.corrections import refile_days, replay_repaired
 from daybook.jobs.erasure import erase_from_layers, erase_users, leftovers
+from daybook.jobs.expiry import expired_folders
 from daybook.jobs.overlap import rehearse_overlap
 from daybook.plans.retention import erase_script_users
 from daybook.schemas import CURATED_EVENT, LONG, schema
+from daybook.sources.files import Files
 from daybook.sources.lake import LayoutError
 from daybook.sources.versioned_table import VersionedDayTable
 from tests.awkward import write_dataset
@@ -187,16 +190,14 @@ def test_expiry_survives_a_stop_and_later_jobs_leave_its_days_alone(lake, tmp_pa
     lake.curated.append(frame([event(3, 7, on=1)]))
     retained = contents(lake.curated.day_path(day(3)))
 
-    def lose_one_file_and_stop(_):
-        min(data_files(lake.curated.day_path(day(1)))).unlink()
+    def lose_one_file_and_stop(folder):
+        min(data_files(folder)).unlink()
         raise OSError("stopped")
 
-    stopping = Lake.at(lake.spark, lake.root)
-    stopping.curated.clear = lose_one_file_and_stop
     with pytest.raises(OSError, match="stopped"):
-        expire_days(stopping, keep_days=2)
-    assert expire_days(lake, keep_days=2).keys() == {day(0), day(1)}
-    assert expire_days(lake, keep_days=2) == {}
+        expire_days(lake, 2, lose_one_file_and_stop)
+    assert expire_days(lake, 2, shutil.rmtree).keys() == {day(0), day(1)}
+    assert expire_days(lake, 2, shutil.rmtree) == {}
     assert contents(lake.curated.day_path(day(3))) == retained
 
     run_days(lake, days, force=True)
@@ -209,6 +210,20 @@ def test_expiry_survives_a_stop_and_later_jobs_leave_its_days_alone(lake, tmp_pa
     )
 
 
+def test_expiry_names_older_versions_too_and_deletes_nothing_itself(spark, tmp_path, frame):
+    lake = Lake.at(spark, str(tmp_path), versioned=True)
+    for user in (7, 8):
+        lake.curated.overwrite(frame([event(1, user), event(1, on=1)]), [day(0), day(1)])
+    files = data_files(tmp_path / "curated")
+    assert expire_days(lake, 1).keys() == {day(0)} and expire_days(lake, 1) == {}
+    assert list(expired_folders(lake).values()) == [day(0)] * 2
+    assert values(lake.curated.read(), "dt") == [day(1)]
+    assert values(DerivedTables(lake).user_days.read(), "user_id") == [8]
+    with pytest.raises(PermissionError):
+        expire_days(lake, 1, Files(spark, lake.root).discard)
+    assert data_files(tmp_path / "curated") == files
+
+
 def test_old_metrics_are_kept_only_where_both_are_complete(spark, lake, tmp_path, frame):
     days = [day(0), day(1)]
     lake.curated.overwrite(frame([event(1), event(1, on=1)]), days)
