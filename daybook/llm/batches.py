@@ -37,15 +37,22 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - (np.cumsum(counts) - counts)[group]
 
 
+def dealt_out(rows: DataFrame, key: str, keys: int) -> DataFrame:
+    """Give tasks the keys of ``range(keys)`` in turn. Hashing so few would leave them uneven."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(keys, partitions), F.col(key).cast("int"))
+
+
 def stream_past(
     residents: DataFrame,
     visitors: DataFrame,
     key: str,
+    keys: int,
     work: Callable[[pa.Table, Batches], Batches],
     schema: str,
     order: Sequence[str] = (),
 ) -> DataFrame:
-    """A cogroup on an integer key in which only one side has to fit into memory.
+    """A cogroup on a key from ``range(keys)``, in which only one side has to fit into memory.
 
     ``work`` is called once per key, with its residents as a table and its visitors as a stream of
     batches sorted by ``order``.
@@ -68,7 +75,8 @@ def stream_past(
     both = residents.withColumn("visits", F.lit(False)).unionByName(
         visitors.withColumn("visits", F.lit(True)), allowMissingColumns=True
     )
-    return both.repartition(key).sortWithinPartitions(key, "visits", *order).mapInArrow(run, schema)
+    in_order = dealt_out(both, key, keys).sortWithinPartitions(key, "visits", *order)
+    return in_order.mapInArrow(run, schema)
 
 
 def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Batches:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import Batches, chunk_slices, stream_past
+from daybook.llm.batches import Batches, chunk_slices, dealt_out, stream_past
 from daybook.llm.context_tree import DEPTHS, gram_log_chances, grams_of
 from daybook.llm.steps import stored
 
@@ -54,7 +54,8 @@ def score_texts(docs: DataFrame, depth: int = 4, block_bytes: int = BLOCK_BYTES)
         return _tally_block(depth, batches)
 
     columns = "gram long, word string, count long, block int"
-    tallies = stored(texts.groupBy("block").applyInArrow(tally, columns), "tallies")
+    by_block = dealt_out(texts, "block", blocks).groupBy("block")
+    tallies = stored(by_block.applyInArrow(tally, columns), "tallies")
     grams, words = tallies.dropna(subset="gram"), tallies.dropna(subset="word")
     total = F.sum("count").alias("count")
     chances = gram_log_chances(grams.groupBy("gram").agg(total), depth, blocks)
@@ -69,6 +70,7 @@ def score_texts(docs: DataFrame, depth: int = 4, block_bytes: int = BLOCK_BYTES)
         answers,
         texts,
         "block",
+        blocks,
         partial(_score_block, depth, tokens + (types + 1) / 2),
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
         "score double, bits_per_byte double",

@@ -30,7 +30,6 @@ MAX_SAMPLE = 200_000
 
 _SAMPLE_PER_CELL = 32
 _LEAF_POINTS = 128
-_PARTS_PER_CELL = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -63,7 +62,8 @@ def nearest_neighbors(
 
     def best(visits: DataFrame, *earlier: DataFrame) -> DataFrame:
         columns = "query_id long, vec_id long, score double"
-        found = stream_past(index, visits, "task", partial(_search_cell, space), columns)
+        search_cell = partial(_search_cell, space)
+        found = stream_past(index, visits, "task", int(cells.parts.sum()), search_cell, columns)
         for more in earlier:
             found = found.unionByName(more.drop("rank"))
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -130,9 +130,10 @@ class _Cells:
         sample = sample.orderBy("vec_id").limit(MAX_SAMPLE).toArrow()["point"]
         points = pc.list_flatten(sample).to_numpy().reshape(-1, space.search.projections)
         self.tree = KdTree(points, _SAMPLE_PER_CELL)
-        self.parts = np.ones(len(self.tree.child), np.int64)
+        self.parts = np.zeros(len(self.tree.child), np.int64)
         for leaf, members in self.tree.members.items():
-            self.parts[leaf] += len(members) * one_in // cell_rows
+            self.parts[leaf] = len(members) * one_in // cell_rows + 1
+        self.first_task = np.cumsum(self.parts) - self.parts
 
     def place(self, batches: Batches) -> Batches:
         """Address each row to the one task that holds it."""
@@ -145,7 +146,7 @@ class _Cells:
             points = self._projected(batch)
             home, reach = self._tasks(batch, points), self.space.reach(batch["floor"].to_numpy())
             for leaf, rows in self.tree.leaves_near(points, reach):
-                for task in leaf * _PARTS_PER_CELL + np.arange(self.parts[leaf]):
+                for task in self.first_task[leaf] + np.arange(self.parts[leaf]):
                     guests = batch.take(rows[home[rows] != task])
                     yield guests.add_column(0, "task", np.full(len(guests), task))
 
@@ -160,7 +161,7 @@ class _Cells:
     def _tasks(self, batch: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
         leaves = self.tree.leaves_of(points)
         lots = batch["vec_id"].to_numpy() * 0x2545F4914F6CDD1D >> 32
-        return leaves * _PARTS_PER_CELL + lots % self.parts[leaves]
+        return self.first_task[leaves] + lots % self.parts[leaves]
 
 
 def _search_cell(space: _Space, rows: pa.Table, visitors: Batches) -> Batches:

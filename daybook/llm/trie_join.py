@@ -53,6 +53,7 @@ def spanning_links(prints: DataFrame, max_bits: int, subtree_rows: int = SUBTREE
         routed.where("resides").drop("resides"),
         routed.where("NOT resides").drop("resides"),
         "subtree",
+        len(crowns) * max(crown.leaves for crown in crowns.values()),
         partial(_link_subtree, budget),
         "node long, parent long",
     )
@@ -73,6 +74,8 @@ class _Crown:
         self.prefix = np.array([prefix for prefix, _, _ in nodes], np.uint64)
         self.depth = np.array([depth for _, depth, _ in nodes])
         self.child = np.array(children)
+        self.leaves = children.count(0)
+        # Leaves hold less of the sample than any other node, so they get the first numbers.
         self.size_rank = np.argsort(np.argsort([len(held) for *_, held in nodes], kind="stable"))
 
     def reach(self, bits: np.ndarray, budget: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -131,7 +134,7 @@ class _Forest:
 def _route(crowns: dict[int, _Crown], budget: np.ndarray, batches: Batches) -> Batches:
     """Address fingerprints to subtrees. Of two subtrees only the smaller visits the other."""
     for batch in batches:
-        for turn, crown in crowns.items():
+        for trie, (turn, crown) in enumerate(crowns.items()):
             bits = _rotated(_unsigned(batch["fingerprint"]), turn)
             home = np.empty(len(bits), np.int64)
             for rows, leaves in crown.reach(bits, np.zeros_like(budget)):
@@ -141,7 +144,7 @@ def _route(crowns: dict[int, _Crown], budget: np.ndarray, batches: Batches) -> B
                 rows, leaves = rows[goes], leaves[goes]
                 yield pa.record_batch(
                     {
-                        "subtree": leaves * BITS + turn,
+                        "subtree": crown.size_rank[leaves] * len(crowns) + trie,
                         "bits": bits[rows].view(np.int64),
                         "node": batch["node"].take(rows),
                         "resides": leaves == home[rows],

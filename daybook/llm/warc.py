@@ -96,11 +96,13 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     outlines = stored(pages.withColumn("bytes", F.length("payload")).drop("payload"), "digests")
 
-    shard = _shard(outlines, layout)
+    bounds = _shard_bounds(outlines, layout)
+    shard = _range_number(bounds)
     written = stream_past(
         _revisits(outlines, layout).withColumn("shard", shard),
         pages.withColumn("shard", shard),
         "shard",
+        len(bounds) + 1,
         partial(_write_shard, folder, layout),
         from_arrow_schema(MANIFEST).toDDL(),
         order=["page_id", "digest", "url"],
@@ -131,8 +133,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(read, from_arrow_schema(RECORDS))
 
 
-def _shard(outlines: DataFrame, layout: Layout) -> Column:
-    """The number of a page's id range.
+def _shard_bounds(outlines: DataFrame, layout: Layout) -> np.ndarray:
+    """The first id of every shard but the first.
 
     Spark's range partitioner samples anew in every run. These bounds come from a sample that each
     page enters by the hash of its id, in proportion to its size.
@@ -142,8 +144,10 @@ def _shard(outlines: DataFrame, layout: Layout) -> Column:
     spacing = max(layout.shard_bytes, total // MAX_SHARDS) // _SAMPLE_PER_SHARD + 1
     sample = outlines.where(F.pmod(F.xxhash64("page_id"), F.lit(spacing)) < size)
     sample = np.unique(sample.select("page_id").distinct().toArrow()["page_id"].to_numpy())
-    bounds = sample[_SAMPLE_PER_SHARD::_SAMPLE_PER_SHARD]
+    return sample[_SAMPLE_PER_SHARD::_SAMPLE_PER_SHARD]
 
+
+def _range_number(bounds: np.ndarray) -> Column:
     @F.arrow_udf("long")
     def id_range(ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(bounds, ids.to_numpy(), "right"))
