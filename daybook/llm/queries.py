@@ -32,7 +32,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being toxic, and whether that is enough to reject it."""
+    """Every document's chance of being toxic, whether that rejects it, and which parts offend."""
     docs = corpus.read(spark, data_dir, "documents")
     model = corpus.toxicity_model(docs, corpus.read(spark, data_dir, "labels"))
     return score_toxicity(docs, model).select(
@@ -40,6 +40,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         corpus.is_held_out().alias("held_out"),
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+        "toxic_spans",
     )
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import Batches, chunk_slices, text_bytes
+from daybook.llm.batches import chunk_slices, text_bytes
 from daybook.llm.sampling import fit_in_task, labelled_sample
 
 THRESHOLD = 0.3
@@ -56,13 +56,21 @@ class ToxicityModel:
         sentence, feature = _occurrences(sentences, self.features)
         return _hazard(np.bincount(sentence, self.weights[feature], len(sentences)))
 
-    def scores(self, texts: pa.Array) -> pa.Array:
-        """The chance that each text is toxic."""
-        totals = np.full(len(texts), self.leak)
-        for part in chunk_slices(texts):
-            sentences, text = _sentences(texts[part])
-            totals[part] += np.bincount(text, self.hazards(sentences), len(totals[part]))
-        return pa.array(-np.expm1(-totals))
+    def assess(self, texts: pa.Array, threshold: float) -> pa.StructArray:
+        """Each text's ``score``, and the ``spans`` of its sentences that reach the threshold."""
+        sentences, text = _sentences(texts)
+        hazards = self.hazards(sentences)
+        totals = self.leak + np.bincount(text, hazards, len(texts))
+
+        edges = np.append(0, np.cumsum(pc.utf8_length(sentences).to_numpy()))
+        blamed = np.flatnonzero(-np.expm1(-hazards) >= threshold)
+        origin = edges[np.searchsorted(text, text[blamed])]
+        spans = edges[blamed] - origin, edges[blamed + 1] - origin, -np.expm1(-hazards[blamed])
+        spans = pa.ListArray.from_arrays(
+            np.searchsorted(text[blamed], np.arange(len(texts) + 1)),
+            pa.StructArray.from_arrays(spans, ["start", "end", "score"]),
+        )
+        return pa.StructArray.from_arrays([-np.expm1(-totals), spans], ["score", "spans"])
 
 
 def train_toxicity(
@@ -76,41 +84,36 @@ def train_toxicity(
     return ToxicityModel(*fit_in_task(labelled_sample(examples, max_docs, max_bytes), _fit))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add or replace ``toxicity``, from 0 to 1."""
-    return docs.withColumn("toxicity", _score(model))
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Add or replace ``toxicity``, from 0 to 1, and ``toxic_spans``.
+
+    These are the ``start``, ``end`` and ``score`` of each sentence that reaches the threshold, in
+    characters from 0. All rows and other columns are kept, so repeated rows stay repeated and no
+    rows give no rows.
+    """
+    found = F.col("toxicity")
+    assessed = docs.withColumn("toxicity", _assessment(model, threshold))
+    return assessed.withColumns({"toxicity": found.score, "toxic_spans": found.spans})
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, unchanged."""
-    return docs.where(_score(model) < threshold)
+    return docs.where(_assessment(model, threshold).score < threshold)
 
 
 def offending_sentences(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Each ``sentence`` with a ``score`` at the threshold, its ``doc_id`` and ``start``.
+    """Each ``sentence`` that reaches the threshold, with ``doc_id``, ``start`` and ``score``."""
 
-    ``start`` counts the characters of the text before it.
-    """
+    def quoted(span: Column) -> Column:
+        sentence = F.substring("text", span.start + 1, span.end - span.start).alias("sentence")
+        return F.struct(span.start.alias("start"), sentence, span.score.alias("score"))
 
-    def locate(batches: Batches) -> Batches:
-        for batch in batches:
-            for part in chunk_slices(batch["text"]):
-                sentences, text = _sentences(batch["text"][part])
-                lengths = pc.utf8_length(sentences).to_numpy()
-                starts = np.cumsum(lengths) - lengths
-                scores = -np.expm1(-model.hazards(sentences))
-                found = {
-                    "doc_id": batch["doc_id"][part].take(text),
-                    "start": starts - starts[np.searchsorted(text, text)],
-                    "sentence": sentences.cast(pa.string()),
-                    "score": scores,
-                }
-                yield pa.record_batch(found).filter(scores >= threshold)
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(locate, "doc_id long, start long, sentence string, score double")
+    scored = score_toxicity(docs, model, threshold)
+    return scored.select("doc_id", F.inline(F.transform("toxic_spans", quoted)))
 
 
 def _fit(texts: pa.Array, labels: pa.Array) -> tuple[np.ndarray, np.ndarray, float]:
@@ -138,12 +141,13 @@ def _fit(texts: pa.Array, labels: pa.Array) -> tuple[np.ndarray, np.ndarray, flo
     return features[used], values[:-1][used], float(np.exp(values[-1]))
 
 
-def _score(model: ToxicityModel) -> Column:
-    @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        return model.scores(texts)
+def _assessment(model: ToxicityModel, threshold: float) -> Column:
+    @F.arrow_udf("score double, spans array<struct<start: long, end: long, score: double>>")
+    def assess(texts: pa.Array) -> pa.Array:
+        chunks = (texts[part] for part in chunk_slices(texts))
+        return pa.concat_arrays([model.assess(chunk, threshold) for chunk in chunks])
 
-    return toxicity("text")
+    return assess("text")
 
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:
