@@ -2,6 +2,10 @@
 
 Nothing else in the library depends on this package. Its Python tasks carry their own code, so
 executors need numpy, pandas and pyarrow but no copy of Daybook.
+
+All operators share these rules, and state their own for nulls, ties and repeated rows: a text of
+any length is processed whole, a table without rows gives no rows, and columns that an operator
+doesn't name are ignored or passed on unchanged, except that its results replace their namesakes.
 """
 
 import sys

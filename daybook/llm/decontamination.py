@@ -60,7 +60,9 @@ def find_overlaps(
 
     Rows have ``doc_id``, ``item_id``, the document's ``first_word`` (from 0) and the number of
     ``words``. Items with the same words are reported under their lowest id. Rows with a null id
-    or text take no part, and repeated rows count once.
+    or text take no part, and repeated rows count once. Texts of any length are searched whole, and
+    of equally long overlaps the last is given. Other columns are ignored, and if either table has
+    no rows there are no overlaps.
     """
     words = F.col("words")
     items = _split(benchmark, "item_id").groupBy("words").agg(F.min("item_id").alias("item_id"))

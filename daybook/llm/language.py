@@ -124,7 +124,8 @@ def train_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace ``lang_pred`` and its ``lang_score``, from 0 to 1, judging each row alone.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0. Texts of any length count whole.
+    All rows and other columns are kept, so repeated rows stay repeated and no rows give no rows.
     """
 
     @F.arrow_udf("language string, score double")

@@ -40,7 +40,7 @@ def score_texts(docs: DataFrame, depth: int = 4, block_bytes: int = BLOCK_BYTES)
     - ``base_score``: log10 of their chance by their counts, each raised by a half.
 
     Repeated rows are counted and returned as often as they occur, and ids may be null. Without
-    training text every byte costs eight bits.
+    training text every byte costs eight bits. Other columns are ignored, and no rows give no rows.
     """
     if depth not in DEPTHS:
         raise ValueError(f"depth must be from {DEPTHS[0]} to {DEPTHS[-1]}")

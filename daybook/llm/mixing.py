@@ -83,7 +83,8 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mi
 
     Each source gives its target, rounded to a whole word. No word is taken twice before all of
     its source's have been taken once. Null and blank texts have size 0, repeated rows count once,
-    and rows without an id take no part.
+    and rows without an id take no part. A long text simply spans many blocks. Other columns are
+    ignored, and no rows give an empty mix.
     """
     if len(weights) > MAX_SOURCES or any(weight < 0 for weight in weights.values()):
         raise ValueError(f"give at most {MAX_SOURCES} weights, none of them negative")

@@ -33,7 +33,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     """Each ``doc_id`` with its ``fingerprint`` and ``component_id``.
 
     That is the lowest id reachable over fingerprints that differ in at most ``max_bits`` bits.
-    Documents with equal fingerprints enter the join as one row, however many they are.
+    Documents with equal fingerprints enter the join as one row, however many they are. Texts of any
+    length count whole, other columns are ignored, and no rows give no rows.
     """
     printed = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = printed.groupBy("fingerprint").agg(

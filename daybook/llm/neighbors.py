@@ -51,7 +51,8 @@ def nearest_neighbors(
     Both inputs have ``vec_id`` and ``embedding``. The score is the exact cosine in double
     precision, ties go to the lower id, and a query never finds its own id. Rows without an id, and
     vectors that are null, zero or have a null or non-finite part, take no part. Shorter vectors
-    are padded with zeros, and repeated rows count once.
+    are padded with zeros, and repeated rows count once. Other columns are ignored, and a query
+    without candidates has no rows.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     sizes = vectors.withColumn("rows", F.lit(1)).union(queries.withColumn("rows", F.lit(0)))

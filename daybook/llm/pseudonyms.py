@@ -173,6 +173,7 @@ def pseudonymize(docs: DataFrame, secret: str, undo: bool = False) -> DataFrame:
     and an e-mail address its domain. ``undo`` turns pseudonyms back into values.
 
     Each row is treated alone and whole. Null and empty texts stay as they are, without spans.
+    All rows and other columns are kept, so repeated rows stay repeated and no rows give no rows.
     """
     if not secret:
         raise ValueError("the secret must not be empty")

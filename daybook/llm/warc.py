@@ -84,7 +84,7 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
     Null html is an empty payload, and a missing URL becomes ``urn:page:<id>``. Rows without an id
     are left out, and rows equal in id and payload are written once. A record larger than the file
     limit gets a file of its own. No rows give an archive without files. A folder that holds an
-    archive already is refused.
+    archive already is refused. Other columns are ignored.
     """
     spark = pages.sparkSession
     files = Files(spark, folder)
