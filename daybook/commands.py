@@ -154,7 +154,7 @@ def erase(lake: Lake, options: Namespace) -> None:
     """Remove a Parquet table's user_id values from all tables but those of streams, and restate."""
     derived = DerivedTables(lake)
     scores = {f"scores/{outcome.name}": SCORE for outcome in OUTCOMES.values()}
-    layers = {"raw": lake.raw, "late": lake.late, "curated": lake.plain_curated}
+    layers = {"raw": lake.raw, "late": lake.late, "curated": lake.curated}
     layers |= {name: lake.table(name, columns) for name, columns in (QUARANTINE | scores).items()}
     layers["user_days"] = derived.user_days
     erased = erase_from_layers(layers, lake.spark.read.parquet(options.input), lake.ledger)

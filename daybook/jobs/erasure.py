@@ -19,8 +19,9 @@ from daybook.sources.day_table import DayTable
 from daybook.sources.files import Files
 from daybook.sources.json_folders import JsonDayFolders
 from daybook.sources.scratch import set_aside
+from daybook.sources.versioned_table import VersionedDayTable
 
-type Layer = DayTable | JsonDayFolders
+type Layer = DayTable | VersionedDayTable | JsonDayFolders
 
 
 def erase_from_layers(
@@ -45,7 +46,8 @@ def erase_users(
 ) -> dict[date, int]:
     """Remove every record of the ``user_id`` values in ``users``; return how many per day.
 
-    ``announce`` is told the days before any of them changes.
+    ``announce`` is told the days before any of them changes. In a versioned table, the records
+    of superseded versions go and count too.
     """
     with (
         set_aside(users.select("user_id").distinct(), "users") as users,
@@ -75,5 +77,5 @@ def find_users(layer: Layer, users: DataFrame) -> DataFrame:
 
 def leftovers(layer: Layer) -> list[str]:
     """Folders that stopped jobs left in a layer. No job reads them, but they may hold records."""
-    patterns = "{_temporary/*,.spark-staging-*,_rewrites/*,_edits/*}"
+    patterns = "{_temporary/*,version=*/_temporary,.spark-staging-*,_rewrites/*,_edits/*}"
     return Files(layer.spark, layer.path).matching(layer.path, patterns)

@@ -7,8 +7,7 @@ from daybook.frames import small_frame
 from daybook.jobs.audit import JobAudit, Records
 from daybook.jobs.derive import DerivedTables, write_user_days
 from daybook.schemas import EXPIRE, SUCCESS
-from daybook.sources.days import day_folder, list_days
-from daybook.sources.files import Files, for_each
+from daybook.sources.files import for_each
 from daybook.sources.lake import Lake
 from daybook.sources.versioned_table import VersionedDayTable
 
@@ -53,11 +52,6 @@ def expire_days(lake: Lake, keep_days: int, drop: Callable[[str], None] | None =
 
 def expired_folders(lake: Lake) -> dict[str, date]:
     """The folders, older versions included, that still hold events of expired days."""
-    files, table = Files(lake.spark, lake.root), lake.curated.path
-    versions = [f"{table}/{name}" for name in files.names(table) if name.startswith("version=")]
-    settings = lake.settings.read()
-    return {
-        day_folder(parent, day): day
-        for parent in (table, *versions)
-        for day in settings.expired(list_days(files, parent))
-    }
+    folders = lake.curated.all_folders()
+    expired = lake.expired(folders.values())
+    return {folder: day for folder, day in folders.items() if day in expired}

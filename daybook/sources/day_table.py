@@ -6,16 +6,14 @@ import secrets
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from daybook.frames import small_frame
 from daybook.functions.times import on_days
-from daybook.schemas import STRING, schema
 from daybook.sources.days import as_days, day_folder, list_days
-from daybook.sources.file_edits import replace_files, source_file
+from daybook.sources.file_edits import edit_parquet, files_of, scan_with_file
 from daybook.sources.files import Files, for_each
 from daybook.sources.layout import in_files, regrouped_by_day
 
@@ -50,6 +48,10 @@ class DayTable:
         """The days that have a folder, complete or not."""
         return list_days(self._files, self.path)
 
+    def all_folders(self) -> dict[str, date]:
+        """Every day's folder."""
+        return {self.day_path(day): day for day in self.days()}
+
     def complete_days(self, days: Collection[date]) -> set[date]:
         """Those of ``days`` whose folder holds a marker."""
         return set(self.completed_at(days))
@@ -70,23 +72,21 @@ class DayTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. Other days' files are not even listed."""
-        return self._scan(self._folders(days)).drop("file")
+        return self._scan(days).drop("file")
 
     def read_with_file(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows with the ``file`` that each lies in, for an :meth:`edit`."""
         self.recover()
-        return self._scan(self._folders(days))
+        return self._scan(days)
 
     def edit(self, places: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the rows of some files through ``change``, and store the result in those files.
 
         ``places`` names them by ``dt`` and ``file``. No other file is read or written.
         """
-        targets = {file: day for day, file in places.select("dt", "file").distinct().collect()}
-        rows = change(self._scan([unquote(file) for file in targets]))
-        columns = [name for name in self.schema.names if name != "dt"]
+        targets = files_of(places)
         with self._changing(set(targets.values())):
-            replace_files(rows.select(*columns, "file"), targets, self.path, "parquet")
+            edit_parquet(self.spark, self.path, self.schema, targets, change)
 
     def declare(self, days: Collection[date], complete: Collection[date]) -> None:
         """Give each of ``days`` a folder, and a marker if it is among ``complete``."""
@@ -169,15 +169,10 @@ class DayTable:
         yield
         self.declare(complete, complete)
 
-    def _folders(self, days: Collection[date] | None) -> list[str]:
+    def _scan(self, days: Collection[date] | None) -> DataFrame:
         present = self.days() if days is None else self.days().intersection(days)
-        return [self.day_path(day) for day in sorted(present)]
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return small_frame(self.spark, [], schema(self.schema, file=STRING))
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names, source_file())
+        folders = [self.day_path(day) for day in sorted(present)]
+        return scan_with_file(self.spark, self.path, self.schema, folders)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self.schema.names).write.partitionBy("dt")

@@ -4,11 +4,13 @@ Each file gets its new content under its old name, in one step. A stop therefore
 either as it was or as it should be, and needs no recovery: the job is simply run again.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.frames import small_frame
 from daybook.schemas import LONG, STRING, schema
@@ -20,6 +22,33 @@ def source_file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 
 
+def scan_with_file(
+    spark: SparkSession, root: str, columns: StructType, paths: Collection[str]
+) -> DataFrame:
+    """The rows in some folders or files of the Parquet table at ``root``, with their ``file``."""
+    if not paths:
+        return small_frame(spark, [], schema(columns, file=STRING))
+    reader = spark.read.schema(columns).option("basePath", root)
+    return reader.parquet(*paths).select(*columns.names, source_file())
+
+
+def files_of(places: DataFrame) -> dict[str, date]:
+    """Each ``file`` that some rows name, with its ``dt``."""
+    return dict(places.select("file", "dt").distinct().collect())
+
+
+def edit_parquet(
+    spark: SparkSession,
+    root: str,
+    columns: StructType,
+    targets: Collection[str],
+    change: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Pass the rows of some files of a day table through ``change``, and store them there."""
+    rows = change(scan_with_file(spark, root, columns, [unquote(file) for file in targets]))
+    replace_files(rows.select(*columns.names, "file").drop("dt"), targets, root, "parquet")
+
+
 def replace_files(
     rows: DataFrame, targets: Collection[str], root: str, file_format: str, **options: str
 ) -> None:

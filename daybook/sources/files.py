@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 _CALLS_IN_FLIGHT = 8
@@ -83,7 +84,7 @@ class Files:
         """Make a file the new content of another, in one step where the file system can."""
         if not self.exists(target):
             self.rename(source, target)
-        elif self._fs.getScheme() == "file":
+        elif is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.LocalFileSystem"):
             self._rename_over_local(source, target)
         else:
             self._rename_over(source, target)

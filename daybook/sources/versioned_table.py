@@ -1,7 +1,7 @@
 """Day tables that several runs may write, and anyone may read, at the same time."""
 
 import time
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from daybook.frames import small_frame
 from daybook.functions.times import on_days
 from daybook.sources.days import day_folder, list_days
+from daybook.sources.file_edits import edit_parquet, files_of, scan_with_file
 from daybook.sources.files import Files
 from daybook.sources.manifest_log import ManifestLog, next_sequence
 
@@ -50,8 +51,8 @@ class VersionedDayTable:
     """A Parquet table whose days change atomically.
 
     Each write goes to a new folder and becomes visible through one small manifest that names the
-    current folder of every day. Files are never changed, so a DataFrame from :meth:`read` stays
-    valid whatever is written later. Manifests have unique names, which makes locks unnecessary.
+    current folder of every day. Only an erasure changes files, so a DataFrame from :meth:`read`
+    stays valid whatever else is written later. Manifests have unique names, so no locks are needed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
@@ -116,7 +117,7 @@ class VersionedDayTable:
 
         snapshot = self._snapshot()
         written = set(days) - (snapshot.versions.keys() & unless_complete)
-        sequence, now = next_sequence(snapshot.seen), time.time_ns() // 1_000_000
+        sequence, now = next_sequence(snapshot.seen), _now()
         for day in written:
             forced, has_rows = day not in unless_complete, day in with_rows
             snapshot.versions[day] = _Version(forced, sequence, folder, has_rows, now)
@@ -126,9 +127,30 @@ class VersionedDayTable:
 
     def unused_folders(self) -> list[str]:
         """Day folders outside the current snapshot, to expire once no run or reader is active."""
+        return sorted(self.all_folders().keys() - self._current_folders(None))
+
+    def all_folders(self) -> dict[str, date]:
+        """The day folders of all versions, superseded and uncommitted ones included."""
         versions = [f"{self.path}/{name}" for name in self._files.names(self.path)]
-        stored = {day_folder(v, day) for v in versions for day in list_days(self._files, v)}
-        return sorted(stored.difference(self._current_folders(None)))
+        return {day_folder(v, day): day for v in versions for day in list_days(self._files, v)}
+
+    def read_with_file(self) -> DataFrame:
+        """The rows of all versions with the ``file`` that each lies in, for an :meth:`edit`."""
+        return scan_with_file(self.spark, self.path, self.schema, self.all_folders())
+
+    def edit(self, places: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of the files in ``places`` through ``change``, and store them there.
+
+        Their days are first committed again, which makes all that was derived from them stale.
+        """
+        if not (targets := files_of(places)):
+            return
+        snapshot = self._snapshot()
+        renewal = {"sequence": next_sequence(snapshot.seen), "completed_at": _now()}
+        for day in snapshot.versions.keys() & targets.values():
+            snapshot.versions[day] = snapshot.versions[day]._replace(**renewal)
+        self._commit(snapshot)
+        edit_parquet(self.spark, self.path, self.schema, targets, change)
 
     def _current_folders(self, days: Collection[date] | None) -> list[str]:
         return [
@@ -153,3 +175,7 @@ class VersionedDayTable:
             versions = {date.fromisoformat(text): _Version(*fields) for text, fields in listed}
             snapshot.merge(manifest["last_batch"], versions)
         return snapshot
+
+
+def _now() -> int:
+    return time.time_ns() // 1_000_000

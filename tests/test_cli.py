@@ -167,6 +167,15 @@ def test_a_versioned_lake_refuses_changes_in_place(command, tmp_path):
     assert command("compact --dt 2026-02-02") == 1
 
 
+def test_erasure_reaches_the_older_versions_of_a_lake(command, spark, tmp_path):
+    deliver(tmp_path, 0, [event(1, 7), event(2, 8)])
+    spark.range(7, 8).toDF("user_id").write.parquet(str(tmp_path / "leavers"))
+    for step in ("run --versioned", "run --force"):
+        assert command(f"{step} --dt 2026-02-02") == 0
+    assert command(f"erase --input {tmp_path}/leavers") == command("check --dt 2026-02-02") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/curated"), "user_id") == [8, 8]
+
+
 def test_a_plain_lake_refuses_to_become_versioned(command, tmp_path):
     deliver(tmp_path, 0, [event(1)])
     assert command("ingest --dt 2026-02-02") == 0
