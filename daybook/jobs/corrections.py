@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import cached, rows_per_day
+from daybook.frames import cached, rows_per_day, run_together
 from daybook.functions.times import on_days
 from daybook.jobs.aggregate import aggregate_days, shift_metrics
 from daybook.jobs.audit import Days, JobAudit, Records
@@ -23,6 +23,7 @@ from daybook.operators.repair import KEY_SPELLINGS, repaired_records
 from daybook.schemas import EVENT_KEY, EXPIRED, MERGE, REFILE, REPAIR, SUCCESS, added_columns
 from daybook.sources.day_table import DayTable
 from daybook.sources.days import as_days, up_to_date
+from daybook.sources.file_edits import edit_parquet, files_of
 from daybook.sources.lake import Lake
 from daybook.sources.layout import sized_by_day
 from daybook.sources.scratch import set_aside
@@ -155,18 +156,22 @@ def _correct(
     records: DataFrame,
     apply: Callable[[DataFrame, set[date]], Mapping[date, int]],
 ) -> Records:
-    """Keep ``records`` among the lake's late ones, then ``apply`` those of its curated days."""
+    """Keep ``records`` among the lake's late ones, and ``apply`` those of its curated days."""
     curated = lake.plain_curated
     curated.recover()
     with set_aside(lake.as_records(records), "records") as records:
         sizes = rows_per_day(records)
         with JobAudit(lake.ledger, job, sizes, False, source=lake.late, targets=[curated]) as audit:
             audit.skip(lake.expired(audit.open), EXPIRED)
-            if audit.open:
-                fresh = records.where(on_days(audit.open)).subtract(lake.late.read(audit.open))
-                lake.late.append(sized_by_day(fresh, sizes))
-            audit.skip(audit.open - curated.days(), AWAITING_INGEST)
-            for day, rows in sorted(apply(records.where(on_days(audit.open)), audit.open).items()):
+            fresh = records.where(on_days(audit.open)).subtract(lake.late.read(audit.open))
+            stored = audit.open & curated.days()
+            _, changed = run_together(
+                lake.spark,
+                lambda: lake.late.append(sized_by_day(fresh, sizes)),
+                lambda: apply(records.where(on_days(stored)), stored),
+            )
+            audit.skip(audit.open - stored, AWAITING_INGEST)
+            for day, rows in sorted(changed.items()):
                 audit.close(day, SUCCESS, changed_rows=rows)
             audit.skip(audit.open, NOTHING_NEW)
     return audit.records
@@ -175,14 +180,23 @@ def _correct(
 def _write_changes(curated: DayTable, changes: DataFrame) -> dict[date, int]:
     outcome = F.col("outcome")
     per_day = changes.groupBy("dt").agg(F.count("*"), F.count_if(outcome == UPDATED)).collect()
-    if replaced := {day: updates for day, _, updates in per_day if updates}:
+    replaced = {day: updates for day, _, updates in per_day if updates}
+    gains = {day: rows - updates for day, rows, updates in per_day if rows > updates}
+
+    def update() -> None:
         count, updates = sum(replaced.values()), changes.where(outcome == UPDATED)
         holders = matching(curated.read_with_file(replaced), updates, EVENT_KEY, count)
         with set_aside(updates.join(holders.select(*EVENT_KEY, "file"), EVENT_KEY), "new") as new:
-            curated.edit(
-                new,
-                lambda old: without(old, new, EVENT_KEY, count).union(new.select(old.columns)),
-            )
-    if gains := {day: rows - updates for day, rows, updates in per_day if rows > updates}:
-        curated.append(sized_by_day(changes.where(outcome == INSERTED), gains), gains)
+
+            def exchanged(old: DataFrame) -> DataFrame:
+                return without(old, new, EVENT_KEY, count).union(new.select(old.columns))
+
+            edit_parquet(curated.spark, curated.path, curated.schema, files_of(new), exchanged)
+
+    def insert() -> None:
+        curated.append(sized_by_day(changes.where(outcome == INSERTED), gains))
+
+    if writes := [write for write, days in ((update, replaced), (insert, gains)) if days]:
+        with curated.changing(replaced | gains):
+            run_together(curated.spark, *writes)
     return {day: rows for day, rows, _ in per_day}

@@ -85,7 +85,7 @@ class DayTable:
         ``places`` names them by ``dt`` and ``file``. No other file is read or written.
         """
         targets = files_of(places)
-        with self._changing(set(targets.values())):
+        with self.changing(set(targets.values())):
             edit_parquet(self.spark, self.path, self.schema, targets, change)
 
     def declare(self, days: Collection[date], complete: Collection[date]) -> None:
@@ -93,6 +93,14 @@ class DayTable:
         for_each(self._files.make_folder, [self.day_path(d) for d in days if d not in complete])
         for_each(self._files.touch, [self._marker(d) for d in days if d in complete])
 
+    @contextmanager
+    def changing(self, days: Collection[date]) -> Iterator[None]:
+        """Renew markers around a change, so that even one that stops makes derived data stale."""
+        complete = self.complete_days(days)
+        self.declare(complete, complete)
+        yield
+        self.declare(complete, complete)
+
     def append(self, rows: DataFrame, days: Collection[date] = ()) -> None:
         """Add rows to their days, without changing which days are complete.
 
@@ -101,7 +109,7 @@ class DayTable:
         self.recover()
         # Under an attempt id of its own, the commit ignores task output left by a killed job.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        with self._changing(days):
+        with self.changing(days):
             self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def overwrite(
@@ -161,14 +169,6 @@ class DayTable:
                 nothing = small_frame(self.spark, [], self.schema).drop("dt")
                 nothing.write.mode("overwrite").parquet(self.day_path(day))
 
-    @contextmanager
-    def _changing(self, days: Collection[date]) -> Iterator[None]:
-        """Renew markers around a change, so that even one that stops makes derived data stale."""
-        complete = self.complete_days(days)
-        self.declare(complete, complete)
-        yield
-        self.declare(complete, complete)
-
     def _scan(self, days: Collection[date] | None) -> DataFrame:
         present = self.days() if days is None else self.days().intersection(days)
         folders = [self.day_path(day) for day in sorted(present)]
