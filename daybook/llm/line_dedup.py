@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.simhash import BITS, differing_bits, simhash
-from daybook.llm.steps import stored
+from daybook.llm.steps import stored, stored_components
 from daybook.llm.text import has_words, word_hashes
-from daybook.operators.components import connected_components
 from daybook.operators.lookup import matching, sieved
 from daybook.operators.skew import HotKeys
 
@@ -145,15 +144,15 @@ def _groups(docs: DataFrame, wordings: DataFrame, likeness: Likeness) -> DataFra
     is_candidate = likeness.is_candidate(F.col("one"), F.col("other"))
 
     neighbours = _sorted_neighbours(in_buckets(outlines), hot).where(is_candidate)
-    groups = connected_components(_verified(neighbours, spelled, likeness))
+    groups = stored_components(_verified(neighbours, spelled, likeness))
 
     alike = _with_group(outlines, groups).groupBy("group", "fingerprint", "words")
     delegates = in_buckets(alike.agg(F.min("line").alias("line")))
     bridges = _one_per_two_groups(_across_groups(delegates, hot).where(is_candidate))
-    groups = connected_components(groups.unionByName(_verified(bridges, spelled, likeness)))
+    groups = stored_components(groups.unionByName(_verified(bridges, spelled, likeness)))
 
     rest = _across_groups(in_buckets(_with_group(outlines, groups)), hot).where(is_candidate)
-    return connected_components(groups.unionByName(_verified(rest, spelled, likeness)))
+    return stored_components(groups.unionByName(_verified(rest, spelled, likeness)))
 
 
 def _crowded(entries: DataFrame, hot: HotKeys, max_bits: int) -> DataFrame:

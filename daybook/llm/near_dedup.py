@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.simhash import simhash
-from daybook.llm.steps import stored
+from daybook.llm.steps import stored, stored_components
 from daybook.llm.text import ascii_lower, spaced_words
 from daybook.llm.trie_join import spanning_links
-from daybook.operators.components import connected_components
 from daybook.operators.lookup import without
 from daybook.operators.skew import HotKeys
 
@@ -41,7 +40,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
         F.min("doc_id").alias("node"), F.count("*").alias("count")
     )
     distinct = stored(distinct, "distinct-fingerprints")
-    parents = connected_components(spanning_links(distinct, max_bits))
+    parents = stored_components(spanning_links(distinct, max_bits))
     components = distinct.join(parents, "node", "left").select(
         "fingerprint", F.coalesce("parent", "node").alias("component_id")
     )

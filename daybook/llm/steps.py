@@ -1,9 +1,11 @@
 """Tables between the steps of an operator."""
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from daybook.operators.components import connected_components
 from daybook.sources.scratch import materialize
 
 _SETTINGS = {
@@ -19,9 +21,20 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     Later steps recover from that table when an executor is lost, and an operator needs disk for
     its largest step instead of for all of them.
     """
-    settings = rows.sparkSession.conf
+    with _step_settings(rows.sparkSession):
+        return materialize(rows, purpose)
+
+
+def stored_components(edges: DataFrame) -> DataFrame:
+    """:func:`connected_components`, each sweep of which frees its shuffle files in the same way."""
+    with _step_settings(edges.sparkSession):
+        return connected_components(edges)
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
     with ExitStack() as restore:
         for name, value in _SETTINGS.items():
-            restore.callback(settings.set, name, settings.get(name))
-            settings.set(name, value)
-        return materialize(rows, purpose)
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
