@@ -1,60 +1,74 @@
 """Removing lines that recur in a corpus, exactly or with a few words changed.
 
-A line is compared by its words, without case, punctuation or spacing. Two lines are linked if the
-SimHash fingerprints of their sets of words differ in at most ``max_bits`` bits, and their edit
-similarity, 1 - word edits / words of the longer line, is at least ``min_similarity``. Of each
+A line is compared by its words, without case, punctuation or spacing. Two lines are linked if their
+edit similarity, 1 - word edits / words of the longer line, is at least ``min_similarity``. Of each
 connected group only the first occurrence, by ``doc_id`` and line number, stays.
 
-Candidates meet in buckets of equal fingerprint blocks (Manku et al., 2007). A bucket is never
-expanded into all its pairs. Sorted neighbours are linked first, which joins up the bulk of any
-large family of variants. Next, one candidate is tried for every two groups. Only the candidates
-between groups that are still apart are then all examined, which makes the result the same as that
-of all pairs. Everything runs in the JVM.
+A line gives one more disjoint piece than it may have edits, so every line that is linked to it and
+no longer holds one of them unchanged (Li et al., "Pass-Join", 2011). Candidates meet in the bucket
+of that piece. Sorted neighbours are linked first, which joins up the bulk of any large family of
+variants. Next, one candidate is tried for every two groups. Only the candidates between groups that
+are still apart are then all examined, which makes the result the same as that of all pairs.
+Everything runs in the JVM.
 """
 
 from dataclasses import dataclass
-from itertools import combinations, pairwise
-from math import comb
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.simhash import BITS, differing_bits, simhash
-from daybook.llm.steps import stored, stored_components
+from daybook.llm.steps import stored, stored_briefly, stored_components
 from daybook.llm.text import has_words, word_hashes
-from daybook.operators.lookup import matching, sieved
+from daybook.operators.lookup import sieved
 from daybook.operators.skew import HotKeys
 
 # Two hashes that together identify a sequence of words.
-_WORDING = ["fingerprint", "digest"]
+_WORDING = ["digest", "second_digest"]
 
-# Shuffling and sorting a row costs about as much as comparing this many pairs of fingerprints.
-_ROW_COST = 100
+# Unrelated lines seldom have this many successive words in common.
+_PIECE_WORDS = 4
 
-# Common words pull all fingerprints one way, so ordinary buckets reach this many times their share.
-_USUAL_EXCESS = 40
+# The longs of a line's sketch, in which each of its words sets one bit.
+_SKETCH = [f"sketch_{number}" for number in range(4)]
 
 # Words of a stretch that is aligned on its own, to accept very long lines in linear time.
 _STRETCH = 2000
 
+_MILLION = 1_000_000
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, kw_only=True)
 class Likeness:
     """How close two lines must be to count as the same."""
 
-    max_bits: int = 3
     min_similarity: float = 0.8
 
-    def allowed_edits(self, one_length: Column, other_length: Column) -> Column:
-        """The most word edits between lines of these lengths."""
-        share = F.lit(1 - self.min_similarity).cast("decimal(7, 6)")
-        return F.floor(F.greatest(one_length, other_length) * share).cast("int")
+    def __post_init__(self) -> None:
+        if not 0 < self._millionths <= _MILLION:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+
+    @property
+    def _millionths(self) -> int:
+        return round(self.min_similarity * _MILLION)
+
+    def allowed_edits(self, longer: Column) -> Column:
+        """The most word edits between two lines, of which the longer has this many words."""
+        return _quotient(longer.cast("long") * (_MILLION - self._millionths), F.lit(_MILLION))
+
+    def piece_words(self, length: Column) -> Column:
+        """The width of a line's pieces, which follow each other from its start."""
+        return F.least(_quotient(length, self.allowed_edits(length) + 1), F.lit(_PIECE_WORDS))
+
+    def sought_widths(self, length: Column) -> Column:
+        """The :meth:`piece_words` of all lines that are no shorter and could be a variant."""
+        longest = _quotient(length.cast("long") * _MILLION, F.lit(self._millionths))
+        lengths = F.filter(F.sequence(length, longest), lambda n: self.allowed_edits(n) > 0)
+        return F.array_distinct(F.transform(lengths, self.piece_words))
 
     def is_candidate(self, one: Column, other: Column) -> Column:
-        """Whether the ``fingerprint`` and number of ``words`` of two lines permit a link."""
-        return (differing_bits(one.fingerprint, other.fingerprint) <= self.max_bits) & (
-            F.abs(one.words - other.words) <= self.allowed_edits(one.words, other.words)
-        )
+        """Whether the sketches and numbers of ``words`` of two lines permit a link."""
+        allowed = self.allowed_edits(F.greatest(one.words, other.words))
+        return (F.abs(one.words - other.words) <= allowed) & (_least_edits(one, other) <= allowed)
 
 
 def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -82,107 +96,150 @@ def repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFram
     one document. Lines of any length are compared whole.
     """
     docs = docs.select("doc_id", "text").dropna()
-    occurrences = stored(_fingerprinted(_lines(docs)), "lines")
+    occurrences = stored(_digested(_lines(docs), likeness), "lines")
     wordings = occurrences.groupBy(_WORDING).agg(
         F.min("line").alias("line"), F.count("*").alias("count")
     )
     wordings = stored(wordings, "wordings")
 
-    grouped = _with_group(wordings, _groups(docs, wordings, likeness))
+    crowded = _crowded(docs, occurrences, wordings, likeness)
+    grouped = _with_group(wordings, _groups(crowded, likeness))
     recurring = grouped.where((F.col("count") > 1) | (F.col("group") != F.col("line")))
     originals = recurring.select(*_WORDING, F.col("group").alias("original"))
-    found = HotKeys.of(wordings, _WORDING).join(occurrences, originals, by="line")
+    found = HotKeys.of(wordings, _WORDING).join(occurrences.drop("tags"), originals, by="line")
     return found.where(F.col("line") != F.col("original")).select("line.*", "original")
 
 
-def block_masks(max_bits: int, lines: int) -> list[int]:
-    """Bit masks such that fingerprints within ``max_bits`` are equal under at least one.
-
-    More blocks give more but longer masks, and so smaller buckets. Their number is the cheapest
-    for this many lines, and has no effect on what is found.
-    """
-
-    def cost(blocks: int) -> float:
-        bucket_rows = lines / 2 ** (BITS * (blocks - max_bits) / blocks)
-        return comb(blocks, max_bits) * (_ROW_COST + bucket_rows)
-
-    count = min(range(max_bits + 1, BITS + 1), key=cost)
-    edges = [BITS * number // count for number in range(count + 1)]
-    blocks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
-    return [sum(intact) for intact in combinations(blocks, count - max_bits)]
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     return split.select(F.struct("doc_id", "line_no").alias("line"), "text")
 
 
-def _fingerprinted(lines: DataFrame) -> DataFrame:
+def _digested(lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each line's wording, and as ``tags`` a short hash of the bucket of each of its pieces."""
     worded = lines.where(has_words(F.col("text")))
-    hashed = worded.select("line.*", word_hashes(F.col("text")).alias("words"))
-    summaries = {"digest": F.xxhash64("words"), "features": F.array_distinct("words")}
-    printed = simhash(hashed.withColumns(summaries), ["doc_id", "line_no", "digest"])
-    return printed.select(F.struct("doc_id", "line_no").alias("line"), *_WORDING)
-
-
-def _groups(docs: DataFrame, wordings: DataFrame, likeness: Likeness) -> DataFrame:
-    """Every wording that is linked to an earlier one, as ``node``, with its group's first."""
-    count = wordings.count()
-    masks = block_masks(likeness.max_bits, count)
-    buckets = F.array(*(F.col("fingerprint").bitwiseAND(_signed(mask)) for mask in masks))
-
-    def in_buckets(lines: DataFrame) -> DataFrame:
-        return lines.withColumn("bucket", F.explode(buckets))
-
-    entries = in_buckets(wordings.select(_WORDING))
-    even_share = count / 2 ** min(mask.bit_count() for mask in masks)
-    hot = HotKeys.of(entries.groupBy("bucket").count(), ["bucket"], _USUAL_EXCESS * even_share)
-    crowded = stored(_crowded(entries, hot, likeness.max_bits), "crowded")
-    crowded = stored(matching(wordings, crowded, _WORDING, crowded.count()), "crowded-lines")
-    spelled = stored(_spelled(docs, crowded), "spelled")
-    outlines = spelled.drop("spelling")
-    is_candidate = likeness.is_candidate(F.col("one"), F.col("other"))
-
-    neighbours = _sorted_neighbours(in_buckets(outlines), hot).where(is_candidate)
-    groups = stored_components(_verified(neighbours, spelled, likeness))
-
-    alike = _with_group(outlines, groups).groupBy("group", "fingerprint", "words")
-    delegates = in_buckets(alike.agg(F.min("line").alias("line")))
-    bridges = _one_per_two_groups(_across_groups(delegates, hot).where(is_candidate))
-    groups = stored_components(groups.unionByName(_verified(bridges, spelled, likeness)))
-
-    rest = _across_groups(in_buckets(_with_group(outlines, groups)), hot).where(is_candidate)
-    return stored_components(groups.unionByName(_verified(rest, spelled, likeness)))
+    hashed = worded.select("line", word_hashes(F.col("text")).alias("hashes"))
+    length, edits = F.size("hashes"), F.col("edits")
+    cut = hashed.withColumns(
+        {"edits": likeness.allowed_edits(length), "width": likeness.piece_words(length)}
+    )
+    starts = F.sequence(F.lit(0), edits * F.col("width"), F.col("width"))
+    return cut.select(
+        "line",
+        F.xxhash64("hashes").alias("digest"),
+        F.xxhash64(length, "hashes").alias("second_digest"),
+        F.when(edits > 0, F.transform(starts, lambda start: F.hash(_bucket(start)))).alias("tags"),
+    )
 
 
-def _crowded(entries: DataFrame, hot: HotKeys, max_bits: int) -> DataFrame:
-    """The wordings with a close fingerprint in their bucket, and all those of hot buckets."""
-    entries = hot.with_parts(entries)
-    calm = entries.where(F.col("parts") == 1).drop("parts")
-    is_close = (
-        (F.col("one.bucket") == F.col("other.bucket"))
-        & (differing_bits(F.col("one.fingerprint"), F.col("other.fingerprint")) <= max_bits)
-        & (F.col("one.digest") != F.col("other.digest"))
-    )
-    close = calm.alias("one").join(calm.alias("other"), is_close, "left_semi")
-    both = close.unionByName(entries.where(F.col("parts") > 1).drop("parts"))
-    return both.select(_WORDING).distinct()
+def _bucket(start: Column) -> Column:
+    """A hash of ``width`` successive word ``hashes``."""
+    places = range(_PIECE_WORDS)
+    return F.xxhash64(*(F.when(F.col("width") > at, F.get("hashes", start + at)) for at in places))
+
+
+def _runs(lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``bucket`` of each run of words that could be a variant's piece, or ``is_piece`` here."""
+    length, width, start = F.size("hashes"), F.col("width"), F.col("start")
+    hashed = lines.select("line", word_hashes(F.col("text")).alias("hashes"))
+    runs = hashed.withColumn("width", F.explode(likeness.sought_widths(length)))
+    last = F.when(width == likeness.piece_words(length), width * likeness.allowed_edits(length))
+    runs = runs.withColumn("last_piece", last.otherwise(-1))
+    runs = runs.withColumn("start", F.explode(F.sequence(F.lit(0), length - width)))
+    is_piece = (start % width == 0) & (start <= F.col("last_piece"))
+    return runs.select("line", _bucket(start).alias("bucket"), is_piece.alias("is_piece"))
+
+
+def _crowded(
+    docs: DataFrame, occurrences: DataFrame, wordings: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """The :func:`_spelled` lines with shared ``buckets``; the first ``pieces`` are their own."""
+    tags = occurrences.select(F.explode("tags").alias("tag"))
+    runs = _runs(sieved(_lines(docs), wordings, ["line"], wordings.count()), likeness)
+    runs = sieved(runs.withColumn("tag", F.hash("bucket")), tags, ["tag"], tags.count())
+    with stored_briefly(runs.drop("tag"), "runs") as runs:
+        counts = runs.groupBy("bucket").count()
+        shared = stored(counts.where("count > 1").select("bucket"), "shared")
+        lines = sieved(runs, shared, ["bucket"], shared.count()).groupBy("line")
+        pieces = F.collect_set(F.when(F.col("is_piece"), F.col("bucket")))
+        lines = lines.agg(
+            F.array_union(pieces, F.collect_set("bucket")).alias("buckets"),
+            F.size(pieces).alias("pieces"),
+        )
+        lines = stored(lines, "crowded")
+    return stored(_spelled(docs, lines), "spelled")
 
 
 def _spelled(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each line's ``spelling``, with one character per word, and its number of ``words``.
+    """Add each line's sketch, its number of ``words``, and a ``spelling`` of one character each.
 
     The characters are the million beyond the basic plane, so that two different words pass for
     equal in one of a million comparisons.
     """
-    holders = sieved(docs, lines.select("line.doc_id"), ["doc_id"], lines.count())
+
+    def sketch(number: int) -> Column:
+        bit = f"if(((word >>> 6) & {len(_SKETCH) - 1}) = {number}, 1L << int(word & 63), 0L)"
+        return F.expr(f"aggregate(hashes, 0L, (bits, word) -> bits | {bit})")
+
+    # Joined by plain columns, the texts need no second shuffle to lose their repeated rows.
+    texts = sieved(_lines(docs), lines, ["line"], lines.count()).select("line.*", "text")
+    texts = texts.join(lines.select("line.*", "*"), ["doc_id", "line_no"]).distinct()
     codes = F.transform(
-        word_hashes(F.col("text")),
-        lambda word: F.lpad(F.hex(word.bitwiseAND(0xFFFFF) + 0x10000), 8, "0"),
+        "hashes", lambda word: F.lpad(F.hex(word.bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
+    )
+    return texts.withColumn("hashes", word_hashes(F.col("text"))).select(
+        *lines.columns,
+        F.size("hashes").alias("words"),
+        F.decode(F.unhex(F.array_join(codes, "")), "UTF-32").alias("spelling"),
+        *(sketch(number).alias(name) for number, name in enumerate(_SKETCH)),
     )
-    spelling = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32").alias("spelling")
-    spelled = _lines(holders).join(lines, "line").select("line", "fingerprint", spelling)
-    return spelled.distinct().withColumn("words", F.length("spelling"))
+
+
+def _least_edits(one: Column, other: Column) -> Column:
+    """A lower bound of the edit distance: a bit of one sketch alone is a word without a match."""
+
+    def most_matches(line: Column, rival: Column) -> Column:
+        alone = (line[name].bitwiseAND(F.bitwise_not(rival[name])) for name in _SKETCH)
+        return line.words - sum(map(F.bit_count, alone))
+
+    matches = F.least(most_matches(one, other), most_matches(other, one))
+    return F.greatest(one.words, other.words) - matches
+
+
+def _groups(spelled: DataFrame, likeness: Likeness) -> DataFrame:
+    """Every line that is linked to an earlier one, as ``node``, with its group's first."""
+    entries = _in_buckets(spelled)
+    hot = HotKeys.of(entries.groupBy("bucket").count(), ["bucket"])
+    one, other = F.col("one"), F.col("other")
+
+    def candidates(pairs: DataFrame) -> DataFrame:
+        return pairs.where(likeness.is_candidate(one, other)).select(
+            _least_edits(one, other).alias("edits"),
+            *(F.struct(f"{end}.line", f"{end}.group").alias(end) for end in ("one", "other")),
+        )
+
+    pieces = entries.where("is_piece").withColumn("group", F.col("line"))
+    neighbours = _closest(candidates(_sorted_neighbours(pieces, hot)), one.line)
+    groups = stored_components(_verified(neighbours, spelled, likeness))
+
+    grouped = _with_group(spelled, groups)
+    with stored_briefly(_in_mixed_buckets(grouped, hot), "mixed") as mixed:
+        pairs = candidates(_across_groups(mixed.join(grouped, "line"), hot))
+        pairs = stored(pairs.distinct(), "candidates")
+    bridges = _closest(pairs, F.least(one.group, other.group), F.greatest(one.group, other.group))
+    groups = stored_components(groups.unionByName(_verified(bridges, spelled, likeness)))
+
+    links = stored(_verified(_still_apart(pairs, groups), spelled, likeness), "links")
+    return groups if links.isEmpty() else stored_components(groups.unionByName(links))
+
+
+def _in_buckets(lines: DataFrame) -> DataFrame:
+    entries = lines.select("*", F.posexplode("buckets").alias("place", "bucket"))
+    return entries.withColumn("is_piece", F.col("place") < F.col("pieces"))
+
+
+def _outline(name: str) -> Column:
+    return F.struct("words", "line", "group", *_SKETCH).alias(name)
 
 
 def _sorted_neighbours(entries: DataFrame, hot: HotKeys) -> DataFrame:
@@ -195,33 +252,46 @@ def _sorted_neighbours(entries: DataFrame, hot: HotKeys) -> DataFrame:
         order = Window.partitionBy(*within).orderBy("one")
         return rows.withColumn("other", F.lag("one").over(order))
 
-    lines = entries.select("bucket", F.struct("fingerprint", "words", "line").alias("one"))
+    lines = entries.select("bucket", _outline("one"))
     in_parts = chained(hot.scatter(lines, "one"), "bucket", "salt")
     return in_parts.union(chained(in_parts.where(F.isnull("other")), "bucket"))
 
 
-def _across_groups(entries: DataFrame, hot: HotKeys) -> DataFrame:
-    """The pairs ``one``, ``other`` that share a bucket but no group.
-
-    Only lines outside a bucket's largest group look for partners, so pairs within that group are
-    never formed.
-    """
+def _in_mixed_buckets(lines: DataFrame, hot: HotKeys) -> DataFrame:
+    """The entries of buckets with several groups, and whether they are ``inside`` the largest."""
+    entries = _in_buckets(lines).select("bucket", "line", "group", "is_piece")
     sizes = entries.groupBy("bucket", "group").count()
     largest = F.max(F.struct("count", "group"))["group"].alias("largest")
     mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1")
-    outsiders = hot.join(entries, mixed, by="line").where(F.col("group") != F.col("largest"))
+    inside = (F.col("group") == F.col("largest")).alias("inside")
+    return hot.join(entries, mixed, by="line").select("bucket", "line", "is_piece", inside)
+
+
+def _across_groups(entries: DataFrame, hot: HotKeys) -> DataFrame:
+    """The pairs from two groups in which ``one`` holds a piece of ``other`` and is no longer.
+
+    A piece from inside a bucket's largest group is only sent to the lines outside, so pairs within
+    that group are never formed.
+    """
+    sides = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
+    pieces = entries.where("is_piece").withColumn("side", F.explode(sides))
+    pieces = hot.replicate(pieces.select("bucket", "side", _outline("other")))
+    lines = entries.select("bucket", F.col("inside").alias("side"), _outline("one"))
+    pairs = hot.scatter(lines, "one").join(pieces, ["bucket", "side", "salt"])
+    return pairs.where("one.words <= other.words AND one.group != other.group")
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("bucket", F.struct("line", "fingerprint", "words", "group").alias(name))
 
-    pairs = hot.join(side(entries, "one"), side(outsiders, "other"), by="one")
-    return pairs.where(F.col("one.group") != F.col("other.group"))
+def _closest(pairs: DataFrame, *key: Column) -> DataFrame:
+    """Per key the pair with the lowest bound of ``edits``."""
+    best = F.min(F.struct("edits", "one", "other")).alias("pair")
+    return pairs.groupBy(*key).agg(best).select("pair.*")
 
 
-def _one_per_two_groups(pairs: DataFrame) -> DataFrame:
-    ends = ["one.group", "other.group"]
-    between = pairs.groupBy(F.least(*ends), F.greatest(*ends))
-    return between.agg(F.min(F.struct("one", "other")).alias("pair")).select("pair.*")
+def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    for end in ("one", "other"):
+        found = _with_group(pairs.withColumn("line", F.col(f"{end}.line")), groups)
+        pairs = found.withColumnRenamed("group", f"{end}_group")
+    return pairs.where(F.col("one_group") != F.col("other_group"))
 
 
 def _verified(pairs: DataFrame, spelled: DataFrame, likeness: Likeness) -> DataFrame:
@@ -233,7 +303,7 @@ def _verified(pairs: DataFrame, spelled: DataFrame, likeness: Likeness) -> DataF
         links = links.join(spelled.select("line", "spelling").toDF(end, f"{end}_words"), end)
 
     one, other = F.col("node_words"), F.col("parent_words")
-    allowed = likeness.allowed_edits(F.length(one), F.length(other))
+    allowed = likeness.allowed_edits(F.greatest(F.length(one), F.length(other)))
     return links.where(_within_edits(one, other, allowed)).select("node", "parent")
 
 
@@ -267,5 +337,5 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.transform(F.array(F.split(text, "\n")), rejoined)[0]
 
 
-def _signed(mask: int) -> int:
-    return mask - (mask >> (BITS - 1) << BITS)
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor).cast("int")

@@ -6,7 +6,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.components import connected_components
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import materialize, set_aside
 
 _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
@@ -25,6 +25,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`stored` for one block, after which the table's disk is free again."""
+    with _step_settings(rows.sparkSession), set_aside(rows, purpose) as table:
+        yield table
+
+
 def stored_components(edges: DataFrame) -> DataFrame:
     """:func:`connected_components`, each sweep of which frees its shuffle files in the same way."""
     with _step_settings(edges.sparkSession):

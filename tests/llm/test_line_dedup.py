@@ -5,20 +5,14 @@ from itertools import combinations
 from random import Random
 
 import pytest
-from xxhash import xxh64_intdigest
 
 from daybook.llm import line_dedup
-from daybook.llm.line_dedup import Likeness, block_masks, dedup_lines, repeated_lines
-from daybook.operators import skew
+from daybook.llm.line_dedup import Likeness, dedup_lines, repeated_lines
+from daybook.operators import lookup, skew
 from tests.llm.texts import components, prose, swapped
 from tests.support import values
 
 
-def fingerprint(words: tuple[str, ...]) -> int:
-    hashes = [xxh64_intdigest(word.encode(), 42) for word in set(words)]
-    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
-
-
 def edits(one: tuple[str, ...], other: tuple[str, ...]) -> int:
     row = list(range(len(other) + 1))
     for word in one:
@@ -28,28 +22,28 @@ def edits(one: tuple[str, ...], other: tuple[str, ...]) -> int:
     return row[-1]
 
 
-def expected_repeats(docs: list[tuple[int, str]], max_bits: int) -> list[tuple]:
+def expected_repeats(docs: list[tuple[int, str]], percent: int = 80) -> list[tuple]:
     lines = {
         (doc_id, number): found
         for doc_id, text in docs
         for number, line in enumerate(text.split("\n"))
         if (found := tuple(re.findall(r"\w+", line.lower())))
     }
-    prints = {line: fingerprint(found) for line, found in lines.items()}
 
     def is_link(one, other) -> bool:
-        if (prints[one] ^ prints[other]).bit_count() > max_bits:
+        one, other = lines[one], lines[other]
+        if set(one).isdisjoint(other):
             return False
-        return 5 * edits(lines[one], lines[other]) <= max(len(lines[one]), len(lines[other]))
+        return 100 * edits(one, other) <= (100 - percent) * max(len(one), len(other))
 
     groups = components(list(lines), is_link)
     return sorted((*line, *first) for line, first in groups.items() if line != first)
 
 
-@pytest.mark.parametrize("max_bits, part_rows", [(3, 256), (5, 6)])
-def test_groups_equal_those_of_all_pairs(table, monkeypatch, max_bits, part_rows):
+@pytest.mark.parametrize("seed, part_rows", [(3, 256), (5, 6)])
+def test_groups_equal_those_of_all_pairs(table, monkeypatch, seed, part_rows):
     monkeypatch.setattr(skew, "PART_ROWS", part_rows)
-    random, lines = Random(max_bits), []
+    random, lines = Random(seed), []
     for length, variants in [(60, 90), (40, 25), (25, 25), (90, 10), (5, 10)]:
         family = [prose(random, length)]
         for _ in range(variants):
@@ -59,14 +53,13 @@ def test_groups_equal_those_of_all_pairs(table, monkeypatch, max_bits, part_rows
     random.shuffle(lines)
     docs = [(number - 7, "\n".join(lines[number::30])) for number in range(30)]
 
-    found = repeated_lines(table(docs), Likeness(max_bits))
-    expected = expected_repeats(docs, max_bits)
+    found = repeated_lines(table(docs))
+    expected = expected_repeats(docs)
     assert values(found, "doc_id", "line_no", "original.*") == expected
     assert 40 < len(expected) < len(lines) - 20
 
 
-@pytest.mark.parametrize("max_bits", [0, 3])
-def test_a_large_family_with_one_fingerprint_is_not_paired_up(table, monkeypatch, max_bits):
+def test_a_large_family_with_the_same_words_is_not_paired_up(table, monkeypatch):
     base = prose(Random(0), 60).split()
     variants = [
         [*base[:one], base[other], *base[one + 1 : other], base[one], *base[other + 1 :]]
@@ -79,17 +72,43 @@ def test_a_large_family_with_one_fingerprint_is_not_paired_up(table, monkeypatch
         return verified(pairs, *others)
 
     monkeypatch.setattr(line_dedup, "_verified", counting)
-    found = repeated_lines(table(enumerate(map(" ".join, variants))), Likeness(max_bits))
+    found = repeated_lines(table(enumerate(map(" ".join, variants))))
     assert values(found, "original.doc_id") == [0] * (len(variants) - 1)
     assert sum(examined) < 5 * len(variants)
 
 
-@pytest.mark.parametrize("lines", [0, 10**6, 10**9, 10**12])
-def test_some_mask_avoids_any_three_bits(lines):
-    masks = block_masks(3, lines)
-    for bits in combinations(range(64), 3):
-        assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
-    assert lines / 2 ** min(mask.bit_count() for mask in masks) < 300
+def test_a_fifth_of_the_words_may_be_edited_at_every_length_and_no_more(table):
+    random, docs, expected = Random(7), [], []
+    for length in [*range(2, 42), 57, 93, 150]:
+        for count in (length // 5, length // 5 + 1):
+            spread = [number * length // count for number in range(count)]
+            for places in (spread, range(0, 2 * count, 2), random.sample(range(length), count)):
+                one, other, third = (prose(random, length) for _ in range(3))
+                shorter = [
+                    " ".join(word for at, word in enumerate(line.split()) if at not in places)
+                    for line in (other, third)
+                ]
+                changed = swapped(random, one, places)
+                for pair in ([one, changed], [other, shorter[0]], [shorter[1], third]):
+                    expected.append((len(docs), int(5 * count <= length)))
+                    docs.append("\n".join(pair))
+    assert values(dedup_lines(table(enumerate(docs))), "doc_id", "lines_removed") == expected
+
+
+@pytest.mark.parametrize("percent, broadcast_keys", [(80, 0), (60, 1_000_000)])
+def test_lines_of_few_different_words_equal_all_pairs(table, monkeypatch, percent, broadcast_keys):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", broadcast_keys)
+    random, vocabulary = Random(percent), "abc" if percent == 80 else "abcdefg"
+    docs = [(n, " ".join(random.choices(vocabulary, k=random.randint(3, 17)))) for n in range(300)]
+    found = repeated_lines(table(docs), Likeness(min_similarity=percent / 100))
+    expected = expected_repeats(docs, percent)
+    assert values(found, "doc_id", "line_no", "original.*") == expected
+    assert 20 < len(expected) < 280
+
+
+def test_a_similarity_that_links_unrelated_lines_is_refused():
+    with pytest.raises(ValueError, match="above 0"):
+        Likeness(min_similarity=0)
 
 
 def test_odd_rows_have_defined_results(table):
