@@ -2,6 +2,7 @@
 
 Texts are compared by their words, without case, punctuation or spacing. A document overlaps an
 item if they share a stretch of ``min_words`` words with at most ``max_swaps`` of them replaced.
+A shorter item has to occur whole, as :class:`OverlapRule` describes.
 
 Spaced seeds (Ma, Tromp and Li, 2002) find such stretches: a mask hashes some word positions and
 skips the others, and the masks are chosen so that one of them always fits between the swaps. Each
@@ -29,26 +30,39 @@ def _offsets(mask: str) -> list[int]:
 class OverlapRule:
     """What counts as an overlap, and masks that are checked to miss none.
 
-    An item shorter than ``min_words`` must occur whole and unchanged. One shorter than
-    ``min_item_words`` can't be told from chance, and never matches.
+    An item shorter than ``min_words`` must occur whole, and one of its words may be swapped. Below
+    ``min_item_words`` a variant can't be told from chance, so such an item must also be unchanged.
     """
 
     min_words: int = 13
     max_swaps: int = 2
     min_item_words: int = 8
     masks: tuple[str, ...] = ("1111111", "1110010111", "10101110011")
+    short_mask: str = "1111"
 
     def __post_init__(self) -> None:
         swaps = combinations(range(self.min_words), self.max_swaps)
         if not all(self._is_seeded(self.min_words, places) for places in swaps):
             raise ValueError("the masks can miss an overlap with this many swaps")
-        if not self._is_seeded(self.min_item_words, ()):
-            raise ValueError("no mask fits into the shortest item")
+        swaps = combinations(range(self.min_item_words), self.short_swaps)
+        if not all(self._is_seeded(self.min_item_words, places) for places in swaps):
+            raise ValueError("no mask fits beside a swap in the shortest item that may have one")
+
+    @property
+    def short_swaps(self) -> int:
+        """The swaps allowed in an item of ``min_item_words`` or more, but under ``min_words``."""
+        return min(1, self.max_swaps)
+
+    def masks_for(self, words: int) -> tuple[str, ...]:
+        """The masks that find an item of this many words."""
+        if words >= self.min_words:
+            return self.masks
+        return (self.short_mask if words >= self.min_item_words else "1" * words,)
 
     def _is_seeded(self, words: int, swapped: tuple[int, ...]) -> bool:
         return any(
             all(start + offset not in swapped for offset in _offsets(mask))
-            for mask in self.masks
+            for mask in self.masks_for(words)
             for start in range(words - len(mask) + 1)
         )
 
@@ -62,14 +76,19 @@ def find_overlaps(
     ``words``. Items with the same words are reported under their lowest id. Rows with a null id
     or text take no part, and repeated rows count once. Texts of any length are searched whole, and
     of equally long overlaps the last is given. Other columns are ignored, and if either table has
-    no rows there are no overlaps.
+    no rows there are no overlaps. Every item that has a word is looked for, however short.
     """
     words = F.col("words")
     items = _split(benchmark, "item_id").groupBy("words").agg(F.min("item_id").alias("item_id"))
-    items = stored(items.where(F.size(words) >= rule.min_item_words), "items")
-    wanted = stored(_seeds(items, rule).withColumnRenamed("start", "item_start"), "seeds")
-
-    seen = sieved(_seeds(_split(docs, "doc_id"), rule), wanted, ["seed"], wanted.count())
+    items = stored(items.where(F.size(words) > 0), "items")
+    length = F.least(F.size(words), F.lit(rule.min_words))
+    lengths = {rule.min_words, *(row[0] for row in items.select(length).distinct().collect())}
+    masks = sorted({mask for count in lengths for mask in rule.masks_for(count)})
+    uses = {mask: length.isin([n for n in lengths if mask in rule.masks_for(n)]) for mask in masks}
+    wanted = stored(_seeds(items, uses).withColumnRenamed("start", "item_start"), "seeds")
+
+    seeds = _seeds(_split(docs, "doc_id"), dict.fromkeys(masks, F.lit(True)))
+    seen = sieved(seeds, wanted, ["seed"], wanted.count())
     hits = _spread_join(stored(seen, "hits"), wanted, "seed")
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     alignments = stored(hits.select("doc_id", "item_id", shift).distinct(), "alignments")
@@ -105,15 +124,15 @@ def _split(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, "text").dropna().select(key, word_hashes(F.col("text")).alias("words"))
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Replace ``words`` by a ``seed`` for every mask and every ``start`` at which it fits."""
+def _seeds(texts: DataFrame, masks: dict[str, Column]) -> DataFrame:
+    """Replace ``words`` by a ``seed`` per mask that applies and ``start`` at which it fits."""
     words, start = F.col("words"), F.col("start")
     seeds = [
         F.when(
-            start + len(mask) <= F.size(words),
+            applies & (start + len(mask) <= F.size(words)),
             F.xxhash64(F.lit(number), *(F.get(words, start + offset) for offset in _offsets(mask))),
         )
-        for number, mask in enumerate(rule.masks)
+        for number, (mask, applies) in enumerate(masks.items())
     ]
     places = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.size(words))))
     return places.withColumn("seed", F.explode(F.array(*seeds))).drop("words").dropna(subset="seed")
@@ -137,7 +156,8 @@ def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
             lambda at: ~(F.get(item, at) == F.get("words", at + shift)).eqNullSafe(True),
         ),
     )
-    swaps = F.when(F.size(item) >= rule.min_words, rule.max_swaps).otherwise(0)
+    swaps = F.when(F.size(item) >= rule.min_words, rule.max_swaps)
+    swaps = swaps.when(F.size(item) >= rule.min_item_words, rule.short_swaps).otherwise(0)
 
     def stretch(fence: Column, number: Column) -> Column:
         end = F.coalesce(F.get(fences, number + swaps + 1), F.element_at(fences, -1))

@@ -19,8 +19,8 @@ ITEMS = "item_id long, text string"
 
 def overlaps(doc: str, item: str) -> bool:
     doc, item = doc.split(), item.split()
-    width, swaps = (13, 2) if len(item) >= 13 else (len(item), 0)
-    return len(item) >= 8 and any(
+    width, swaps = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 8))
+    return any(
         sum(a != b for a, b in zip(doc[at : at + width], item[start : start + width])) <= swaps
         for at in range(len(doc) - width + 1)
         for start in range(len(item) - width + 1)
@@ -51,6 +51,19 @@ def test_no_overlap_is_missed_and_none_invented(table, monkeypatch, broadcast_ke
     assert 80 < len(expected) < 320
 
 
+def test_short_items_match_whole_and_from_eight_words_with_one_swap(table):
+    random, docs, expected = Random(8), [], []
+    items = {length: prose(random, length) for length in range(1, 13)}
+    for length, item in items.items():
+        for places in [[], *([place] for place in range(length)), [0, length - 1]]:
+            for margin in (0, 3):
+                if len(places) <= (length >= 8):
+                    expected.append((len(docs), length, margin, length))
+                quoted = swapped(random, item, places)
+                docs.append(f"{prose(random, margin)} {quoted} {prose(random, margin)}")
+    assert values(find_overlaps(table(enumerate(docs)), table(items.items(), ITEMS))) == expected
+
+
 def test_an_overlap_is_located_at_the_end_of_a_very_long_text(table):
     random = Random(4)
     item = prose(random, 30)
