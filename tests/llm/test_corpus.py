@@ -130,6 +130,19 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, table, tmp_pat
     assert set(mixed) <= set(kept) and len(mixed) == pytest.approx(len(kept), abs=2)
 
 
+def test_a_copy_with_a_word_changed_in_several_lines_leaves_no_stub(spark, table, tmp_path):
+    random = Random(23)
+    lines = [prose(random, length) for length in (10, 18, 25, 40, 57, 93, 30, 12)]
+    copy = [swapped(random, line, [random.randrange(10)]) for line in lines[:6]] + lines[6:]
+    texts = ["\n".join(lines), "\n".join(copy), prose(random, 40)]
+    rows = [(n, text, "en", "a", len(text)) for n, text in enumerate(texts)]
+
+    docs, stages = table(rows, DOCUMENTS), dict(corpus_pipeline.STAGES)
+    for name in ("line_dedup", "simhash_near_dedup"):
+        docs = stages[name](spark, docs, str(tmp_path))
+    assert values(docs) == [rows[0], rows[2]]
+
+
 def test_every_stage_takes_odd_rows_and_keeps_other_columns(spark, table, tmp_path):
     random = Random(22)
     twin, long_text = prose(random, 30), prose(random, 120_000)
