@@ -4,32 +4,55 @@ A line is compared by its words, without case, punctuation or spacing. Two lines
 edit similarity, 1 - word edits / words of the longer line, is at least ``min_similarity``. Of each
 connected group only the first occurrence, by ``doc_id`` and line number, stays.
 
-A line gives one more disjoint piece than it may have edits, so every line that is linked to it and
-no longer holds one of them unchanged (Li et al., "Pass-Join", 2011). Candidates meet in the bucket
-of that piece. Sorted neighbours are linked first, which joins up the bulk of any large family of
-variants. Next, one candidate is tried for every two groups. Only the candidates between groups that
-are still apart are then all examined, which makes the result the same as that of all pairs.
-Everything runs in the JVM.
+An edit spoils at most two of a line's grams, its pairs of successive words. With all grams in one
+order, two linked lines therefore share one among their first few (Xiao et al., "Ed-Join", 2008).
+Candidates meet in the bucket of that gram, and rare grams come first to keep the buckets small.
+
+In busy buckets only sorted neighbours are candidates at first. One candidate is tried for every
+line and then one for every two groups, which joins up any large family of variants. Only the
+candidates between groups that are still apart are then all examined, which makes the result the
+same as that of all pairs. Large shuffles run slice by slice, and everything runs in the JVM.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.steps import stored, stored_briefly, stored_components
+from daybook.llm.rarity import Rarity
+from daybook.llm.steps import Workspace, stored, stored_components
 from daybook.llm.text import has_words, word_hashes
 from daybook.operators.lookup import sieved
 from daybook.operators.skew import HotKeys
 
+# Grams are ordered by one document in so many, and busy buckets told by one line in so many.
+# Both only decide where two lines meet, never whether they do.
+_DOCS_PER_SAMPLE = 32
+_LINES_PER_SAMPLE = 8
+
+# A bucket is busy from about this many lines, if it is among the largest, which are broadcast.
+_BUSY_LINES = 24
+_MAX_BUSY_BUCKETS = 500_000
+
+# The most tasks that pair up one bucket. Each needs a copy of the lines outside its largest group.
+_MAX_COPIES = 16
+
+# A shuffle takes at most one such share of all bucket entries, unless that is only a few.
+_SLICES = 8
+_MIN_SLICE_ENTRIES = 1_000_000
+
+# Aligning this many words of a pair takes as much disk as shuffling one bucket entry.
+_WORDS_PER_ENTRY = 3
+
 # Two hashes that together identify a sequence of words.
 _WORDING = ["digest", "second_digest"]
 
-# Unrelated lines seldom have this many successive words in common.
-_PIECE_WORDS = 4
-
 # The longs of a line's sketch, in which each of its words sets one bit.
 _SKETCH = [f"sketch_{number}" for number in range(4)]
+_MARKS = 64 * len(_SKETCH)
+
+# What a bucket knows of a line: also the gram's place in it, and the bucket of the gram before.
+_OUTLINE = ["line", "words", "place", "previous", *_SKETCH]
 
 # Words of a stretch that is aligned on its own, to accept very long lines in linear time.
 _STRETCH = 2000
@@ -55,21 +78,33 @@ class Likeness:
         """The most word edits between two lines, of which the longer has this many words."""
         return _quotient(longer.cast("long") * (_MILLION - self._millionths), F.lit(_MILLION))
 
-    def piece_words(self, length: Column) -> Column:
-        """The width of a line's pieces, which follow each other from its start."""
-        return F.least(_quotient(length, self.allowed_edits(length) + 1), F.lit(_PIECE_WORDS))
+    @property
+    def gram_words(self) -> int:
+        """Two, unless so many edits are allowed that linked lines need not share a pair."""
+        return 2 if 2 * self._millionths >= _MILLION else 1
+
+    def leading_grams(self, length: Column) -> Column:
+        """One more than a line of this many words can have that a linked line lacks.
 
-    def sought_widths(self, length: Column) -> Column:
-        """The :meth:`piece_words` of all lines that are no shorter and could be a variant."""
-        longest = _quotient(length.cast("long") * _MILLION, F.lit(self._millionths))
-        lengths = F.filter(F.sequence(length, longest), lambda n: self.allowed_edits(n) > 0)
-        return F.array_distinct(F.transform(lengths, self.piece_words))
+        A longer line allows more edits, but spends one on each word that it has more.
+        """
+        with_shorter = self.gram_words * self.allowed_edits(length) + 1
+        with_longer = self.allowed_edits(self.gram_words * (length + 1))
+        has_variants = self.allowed_edits(length + 1) > 0
+        return F.when(has_variants, F.greatest(with_shorter, with_longer)).otherwise(0)
 
     def is_candidate(self, one: Column, other: Column) -> Column:
         """Whether the sketches and numbers of ``words`` of two lines permit a link."""
         allowed = self.allowed_edits(F.greatest(one.words, other.words))
         return (F.abs(one.words - other.words) <= allowed) & (_least_edits(one, other) <= allowed)
 
+    def may_meet_first(self, one: Column, other: Column) -> Column:
+        """Whether the gram at their ``place`` can be the first that two linked lines share."""
+        longer = F.greatest(one.words, other.words)
+        left = F.least(one.words - one.place, other.words - other.place)
+        is_new = (one.place == 0) | ~one.previous.eqNullSafe(other.previous)
+        return is_new & (left >= longer - self.gram_words * self.allowed_edits(longer))
+
 
 def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """All rows with the :func:`repeated_lines` cut from ``text`` and counted in ``lines_removed``.
@@ -96,18 +131,21 @@ def repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFram
     one document. Lines of any length are compared whole.
     """
     docs = docs.select("doc_id", "text").dropna()
-    occurrences = stored(_digested(_lines(docs), likeness), "lines")
-    wordings = occurrences.groupBy(_WORDING).agg(
-        F.min("line").alias("line"), F.count("*").alias("count")
-    )
-    wordings = stored(wordings, "wordings")
+    with Workspace() as tables:
+        occurrences = tables.stored(_digested(docs, likeness), "lines")
+        wordings = occurrences.groupBy(_WORDING).agg(
+            F.min("line").alias("line"), F.count("*").alias("count")
+        )
+        wordings = tables.stored(wordings, "wordings")
+        firsts = occurrences.drop(*_WORDING).join(wordings, "line", "left_semi")
+        firsts = tables.stored(firsts.where(F.size("buckets") > 0), "firsts")
 
-    crowded = _crowded(docs, occurrences, wordings, likeness)
-    grouped = _with_group(wordings, _groups(crowded, likeness))
-    recurring = grouped.where((F.col("count") > 1) | (F.col("group") != F.col("line")))
-    originals = recurring.select(*_WORDING, F.col("group").alias("original"))
-    found = HotKeys.of(wordings, _WORDING).join(occurrences.drop("tags"), originals, by="line")
-    return found.where(F.col("line") != F.col("original")).select("line.*", "original")
+        grouped = _with_group(wordings, _groups(docs, firsts, likeness, tables))
+        recurring = grouped.where((F.col("count") > 1) | (F.col("group") != F.col("line")))
+        originals = recurring.select(*_WORDING, F.col("group").alias("original"))
+        found = HotKeys.of(wordings, _WORDING).join(occurrences, originals, by="line")
+        found = found.where(F.col("line") != F.col("original"))
+        return stored(found.select("line.*", "original"), "repeated-lines")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -115,84 +153,39 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.select(F.struct("doc_id", "line_no").alias("line"), "text")
 
 
-def _digested(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each line's wording, and as ``tags`` a short hash of the bucket of each of its pieces."""
-    worded = lines.where(has_words(F.col("text")))
-    hashed = worded.select("line", word_hashes(F.col("text")).alias("hashes"))
-    length, edits = F.size("hashes"), F.col("edits")
-    cut = hashed.withColumns(
-        {"edits": likeness.allowed_edits(length), "width": likeness.piece_words(length)}
-    )
-    starts = F.sequence(F.lit(0), edits * F.col("width"), F.col("width"))
-    return cut.select(
+def _hashed(docs: DataFrame) -> DataFrame:
+    worded = _lines(docs).where(has_words(F.col("text")))
+    return worded.select("line", word_hashes(F.col("text")).alias("hashes"))
+
+
+def _digested(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each line's wording, number of ``words``, sketch, and the ``buckets`` of its rarest grams."""
+
+    def sketch(number: int) -> Column:
+        bits = [f"1L << {mark % 64}" if mark // 64 == number else "0L" for mark in range(_MARKS)]
+        marked = f"bits | array({', '.join(bits)})[mark]"
+        return F.expr(f"aggregate(marks, 0L, (bits, mark) -> {marked})")
+
+    rarity = Rarity.of(_hashed(_sample(docs, "doc_id", _DOCS_PER_SAMPLE)))
+    lines, length = rarity.with_grams(_hashed(docs), likeness.gram_words), F.size("hashes")
+    marks = F.transform("hashes", lambda word: word.bitwiseAND(_MARKS - 1).cast("int"))
+    leading = F.slice("grams", 1, likeness.leading_grams(length))
+    return lines.withColumn("marks", F.array_distinct(marks)).select(
         "line",
         F.xxhash64("hashes").alias("digest"),
         F.xxhash64(length, "hashes").alias("second_digest"),
-        F.when(edits > 0, F.transform(starts, lambda start: F.hash(_bucket(start)))).alias("tags"),
+        length.alias("words"),
+        *(sketch(number).alias(name) for number, name in enumerate(_SKETCH)),
+        F.array_distinct(F.transform(leading, lambda gram: F.hash(gram))).alias("buckets"),
     )
 
 
-def _bucket(start: Column) -> Column:
-    """A hash of ``width`` successive word ``hashes``."""
-    places = range(_PIECE_WORDS)
-    return F.xxhash64(*(F.when(F.col("width") > at, F.get("hashes", start + at)) for at in places))
-
-
-def _runs(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``bucket`` of each run of words that could be a variant's piece, or ``is_piece`` here."""
-    length, width, start = F.size("hashes"), F.col("width"), F.col("start")
-    hashed = lines.select("line", word_hashes(F.col("text")).alias("hashes"))
-    runs = hashed.withColumn("width", F.explode(likeness.sought_widths(length)))
-    last = F.when(width == likeness.piece_words(length), width * likeness.allowed_edits(length))
-    runs = runs.withColumn("last_piece", last.otherwise(-1))
-    runs = runs.withColumn("start", F.explode(F.sequence(F.lit(0), length - width)))
-    is_piece = (start % width == 0) & (start <= F.col("last_piece"))
-    return runs.select("line", _bucket(start).alias("bucket"), is_piece.alias("is_piece"))
-
-
-def _crowded(
-    docs: DataFrame, occurrences: DataFrame, wordings: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """The :func:`_spelled` lines with shared ``buckets``; the first ``pieces`` are their own."""
-    tags = occurrences.select(F.explode("tags").alias("tag"))
-    runs = _runs(sieved(_lines(docs), wordings, ["line"], wordings.count()), likeness)
-    runs = sieved(runs.withColumn("tag", F.hash("bucket")), tags, ["tag"], tags.count())
-    with stored_briefly(runs.drop("tag"), "runs") as runs:
-        counts = runs.groupBy("bucket").count()
-        shared = stored(counts.where("count > 1").select("bucket"), "shared")
-        lines = sieved(runs, shared, ["bucket"], shared.count()).groupBy("line")
-        pieces = F.collect_set(F.when(F.col("is_piece"), F.col("bucket")))
-        lines = lines.agg(
-            F.array_union(pieces, F.collect_set("bucket")).alias("buckets"),
-            F.size(pieces).alias("pieces"),
-        )
-        lines = stored(lines, "crowded")
-    return stored(_spelled(docs, lines), "spelled")
-
-
-def _spelled(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each line's sketch, its number of ``words``, and a ``spelling`` of one character each.
-
-    The characters are the million beyond the basic plane, so that two different words pass for
-    equal in one of a million comparisons.
-    """
+def _sample(rows: DataFrame, key: str, one_in: int) -> DataFrame:
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(one_in)) == 0)
 
-    def sketch(number: int) -> Column:
-        bit = f"if(((word >>> 6) & {len(_SKETCH) - 1}) = {number}, 1L << int(word & 63), 0L)"
-        return F.expr(f"aggregate(hashes, 0L, (bits, word) -> bits | {bit})")
 
-    # Joined by plain columns, the texts need no second shuffle to lose their repeated rows.
-    texts = sieved(_lines(docs), lines, ["line"], lines.count()).select("line.*", "text")
-    texts = texts.join(lines.select("line.*", "*"), ["doc_id", "line_no"]).distinct()
-    codes = F.transform(
-        "hashes", lambda word: F.lpad(F.hex(word.bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
-    )
-    return texts.withColumn("hashes", word_hashes(F.col("text"))).select(
-        *lines.columns,
-        F.size("hashes").alias("words"),
-        F.decode(F.unhex(F.array_join(codes, "")), "UTF-32").alias("spelling"),
-        *(sketch(number).alias(name) for number, name in enumerate(_SKETCH)),
-    )
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
 
 
 def _least_edits(one: Column, other: Column) -> Column:
@@ -206,105 +199,180 @@ def _least_edits(one: Column, other: Column) -> Column:
     return F.greatest(one.words, other.words) - matches
 
 
-def _groups(spelled: DataFrame, likeness: Likeness) -> DataFrame:
+def _groups(docs: DataFrame, lines: DataFrame, likeness: Likeness, tables: Workspace) -> DataFrame:
     """Every line that is linked to an earlier one, as ``node``, with its group's first."""
-    entries = _in_buckets(spelled)
-    hot = HotKeys.of(entries.groupBy("bucket").count(), ["bucket"])
     one, other = F.col("one"), F.col("other")
+    all_entries = _total(lines, F.size("buckets"))
+    room = max(all_entries / _SLICES, _MIN_SLICE_ENTRIES)
+    sizes = tables.stored(_busy_buckets(lines), "busy")
+    hot = HotKeys.of(sizes, ["bucket"])
+    quiet, busy = (
+        _in_buckets(lines).join(F.broadcast(sizes), "bucket", how) for how in ("anti", "semi")
+    )
+    # The entries of busy buckets lie on disk twice, as a table and as its shuffle.
+    busy_slices = 2 * _total(sizes, F.col("count")) / room
 
-    def candidates(pairs: DataFrame) -> DataFrame:
-        return pairs.where(likeness.is_candidate(one, other)).select(
-            _least_edits(one, other).alias("edits"),
-            *(F.struct(f"{end}.line", f"{end}.group").alias(end) for end in ("one", "other")),
+    def all_pairs(entries: DataFrame, _: Workspace) -> DataFrame:
+        pairs = _paired(entries, entries, ["bucket"]).where(likeness.may_meet_first(one, other))
+        return _candidates(pairs.where(one.line > other.line), likeness)
+
+    def neighbours(entries: DataFrame, _: Workspace) -> DataFrame:
+        return _candidates(_sorted_neighbours(entries, hot), likeness).distinct()
+
+    def across_groups(entries: DataFrame, own: Workspace) -> DataFrame:
+        pairs = _across_groups(own.stored(_with_group(entries, groups), "entries"), hot)
+        return _candidates(pairs.where(likeness.may_meet_first(one, other)), likeness)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        slices = _total(pairs, F.col("words")) / _WORDS_PER_ENTRY / room
+        links = tables.in_slices(
+            pairs, "one", slices, lambda part, own: _verified(part, docs, likeness, own)
         )
+        return stored_components(links)
 
-    pieces = entries.where("is_piece").withColumn("group", F.col("line"))
-    neighbours = _closest(candidates(_sorted_neighbours(pieces, hot)), one.line)
-    groups = stored_components(_verified(neighbours, spelled, likeness))
+    pairs = tables.in_slices(quiet, "bucket", all_entries / room, all_pairs)
+    pairs = pairs.unionByName(tables.in_slices(busy, "bucket", busy_slices, neighbours))
+    # Each line's earliest candidate makes for flat trees, whose components take few sweeps.
+    groups = linked(tables.stored(_lowest(pairs, "other", ["one"]), "earliest"))
 
-    grouped = _with_group(spelled, groups)
-    with stored_briefly(_in_mixed_buckets(grouped, hot), "mixed") as mixed:
-        pairs = candidates(_across_groups(mixed.join(grouped, "line"), hot))
-        pairs = stored(pairs.distinct(), "candidates")
-    bridges = _closest(pairs, F.least(one.group, other.group), F.greatest(one.group, other.group))
-    groups = stored_components(groups.unionByName(_verified(bridges, spelled, likeness)))
+    pairs = tables.stored(_still_apart(pairs, groups), "apart")
+    if not pairs.isEmpty():
+        bridges = tables.stored(_lowest(pairs, "edits", ["node", "parent"]), "bridges")
+        groups = tables.stored(_merged(groups, linked(bridges)), "groups")
 
-    links = stored(_verified(_still_apart(pairs, groups), spelled, likeness), "links")
-    return groups if links.isEmpty() else stored_components(groups.unionByName(links))
+    if busy_slices:
+        pairs = pairs.unionByName(tables.in_slices(busy, "bucket", busy_slices, across_groups))
+    pairs = tables.stored(_still_apart(pairs, groups).distinct(), "apart")
+    return groups if pairs.isEmpty() else _merged(groups, linked(pairs))
 
 
 def _in_buckets(lines: DataFrame) -> DataFrame:
     entries = lines.select("*", F.posexplode("buckets").alias("place", "bucket"))
-    return entries.withColumn("is_piece", F.col("place") < F.col("pieces"))
+    previous = F.get("buckets", F.col("place") - 1)
+    return entries.withColumn("previous", previous).select("bucket", *_OUTLINE)
 
 
-def _outline(name: str) -> Column:
-    return F.struct("words", "line", "group", *_SKETCH).alias(name)
+def _busy_buckets(lines: DataFrame) -> DataFrame:
+    """The largest buckets, with an estimate of their ``count`` of lines."""
+    sampled = _in_buckets(_sample(lines, "line", _LINES_PER_SAMPLE)).groupBy("bucket")
+    sizes = sampled.agg((F.count("*") * _LINES_PER_SAMPLE).alias("count"))
+    busy = sizes.where(F.col("count") >= _BUSY_LINES)
+    return busy.orderBy(F.desc("count"), "bucket").limit(_MAX_BUSY_BUCKETS)
+
+
+def _paired(ones: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+    """The join on ``key`` as ``one`` and ``other``. A table is shuffled once to meet itself."""
+    pairs = ones.alias("one").join(others.hint("merge").alias("other"), key)
+    names = ones.drop(*key).columns
+    return pairs.select(
+        *(F.struct(*(f"{end}.{name}" for name in names)).alias(end) for end in ("one", "other"))
+    )
 
 
 def _sorted_neighbours(entries: DataFrame, hot: HotKeys) -> DataFrame:
-    """Each line as ``one``, with the ``other`` that precedes it in its part of a bucket.
+    """Each line as ``one``, with two ``other`` lines from its part of a bucket.
 
-    The first lines of a bucket's parts are chained in the same way.
+    Of those that precede it by length, these are the nearest and the earliest. The first lines of
+    a bucket's parts are chained in the same way.
     """
 
     def chained(rows: DataFrame, *within: str) -> DataFrame:
-        order = Window.partitionBy(*within).orderBy("one")
-        return rows.withColumn("other", F.lag("one").over(order))
+        order = Window.partitionBy(*within).orderBy("one.words", "one.line")
+        earliest = F.min("one").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        return rows.withColumns({"nearest": F.lag("one").over(order), "earliest": earliest})
 
-    lines = entries.select("bucket", _outline("one"))
+    lines = entries.select("bucket", F.struct(*_OUTLINE).alias("one"))
     in_parts = chained(hot.scatter(lines, "one"), "bucket", "salt")
-    return in_parts.union(chained(in_parts.where(F.isnull("other")), "bucket"))
+    chains = in_parts.union(chained(in_parts.where(F.isnull("nearest")), "bucket"))
+    pairs = chains.select("one", F.explode(F.array("nearest", "earliest")).alias("other"))
+    return pairs.where("one.line != other.line")
 
 
-def _in_mixed_buckets(lines: DataFrame, hot: HotKeys) -> DataFrame:
-    """The entries of buckets with several groups, and whether they are ``inside`` the largest."""
-    entries = _in_buckets(lines).select("bucket", "line", "group", "is_piece")
+def _across_groups(entries: DataFrame, hot: HotKeys) -> DataFrame:
+    """The pairs of a bucket's lines that are from two groups.
+
+    Each has a line from outside the bucket's largest group, so pairs within that are never formed.
+    """
     sizes = entries.groupBy("bucket", "group").count()
     largest = F.max(F.struct("count", "group"))["group"].alias("largest")
     mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1")
     inside = (F.col("group") == F.col("largest")).alias("inside")
-    return hot.join(entries, mixed, by="line").select("bucket", "line", "is_piece", inside)
+    lines = entries.join(F.broadcast(mixed), "bucket").select(*entries.columns, inside)
+    hot = replace(hot, parts=hot.parts.withColumn("parts", F.least("parts", F.lit(_MAX_COPIES))))
+    outside = hot.replicate(lines.where("NOT inside"))
+    pairs = _paired(hot.scatter(lines, "line"), outside, ["bucket", "salt"])
+    return pairs.where("one.inside OR one.group > other.group")
 
 
-def _across_groups(entries: DataFrame, hot: HotKeys) -> DataFrame:
-    """The pairs from two groups in which ``one`` holds a piece of ``other`` and is no longer.
+def _candidates(pairs: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs that may be links: ``one`` line, an earlier ``other``, and the edge they'd be."""
+    one, other = F.col("one"), F.col("other")
+    found = pairs.where(likeness.is_candidate(one, other)).select(
+        _least_edits(one, other).alias("edits"),
+        F.greatest(one.words, other.words).alias("words"),
+        *_edge(one.line, other.line),
+    )
+    return found.withColumns({"one": F.col("node"), "other": F.col("parent")})
 
-    A piece from inside a bucket's largest group is only sent to the lines outside, so pairs within
-    that group are never formed.
-    """
-    sides = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
-    pieces = entries.where("is_piece").withColumn("side", F.explode(sides))
-    pieces = hot.replicate(pieces.select("bucket", "side", _outline("other")))
-    lines = entries.select("bucket", F.col("inside").alias("side"), _outline("one"))
-    pairs = hot.scatter(lines, "one").join(pieces, ["bucket", "side", "salt"])
-    return pairs.where("one.words <= other.words AND one.group != other.group")
+
+def _edge(one: Column, other: Column) -> list[Column]:
+    return [F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")]
 
 
-def _closest(pairs: DataFrame, *key: Column) -> DataFrame:
-    """Per key the pair with the lowest bound of ``edits``."""
-    best = F.min(F.struct("edits", "one", "other")).alias("pair")
-    return pairs.groupBy(*key).agg(best).select("pair.*")
+def _lowest(pairs: DataFrame, column: str, key: list[str]) -> DataFrame:
+    """Per key the pair with the lowest value of ``column``."""
+    best = F.min(F.struct(column, *pairs.drop(column, *key).columns)).alias("pair")
+    return pairs.groupBy(key).agg(best).select(*key, "pair.*")
 
 
 def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs from two groups, with the edge between those groups."""
+    pairs = pairs.drop("node", "parent")
+    columns = pairs.columns
     for end in ("one", "other"):
-        found = _with_group(pairs.withColumn("line", F.col(f"{end}.line")), groups)
+        found = _with_group(pairs.withColumn("line", F.col(end)), groups)
         pairs = found.withColumnRenamed("group", f"{end}_group")
-    return pairs.where(F.col("one_group") != F.col("other_group"))
+    one, other = F.col("one_group"), F.col("other_group")
+    return pairs.where(one != other).select(*columns, *_edge(one, other))
+
+
+def _merged(groups: DataFrame, merges: DataFrame) -> DataFrame:
+    """The groups after those whose first line is a ``node`` of ``merges`` have joined another."""
+    moved = _with_group(groups.select("node", "parent").toDF("member", "line"), merges)
+    return moved.select("member", "group").toDF("node", "parent").unionByName(merges)
 
 
-def _verified(pairs: DataFrame, spelled: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs that are links, from the later line (``node``) to the earlier (``parent``)."""
-    ends = ["one.line", "other.line"]
-    links = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    links = links.distinct()
-    for end in ("node", "parent"):
-        links = links.join(spelled.select("line", "spelling").toDF(end, f"{end}_words"), end)
+def _verified(
+    pairs: DataFrame, docs: DataFrame, likeness: Likeness, tables: Workspace
+) -> DataFrame:
+    """The edges of the pairs that are links."""
+    lines = pairs.select(F.explode(F.array("one", "other")).alias("line"))
+    spelled = tables.stored(_spelled(docs, lines), "spelled")
+    for end in ("one", "other"):
+        pairs = pairs.join(spelled.toDF(end, f"{end}_words"), end)
 
-    one, other = F.col("node_words"), F.col("parent_words")
+    one, other = F.col("one_words"), F.col("other_words")
     allowed = likeness.allowed_edits(F.greatest(F.length(one), F.length(other)))
-    return links.where(_within_edits(one, other, allowed)).select("node", "parent")
+    return pairs.where(_within_edits(one, other, allowed)).select("node", "parent")
+
+
+def _spelled(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each of these lines with a ``spelling`` of one character for each word.
+
+    The characters are the million beyond the basic plane, so that two different words pass for
+    equal in one of a million comparisons.
+    """
+    place, count = ["doc_id", "line_no"], lines.count()
+    wanted = lines.select("line.*")
+    texts = _lines(sieved(docs, wanted, ["doc_id"], count)).select("line.*", "text")
+    # Joined by plain columns, the texts need no second shuffle to lose their repeated rows.
+    texts = sieved(texts, wanted, place, count).join(wanted, place, "semi").distinct()
+    codes = F.transform(
+        word_hashes(F.col("text")),
+        lambda word: F.lpad(F.hex(word.bitwiseAND(0xFFFFF) + 0x10000), 8, "0"),
+    )
+    spelling = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+    return texts.select(F.struct(*place).alias("line"), spelling.alias("spelling"))
 
 
 def _within_edits(one: Column, other: Column, allowed: Column) -> Column:

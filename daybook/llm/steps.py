@@ -1,9 +1,12 @@
 """Tables between the steps of an operator."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.operators.components import connected_components
 from daybook.sources.scratch import materialize, set_aside
@@ -32,6 +35,33 @@ def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield table
 
 
+class Workspace(ExitStack):
+    """Tables whose disk is free again after the block."""
+
+    def stored(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """:func:`stored`, until the block ends."""
+        with _step_settings(rows.sparkSession):
+            return self.enter_context(set_aside(rows, purpose))
+
+    def in_slices(
+        self,
+        rows: DataFrame,
+        key: str,
+        slices: float,
+        step: Callable[[DataFrame, "Workspace"], DataFrame],
+    ) -> DataFrame:
+        """The stored results of ``step`` for one slice of the keys after the other.
+
+        Each slice has a workspace of its own, so the step needs disk for one slice at a time.
+        """
+        count, results = max(1, ceil(slices)), []
+        for number in range(count):
+            with Workspace() as own:
+                part = rows.where(F.pmod(F.xxhash64(key), F.lit(count)) == number)
+                results.append(self.stored(step(part, own), "slice"))
+        return reduce(DataFrame.unionByName, results)
+
+
 def stored_components(edges: DataFrame) -> DataFrame:
     """:func:`connected_components`, each sweep of which frees its shuffle files in the same way."""
     with _step_settings(edges.sparkSession):

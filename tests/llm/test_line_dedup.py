@@ -10,7 +10,7 @@ from daybook.llm import line_dedup
 from daybook.llm.line_dedup import Likeness, dedup_lines, repeated_lines
 from daybook.operators import lookup, skew
 from tests.llm.texts import components, prose, swapped
-from tests.support import values
+from tests.support import data_files, values
 
 
 def edits(one: tuple[str, ...], other: tuple[str, ...]) -> int:
@@ -77,6 +77,56 @@ def test_a_large_family_with_the_same_words_is_not_paired_up(table, monkeypatch)
     assert sum(examined) < 5 * len(variants)
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """For each join of buckets, the entries that go in and the pairs of two lines that meet."""
+    paired, seen = line_dedup._paired, []
+
+    def counting(ones, others, key):
+        pairs = paired(ones, others, key)
+        seen.append((ones.count(), pairs.where("one.line != other.line").count()))
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_paired", counting)
+    return seen
+
+
+def test_lines_that_only_share_a_passage_are_not_paired_up(table, meetings):
+    random = Random(4)
+    passage = prose(random, 20)
+    docs = [(number, f"{passage} {prose(random, 30)}") for number in range(1000)]
+    assert values(repeated_lines(table(docs))) == []
+    assert sum(pairs for _, pairs in meetings) < len(docs)
+
+
+def test_slices_each_take_a_share_and_together_find_all(table, monkeypatch, meetings):
+    monkeypatch.setattr(line_dedup, "_MIN_SLICE_ENTRIES", 1)
+    random = Random(6)
+    lines = [prose(random, 20) for _ in range(300)]
+    lines += [swapped(random, line, random.sample(range(20), 4)) for line in lines[:90]]
+    docs = list(enumerate(lines))
+
+    found = repeated_lines(table(docs))
+    assert values(found, "doc_id", "line_no", "original.*") == expected_repeats(docs)
+    entries = [count for count, _ in meetings]
+    assert max(entries) < sum(entries) / 5
+
+
+def test_no_table_of_all_lines_stays_on_disk(spark, table):
+    random, scratch = Random(8), spark.conf.get("spark.checkpoint.dir")
+    texts = ["\n".join(prose(random, 10) for _ in range(100)) for _ in range(200)]
+    before = data_files(scratch)
+    found = repeated_lines(table(enumerate([*texts, texts[0]])))
+    assert sum(file.stat().st_size for file in data_files(scratch) - before) < 50_000
+    assert values(found, "doc_id", "line_no") == [(200, number) for number in range(100)]
+
+
+def test_lines_without_a_common_pair_of_words_link_at_a_low_similarity(table):
+    docs = table(enumerate(["a b c d e", "v b w d x", "a p q r s"]))
+    found = repeated_lines(docs, Likeness(min_similarity=0.4))
+    assert values(found, "doc_id", "original.doc_id") == [(1, 0)]
+
+
 def test_a_fifth_of_the_words_may_be_edited_at_every_length_and_no_more(table):
     random, docs, expected = Random(7), [], []
     for length in [*range(2, 42), 57, 93, 150]:
