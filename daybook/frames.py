@@ -8,6 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,6 +49,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str | int]) -> SparkSession:
+    """A copy of the session with these settings. They hold for all that is read through it."""
+    copy = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
+    for name, value in (changed_since_start | settings).items():
+        try:
+            copy.conf.set(name, value)
+        except AnalysisException as error:
+            # A second getOrCreate() notes settings that a running application can't change.
+            if not error.getCondition().startswith("CANNOT_MODIFY"):
+                raise
+    return copy
+
+
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side; once all have ended, raise the first error."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -93,7 +93,8 @@ def unknown_types(raw: DataFrame, allowed_types: Sequence[str] = EVENT_TYPES) ->
 def profile_columns(rows: DataFrame, columns: Sequence[str] = tuple(RECORD.names)) -> DataFrame:
     """Per day and column: rows, nulls, distinct values and the count of the commonest value.
 
-    Grouping sets count the values of all columns in one scan, each in its own type.
+    Grouping sets count the values of all columns in one scan, each in its own type. A task holds
+    every distinct value of its rows, so read a large table by ``load_in_small_tasks``.
     """
     names = [F.when(F.grouping(column) == 0, column) for column in columns]
     values = rows.groupingSets([["dt", column] for column in columns], "dt", *columns).agg(

@@ -10,7 +10,7 @@ from daybook.operators.dedup import bound_active_users, describe_duplicates
 from daybook.operators.validation import count_rule_failures
 from daybook.plans import sql, staging
 from daybook.schemas import EVENT
-from daybook.sources.dataset import load
+from daybook.sources.dataset import load, load_in_small_tasks
 from daybook.sources.layout import balanced_by_day, take_census
 
 _CHECKED_RECORDS = f"""(
@@ -125,7 +125,7 @@ FROM (SELECT *, count(*) AS n FROM cells GROUP BY ALL) GROUP BY ALL
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, cardinality and dominant values of each raw field, per day."""
-    return profiling.profile_columns(load(spark, data_dir, "raw_events"))
+    return profiling.profile_columns(load_in_small_tasks(spark, data_dir, "raw_events"))
 
 
 DUPLICATE_CONFLICTS_SQL = f"""

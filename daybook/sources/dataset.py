@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.frames import session_with
 from daybook.schemas import (
     BOOLEAN,
     CURATED_EVENT,
@@ -44,6 +45,13 @@ _IN_LAKE: dict[str, Callable[[Lake], DataFrame]] = {
     "run_ledger": lambda lake: lake.ledger.read(),
 }
 
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where an export keeps a table, as a file or a folder of files."""
@@ -56,3 +64,15 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if table in _IN_LAKE and not Files(spark, path).exists(path) and Lake.exists(spark, data_dir):
         return _IN_LAKE[table](Lake.at(spark, data_dir))
     return spark.read.schema(TABLES[table]).parquet(path)
+
+
+def load_in_small_tasks(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """:func:`load` for work that holds many times its input in memory.
+
+    A larger table gets more tasks instead of larger ones, in its scan and in the shuffles after it.
+    """
+    session = session_with(spark, _SMALL_TASKS)
+    rows = load(session, data_dir, table)
+    partitions = max(rows.rdd.getNumPartitions(), int(session.conf.get(_SHUFFLE_PARTITIONS)))
+    session.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    return rows

@@ -3,10 +3,10 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from daybook.frames import session_with
 from daybook.operators.policy import DEFAULT_POLICY, IngestPolicy
 
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,18 +56,7 @@ class StreamJob(ABC):
 
     def session(self, spark: SparkSession) -> SparkSession:
         """The session to read the job's input with: a copy of ``spark`` if it has settings."""
-        if not (settings := self.settings()):
-            return spark
-        copy = spark.newSession()
-        changed_since_start = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
-        for name, value in (changed_since_start | settings).items():
-            try:
-                copy.conf.set(name, value)
-            except AnalysisException as error:
-                # A second getOrCreate() notes settings that a running application can't change.
-                if not error.getCondition().startswith("CANNOT_MODIFY"):
-                    raise
-        return copy
+        return session_with(spark, settings) if (settings := self.settings()) else spark
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself."""

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from daybook.plans import catalog
+from tests.support import values
 
 QUERIES = catalog()
 
@@ -74,3 +75,36 @@ def test_hot_keys_shrink_before_the_first_shuffle(plan_of, name):
 
 def test_top_users_are_cut_before_a_day_is_gathered(plan_of):
     assert "WindowGroupLimit Exchange" in " ".join(steps(plan_of("top_users_per_day")))
+
+
+def test_a_large_table_is_profiled_in_more_tasks_than_the_cluster_asks_for(spark, tmp_path):
+    rows = 2_000_000
+    spark.range(rows, numPartitions=4).selectExpr(
+        "DATE '2026-02-02' AS dt",
+        "xxhash64(id) AS event_id",
+        "xxhash64(id, 1) AS user_id",
+        "id / 7 AS event_ts",
+        "'view' AS event_type",
+    ).write.parquet(f"{tmp_path}/raw_events.parquet")
+    one_core, context = spark.newSession(), spark.sparkContext
+    one_core.conf.set("spark.sql.files.minPartitionNum", 1)
+    one_core.conf.set("spark.sql.shuffle.partitions", 1)
+    settings = one_core.conf.getAll
+
+    context.setJobGroup(tmp_path.name, "profile")
+    try:
+        profile = values(QUERIES["raw_column_profile"](one_core, str(tmp_path)).drop("dt"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert profile == [
+        ("event_date", rows, rows, 0, 0),
+        ("event_id", rows, 0, rows, 1),
+        ("event_ts", rows, 0, rows, 1),
+        ("event_type", rows, 0, 1, rows),
+        ("user_id", rows, 0, rows, 1),
+    ]
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, sorted(tracker.getJobIdsForGroup(tmp_path.name)))
+    scan, count, _ = (tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs)
+    assert scan >= 3 and count >= 3
+    assert one_core.conf.getAll == settings
