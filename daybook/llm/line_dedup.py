@@ -15,12 +15,13 @@ same as that of all pairs. Large shuffles run slice by slice, and everything run
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.rarity import Rarity
-from daybook.llm.steps import Workspace, stored, stored_components
+from daybook.llm.steps import Workspace, shares, stored, stored_components
 from daybook.llm.text import has_words, word_hashes
 from daybook.operators.lookup import sieved
 from daybook.operators.skew import HotKeys
@@ -41,9 +42,15 @@ _MAX_COPIES = 16
 _SLICES = 8
 _MIN_SLICE_ENTRIES = 1_000_000
 
+# All lines are written to at most this many tables, each freed once its copies are sorted out.
+_LINE_TABLES = 4
+
 # Aligning this many words of a pair takes as much disk as shuffling one bucket entry.
 _WORDS_PER_ENTRY = 3
 
+# The fields of a ``line``.
+_ADDRESS = ["doc_id", "line_no"]
+
 # Two hashes that together identify a sequence of words.
 _WORDING = ["digest", "second_digest"]
 
@@ -132,14 +139,7 @@ def repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFram
     """
     docs = docs.select("doc_id", "text").dropna()
     with Workspace() as tables:
-        occurrences = tables.stored(_digested(docs, likeness), "lines")
-        wordings = occurrences.groupBy(_WORDING).agg(
-            F.min("line").alias("line"), F.count("*").alias("count")
-        )
-        wordings = tables.stored(wordings, "wordings")
-        firsts = occurrences.drop(*_WORDING).join(wordings, "line", "left_semi")
-        firsts = tables.stored(firsts.where(F.size("buckets") > 0), "firsts")
-
+        occurrences, wordings, firsts = _indexed(docs, likeness, tables)
         grouped = _with_group(wordings, _groups(docs, firsts, likeness, tables))
         recurring = grouped.where((F.col("count") > 1) | (F.col("group") != F.col("line")))
         originals = recurring.select(*_WORDING, F.col("group").alias("original"))
@@ -158,7 +158,38 @@ def _hashed(docs: DataFrame) -> DataFrame:
     return worded.select("line", word_hashes(F.col("text")).alias("hashes"))
 
 
-def _digested(docs: DataFrame, likeness: Likeness) -> DataFrame:
+def _indexed(
+    docs: DataFrame, likeness: Likeness, tables: Workspace
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each line's wording, each wording's first line and count, and those lines' buckets."""
+    line = F.struct(*_ADDRESS).alias("line")
+    with Workspace() as own:
+        sample = own.stored(_hashed(_sample(docs, "doc_id", _DOCS_PER_SAMPLE)), "sample")
+        rarity = Rarity.of(sample)
+        entries = _DOCS_PER_SAMPLE * _total(sample, likeness.leading_grams(F.size("hashes")))
+
+    parts = []
+    for share in shares("doc_id", min(entries / _MIN_SLICE_ENTRIES, _LINE_TABLES)):
+        own = tables.enter_context(Workspace())
+        lines = own.stored(_digested(docs.where(share), rarity, likeness), "lines")
+        parts.append((lines, share, own))
+    occurrences = reduce(DataFrame.union, (lines.select(line, *_WORDING) for lines, *_ in parts))
+    occurrences = tables.stored(occurrences, "occurrences")
+    wordings = occurrences.groupBy(_WORDING).agg(
+        F.min("line").alias("line"), F.count("*").alias("count")
+    )
+    wordings = tables.stored(wordings, "wordings")
+
+    def firsts(lines: DataFrame, share: Column, own: Workspace) -> DataFrame:
+        found = lines.join(wordings.select("line.*").where(share), _ADDRESS, "semi")
+        found = found.where(F.size("buckets") > 0).select(line, "words", *_SKETCH, "buckets")
+        with own:
+            return tables.stored(found, "firsts")
+
+    return occurrences, wordings, reduce(DataFrame.union, (firsts(*part) for part in parts))
+
+
+def _digested(docs: DataFrame, rarity: Rarity, likeness: Likeness) -> DataFrame:
     """Each line's wording, number of ``words``, sketch, and the ``buckets`` of its rarest grams."""
 
     def sketch(number: int) -> Column:
@@ -166,12 +197,11 @@ def _digested(docs: DataFrame, likeness: Likeness) -> DataFrame:
         marked = f"bits | array({', '.join(bits)})[mark]"
         return F.expr(f"aggregate(marks, 0L, (bits, mark) -> {marked})")
 
-    rarity = Rarity.of(_hashed(_sample(docs, "doc_id", _DOCS_PER_SAMPLE)))
     lines, length = rarity.with_grams(_hashed(docs), likeness.gram_words), F.size("hashes")
     marks = F.transform("hashes", lambda word: word.bitwiseAND(_MARKS - 1).cast("int"))
     leading = F.slice("grams", 1, likeness.leading_grams(length))
     return lines.withColumn("marks", F.array_distinct(marks)).select(
-        "line",
+        "line.*",
         F.xxhash64("hashes").alias("digest"),
         F.xxhash64(length, "hashes").alias("second_digest"),
         length.alias("words"),
@@ -220,8 +250,8 @@ def _groups(docs: DataFrame, lines: DataFrame, likeness: Likeness, tables: Works
         return _candidates(_sorted_neighbours(entries, hot), likeness).distinct()
 
     def across_groups(entries: DataFrame, own: Workspace) -> DataFrame:
-        pairs = _across_groups(own.stored(_with_group(entries, groups), "entries"), hot)
-        return _candidates(pairs.where(likeness.may_meet_first(one, other)), likeness)
+        entries = own.stored(_with_group(entries, groups), "entries")
+        return _across_groups(entries, hot, likeness, room, own)
 
     def linked(pairs: DataFrame) -> DataFrame:
         slices = _total(pairs, F.col("words")) / _WORDS_PER_ENTRY / room
@@ -288,20 +318,34 @@ def _sorted_neighbours(entries: DataFrame, hot: HotKeys) -> DataFrame:
     return pairs.where("one.line != other.line")
 
 
-def _across_groups(entries: DataFrame, hot: HotKeys) -> DataFrame:
-    """The pairs of a bucket's lines that are from two groups.
+def _across_groups(
+    entries: DataFrame, hot: HotKeys, likeness: Likeness, room: float, tables: Workspace
+) -> DataFrame:
+    """The candidates among a bucket's lines that are from two groups.
 
     Each has a line from outside the bucket's largest group, so pairs within that are never formed.
+    A shuffle takes about ``room`` rows, in which these lines count once for each of their copies.
     """
-    sizes = entries.groupBy("bucket", "group").count()
-    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1")
-    inside = (F.col("group") == F.col("largest")).alias("inside")
-    lines = entries.join(F.broadcast(mixed), "bucket").select(*entries.columns, inside)
     hot = replace(hot, parts=hot.parts.withColumn("parts", F.least("parts", F.lit(_MAX_COPIES))))
-    outside = hot.replicate(lines.where("NOT inside"))
-    pairs = _paired(hot.scatter(lines, "line"), outside, ["bucket", "salt"])
-    return pairs.where("one.inside OR one.group > other.group")
+    sizes = entries.groupBy("bucket", "group").count()
+    buckets = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "group"))["group"].alias("largest"),
+        F.sum("count").alias("lines"),
+        (F.sum("count") - F.max("count")).alias("outside"),
+    )
+    mixed = tables.stored(hot.with_parts(buckets.where("outside > 0")), "mixed")
+
+    def candidates(part: DataFrame, _: Workspace) -> DataFrame:
+        inside = (F.col("group") == F.col("largest")).alias("inside")
+        lines = entries.join(F.broadcast(part), "bucket").select(*entries.columns, inside)
+        outside = hot.replicate(lines.where("NOT inside"))
+        pairs = _paired(hot.scatter(lines, "line"), outside, ["bucket", "salt"])
+        pairs = pairs.where(likeness.may_meet_first(F.col("one"), F.col("other")))
+        return _candidates(pairs.where("one.inside OR one.group > other.group"), likeness)
+
+    slices = _total(mixed, F.expr("lines + outside * parts")) / room
+    # The entries may be one slice of the buckets already, which the same hash would not cut again.
+    return tables.in_slices(mixed.withColumn("lot", F.hash("bucket")), "lot", slices, candidates)
 
 
 def _candidates(pairs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -362,17 +406,16 @@ def _spelled(docs: DataFrame, lines: DataFrame) -> DataFrame:
     The characters are the million beyond the basic plane, so that two different words pass for
     equal in one of a million comparisons.
     """
-    place, count = ["doc_id", "line_no"], lines.count()
-    wanted = lines.select("line.*")
+    wanted, count = lines.select("line.*"), lines.count()
     texts = _lines(sieved(docs, wanted, ["doc_id"], count)).select("line.*", "text")
     # Joined by plain columns, the texts need no second shuffle to lose their repeated rows.
-    texts = sieved(texts, wanted, place, count).join(wanted, place, "semi").distinct()
+    texts = sieved(texts, wanted, _ADDRESS, count).join(wanted, _ADDRESS, "semi").distinct()
     codes = F.transform(
         word_hashes(F.col("text")),
         lambda word: F.lpad(F.hex(word.bitwiseAND(0xFFFFF) + 0x10000), 8, "0"),
     )
     spelling = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
-    return texts.select(F.struct(*place).alias("line"), spelling.alias("spelling"))
+    return texts.select(F.struct(*_ADDRESS).alias("line"), spelling.alias("spelling"))
 
 
 def _within_edits(one: Column, other: Column, allowed: Column) -> Column:

@@ -5,7 +5,7 @@ from contextlib import ExitStack, contextmanager
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.components import connected_components
@@ -35,6 +35,12 @@ def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield table
 
 
+def shares(key: str, slices: float) -> list[Column]:
+    """Conditions that cut the keys into at least so many even slices."""
+    count = max(1, ceil(slices))
+    return [F.pmod(F.xxhash64(key), F.lit(count)) == number for number in range(count)]
+
+
 class Workspace(ExitStack):
     """Tables whose disk is free again after the block."""
 
@@ -54,11 +60,10 @@ class Workspace(ExitStack):
 
         Each slice has a workspace of its own, so the step needs disk for one slice at a time.
         """
-        count, results = max(1, ceil(slices)), []
-        for number in range(count):
+        results = []
+        for share in shares(key, slices):
             with Workspace() as own:
-                part = rows.where(F.pmod(F.xxhash64(key), F.lit(count)) == number)
-                results.append(self.stored(step(part, own), "slice"))
+                results.append(self.stored(step(rows.where(share), own), "slice"))
         return reduce(DataFrame.unionByName, results)
 
 

@@ -4,6 +4,7 @@ import re
 from itertools import combinations
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from daybook.llm import line_dedup
@@ -112,6 +113,41 @@ def test_slices_each_take_a_share_and_together_find_all(table, monkeypatch, meet
     assert max(entries) < sum(entries) / 5
 
 
+def test_the_copies_of_busy_buckets_are_shuffled_in_slices(table, monkeypatch):
+    monkeypatch.setattr(skew, "PART_ROWS", 4)
+    monkeypatch.setattr(line_dedup, "_MIN_SLICE_ENTRIES", 5000)
+    paired, shuffled = line_dedup._paired, []
+
+    def counting(ones, others, key):
+        shuffled.append(others.count())
+        return paired(ones, others, key)
+
+    monkeypatch.setattr(line_dedup, "_paired", counting)
+    random = Random(10)
+    lines = [" ".join(random.choices("abcde", k=15)) for _ in range(230)]
+    docs = list(enumerate(lines + [swapped(random, line, [2, 7, 12]) for line in lines[:20]]))
+
+    found = repeated_lines(table(docs))
+    assert values(found, "doc_id", "line_no", "original.*") == expected_repeats(docs)
+    assert max(shuffled) < 2 * 5000 < sum(shuffled)
+
+
+def test_the_buckets_of_exact_copies_are_off_the_disk_during_the_search(spark, table, monkeypatch):
+    scratch, groups, held = spark.conf.get("spark.checkpoint.dir"), line_dedup._groups, []
+
+    def measuring(*arguments):
+        tables = [pq.read_metadata(file) for file in data_files(scratch) - before]
+        indexes = [each for each in tables if "buckets" in each.schema.to_arrow_schema().names]
+        held.append(sum(each.num_rows for each in indexes))
+        return groups(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_groups", measuring)
+    random, before = Random(11), data_files(scratch)
+    lines = [prose(random, 20) for _ in range(50)]
+    assert values(repeated_lines(table(enumerate(lines * 3))), "doc_id") == list(range(50, 150))
+    assert held == [len(lines)]
+
+
 def test_no_table_of_all_lines_stays_on_disk(spark, table):
     random, scratch = Random(8), spark.conf.get("spark.checkpoint.dir")
     texts = ["\n".join(prose(random, 10) for _ in range(100)) for _ in range(200)]
