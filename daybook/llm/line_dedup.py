@@ -397,7 +397,8 @@ def _verified(
 
     one, other = F.col("one_words"), F.col("other_words")
     allowed = likeness.allowed_edits(F.greatest(F.length(one), F.length(other)))
-    return pairs.where(_within_edits(one, other, allowed)).select("node", "parent")
+    is_link = F.when(_worth_aligning(one, other, allowed), _within_edits(one, other, allowed))
+    return pairs.where(is_link).select("node", "parent")
 
 
 def _spelled(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -418,6 +419,13 @@ def _spelled(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return texts.select(F.struct(*_ADDRESS).alias("line"), spelling.alias("spelling"))
 
 
+def _worth_aligning(one: Column, other: Column, allowed: Column) -> Column:
+    """False if very long spellings, whose sketches are full, share too few pairs of words."""
+    grams = (F.regexp_extract_all(line, F.lit("(?=(..))."), 1) for line in (one, other))
+    are_short = F.greatest(F.length(one), F.length(other)) <= _STRETCH
+    return are_short | (F.size(F.array_except(*grams)) <= 2 * allowed)
+
+
 def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
     """Whether the edit distance is at most ``allowed``.
 
@@ -435,8 +443,10 @@ def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
 
 
 def _with_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    found = lines.join(groups.withColumnRenamed("node", "line"), "line", "left")
-    return found.withColumn("group", F.coalesce("parent", "line")).drop("parent")
+    # Spark sorts by plain columns much faster than by a struct.
+    same = [F.col("line")[name] == F.col("node")[name] for name in _ADDRESS]
+    found = lines.join(groups, same, "left")
+    return found.withColumn("group", F.coalesce("parent", "line")).drop("node", "parent")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

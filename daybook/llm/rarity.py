@@ -24,8 +24,11 @@ _MIN_PAIR_COUNT = 3
 
 # From its lowest bit up, a gram has a hash, the levels of its words and the level of the pair.
 _HASH_MASK = (1 << 36) - 1
-_WORD_LEVEL = 1 << 40
-_PAIR_LEVEL = 1 << 50
+_WORD_LEVEL_BIT = 40
+_PAIR_LEVEL_BIT = 50
+
+# Flipping these bits of one hash makes its sum with another depend on their order.
+_FLIPPED = _HASH_MASK // 3
 
 
 @dataclass(frozen=True)
@@ -48,12 +51,12 @@ class Rarity:
         """
 
         def word_gram(word: Column) -> Column:
-            return _level(self.words, word, _WORD_LEVEL) + word.bitwiseAND(_HASH_MASK)
+            return _level(self.words, word, _WORD_LEVEL_BIT).bitwiseOR(word.bitwiseAND(_HASH_MASK))
 
         def pair_gram(one: Column, other: Column) -> Column:
-            level = _level(self.pairs, one.bitwiseXOR(other), _PAIR_LEVEL)
+            level = _level(self.pairs, one.bitwiseXOR(other), _PAIR_LEVEL_BIT)
             # Spark sorts an array much faster if it knows that there are no nulls.
-            return F.coalesce(level + one + other + one.bitwiseAND(_HASH_MASK), F.lit(0))
+            return F.coalesce(level.bitwiseOR(one.bitwiseXOR(_FLIPPED) + other), F.lit(0))
 
         texts = texts.withColumn("grams", F.transform("hashes", word_gram))
         grams = F.col("grams") if width == 1 else _in_pairs(F.col("grams"), pair_gram)
@@ -77,7 +80,7 @@ def _levels(sample: DataFrame, hashes: Column, min_count: int) -> list[int]:
     return levels
 
 
-def _level(levels: list[int], hashed: Column, unit: int) -> Column:
+def _level(levels: list[int], hashed: Column, bit: int) -> Column:
     # A text reaches the JVM in one call, and Spark turns it into a constant array when it plans.
-    listed = F.lit(",".join(str(level * unit) for level in levels))
-    return F.split(listed, ",").cast("array<long>")[hashed.bitwiseAND(len(levels) - 1)]
+    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
+    return F.shiftleft(table[hashed.bitwiseAND(len(levels) - 1)], bit)

@@ -5,8 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Naming a to z spares most characters the lookup of their Unicode category.
-_WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+# Naming a to z apart from the rest spares most characters all tests of their Unicode category.
+_WORD = r"[a-z[\p{L}\p{M}\p{N}]]+"
 
 
 def spaced_words(text: Column) -> Column:

@@ -6,6 +6,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.llm import line_dedup
 from daybook.llm.line_dedup import Likeness, dedup_lines, repeated_lines
@@ -227,5 +228,24 @@ def test_very_long_lines_and_texts_are_compared_whole(table):
     assert values(dedup_lines(table(docs))) == [(1, line, 0), (2, "", 1), (3, many, 20_000)]
 
 
+def test_long_lines_with_few_common_pairs_of_words_are_not_aligned(table, monkeypatch):
+    def refusing(one, other, allowed):
+        return F.assert_true(F.length(one) + F.length(other) == 0).isNotNull()
+
+    monkeypatch.setattr(line_dedup, "_within_edits", refusing)
+    random = Random(12)
+    phrases = [prose(random, 2) for _ in range(1100)]
+    docs = [(number, " ".join(random.sample(phrases, len(phrases)))) for number in range(6)]
+    assert values(repeated_lines(table(docs))) == []
+
+
+def test_long_lines_link_although_each_edit_spoils_two_pairs_of_words(table):
+    random, docs = Random(13), []
+    for count in (500, 501):
+        line = prose(random, 2500)
+        docs += [line, swapped(random, line, range(1, 4 * count, 4))]
+    assert values(repeated_lines(table(enumerate(docs))), "doc_id", "original.doc_id") == [(1, 0)]
+
+
 def test_no_rows(table):
     assert values(dedup_lines(table([]))) == []
