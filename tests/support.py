@@ -7,7 +7,6 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,6 +93,9 @@ def data_files(folder: Path | str) -> set[Path]:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over a dataset's tables."""
+    # Processes that only start a session may run without DuckDB on their path.
+    import duckdb
+
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
