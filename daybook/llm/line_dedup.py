@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from daybook.llm.rarity import Rarity
 from daybook.llm.steps import Workspace, shares, stored, stored_components
 from daybook.llm.text import has_words, word_hashes
-from daybook.operators.lookup import sieved
+from daybook.operators.lookup import filtered
 from daybook.operators.skew import HotKeys
 
 # Grams are ordered by one document in so many, and busy buckets told by one line in so many.
@@ -408,9 +408,9 @@ def _spelled(docs: DataFrame, lines: DataFrame) -> DataFrame:
     equal in one of a million comparisons.
     """
     wanted, count = lines.select("line.*"), lines.count()
-    texts = _lines(sieved(docs, wanted, ["doc_id"], count)).select("line.*", "text")
+    texts = _lines(filtered(docs, wanted, ["doc_id"], count)).select("line.*", "text")
     # Joined by plain columns, the texts need no second shuffle to lose their repeated rows.
-    texts = sieved(texts, wanted, _ADDRESS, count).join(wanted, _ADDRESS, "semi").distinct()
+    texts = filtered(texts, wanted, _ADDRESS, count).join(wanted, _ADDRESS, "semi").distinct()
     codes = F.transform(
         word_hashes(F.col("text")),
         lambda word: F.lpad(F.hex(word.bitwiseAND(0xFFFFF) + 0x10000), 8, "0"),

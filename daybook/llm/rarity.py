@@ -3,6 +3,9 @@
 Frequencies are estimated from a sample and kept in hashed tables of bounded size. A gram's rank
 depends on nothing but its words, so a poor estimate gives a less useful order, but the same one
 in every text.
+
+The tables reach the tasks as results of subqueries, at one byte a slot. As literals they would be
+spelled out in every description of a plan, and the driver keeps those long after the query.
 """
 
 from collections.abc import Callable
@@ -10,9 +13,12 @@ from dataclasses import dataclass
 from math import log2
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.llm.steps import configured
+
 # So many of the commonest words, and of the commonest pairs, have an estimate.
 MAX_COUNTED = 50_000
 
@@ -30,13 +36,16 @@ _PAIR_LEVEL_BIT = 50
 # Flipping these bits of one hash makes its sum with another depend on their order.
 _FLIPPED = _HASH_MASK // 3
 
+# Spark refuses subqueries in lambdas because they can't use the lambda's variables. Ours use none.
+_SUBQUERIES = {"spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": True}
+
 
 @dataclass(frozen=True)
 class Rarity:
     """For each slot of ``words`` and of word ``pairs`` its level, the logarithm of a count."""
 
-    words: list[int]
-    pairs: list[int]
+    words: bytes
+    pairs: bytes
 
     @classmethod
     def of(cls, sample: DataFrame) -> Self:
@@ -49,18 +58,21 @@ class Rarity:
 
         The first and the last word also make a pair with the text's edge.
         """
+        spark = texts.sparkSession
 
         def word_gram(word: Column) -> Column:
-            return _level(self.words, word, _WORD_LEVEL_BIT).bitwiseOR(word.bitwiseAND(_HASH_MASK))
+            level = _level(spark, self.words, word, _WORD_LEVEL_BIT)
+            return level.bitwiseOR(word.bitwiseAND(_HASH_MASK))
 
         def pair_gram(one: Column, other: Column) -> Column:
-            level = _level(self.pairs, one.bitwiseXOR(other), _PAIR_LEVEL_BIT)
+            level = _level(spark, self.pairs, one.bitwiseXOR(other), _PAIR_LEVEL_BIT)
             # Spark sorts an array much faster if it knows that there are no nulls.
             return F.coalesce(level.bitwiseOR(one.bitwiseXOR(_FLIPPED) + other), F.lit(0))
 
-        texts = texts.withColumn("grams", F.transform("hashes", word_gram))
-        grams = F.col("grams") if width == 1 else _in_pairs(F.col("grams"), pair_gram)
-        return texts.withColumn("grams", F.sort_array(grams))
+        with configured(spark, _SUBQUERIES):
+            texts = texts.withColumn("grams", F.transform("hashes", word_gram))
+            grams = F.col("grams") if width == 1 else _in_pairs(F.col("grams"), pair_gram)
+            return texts.withColumn("grams", F.sort_array(grams))
 
 
 def _in_pairs(words: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -68,19 +80,19 @@ def _in_pairs(words: Column, combine: Callable[[Column, Column], Column]) -> Col
     return F.zip_with(F.concat(edge, words), F.concat(words, edge), combine)
 
 
-def _levels(sample: DataFrame, hashes: Column, min_count: int) -> list[int]:
+def _levels(sample: DataFrame, hashes: Column, min_count: int) -> bytes:
     """Two levels for each doubling of a count. What has no estimate is on level 0."""
     counts = sample.select(F.explode(hashes).alias("hash")).groupBy("hash").count()
     common = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "hash")
     common = common.limit(MAX_COUNTED).toArrow().to_pydict()
-    levels = [0] * (1 << (_SLOTS_PER_COUNT * len(common["hash"])).bit_length())
+    levels = bytearray(1 << (_SLOTS_PER_COUNT * len(common["hash"])).bit_length())
     for hashed, count in zip(common["hash"], common["count"], strict=True):
         slot = hashed % len(levels)
         levels[slot] = levels[slot] or 4 + round(2 * log2(count / common["count"][-1]))
-    return levels
+    return bytes(levels)
 
 
-def _level(levels: list[int], hashed: Column, bit: int) -> Column:
-    # A text reaches the JVM in one call, and Spark turns it into a constant array when it plans.
-    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
-    return F.shiftleft(table[hashed.bitwiseAND(len(levels) - 1)], bit)
+def _level(spark: SparkSession, levels: bytes, hashed: Column, bit: int) -> Column:
+    row = pa.table({"levels": pa.array([list(levels)], pa.list_(pa.int8()))})
+    table = spark.createDataFrame(row).scalar()
+    return F.shiftleft(table[hashed.bitwiseAND(len(levels) - 1)].cast("long"), bit)

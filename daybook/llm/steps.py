@@ -1,6 +1,6 @@
 """Tables between the steps of an operator."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from functools import reduce
 from math import ceil
@@ -24,14 +24,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     Later steps recover from that table when an executor is lost, and an operator needs disk for
     its largest step instead of for all of them.
     """
-    with _step_settings(rows.sparkSession):
+    with configured(rows.sparkSession, _SETTINGS):
         return materialize(rows, purpose)
 
 
 @contextmanager
 def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """:func:`stored` for one block, after which the table's disk is free again."""
-    with _step_settings(rows.sparkSession), set_aside(rows, purpose) as table:
+    with configured(rows.sparkSession, _SETTINGS), set_aside(rows, purpose) as table:
         yield table
 
 
@@ -46,7 +46,7 @@ class Workspace(ExitStack):
 
     def stored(self, rows: DataFrame, purpose: str) -> DataFrame:
         """:func:`stored`, until the block ends."""
-        with _step_settings(rows.sparkSession):
+        with configured(rows.sparkSession, _SETTINGS):
             return self.enter_context(set_aside(rows, purpose))
 
     def in_slices(
@@ -69,14 +69,15 @@ class Workspace(ExitStack):
 
 def stored_components(edges: DataFrame) -> DataFrame:
     """:func:`connected_components`, each sweep of which frees its shuffle files in the same way."""
-    with _step_settings(edges.sparkSession):
+    with configured(edges.sparkSession, _SETTINGS):
         return connected_components(edges)
 
 
 @contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
+def configured(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    """Give the session these settings for one block."""
     with ExitStack() as restore:
-        for name, value in _SETTINGS.items():
+        for name, value in settings.items():
             restore.callback(spark.conf.set, name, spark.conf.get(name))
             spark.conf.set(name, value)
         yield

@@ -34,6 +34,11 @@ def sieved(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int)
     """The :func:`matching` rows, and all rows of other keys that only a shuffle could rule out."""
     if _is_small(batch_rows):
         return matching(stored, batch, key, batch_rows)
+    return filtered(stored, batch, key, batch_rows)
+
+
+def filtered(stored: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
+    """:func:`sieved` by a Bloom filter even for a small batch, whose keys then skip the driver."""
     if batch_rows > MAX_FILTERED_KEYS:
         return stored
     blocks = F.lit(1 + batch_rows // bloom.KEYS_PER_BLOCK)

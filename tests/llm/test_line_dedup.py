@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.frames import session_with
 from daybook.llm import line_dedup
 from daybook.llm.line_dedup import Likeness, dedup_lines, repeated_lines
+from daybook.llm.rarity import Rarity
 from daybook.operators import lookup, skew
 from tests.llm.texts import components, prose, swapped
 from tests.support import data_files, values
@@ -158,6 +160,25 @@ def test_no_table_of_all_lines_stays_on_disk(spark, table):
     assert values(found, "doc_id", "line_no") == [(200, number) for number in range(100)]
 
 
+def test_a_large_vocabulary_orders_the_grams_but_stays_out_of_the_plan(spark, table, capsys):
+    rarity = Rarity.of(spark.range(60_000).selectExpr("array(id, id % 20000, 7, 8) AS hashes"))
+    texts = table([([7, 8, 300_000, 5],)], "hashes array<long>")
+    rarity.with_grams(texts, 2).explain(extended=True)
+    assert len(capsys.readouterr().out) < 20_000
+    grams = rarity.with_grams(texts, 1).first().grams
+    assert [gram % (1 << 32) for gram in grams] == [300_000, 5, 7, 8]
+
+
+def test_the_lines_to_align_are_fetched_without_broadcasting_their_keys(spark, capsys):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = session.range(3000).selectExpr("id AS doc_id", r"concat('a\nb c ', id) AS text")
+    lines = session.range(0, 3000, 3).selectExpr("struct(id AS doc_id, 1 AS line_no) AS line")
+    spelled = line_dedup._spelled(docs, lines)
+    spelled.explain()
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", capsys.readouterr().out)) == {"block"}
+    assert values(spelled, "line.*") == [(number, 1) for number in range(0, 3000, 3)]
+
+
 def test_lines_without_a_common_pair_of_words_link_at_a_low_similarity(table):
     docs = table(enumerate(["a b c d e", "v b w d x", "a p q r s"]))
     found = repeated_lines(docs, Likeness(min_similarity=0.4))
