@@ -8,14 +8,16 @@ An edit spoils at most two of a line's grams, its pairs of successive words. Wit
 order, two linked lines therefore share one among their first few (Xiao et al., "Ed-Join", 2008).
 Candidates meet in the bucket of that gram, and rare grams come first to keep the buckets small.
 
-In busy buckets only sorted neighbours are candidates at first. One candidate is tried for every
-line and then one for every two groups, which joins up any large family of variants. Only the
-candidates between groups that are still apart are then all examined, which makes the result the
-same as that of all pairs. Large shuffles run slice by slice, and everything runs in the JVM.
+In busy buckets only sorted neighbours are candidates at first. All are examined at once, unless
+they have more words than the corpus. In that case one candidate is tried for every line and then
+one for every two groups, which joins up any large family of variants. Only the candidates between
+groups that are still apart are then all examined, which makes the result the same as that of all
+pairs. Large shuffles run slice by slice, and everything runs in the JVM.
 """
 
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,7 +58,9 @@ _WORDING = ["digest", "second_digest"]
 
 # The longs of a line's sketch, in which each of its words sets one bit.
 _SKETCH = [f"sketch_{number}" for number in range(4)]
-_MARKS = 64 * len(_SKETCH)
+
+# These cut the hashes of words into an even range for each long.
+_SKETCH_BOUNDS = [-(1 << 62), 0, 1 << 62]
 
 # What a bucket knows of a line: also the gram's place in it, and the bucket of the gram before.
 _OUTLINE = ["line", "words", "place", "previous", *_SKETCH]
@@ -191,23 +195,23 @@ def _indexed(
 
 def _digested(docs: DataFrame, rarity: Rarity, likeness: Likeness) -> DataFrame:
     """Each line's wording, number of ``words``, sketch, and the ``buckets`` of its rarest grams."""
-
-    def sketch(number: int) -> Column:
-        bits = [f"1L << {mark % 64}" if mark // 64 == number else "0L" for mark in range(_MARKS)]
-        marked = f"bits | array({', '.join(bits)})[mark]"
-        return F.expr(f"aggregate(marks, 0L, (bits, mark) -> {marked})")
-
     lines, length = rarity.with_grams(_hashed(docs), likeness.gram_words), F.size("hashes")
-    marks = F.transform("hashes", lambda word: word.bitwiseAND(_MARKS - 1).cast("int"))
-    leading = F.slice("grams", 1, likeness.leading_grams(length))
-    return lines.withColumn("marks", F.array_distinct(marks)).select(
-        "line.*",
+    lines = lines.withColumn("marks", F.sort_array(F.concat("hashes", F.lit(_SKETCH_BOUNDS))))
+    ends = [F.array_position("marks", bound).cast("int") for bound in _SKETCH_BOUNDS]
+    spans = zip(_SKETCH, pairwise([F.lit(0), *ends, F.size("marks") + 1]), strict=True)
+    pieces = F.struct(
         F.xxhash64("hashes").alias("digest"),
         F.xxhash64(length, "hashes").alias("second_digest"),
         length.alias("words"),
-        *(sketch(number).alias(name) for number, name in enumerate(_SKETCH)),
-        F.array_distinct(F.transform(leading, lambda gram: F.hash(gram))).alias("buckets"),
+        *(F.slice("marks", start + 1, end - start - 1).alias(name) for name, (start, end) in spans),
+        F.slice("grams", 1, likeness.leading_grams(length)).alias("buckets"),
     )
+    # Spark interprets whatever it can inline into a loop over an array. Here it has to compile it.
+    lines = lines.select("line.*", F.inline(F.array(pieces)))
+    marked = f"bits | array({', '.join(f'1L << {bit}' for bit in range(64))})[word & 63]"
+    sketch = {name: F.expr(f"aggregate({name}, 0L, (bits, word) -> {marked})") for name in _SKETCH}
+    buckets = F.array_distinct(F.transform("buckets", lambda gram: F.hash(gram)))
+    return lines.withColumns(sketch | {"buckets": buckets})
 
 
 def _sample(rows: DataFrame, key: str, one_in: int) -> DataFrame:
@@ -262,10 +266,14 @@ def _groups(docs: DataFrame, lines: DataFrame, likeness: Likeness, tables: Works
 
     pairs = tables.in_slices(quiet, "bucket", all_entries / room, all_pairs)
     pairs = pairs.unionByName(tables.in_slices(busy, "bucket", busy_slices, neighbours))
-    # Each line's earliest candidate makes for flat trees, whose components take few sweeps.
-    groups = linked(tables.stored(_lowest(pairs, "other", ["one"]), "earliest"))
+    pairs = tables.stored(pairs.distinct(), "candidates")
+    if _total(pairs, F.col("words")) <= _total(lines, F.col("words")):
+        groups, pairs = linked(pairs), pairs.limit(0)
+    else:
+        # Each line's earliest candidate makes for flat trees, whose components take few sweeps.
+        groups = linked(tables.stored(_lowest(pairs, "other", ["one"]), "earliest"))
+        pairs = tables.stored(_still_apart(pairs, groups), "apart")
 
-    pairs = tables.stored(_still_apart(pairs, groups), "apart")
     if not pairs.isEmpty():
         bridges = tables.stored(_lowest(pairs, "edits", ["node", "parent"]), "bridges")
         groups = tables.stored(_merged(groups, linked(bridges)), "groups")

@@ -81,6 +81,21 @@ def test_a_large_family_with_the_same_words_is_not_paired_up(table, monkeypatch)
     assert sum(examined) < 5 * len(variants)
 
 
+def test_few_candidates_are_aligned_in_one_pass(table, monkeypatch):
+    verified, examined = line_dedup._verified, []
+
+    def listing(pairs, *others):
+        examined.append(values(pairs, "one.doc_id", "other.doc_id"))
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", listing)
+    random = Random(14)
+    line, front, back = (prose(random, 20) for _ in range(3))
+    docs = [line, swapped(random, line, [3, 11]), f"{front} {back}", f"{back} {front}"]
+    assert values(repeated_lines(table(enumerate(docs))), "doc_id", "original.doc_id") == [(1, 0)]
+    assert examined == [[(1, 0), (3, 2)]]
+
+
 @pytest.fixture
 def meetings(monkeypatch):
     """For each join of buckets, the entries that go in and the pairs of two lines that meet."""
