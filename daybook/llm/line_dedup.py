@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.rarity import Rarity
-from daybook.llm.steps import Workspace, shares, stored, stored_components
+from daybook.llm.steps import Workspace, enough_partitions, shares, stored, stored_components
 from daybook.llm.text import has_words, word_hashes
 from daybook.operators.lookup import filtered
 from daybook.operators.skew import HotKeys
@@ -33,7 +33,7 @@ from daybook.operators.skew import HotKeys
 _DOCS_PER_SAMPLE = 32
 _LINES_PER_SAMPLE = 8
 
-# A bucket is busy from about this many lines, if it is among the largest, which are broadcast.
+# A bucket can be busy from about this many lines, if it is among the largest, which are broadcast.
 _BUSY_LINES = 24
 _MAX_BUSY_BUCKETS = 500_000
 
@@ -44,6 +44,9 @@ _MAX_COPIES = 16
 _SLICES = 8
 _MIN_SLICE_ENTRIES = 1_000_000
 
+# A task that pairs up quiet buckets holds about this many entries in a hash table, some 25 MB.
+_TASK_ENTRIES = 200_000
+
 # All lines are written to at most this many tables, each freed once its copies are sorted out.
 _LINE_TABLES = 4
 
@@ -68,6 +71,9 @@ _OUTLINE = ["line", "words", "place", "previous", *_SKETCH]
 # Words of a stretch that is aligned on its own, to accept very long lines in linear time.
 _STRETCH = 2000
 
+# Stretches this short accept most links of any length, unless words have moved far.
+_SHORT_STRETCH = 16
+
 _MILLION = 1_000_000
 
 
@@ -238,17 +244,20 @@ def _groups(docs: DataFrame, lines: DataFrame, likeness: Likeness, tables: Works
     one, other = F.col("one"), F.col("other")
     all_entries = _total(lines, F.size("buckets"))
     room = max(all_entries / _SLICES, _MIN_SLICE_ENTRIES)
-    sizes = tables.stored(_busy_buckets(lines), "busy")
+    sizes = _busy_buckets(tables.stored(_large_buckets(lines), "large"), likeness, all_entries)
     hot = HotKeys.of(sizes, ["bucket"])
     quiet, busy = (
         _in_buckets(lines).join(F.broadcast(sizes), "bucket", how) for how in ("anti", "semi")
     )
     # The entries of busy buckets lie on disk twice, as a table and as its shuffle.
     busy_slices = 2 * _total(sizes, F.col("count")) / room
+    if 0 < busy_slices <= 1:
+        busy = tables.stored(busy, "busy")
 
     def all_pairs(entries: DataFrame, _: Workspace) -> DataFrame:
-        pairs = _paired(entries, entries, ["bucket"]).where(likeness.may_meet_first(one, other))
-        return _candidates(pairs.where(one.line > other.line), likeness)
+        pairs = _paired(entries, entries.hint("shuffle_hash"), ["bucket"])
+        pairs = pairs.where(_is_later(one.line, other.line))
+        return _candidates(pairs.where(likeness.may_meet_first(one, other)), likeness)
 
     def neighbours(entries: DataFrame, _: Workspace) -> DataFrame:
         return _candidates(_sorted_neighbours(entries, hot), likeness).distinct()
@@ -264,8 +273,10 @@ def _groups(docs: DataFrame, lines: DataFrame, likeness: Likeness, tables: Works
         )
         return stored_components(links)
 
-    pairs = tables.in_slices(quiet, "bucket", all_entries / room, all_pairs)
-    pairs = pairs.unionByName(tables.in_slices(busy, "bucket", busy_slices, neighbours))
+    with enough_partitions(docs.sparkSession, room / _TASK_ENTRIES):
+        pairs = tables.in_slices(quiet, "bucket", all_entries / room, all_pairs)
+    if busy_slices:
+        pairs = pairs.unionByName(tables.in_slices(busy, "bucket", busy_slices, neighbours))
     pairs = tables.stored(pairs.distinct(), "candidates")
     if _total(pairs, F.col("words")) <= _total(lines, F.col("words")):
         groups, pairs = linked(pairs), pairs.limit(0)
@@ -290,21 +301,57 @@ def _in_buckets(lines: DataFrame) -> DataFrame:
     return entries.withColumn("previous", previous).select("bucket", *_OUTLINE)
 
 
-def _busy_buckets(lines: DataFrame) -> DataFrame:
-    """The largest buckets, with an estimate of their ``count`` of lines."""
+def _large_buckets(lines: DataFrame) -> DataFrame:
+    """The largest buckets, with estimates of their ``count`` of lines and of their lengths."""
     sampled = _in_buckets(_sample(lines, "line", _LINES_PER_SAMPLE)).groupBy("bucket")
-    sizes = sampled.agg((F.count("*") * _LINES_PER_SAMPLE).alias("count"))
-    busy = sizes.where(F.col("count") >= _BUSY_LINES)
-    return busy.orderBy(F.desc("count"), "bucket").limit(_MAX_BUSY_BUCKETS)
+    sizes = sampled.agg(
+        (F.count("*") * _LINES_PER_SAMPLE).alias("count"),
+        F.min("words").alias("shortest"),
+        F.max("words").alias("longest"),
+    )
+    large = sizes.where(F.col("count") >= _BUSY_LINES)
+    return large.orderBy(F.desc("count"), "bucket").limit(_MAX_BUSY_BUCKETS)
+
+
+def _busy_buckets(large: DataFrame, likeness: Likeness, spare_pairs: float) -> DataFrame:
+    """The large buckets that are not to be paired up directly.
+
+    Lines of unlike lengths have mostly met by chance and give few candidates. The smallest such
+    buckets are left out, for as long as they have no more than ``spare_pairs`` together.
+    """
+    count, longest = F.col("count"), F.col("longest")
+    is_family = longest - F.col("shortest") <= likeness.allowed_edits(longest)
+    by_size = large.where(~is_family).groupBy(F.floor(F.log2(count)))
+    for power, pairs in sorted(by_size.agg(F.sum(F.pow(count, 2) / 2)).collect()):
+        spare_pairs -= pairs
+        if spare_pairs < 0:
+            return large.where(is_family | (count >= 2**power))
+    return large.where(is_family)
 
 
 def _paired(ones: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
     """The join on ``key`` as ``one`` and ``other``. A table is shuffled once to meet itself."""
-    pairs = ones.alias("one").join(others.hint("merge").alias("other"), key)
-    names = ones.drop(*key).columns
-    return pairs.select(
-        *(F.struct(*(f"{end}.{name}" for name in names)).alias(end) for end in ("one", "other"))
-    )
+    # Plain columns make smaller rows than structs, and are much faster to read for each pair.
+    nested = [name for name in ("line", "group") if name in ones.columns]
+    flat = {f"{name}_{part}": F.col(name)[part] for name in nested for part in _ADDRESS}
+    names = ones.drop(*key, *nested).columns
+
+    def address(end: str, name: str) -> Column:
+        return F.struct(*(F.col(f"{end}.{name}_{part}").alias(part) for part in _ADDRESS))
+
+    def outline(end: str) -> Column:
+        addresses = (address(end, name).alias(name) for name in nested)
+        return F.struct(*addresses, *(f"{end}.{name}" for name in names)).alias(end)
+
+    ones, others = (rows.withColumns(flat).drop(*nested) for rows in (ones, others))
+    pairs = ones.alias("one").join(others.alias("other"), key)
+    return pairs.select(outline("one"), outline("other"))
+
+
+def _is_later(one: Column, other: Column) -> Column:
+    """``one > other`` for two addresses, without building either."""
+    in_same_document = (one.doc_id == other.doc_id) & (one.line_no > other.line_no)
+    return (one.doc_id > other.doc_id) | in_same_document
 
 
 def _sorted_neighbours(entries: DataFrame, hot: HotKeys) -> DataFrame:
@@ -346,10 +393,11 @@ def _across_groups(
     def candidates(part: DataFrame, _: Workspace) -> DataFrame:
         inside = (F.col("group") == F.col("largest")).alias("inside")
         lines = entries.join(F.broadcast(part), "bucket").select(*entries.columns, inside)
-        outside = hot.replicate(lines.where("NOT inside"))
+        outside = hot.replicate(lines.where("NOT inside")).hint("merge")
         pairs = _paired(hot.scatter(lines, "line"), outside, ["bucket", "salt"])
-        pairs = pairs.where(likeness.may_meet_first(F.col("one"), F.col("other")))
-        return _candidates(pairs.where("one.inside OR one.group > other.group"), likeness)
+        one, other = F.col("one"), F.col("other")
+        pairs = pairs.where(one.inside | _is_later(one.group, other.group))
+        return _candidates(pairs.where(likeness.may_meet_first(one, other)), likeness)
 
     slices = _total(mixed, F.expr("lines + outside * parts")) / room
     # The entries may be one slice of the buckets already, which the same hash would not cut again.
@@ -405,7 +453,11 @@ def _verified(
 
     one, other = F.col("one_words"), F.col("other_words")
     allowed = likeness.allowed_edits(F.greatest(F.length(one), F.length(other)))
-    is_link = F.when(_worth_aligning(one, other, allowed), _within_edits(one, other, allowed))
+    is_link = (
+        F.when(_edits_by_stretch(one, other, _SHORT_STRETCH) <= allowed, True)
+        .when(_absent_words(one, other) > allowed, False)
+        .when(_worth_aligning(one, other, allowed), _within_edits(one, other, allowed))
+    )
     return pairs.where(is_link).select("node", "parent")
 
 
@@ -427,6 +479,21 @@ def _spelled(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return texts.select(F.struct(*_ADDRESS).alias("line"), spelling.alias("spelling"))
 
 
+def _edits_by_stretch(one: Column, other: Column, words: int) -> Column:
+    """An upper bound of the edit distance in linear time: each stretch is aligned on its own."""
+
+    def edits(ours: Column, theirs: Column) -> Column:
+        return F.levenshtein(F.coalesce(ours, F.lit("")), F.coalesce(theirs, F.lit("")))
+
+    stretches = (F.regexp_extract_all(line, F.lit(f".{{1,{words}}}"), 0) for line in (one, other))
+    return F.aggregate(F.zip_with(*stretches, edits), F.lit(0), lambda total, more: total + more)
+
+
+def _absent_words(one: Column, other: Column) -> Column:
+    """A lower bound of the edit distance that, unlike a sketch, counts a word each time."""
+    return F.length(F.call_function("translate", one, other, F.lit("")))
+
+
 def _worth_aligning(one: Column, other: Column, allowed: Column) -> Column:
     """False if very long spellings, whose sketches are full, share too few pairs of words."""
     grams = (F.regexp_extract_all(line, F.lit("(?=(..))."), 1) for line in (one, other))
@@ -440,12 +507,7 @@ def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
     Aligning stretch by stretch can only overstate it, so that cheap test is tried first.
     """
     longest = F.greatest(F.length(one), F.length(other))
-    by_stretch = F.aggregate(
-        F.sequence(F.lit(1), longest, F.lit(_STRETCH)),
-        F.lit(0),
-        lambda edits, at: edits
-        + F.levenshtein(F.substring(one, at, _STRETCH), F.substring(other, at, _STRETCH)),
-    )
+    by_stretch = _edits_by_stretch(one, other, _STRETCH)
     is_within = F.call_function("levenshtein", one, other, allowed) >= 0
     return ((longest > _STRETCH) & (by_stretch <= allowed)) | is_within
 

@@ -1,7 +1,7 @@
 """Tables between the steps of an operator."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import reduce
 from math import ceil
 
@@ -38,7 +38,9 @@ def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 def shares(key: str, slices: float) -> list[Column]:
     """Conditions that cut the keys into at least so many even slices."""
     count = max(1, ceil(slices))
-    return [F.pmod(F.xxhash64(key), F.lit(count)) == number for number in range(count)]
+    share = F.pmod(F.xxhash64(key), F.lit(count))
+    # Unlike a number, an array stays out of the generated code, which is then compiled only once.
+    return [F.array_contains(F.lit([number]), share) for number in range(count)]
 
 
 class Workspace(ExitStack):
@@ -73,6 +75,12 @@ def stored_components(edges: DataFrame) -> DataFrame:
         return connected_components(edges)
 
 
+def enough_partitions(spark: SparkSession, needed: float) -> AbstractContextManager[None]:
+    """Give the shuffles of one block at least so many partitions."""
+    setting = "spark.sql.shuffle.partitions"
+    return configured(spark, {setting: max(int(spark.conf.get(setting)), ceil(needed))})
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
     """Give the session these settings for one block."""

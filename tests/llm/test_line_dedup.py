@@ -275,6 +275,55 @@ def test_long_lines_with_few_common_pairs_of_words_are_not_aligned(table, monkey
     assert values(repeated_lines(table(docs))) == []
 
 
+@pytest.fixture
+def no_whole_alignment(monkeypatch):
+    """Fails the query if two lines are aligned whole, which takes quadratic time."""
+
+    def refusing(one, other, allowed):
+        return F.assert_true(F.length(one) + F.length(other) == 0).isNotNull()
+
+    monkeypatch.setattr(line_dedup, "_within_edits", refusing)
+
+
+def test_lines_whose_words_hardly_move_link_in_linear_time(table, no_whole_alignment):
+    random = Random(15)
+    one, other = prose(random, 600), prose(random, 600)
+    shifted = " ".join(other.split()[1:560])
+    docs = table(enumerate([one, swapped(random, one, range(0, 600, 5)), other, shifted]))
+    assert values(repeated_lines(docs), "doc_id", "original.doc_id") == [(1, 0), (3, 2)]
+
+
+def test_lines_that_repeat_different_words_are_told_apart_in_linear_time(table, no_whole_alignment):
+    random = Random(16)
+    docs = [(number, " ".join(["start", *[prose(random, 3)] * 200])) for number in range(6)]
+    assert values(repeated_lines(table(docs))) == []
+
+
+def test_lines_whose_words_move_far_link_up_to_the_last_allowed_edit(table):
+    random, docs = Random(17), []
+    for count in (40, 41):
+        line = prose(random, 160)
+        docs += [line, f"{prose(random, count)} {line}"]
+    assert values(repeated_lines(table(enumerate(docs))), "doc_id", "original.doc_id") == [(1, 0)]
+
+
+def test_a_few_large_buckets_of_unlike_lines_need_no_second_join(table, meetings):
+    random = Random(18)
+    lines = [" ".join(random.choices("ab", k=random.randint(6, 40))) for _ in range(160)]
+    unrelated = [prose(random, 60) for _ in range(4000)]
+    found = repeated_lines(table(enumerate(lines + unrelated)))
+    expected = expected_repeats(list(enumerate(lines)))
+    assert values(found, "doc_id", "line_no", "original.*") == expected
+    assert len(meetings) == 1
+
+
+@pytest.mark.parametrize("spare_pairs, busy", [(0, [1, 2, 3]), (1000, [1, 3]), (1e6, [1])])
+def test_families_and_buckets_with_too_many_pairs_stay_busy(table, spare_pairs, busy):
+    rows = [(1, 24, 40, 50), (2, 40, 10, 50), (3, 800, 10, 50)]
+    large = table(rows, "bucket int, count long, shortest int, longest int")
+    assert values(line_dedup._busy_buckets(large, Likeness(), spare_pairs), "bucket") == busy
+
+
 def test_long_lines_link_although_each_edit_spoils_two_pairs_of_words(table):
     random, docs = Random(13), []
     for count in (500, 501):
